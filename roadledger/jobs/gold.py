@@ -25,10 +25,12 @@ class GoldTable:
     control_total: str
     largest_first: str | None = None
 
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*([F.desc(self.largest_first)] if self.largest_first else []), *self.key)
+
     def store(self, rows: DataFrame, gold_dir: str) -> DataFrame:
         """Replace the table with the report's rows and return them as stored."""
-        order = [F.desc(self.largest_first)] if self.largest_first else []
-        return store_table(rows.orderBy(*order, *self.key), f"{gold_dir}/{self.name}")
+        return store_table(self.in_order(rows), f"{gold_dir}/{self.name}")
 
     def publish(self, source: reports.Source, gold_dir: str) -> DataFrame:
         """Compute the report and store it."""

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from roadledger.functions.numbers import to_float, to_int
 from roadledger.sources.parquet import schema_text
 
+# Spark's reader fails on a line with more fields than this. Its default of 20,480 is within reach of
+# a spreadsheet export that pads lines with separators.
+_MOST_FIELDS_PER_LINE = 2**20
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -31,6 +35,7 @@ class Dialect:
             "encoding": self.encoding,
             "header": "true",
             "mode": "PERMISSIVE",
+            "maxColumns": str(_MOST_FIELDS_PER_LINE),
             "recursiveFileLookup": "true",
         }
 
