@@ -10,10 +10,7 @@ _DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def to_int(text: Column) -> Column:
-    """An optional sign and digits that fit 32 bits; null for any other text, padded text included.
-
-    The pattern is tested first because a failing cast costs a Java exception per value.
-    """
+    """An optional sign and digits that fit 32 bits; null for any other text, padded text included."""
     return F.when(text.rlike(_INTEGER), text.try_cast("int"))
 
 

@@ -10,7 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.operators.dedupe import dedupe, mark_surplus
+from roadledger.operators.dedupe import dedupe, mark_surplus, repeat_candidates
+from roadledger.operators.joins import find_hot_keys
 
 DUPLICATE = "duplicate"
 
@@ -102,9 +103,15 @@ def derive(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.withColumns({column.name: column.compute(F.col(column.source)) for column in present})
 
 
+def valid_repeats(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """The valid rows that compete with another for their key, and possibly a few that do not."""
+    valid = raw.where(spec.is_valid())
+    return repeat_candidates(valid, spec.key, find_hot_keys(valid, spec.key))
+
+
 def rejected_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Exactly the rows that `clean` drops, whole and with their repeats, each with a `reason`."""
     rows = raw.select(*spec.columns)
     invalid = rows.where(~spec.is_valid()).withColumn("reason", spec.rejection_reason())
-    surplus = mark_surplus(rows.where(spec.is_valid()), spec.key, "_surplus").where("_surplus")
+    surplus = mark_surplus(valid_repeats(rows, spec), spec.key, "_surplus").where("_surplus")
     return invalid.unionByName(surplus.select(*spec.columns, F.lit(DUPLICATE).alias("reason")))

@@ -1,7 +1,7 @@
 """Keep one row per key.
 
-Null keys are equal. Every operator reduces a key's rows inside each input split before the shuffle,
-so a key that is repeated a billion times reaches its final task as one row per split.
+Null keys are equal. A key's rows are reduced inside each input split first, so a key that is repeated
+a billion times reaches its final task as one row per split.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadledger.operators.joins import NO_HOT_KEYS, HotKeys
+
 
 def dedupe(rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column] = ()) -> DataFrame:
     """The least row of each key, comparing the other columns from left to right with nulls last.
@@ -23,14 +25,15 @@ def dedupe(rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column] = ())
         return rows.distinct()
     if len(values) == 1 and not prefer:
         return rows.groupBy(*keys).agg(F.min(values[0]).alias(values[0])).select(rows.columns)
-    # Spark turns this filter into a group limit on both sides of the shuffle.
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*prefer, *_ascending(values)))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    return _first_row(rows, keys, [*prefer, *_ascending(values)])
 
 
 def dedupe_any(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One whole row of each key, whichever Spark meets first."""
-    return rows.dropDuplicates(list(keys))
+    """One whole row of each key, whichever Spark meets first.
+
+    This does what `dropDuplicates` does, without aggregating every column separately.
+    """
+    return _first_row(rows, keys, [F.col(keys[0])])
 
 
 def dedupe_counting(
@@ -47,6 +50,18 @@ def dedupe_counting(
     return kept.withColumns(unpacked).select(*rows.columns, count_as)
 
 
+def repeat_candidates(rows: DataFrame, keys: Sequence[str], hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
+    """All rows of the repeated keys, and those of the few others that share a hash with another key.
+
+    Most keys occur once, so work on repeats is much cheaper behind this filter, which counts 8-byte
+    hashes. The rows of `hot` keys pass without being shuffled.
+    """
+    hashed = rows.where(~hot.include(keys)).withColumn("_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+    found = hashed.join(repeated, "_hash", "left_semi").select(rows.columns)
+    return found.union(rows.where(hot.include(keys))) if hot.hashes else found
+
+
 def mark_surplus(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """All rows, with a flag that is true for exactly those that `dedupe` drops.
 
@@ -71,6 +86,12 @@ def comparable(values: Sequence[Column]) -> Column:
     return F.struct(*fields)
 
 
+def _first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    # Spark turns this filter into a group limit on both sides of the shuffle.
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
 def _value_columns(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     return [name for name in rows.columns if name not in keys]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -44,8 +45,6 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Sequ
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence[object]], columns: Mapping[str, str]) -> DataFrame:
     """A handful of computed figures as a DataFrame, without starting Python workers to ship them."""
-    typed = [
-        F.struct(*(F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(row, columns.items())))
-        for row in rows or [[None] * len(columns)]
-    ]
-    return spark.range(1 if rows else 0, numPartitions=1).select(F.inline(F.array(*typed)))
+    records = F.lit(json.dumps([dict(zip(columns, row, strict=True)) for row in rows]))
+    record = ", ".join(f"`{name}`: {sql_type}" for name, sql_type in columns.items())
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(records, f"array<struct<{record}>>")))

@@ -30,6 +30,10 @@ class HotKeys:
     hashes: tuple[int, ...] = ()
     pieces: int = 1
 
+    def include(self, on: Sequence[str]) -> Column:
+        """Whether a row's key is one of these."""
+        return F.xxhash64(*on).isin(*self.hashes)
+
 
 NO_HOT_KEYS = HotKeys()
 
@@ -118,7 +122,7 @@ def _salt(
     crowded: DataFrame, partners: DataFrame, on: Sequence[str], hot: HotKeys, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     # The salt is a hash of the row, not a random number, so a retried task assigns the same one.
-    pieces = F.when(F.xxhash64(*on).isin(*hot.hashes), hot.pieces).otherwise(1)
+    pieces = F.when(hot.include(on), hot.pieces).otherwise(1)
     return (
         crowded.withColumn(salt, F.pmod(F.hash(*crowded.columns), pieces)),
         partners.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),

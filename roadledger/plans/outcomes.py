@@ -123,18 +123,17 @@ def frequent_fatal_circumstances(register: Register, min_percent: int = 5) -> Da
 
     An accident has at most one value for each of eight circumstances. So, instead of mining level by
     level, accidents are counted per distinct profile and each profile adds to its 256 subsets at most.
-    The empty subset counts all fatal accidents.
     """
     fatal = per_accident(register, *_CIRCUMSTANCES, "nb_tues").where(F.col("nb_tues") > 0)
     known = (F.when(F.col(name) > 0, F.col(name)).alias(name) for name in _CIRCUMSTANCES)
-    subsets = fatal.groupBy(*known).count()
+    subsets = profiles = fatal.groupBy(*known).count()
     for name in _CIRCUMSTANCES:
         with_and_without = F.array_distinct(F.array(F.col(name), F.lit(None)))
         subsets = subsets.withColumn(name, F.explode(with_and_without))
     counts = subsets.groupBy(*_CIRCUMSTANCES).agg(F.sum("count").alias("nb_accidents"))
 
     items = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), F.col(name)) for name in _CIRCUMSTANCES)))
-    counts = counts.withColumn("n_fatal", counts.agg(F.max("nb_accidents")).scalar())
+    counts = counts.withColumn("n_fatal", profiles.agg(F.sum("count")).scalar())
     frequent = counts.where(100 * F.col("nb_accidents") >= min_percent * F.col("n_fatal"))
     return frequent.select(
         F.array_join(items, ",").alias("circumstances"),

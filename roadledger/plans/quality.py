@@ -9,8 +9,9 @@ from roadledger.codes import NOT_GIVEN
 from roadledger.functions.calendar import accident_date, is_clock_time
 from roadledger.functions.geo import is_position
 from roadledger.functions.numbers import total
-from roadledger.operators.cleaning import TableSpec
-from roadledger.operators.frames import literal_rows, union_all
+from roadledger.operators.cleaning import TableSpec, valid_repeats
+from roadledger.operators.frames import literal_rows, side_by_side, union_all
+from roadledger.operators.joins import join_on_key
 from roadledger.plans.facts import per_accident
 from roadledger.register import Register
 from roadledger.tables import ACCIDENTS, LOCATIONS, NULL_KEY, PEOPLE, REGISTER_TABLES, VEHICLES
@@ -84,20 +85,20 @@ def duplicate_conflicts(register: Register) -> DataFrame:
     """Per column, how many repeated keys disagree in it, which is what deduplication throws away."""
 
     def conflicts(spec: TableSpec) -> DataFrame:
-        rows = F.count("*")
+        columns = spec.value_columns
         disagreements = [
-            ((F.min(name) != F.max(name)) | F.count(name).between(1, rows - 1)).alias(name)
-            for name in spec.value_columns
+            F.expr(f"min(`{name}`) != max(`{name}`) OR count(`{name}`) BETWEEN 1 AND count(*) - 1 AS `{name}`")
+            for name in columns
         ]
-        keys = register.source(spec).where(spec.is_valid()).groupBy(*spec.key).agg(rows.alias("_rows"), *disagreements)
-        sums = keys.where(F.col("_rows") > 1).agg(
-            rows.alias("repeated_keys"), *(F.count_if(name).alias(name) for name in spec.value_columns)
-        )
-        return sums.unpivot("repeated_keys", spec.value_columns, "column_name", "conflicting_keys").select(
+        keys = valid_repeats(register.source(spec), spec).groupBy(*spec.key)
+        repeated = keys.agg(F.count("*").alias("_rows"), *disagreements).where("_rows > 1")
+        sums = repeated.selectExpr("count(*) AS repeated_keys", *(f"count_if(`{name}`) AS `{name}`" for name in columns))
+        return sums.unpivot("repeated_keys", columns, "column_name", "conflicting_keys").select(
             F.lit(spec.name).alias("table_name"), "column_name", "repeated_keys", "conflicting_keys"
         )
 
-    return union_all(map(conflicts, REGISTER_TABLES))
+    spark = register.source(ACCIDENTS).sparkSession
+    return union_all(side_by_side(spark, conflicts, REGISTER_TABLES))
 
 
 def location_choice_bounds(register: Register) -> DataFrame:
@@ -148,7 +149,8 @@ def column_profile(register: Register) -> DataFrame:
 def implausible_accidents(register: Register, departments: DataFrame) -> DataFrame:
     """Accidents that pass cleaning but have an impossible date, time, position or department."""
     accidents = register.accidents("an", "mois", "jour", "hrmn", "dep", "lat", "lon")
-    accidents = accidents.join(departments.select("dep", F.lit(True).alias("known_dep")), "dep", "left")
+    known = departments.select("dep", F.lit(True).alias("known_dep"))
+    accidents = join_on_key(accidents, known, ["dep"], "left", strategy="broadcast")
     tests = {
         "bad_date": accident_date().isNotNull(),
         "bad_time": is_clock_time(F.col("hrmn")),

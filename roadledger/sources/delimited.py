@@ -10,15 +10,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from roadledger.functions.numbers import to_float, to_int
 from roadledger.sources.parquet import schema_text
 
-# Spark's reader fails on a line with more fields than this. Its default of 20,480 is within reach of
-# a spreadsheet export that pads lines with separators.
-_MOST_FIELDS_PER_LINE = 2**20
+# Spark's reader fails on a line with more fields than this, and allocates that many slots per file.
+_MOST_FIELDS_PER_LINE = 2**16
 
 
 @dataclass(frozen=True)
@@ -40,17 +40,17 @@ class Dialect:
         }
 
     def parse(self, field: Column, sql_type: str) -> Column:
-        """A field's text as its declared type.
-
-        This is not left to the CSV reader, which throws and catches an exception for every bad field.
-        Some senders pad a code on almost every line, and the exceptions then dominate the load.
-        """
+        """A field's text as its declared type."""
         if sql_type == "int":
             return to_int(F.trim(field) if self.lenient else field)
         if sql_type == "float":
             return to_float(F.trim(F.translate(field, ",", ".") if self.lenient else field))
         return field.try_cast(sql_type)
 
+    def read_as_text(self, columns: Mapping[str, str]) -> list[str]:
+        """The columns that Spark's own parsing is not fit for; it would take `NaN` or `1f` for a float."""
+        return [name for name, kind in columns.items() if kind == "float" or (kind == "int" and self.lenient)]
+
 
 STRICT = Dialect()
 LENIENT = Dialect(lenient=True)
@@ -60,12 +60,12 @@ def scan_delimited(
     spark: SparkSession, path: str, columns: Mapping[str, str], dialect: Dialect = STRICT
 ) -> DataFrame:
     """The typed rows of the files that `path`, a file, a folder or a glob, names."""
-    return _typed(scan_fields(spark, path, columns, dialect), columns, dialect)
+    return _read(spark.read, path, columns, dialect)
 
 
 def scan_fields(spark: SparkSession, path: str, columns: Mapping[str, str], dialect: Dialect = STRICT) -> DataFrame:
     """The same rows with every field still as text."""
-    return spark.read.schema(_text_schema(columns)).options(**dialect.reader_options()).csv(path)
+    return scan_delimited(spark, path, dict.fromkeys(columns, "string"), dialect)
 
 
 def stream_delimited(
@@ -76,15 +76,16 @@ def stream_delimited(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The typed rows of the files as they appear under `path`. Each file is read once."""
-    reader = spark.readStream.schema(_text_schema(columns)).options(**dialect.reader_options())
+    reader = spark.readStream
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _typed(reader.csv(path), columns, dialect)
-
+    return _read(reader, path, columns, dialect)
 
-def _text_schema(columns: Mapping[str, str]) -> str:
-    return schema_text(dict.fromkeys(columns, "string"))
 
-
-def _typed(fields: DataFrame, columns: Mapping[str, str], dialect: Dialect) -> DataFrame:
-    return fields.select(*(dialect.parse(F.col(name), kind).alias(name) for name, kind in columns.items()))
+def _read(
+    reader: DataFrameReader | DataStreamReader, path: str, columns: Mapping[str, str], dialect: Dialect
+) -> DataFrame:
+    as_text = dialect.read_as_text(columns)
+    schema = schema_text({**columns, **dict.fromkeys(as_text, "string")})
+    rows = reader.schema(schema).options(**dialect.reader_options()).csv(path)
+    return rows.withColumns({name: dialect.parse(F.col(name), columns[name]) for name in as_text})

@@ -36,8 +36,9 @@ def stream_accident_bursts(accidents: DataFrame, path: str, run: StreamRun) -> S
     def relink(batch: DataFrame, batch_no: int) -> None:
         with staged(spark, batch) as changed:
             slots.merge(changed)
-            fresh = link_slots(slots.current().join(changed, "com", "left_semi"))
-            bursts.merge(_changes(bursts.current().join(changed, "com", "left_semi"), fresh))
+            communes = changed.select("com").distinct()
+            fresh = link_slots(slots.current().join(communes, "com", "left_semi"))
+            bursts.merge(_changes(bursts.current().join(communes, "com", "left_semi"), fresh))
 
     events = accidents.select("num_acc", "com", accident_time().alias("at")).dropna().dropDuplicates()
     counted = events.groupBy("com", F.floor(minutes_of(F.col("at")) / GAP_MINUTES).alias("slot")).agg(
