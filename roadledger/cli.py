@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadledger import queries
 from roadledger.jobs import gold, quarantine, refresh, silver, updates
+from roadledger.operators.ranking import preview
+from roadledger.plans import quality
 from roadledger.register import CSV_PATTERN, Register
 from roadledger.session import build_session
 from roadledger.sources.delimited import Dialect, scan_delimited
 from roadledger.sources.parquet import scan_table, write_table
 from roadledger.streaming.run import StreamRun
 from roadledger.streaming.silver import stream_csv_to_silver
-from roadledger.tables import ACCIDENTS, REVISIONS
+from roadledger.tables import ACCIDENTS, REGISTER_TABLES, REVISIONS
 
 _FOLDERS = {
     "raw": "folder of raw CSV files",
@@ -26,7 +28,7 @@ _FOLDERS = {
     "files": "file, folder or glob of accident CSV files",
     "revisions": "Parquet table of revision messages",
     "progress": "folder where the stream keeps its progress",
-    "data": "folder of typed raw tables named <table>.parquet",
+    "data": "Silver folder, or folder of typed raw tables named <table>.parquet",
 }
 
 
@@ -55,6 +57,16 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     _show("Control totals", gold.control_totals(stored), args)
 
 
+def _look(spark: SparkSession, args: argparse.Namespace) -> None:
+    """look into the CSV files without storing anything"""
+    raw = _csv_files(spark, args)
+    for spec in REGISTER_TABLES:
+        _show(spec.name, preview(raw.source(spec)), args)
+    _show("Rows that cleaning would drop", quality.cleaning_audit(raw), args)
+    losses = quality.csv_field_losses(spark, args.raw, args.pattern, _dialect(args))
+    _show("Fields that cannot be parsed", losses.orderBy("n_lost", ascending=False), args)
+
+
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """store the rows of the CSV files that cleaning drops"""
     rejected = quarantine.quarantine_rejected_rows(spark, _csv_files(spark, args), args.quarantine)
@@ -110,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_run, "raw", "silver", "gold")
     add(_silver, "raw", "silver")
     add(_gold, "silver", "gold")
+    add(_look, "raw")
     add(_quarantine, "raw", "quarantine")
     add(_merge, "files", "silver")
     add(_revise, "revisions", "silver")

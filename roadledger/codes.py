@@ -9,9 +9,11 @@ HOSPITALISED = 3
 SLIGHTLY_INJURED = 4
 SEVERITIES = (UNHARMED, KILLED, HOSPITALISED, SLIGHTLY_INJURED)
 
-# catu: kind of road user. Occupants are at the wheel (1) or passengers (2).
-OCCUPANTS = (1, 2)
+# catu: kind of road user.
+AT_THE_WHEEL = 1
+PASSENGER = 2
 PEDESTRIAN = 3
+OCCUPANTS = (AT_THE_WHEEL, PASSENGER)
 
 # atm: weather.
 NORMAL_WEATHER = 1
@@ -27,6 +29,8 @@ RURAL = 1
 HEAD_ON = 1
 REAR_END = (2, 4)
 SIDE_IMPACT = 3
+BETWEEN_TWO_VEHICLES = (1, 2, 3)
+BETWEEN_THREE_OR_MORE = (4, 5)
 
 # catr: road category. Numbered roads have kilometre markers.
 MOTORWAY = 1

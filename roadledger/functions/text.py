@@ -10,6 +10,8 @@ from roadledger.functions.numbers import to_int
 _SPACES = "[ \N{NO-BREAK SPACE}]+"
 _HOUSE_NUMBER = r"\A[0-9]+ "
 _KILOMETRE_MARKER = r"\A[0-9]{1,6}\z"
+_SINGLE_DIGIT = r"\A([0-9])\z"
+_COMMUNE_PREFIX = r"\A(9[78][0-9]|[0-9][0-9AB])"
 
 
 def street_name(address: Column) -> Column:
@@ -21,3 +23,13 @@ def street_name(address: Column) -> Column:
 def kilometre_of(marker: Column) -> Column:
     """The value of a kilometre marker of one to six digits; null for placeholders such as `(1)`."""
     return F.when(marker.rlike(_KILOMETRE_MARKER), to_int(marker))
+
+
+def tidy_department(code: Column) -> Column:
+    """A department code as the official list writes it: unpadded, in capitals and with its leading zero."""
+    return F.regexp_replace(F.upper(F.trim(code)), _SINGLE_DIGIT, "0$1")
+
+
+def department_of_commune(code: Column) -> Column:
+    """The department that a commune code starts with: three characters overseas, two elsewhere."""
+    return F.nullif(F.regexp_extract(code, _COMMUNE_PREFIX, 1), F.lit(""))

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadledger.codes import NOT_GIVEN
-from roadledger.functions.calendar import accident_date, is_clock_time
-from roadledger.functions.geo import is_position
 from roadledger.functions.numbers import total
 from roadledger.operators.cleaning import TableSpec, valid_repeats
 from roadledger.operators.frames import literal_rows, side_by_side, union_all
-from roadledger.operators.joins import join_on_key
 from roadledger.plans.facts import per_accident
-from roadledger.register import Register
+from roadledger.register import CSV_PATTERN, Register, csv_files_of
+from roadledger.sources.delimited import LENIENT, STRICT, Dialect, scan_fields
 from roadledger.tables import ACCIDENTS, LOCATIONS, NULL_KEY, PEOPLE, REGISTER_TABLES, VEHICLES
 
 _ORPHAN_CHECKS = (
@@ -146,19 +144,31 @@ def column_profile(register: Register) -> DataFrame:
     return names.join(profile, "no", "left").drop("no").fillna(0, ["n_rows", "n_null", "n_unknown", "n_distinct"])
 
 
-def implausible_accidents(register: Register, departments: DataFrame) -> DataFrame:
-    """Accidents that pass cleaning but have an impossible date, time, position or department."""
-    accidents = register.accidents("an", "mois", "jour", "hrmn", "dep", "lat", "lon")
-    known = departments.select("dep", F.lit(True).alias("known_dep"))
-    accidents = join_on_key(accidents, known, ["dep"], "left", strategy="broadcast")
-    tests = {
-        "bad_date": accident_date().isNotNull(),
-        "bad_time": is_clock_time(F.col("hrmn")),
-        "bad_position": is_position(F.col("lat"), F.col("lon")),
-        "bad_dep": F.col("known_dep"),
-    }
-    flags = accidents.select("num_acc", *((~passed.eqNullSafe(True)).alias(name) for name, passed in tests.items()))
-    return flags.where(F.greatest(*tests))
+def csv_field_losses(
+    spark: SparkSession, raw_dir: str, pattern: str = CSV_PATTERN, dialect: Dialect = STRICT
+) -> DataFrame:
+    """Per numeric column of the CSV files: its filled fields, and those that a strict read turns into null.
+
+    Such losses are silent, so a sender who switches to decimal commas shows up only here.
+    `n_recoverable` is the part of `n_lost` that the lenient dialect would read.
+    """
+
+    def counts(name: str, sql_type: str) -> Column:
+        field = F.col(name)
+        lost = field.isNotNull() & STRICT.parse(field, sql_type).isNull()
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(field).alias("n_filled"),
+            F.count_if(lost).alias("n_lost"),
+            F.count_if(lost & LENIENT.parse(field, sql_type).isNotNull()).alias("n_recoverable"),
+        )
+
+    def losses(spec: TableSpec) -> DataFrame:
+        fields = scan_fields(spark, csv_files_of(spec, raw_dir, pattern), spec.columns, dialect)
+        numeric = F.array(*(counts(name, kind) for name, kind in spec.columns.items() if kind != "string"))
+        return fields.agg(numeric.alias("counts")).select(F.lit(spec.name).alias("table_name"), F.inline("counts"))
+
+    return union_all(map(losses, REGISTER_TABLES))
 
 
 def approx_distinct_accidents(register: Register) -> DataFrame:

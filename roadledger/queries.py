@@ -1,10 +1,10 @@
-"""Every analysis and batch job as one call on a folder of raw tables.
+"""Every analysis and batch job as one call on a folder of tables.
 
-`data_dir` holds typed, uncleaned tables named `<table>.parquet`; see `roadledger.tables`. They are
-cleaned on the fly. A function that stores something takes the destination as a third argument, and
-otherwise writes to a new folder under `spark.checkpoint.dir`.
+`data_dir` is a Silver folder, or holds typed raw tables named `<table>.parquet`, which are cleaned on
+the fly; see `roadledger.tables`. A function that stores something takes the destination as a third
+argument, and otherwise writes to a new folder under `spark.checkpoint.dir`.
 
-To work on CSV files, on Silver or on DataFrames instead, or to change a parameter, open a `Register`
+To work on CSV files or on DataFrames instead, or to change a parameter, open a `Register`
 and call the function of `roadledger.plans`, `roadledger.models` or `roadledger.jobs` that is used here.
 """
 
@@ -16,36 +16,44 @@ from roadledger.jobs import gold, quarantine, silver, updates
 from roadledger.models import forecast, odds, risk, typology
 from roadledger.operators.dedupe import dedupe_any
 from roadledger.operators.ranking import preview
-from roadledger.plans import extracts, geography, outcomes, quality, reports, revisions, territories, timeline
+from roadledger.plans import (
+    extracts,
+    geography,
+    outcomes,
+    plausibility,
+    quality,
+    reports,
+    revisions,
+    territories,
+    timeline,
+)
 from roadledger.register import Register
 from roadledger.sources.parquet import store_table
 from roadledger.sources.workspace import new_folder
 from roadledger.tables import ACCIDENTS, DEPARTMENTS, LOCATIONS, PEOPLE, REVISIONS, VEHICLES
 
-_raw = Register.from_parquet
-
 
 # Silver
 
 
 def silver_accidents(spark: SparkSession, data_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Store the cleaned accidents with their hour, partitioned by month, and return them."""
-    return silver.store_silver_table(_raw(spark, data_dir), ACCIDENTS, silver_dir or new_folder(spark, "silver"))
+    return silver.store_silver_table(Register.open(spark, data_dir), ACCIDENTS, silver_dir or new_folder(spark, "silver"))
 
 
 def silver_locations(spark: SparkSession, data_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Store one location per accident and return them."""
-    return silver.store_silver_table(_raw(spark, data_dir), LOCATIONS, silver_dir or new_folder(spark, "silver"))
+    return silver.store_silver_table(Register.open(spark, data_dir), LOCATIONS, silver_dir or new_folder(spark, "silver"))
 
 
 def silver_vehicles(spark: SparkSession, data_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Store one row per accident and vehicle and return them."""
-    return silver.store_silver_table(_raw(spark, data_dir), VEHICLES, silver_dir or new_folder(spark, "silver"))
+    return silver.store_silver_table(Register.open(spark, data_dir), VEHICLES, silver_dir or new_folder(spark, "silver"))
 
 
 def silver_people(spark: SparkSession, data_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Store the cleaned people, partitioned by severity, and return them."""
-    return silver.store_silver_table(_raw(spark, data_dir), PEOPLE, silver_dir or new_folder(spark, "silver"))
+    return silver.store_silver_table(Register.open(spark, data_dir), PEOPLE, silver_dir or new_folder(spark, "silver"))
 
 
 def read_killed_people(spark: SparkSession, data_dir: str, silver_dir: str | None = None) -> DataFrame:
@@ -59,13 +67,13 @@ def upsert_people_revisions(spark: SparkSession, data_dir: str, silver_dir: str
     """Store the cleaned people, merge all revisions into the stored table and return it."""
     silver_dir = silver_dir or new_folder(spark, "silver")
     silver_people(spark, data_dir, silver_dir)
-    return updates.apply_revisions(spark, _raw(spark, data_dir).source(REVISIONS), silver_dir)
+    return updates.apply_revisions(spark, Register.open(spark, data_dir).source(REVISIONS), silver_dir)
 
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Store the rows that cleaning drops, with their reasons, and return their counts per key."""
     quarantine_dir = quarantine_dir or new_folder(spark, "quarantine")
-    return quarantine.quarantine_rejected_rows(spark, _raw(spark, data_dir), quarantine_dir)
+    return quarantine.quarantine_rejected_rows(spark, Register.open(spark, data_dir), quarantine_dir)
 
 
 # Gold
@@ -74,49 +82,59 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str, quarantine_dir:
 def build_gold(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store Silver and, from it, all Gold tables, in `silver` and `gold`; return their control totals."""
     output_dir = output_dir or new_folder(spark, "layers")
-    silver.build_silver(spark, _raw(spark, data_dir), f"{output_dir}/silver")
+    silver.build_silver(spark, Register.open(spark, data_dir), f"{output_dir}/silver")
     stored = gold.build_gold(spark, Register.from_silver(spark, f"{output_dir}/silver"), f"{output_dir}/gold")
     return gold.control_totals(stored)
 
 
 def severity_by_weather(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Publish people involved, mean severity code and deaths per weather condition."""
-    return gold.WEATHER.publish(_raw(spark, data_dir), gold_dir or new_folder(spark, "gold"))
+    return gold.WEATHER.publish(Register.open(spark, data_dir), gold_dir or new_folder(spark, "gold"))
 
 
 def deaths_by_road_and_light(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Publish deaths per road category and light, each counted once per vehicle of its accident."""
-    return gold.ROAD_AND_LIGHT.publish(_raw(spark, data_dir), gold_dir or new_folder(spark, "gold"))
+    return gold.ROAD_AND_LIGHT.publish(Register.open(spark, data_dir), gold_dir or new_folder(spark, "gold"))
 
 
 def department_ranking(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Publish the departments ranked by accidents, with deaths and deaths per 100 accidents."""
-    return gold.DEPARTMENT_RANKS.publish(_raw(spark, data_dir), gold_dir or new_folder(spark, "gold"))
+    return gold.DEPARTMENT_RANKS.publish(Register.open(spark, data_dir), gold_dir or new_folder(spark, "gold"))
 
 
 def accidents_by_department_and_road(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Publish accidents per department and road category."""
-    return gold.DEPARTMENT_ROADS.publish(_raw(spark, data_dir), gold_dir or new_folder(spark, "gold"))
+    return gold.DEPARTMENT_ROADS.publish(Register.open(spark, data_dir), gold_dir or new_folder(spark, "gold"))
 
 
 def casualties_by_department_and_month(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Publish people involved and deaths per department and calendar month."""
-    return gold.DEPARTMENT_MONTHS.publish(_raw(spark, data_dir), gold_dir or new_folder(spark, "gold"))
+    return gold.DEPARTMENT_MONTHS.publish(Register.open(spark, data_dir), gold_dir or new_folder(spark, "gold"))
+
+
+def accidents_by_department_and_road_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents per department and road category, broadcasting the locations if they measure small enough."""
+    return reports.accidents_by_department_and_road(Register.open(spark, data_dir), "broadcast")
+
+
+def accidents_by_department_and_road_sort_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents per department and road category, with both sides of the join shuffled."""
+    return reports.accidents_by_department_and_road(Register.open(spark, data_dir), "merge")
 
 
 def headline_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """People killed, and people involved in normal weather."""
-    return reports.headline_counts(_raw(spark, data_dir))
+    return reports.headline_counts(Register.open(spark, data_dir))
 
 
 def deaths_by_road_and_light_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths per road category and light, each counted once."""
-    return reports.deaths_by_road_and_light_per_person(_raw(spark, data_dir))
+    return reports.deaths_by_road_and_light_per_person(Register.open(spark, data_dir))
 
 
 def top_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 departments with most accidents."""
-    return reports.top_departments(_raw(spark, data_dir))
+    return reports.top_departments(Register.open(spark, data_dir))
 
 
 # Extracts
@@ -124,58 +142,58 @@ def top_departments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_raw_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any three raw people."""
-    return preview(_raw(spark, data_dir).source(PEOPLE))
+    return preview(Register.open(spark, data_dir).source(PEOPLE))
 
 
 def dedupe_people_any_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw row per accident and person, whichever it is, without validation."""
-    return dedupe_any(_raw(spark, data_dir).source(PEOPLE), PEOPLE.key)
+    return dedupe_any(Register.open(spark, data_dir).source(PEOPLE), PEOPLE.key)
 
 
 def dedupe_locations_by_preference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accident's road with the highest speed limit."""
-    return extracts.fastest_road_per_accident(_raw(spark, data_dir))
+    return extracts.fastest_road_per_accident(Register.open(spark, data_dir))
 
 
 def join_accidents_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every person with the circumstances of their accident."""
-    return extracts.join_accidents_people(_raw(spark, data_dir))
+    return extracts.join_accidents_people(Register.open(spark, data_dir))
 
 
 def join_accidents_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every located accident with its road."""
-    return extracts.join_accidents_locations(_raw(spark, data_dir))
+    return extracts.join_accidents_locations(Register.open(spark, data_dir))
 
 
 def join_four_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pairing of a vehicle and a person of the same accident."""
-    return extracts.join_four_tables(_raw(spark, data_dir))
+    return extracts.join_four_tables(Register.open(spark, data_dir))
 
 
 def accident_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per accident with its road, vehicles and casualties."""
-    return extracts.accident_summary(_raw(spark, data_dir))
+    return extracts.accident_summary(Register.open(spark, data_dir))
 
 
 def person_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per person with their accident, road and vehicle."""
-    return extracts.person_detail(_raw(spark, data_dir))
+    return extracts.person_detail(Register.open(spark, data_dir))
 
 
 def rank_accidents_by_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """All accidents ranked by the people involved."""
-    return extracts.rank_accidents_by_people(_raw(spark, data_dir))
+    return extracts.rank_accidents_by_people(Register.open(spark, data_dir))
 
 
 def sort_accidents_by_time(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Export all accidents in time order, within and across files, with a running number."""
     export_dir = export_dir or new_folder(spark, "export")
-    return store_table(extracts.sort_accidents_by_time(_raw(spark, data_dir)), f"{export_dir}/accidents_by_time")
+    return store_table(extracts.sort_accidents_by_time(Register.open(spark, data_dir)), f"{export_dir}/accidents_by_time")
 
 
 def stratified_accident_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fatal accident and a tenth of the others, with weights."""
-    return extracts.stratified_accident_sample(_raw(spark, data_dir))
+    return extracts.stratified_accident_sample(Register.open(spark, data_dir))
 
 
 # Data quality
@@ -183,43 +201,54 @@ def stratified_accident_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's rows before and after cleaning, by reason."""
-    return quality.cleaning_audit(_raw(spark, data_dir))
+    return quality.cleaning_audit(Register.open(spark, data_dir))
 
 
 def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned rows that lack a related row."""
-    return quality.orphan_audit(_raw(spark, data_dir))
+    return quality.orphan_audit(Register.open(spark, data_dir))
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often repeated keys disagree, per column."""
-    return quality.duplicate_conflicts(_raw(spark, data_dir))
+    return quality.duplicate_conflicts(Register.open(spark, data_dir))
 
 
 def location_choice_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of deaths per road category over all choices of an accident's road."""
-    return quality.location_choice_bounds(_raw(spark, data_dir))
+    return quality.location_choice_bounds(Register.open(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, unknown codes and distinct values of every raw column."""
-    return quality.column_profile(_raw(spark, data_dir))
+    return quality.column_profile(Register.open(spark, data_dir))
 
 
 def implausible_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents with an impossible date, time, position or department."""
-    raw = _raw(spark, data_dir)
-    return quality.implausible_accidents(raw, raw.source(DEPARTMENTS))
+    register = Register.open(spark, data_dir)
+    return plausibility.implausible_accidents(register, register.source(DEPARTMENTS))
+
+
+def contradictory_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents whose own row, vehicles and people contradict each other."""
+    return plausibility.contradictory_accidents(Register.open(spark, data_dir))
+
+
+def department_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown department codes, with the department that each probably means."""
+    register = Register.open(spark, data_dir)
+    return plausibility.department_code_repairs(register, register.source(DEPARTMENTS))
 
 
 def approx_distinct_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct accidents by department and year, with subtotals."""
-    return quality.approx_distinct_accidents(_raw(spark, data_dir))
+    return quality.approx_distinct_accidents(Register.open(spark, data_dir))
 
 
 def catch_all_accident_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accident numbers that hold 1% of a raw table or more."""
-    return quality.catch_all_accident_numbers(_raw(spark, data_dir))
+    return quality.catch_all_accident_numbers(Register.open(spark, data_dir))
 
 
 # Revisions
@@ -227,14 +256,20 @@ def catch_all_accident_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def people_severity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's severities with their validity periods."""
-    raw = _raw(spark, data_dir)
-    return revisions.people_severity_history(raw, raw.source(REVISIONS))
+    register = Register.open(spark, data_dir)
+    return revisions.people_severity_history(register, register.source(REVISIONS))
 
 
 def severity_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """People by their severity before and after all revisions."""
-    raw = _raw(spark, data_dir)
-    return revisions.severity_restatement(raw, raw.source(REVISIONS))
+    register = Register.open(spark, data_dir)
+    return revisions.severity_restatement(register, register.source(REVISIONS))
+
+
+def severity_counts_by_revision_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people of each severity as they stood after each month's revisions."""
+    register = Register.open(spark, data_dir)
+    return revisions.severity_counts_by_revision_month(register, register.source(REVISIONS))
 
 
 # Outcomes
@@ -242,42 +277,42 @@ def severity_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def severity_by_age_and_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four severities by age band, sex and kind of road user."""
-    return outcomes.severity_by_age_and_sex(_raw(spark, data_dir))
+    return outcomes.severity_by_age_and_sex(Register.open(spark, data_dir))
 
 
 def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of ages per severity and kind of road user."""
-    return outcomes.age_quantiles(_raw(spark, data_dir))
+    return outcomes.age_quantiles(Register.open(spark, data_dir))
 
 
 def severity_by_vehicle_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fate of occupants and of pedestrians hit, per vehicle category."""
-    return outcomes.severity_by_vehicle_category(_raw(spark, data_dir))
+    return outcomes.severity_by_vehicle_category(Register.open(spark, data_dir))
 
 
 def collision_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupants and deaths in two-vehicle accidents, by own and opposing category."""
-    return outcomes.collision_matrix(_raw(spark, data_dir))
+    return outcomes.collision_matrix(Register.open(spark, data_dir))
 
 
 def safety_equipment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths and hospital stays by safety equipment used."""
-    return outcomes.safety_equipment_outcomes(_raw(spark, data_dir))
+    return outcomes.safety_equipment_outcomes(Register.open(spark, data_dir))
 
 
 def deaths_by_speed_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths per 100 accidents by road category and speed limit."""
-    return outcomes.deaths_by_speed_limit(_raw(spark, data_dir))
+    return outcomes.deaths_by_speed_limit(Register.open(spark, data_dir))
 
 
 def weather_death_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The odds of death in each weather against normal weather."""
-    return outcomes.weather_death_odds(_raw(spark, data_dir))
+    return outcomes.weather_death_odds(Register.open(spark, data_dir))
 
 
 def frequent_fatal_circumstances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of circumstances that 5% of the fatal accidents share."""
-    return outcomes.frequent_fatal_circumstances(_raw(spark, data_dir))
+    return outcomes.frequent_fatal_circumstances(Register.open(spark, data_dir))
 
 
 # Territories
@@ -285,28 +320,28 @@ def frequent_fatal_circumstances(spark: SparkSession, data_dir: str) -> DataFram
 
 def department_ranking_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's department ranking, with changes from the year before."""
-    return territories.department_ranking_by_year(_raw(spark, data_dir))
+    return territories.department_ranking_by_year(Register.open(spark, data_dir))
 
 
 def standardised_deaths_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's deaths against those expected from its mix of roads."""
-    return territories.standardised_deaths_by_department(_raw(spark, data_dir))
+    return territories.standardised_deaths_by_department(Register.open(spark, data_dir))
 
 
 def regional_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly accidents and deaths by department, region and country."""
-    raw = _raw(spark, data_dir)
-    return territories.regional_rollup(raw, raw.source(DEPARTMENTS))
+    register = Register.open(spark, data_dir)
+    return territories.regional_rollup(register, register.source(DEPARTMENTS))
 
 
 def top_communes_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's five communes with most people killed or hospitalised."""
-    return territories.top_communes_per_department(_raw(spark, data_dir))
+    return territories.top_communes_per_department(Register.open(spark, data_dir))
 
 
 def street_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streets of each commune ranked by accidents."""
-    return territories.street_ranking(_raw(spark, data_dir))
+    return territories.street_ranking(Register.open(spark, data_dir))
 
 
 # Time
@@ -314,17 +349,17 @@ def street_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accidents_by_weekday_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents and deaths by day of the week and hour."""
-    return timeline.accidents_by_weekday_and_hour(_raw(spark, data_dir))
+    return timeline.accidents_by_weekday_and_hour(Register.open(spark, data_dir))
 
 
 def daily_accidents_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's gap-free daily series with running totals."""
-    return timeline.daily_accidents_rolling(_raw(spark, data_dir))
+    return timeline.daily_accidents_rolling(Register.open(spark, data_dir))
 
 
 def unusual_accident_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days with far more accidents than the same weekday in recent weeks."""
-    return timeline.unusual_accident_days(_raw(spark, data_dir))
+    return timeline.unusual_accident_days(Register.open(spark, data_dir))
 
 
 # Geography
@@ -332,27 +367,27 @@ def unusual_accident_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accident_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents and deaths on a map grid, with neighbourhood totals."""
-    return geography.accident_density_grid(_raw(spark, data_dir))
+    return geography.accident_density_grid(Register.open(spark, data_dir))
 
 
 def hotspot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense grid cells joined into zones."""
-    return geography.hotspot_zones(_raw(spark, data_dir))
+    return geography.hotspot_zones(Register.open(spark, data_dir))
 
 
 def road_black_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kilometre markers where accidents gather."""
-    return geography.road_black_spots(_raw(spark, data_dir))
+    return geography.road_black_spots(Register.open(spark, data_dir))
 
 
 def probable_duplicate_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of accidents within 100 metres and 10 minutes."""
-    return geography.probable_duplicate_accidents(_raw(spark, data_dir))
+    return geography.probable_duplicate_accidents(Register.open(spark, data_dir))
 
 
 def duplicate_accident_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chains of probable duplicates, each with one surviving number."""
-    return geography.duplicate_accident_groups(_raw(spark, data_dir))
+    return geography.duplicate_accident_groups(Register.open(spark, data_dir))
 
 
 # Models
@@ -360,24 +395,24 @@ def duplicate_accident_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjusted_death_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Odds ratios of death for five risk factors, each adjusted for the others."""
-    return odds.adjusted_death_odds(_raw(spark, data_dir))
+    return odds.adjusted_death_odds(Register.open(spark, data_dir))
 
 
 def severity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted severity of each person of 2024, learnt from earlier years."""
-    return risk.severity_classifier(_raw(spark, data_dir))
+    return risk.severity_classifier(Register.open(spark, data_dir))
 
 
 def fatal_accident_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each accident of 2024 is fatal, learnt from earlier years."""
-    return risk.fatal_accident_risk(_raw(spark, data_dir))
+    return risk.fatal_accident_risk(Register.open(spark, data_dir))
 
 
 def monthly_accident_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's monthly accidents of 2024, forecast from earlier years."""
-    return forecast.monthly_accident_forecast(_raw(spark, data_dir))
+    return forecast.monthly_accident_forecast(Register.open(spark, data_dir))
 
 
 def accident_typology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring accident scenarios, with their descriptions and tolls."""
-    return typology.accident_typology(_raw(spark, data_dir))
+    return typology.accident_typology(Register.open(spark, data_dir))

@@ -9,13 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from roadledger.operators.cleaning import TableSpec, clean
 from roadledger.operators.joins import HotKeys, find_hot_keys
 from roadledger.sources.delimited import STRICT, Dialect, scan_delimited
+from roadledger.sources.files import list_names
 from roadledger.sources.parquet import scan_table
-from roadledger.tables import ACCIDENTS, LOCATIONS, PEOPLE, VEHICLES
+from roadledger.tables import ACCIDENTS, LOCATIONS, PEOPLE, REGISTER_TABLES, VEHICLES
 
 # Matches `caract-2024.csv` as well as a folder `caract` of such files.
 CSV_PATTERN = "{table}*"
 
 
+def csv_files_of(spec: TableSpec, raw_dir: str, pattern: str = CSV_PATTERN) -> str:
+    """The glob of a table's files in a raw folder."""
+    return f"{raw_dir}/{pattern.format(table=spec.name)}"
+
+
 class Register:
     """Hands out cleaned tables: as stored if they come from Silver, or cleaned on the fly if raw.
 
@@ -41,7 +47,7 @@ class Register:
         """Raw CSV files. A table without any file is an error, so that a typo cannot empty Silver."""
 
         def open_table(spec: TableSpec) -> DataFrame:
-            return scan_delimited(spark, f"{raw_dir}/{pattern.format(table=spec.name)}", spec.columns, dialect)
+            return scan_delimited(spark, csv_files_of(spec, raw_dir, pattern), spec.columns, dialect)
 
         return cls(open_table, cleaned=False)
 
@@ -55,6 +61,12 @@ class Register:
         """The cleaned tables that a Silver load has stored."""
         return cls(lambda spec: scan_table(spark, f"{silver_dir}/{spec.name}", spec.clean_columns), cleaned=True)
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Register:
+        """The Silver tables of a folder if it has any, else its typed raw tables."""
+        is_silver = not {spec.name for spec in REGISTER_TABLES}.isdisjoint(list_names(spark, folder))
+        return cls.from_silver(spark, folder) if is_silver else cls.from_parquet(spark, folder)
+
     def source(self, spec: TableSpec) -> DataFrame:
         """A table just as it was delivered or stored."""
         if spec.name not in self._opened:

@@ -11,10 +11,17 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 _CLEANED_TABLES = _PACKAGE / "operators" / "sql" / "cleaned_tables.sql"
 
+# Queries that differ from another only in how they are executed.
+_SAME_RESULT = {
+    "accidents_by_department_and_road_broadcast": "accidents_by_department_and_road",
+    "accidents_by_department_and_road_sort_merge": "accidents_by_department_and_road",
+}
+
 
 def statement_files() -> dict[str, Path]:
     """The statements by the name of the query in `roadledger.queries` that they restate."""
-    return {path.stem: path for path in sorted(_PACKAGE.glob("*/sql/*.sql")) if path != _CLEANED_TABLES}
+    files = {path.stem: path for path in sorted(_PACKAGE.glob("*/sql/*.sql")) if path != _CLEANED_TABLES}
+    return files | {variant: files[name] for variant, name in _SAME_RESULT.items()}
 
 
 def statement(name: str) -> str:

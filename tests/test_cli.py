@@ -41,17 +41,24 @@ def test_load_merge_revise_and_publish_step_by_step(spark, folders, tmp_path, ca
     assert_same_rows(spark.read.parquet(f"{gold}/gravite_meteo").where("atm = 1"), [(1, 3, 2.67, 2)])
 
 
+def test_look_shows_what_a_load_would_drop_and_lose(folders, tmp_path, capsys):
+    write_csv(tmp_path / "raw" / "caract-2025.csv", ACCIDENTS, [{"lat": "48,85"}, {"lat": "north"}, {"lat": 48.85}])
+    main(["look", folders[0]])
+    assert {"|caract|14|4|3|1|6|8|", "|caract|lat|3|2|1|"} <= set(printed_rows(capsys))
+
+
 def test_stream_works_off_the_files_and_ends(spark, folders, tmp_path):
     raw, silver, _ = folders
     main(["stream", f"{raw}/caract*", silver, f"{tmp_path}/progress"])
     assert Register.from_silver(spark, silver).accidents().count() == 6
 
 
-def test_a_named_query_is_stored_or_printed(spark, tmp_path, capsys):
+def test_a_named_query_runs_on_raw_tables_and_on_silver(spark, folders, tmp_path, capsys):
     data = write_tables(tmp_path / "data", **worked_example())
     main(["query", data, "headline_counts", "--output", f"{tmp_path}/result"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), [(4, 3)])
-    main(["query", data, "headline_counts"])
+    main(["silver", *folders[:2]])
+    main(["query", folders[1], "headline_counts"])
     assert "|4|3|" in printed_rows(capsys)
     with pytest.raises(SystemExit):
         main(["query", data, "preview"])

@@ -78,6 +78,11 @@ def test_kilometre_markers_are_plain_digits(spark):
     check_text(spark, text.kilometre_of, {"007": 7, "999999": 999999} | dict.fromkeys(["(1)", "-1", " 1", "1234567"]))
 
 
+def test_department_codes_are_tidied_or_read_from_the_commune(spark):
+    check_text(spark, text.tidy_department, {"1": "01", " 2a ": "2A", "75": "75", "971": "971", "": "", None: None})
+    check_text(spark, text.department_of_commune, {"01001": "01", "2A004": "2A", "97105": "971", "N/A": None})
+
+
 def test_positions_and_distances(spark):
     columns, lat, lon = {"lat": "float", "lon": "float"}, F.col("lat"), F.col("lon")
     places = [(0.0, 1.0), (-90.0, 180.0), (0.0, -0.0), (90.5, 0.0), (float("nan"), 1.0)]
