@@ -17,16 +17,16 @@ from roadledger.sources.parquet import store_table
 
 @dataclass(frozen=True)
 class GoldTable:
-    """A stored report. It is sorted by `largest_first`, if given, and then by its `key`."""
+    """A stored report. It is sorted by its main `measure`, if `largest_first`, and then by its `key`."""
 
     name: str
     report: Callable[[reports.Source], DataFrame]
     key: tuple[str, ...]
-    control_total: str
-    largest_first: str | None = None
+    measure: str
+    largest_first: bool = True
 
     def in_order(self, rows: DataFrame) -> DataFrame:
-        return rows.orderBy(*([F.desc(self.largest_first)] if self.largest_first else []), *self.key)
+        return rows.orderBy(*([F.desc(self.measure)] if self.largest_first else []), *self.key)
 
     def store(self, rows: DataFrame, gold_dir: str) -> DataFrame:
         """Replace the table with the report's rows and return them as stored."""
@@ -37,14 +37,36 @@ class GoldTable:
         return self.store(self.report(source), gold_dir)
 
 
-WEATHER = GoldTable("gravite_meteo", reports.severity_by_weather, ("atm",), "nb_victimes")
-ROAD_AND_LIGHT = GoldTable("accidents_mortels", reports.deaths_by_road_and_light, ("catr", "lum"), "nb_tues", "nb_tues")
+WEATHER = GoldTable(
+    name="gravite_meteo",
+    report=reports.severity_by_weather,
+    key=("atm",),
+    measure="nb_victimes",
+    largest_first=False,
+)
+ROAD_AND_LIGHT = GoldTable(
+    name="accidents_mortels",
+    report=reports.deaths_by_road_and_light,
+    key=("catr", "lum"),
+    measure="nb_tues",
+)
 DEPARTMENT_RANKS = GoldTable(
-    "classement_departements", reports.department_ranking, ("dep",), "nb_accidents", "nb_accidents"
+    name="classement_departements",
+    report=reports.department_ranking,
+    key=("dep",),
+    measure="nb_accidents",
+)
+DEPARTMENT_ROADS = GoldTable(
+    name="accidents_dep_route",
+    report=reports.accidents_by_department_and_road,
+    key=("dep", "catr"),
+    measure="nb",
 )
-DEPARTMENT_ROADS = GoldTable("accidents_dep_route", reports.accidents_by_department_and_road, ("dep", "catr"), "nb", "nb")
 DEPARTMENT_MONTHS = GoldTable(
-    "victimes_dep_mois", reports.casualties_by_department_and_month, ("dep", "mois"), "nb_victimes", "nb_victimes"
+    name="victimes_dep_mois",
+    report=reports.casualties_by_department_and_month,
+    key=("dep", "mois"),
+    measure="nb_victimes",
 )
 GOLD_TABLES = (WEATHER, ROAD_AND_LIGHT, DEPARTMENT_RANKS, DEPARTMENT_ROADS, DEPARTMENT_MONTHS)
 
@@ -64,7 +86,9 @@ def control_totals(gold: Mapping[GoldTable, DataFrame]) -> DataFrame:
     """Each stored table's row count and the sum of its main measure, to reconcile a run."""
     return union_all(
         rows.agg(
-            F.lit(table.name).alias("gold_table"), F.count("*").alias("n_rows"), total(table.control_total).alias("total")
+            F.lit(table.name).alias("gold_table"),
+            F.count("*").alias("n_rows"),
+            total(table.measure).alias("total"),
         )
         for table, rows in gold.items()
     )

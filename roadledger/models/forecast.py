@@ -30,29 +30,41 @@ def monthly_accident_forecast(register: Register, year: int = FORECAST_YEAR, his
     past = [F.col(f"y{an}") for an in range(year - history_years, year)]
     weights = _RECENCY ** np.arange(history_years)[::-1]
 
-    def summed(value: Column, *by: str) -> Column:
-        return F.sum(value).over(Window.partitionBy(*by))
+    grid = _monthly_counts(register, range(year - history_years, year + 1))
+    grid = _with_departure(_with_pattern(grid, _combine(past, weights)), past, weights)
+    total = _combine([_summed(count) for count in past], _trend_weights(weights))
+    return grid.select(
+        "dep",
+        "mois",
+        F.col(f"y{year}").alias("actual"),
+        past[-1].alias("previous_year"),
+        F.greatest(total * (F.col("pattern") + F.col("departure")), F.lit(0.0)).alias("forecast"),
+    )
+
+
+def _with_pattern(grid: DataFrame, history: Column) -> DataFrame:
+    """The departments that have a history, with `pattern`: the department's share times the month's."""
+    known = grid.withColumn("of_dep", _summed(history, "dep")).where(F.col("of_dep") > 0)
+    return known.withColumn("pattern", F.col("of_dep") * _summed(history, "mois") / F.pow(_summed(history), 2))
+
 
-    weighted = _combine(past, weights)
-    grid = _monthly_counts(register, range(year - history_years, year + 1)).withColumn("dep_weight", summed(weighted, "dep"))
-    grid = grid.where(F.col("dep_weight") > 0).withColumn("month_weight", summed(weighted, "mois"))
-    grid = grid.withColumn("pattern", F.col("dep_weight") * F.col("month_weight") / F.pow(summed(weighted), 2))
+def _with_departure(grid: DataFrame, past: list[Column], weights: np.ndarray) -> DataFrame:
+    """Add `departure`: a row's usual distance from the pattern, scaled by how well such distances persist.
 
-    departures = [F.coalesce(F.try_divide(count, summed(count)) - F.col("pattern"), F.lit(0.0)) for count in past]
+    Persistence is the slope of the latest year's distances on the earlier ones, over all rows: near 0
+    where they are noise, and near 1 where departments have seasons of their own.
+    """
+    distances = [F.coalesce(F.try_divide(count, _summed(count)) - F.col("pattern"), F.lit(0.0)) for count in past]
     grid = grid.withColumns(
         {
-            "earlier": _combine(departures[:-1], weights[:-1] / weights[:-1].sum()),
-            "latest": departures[-1],
-            "usual": _combine(departures, weights / weights.sum()),
-            "total": _combine([summed(count) for count in past], _trend_weights(weights)),
+            "earlier": _combine(distances[:-1], weights[:-1] / weights[:-1].sum()),
+            "latest": distances[-1],
+            "usual": _combine(distances, weights / weights.sum()),
         }
     )
-    slope = F.try_divide(summed(F.col("earlier") * F.col("latest")), summed(F.pow("earlier", 2)))
+    slope = F.try_divide(_summed(F.col("earlier") * F.col("latest")), _summed(F.pow("earlier", 2)))
     persistence = F.least(F.greatest(slope, F.lit(0.0)), F.lit(1.0))
-    forecast = F.greatest(F.col("total") * (F.col("pattern") + persistence * F.col("usual")), F.lit(0.0))
-    return grid.select(
-        "dep", "mois", F.col(f"y{year}").alias("actual"), past[-1].alias("previous_year"), forecast.alias("forecast")
-    )
+    return grid.withColumn("departure", persistence * F.col("usual"))
 
 
 def _monthly_counts(register: Register, years: range) -> DataFrame:
@@ -72,5 +84,9 @@ def _trend_weights(weights: np.ndarray) -> np.ndarray:
     return level + _TREND_KEPT * slope
 
 
+def _summed(value: Column, *by: str) -> Column:
+    return F.sum(value).over(Window.partitionBy(*by))
+
+
 def _combine(values: list[Column], factors: np.ndarray) -> Column:
     return sum((value * float(factor) for value, factor in zip(values, factors)), F.lit(0.0))

@@ -24,8 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = steps.pop()
     for leaders in reversed(steps):
-        later = labels.toDF("component", "later")
-        labels = leaders.join(later, "component", "left").select("node", F.coalesce("later", "component").alias("component"))
+        # A leader that has no label from a later step had no links left: it names its component.
+        followed = leaders.join(labels.toDF("component", "later"), "component", "left")
+        labels = followed.select("node", F.coalesce("later", "component").alias("component"))
     return labels
 
 

@@ -24,7 +24,8 @@ def validity_periods(events: DataFrame, keys: Sequence[str], time: str, state: s
     is_head, present = F.col("_place") == 1, F.col(state).isNotNull()
 
     repeats = F.col(state).eqNullSafe(F.lag(state).over(in_chunk))
-    runs = events.withColumn("_chunk", chunk).withColumns({"_place": F.row_number().over(in_chunk), "_repeats": repeats})
+    runs = events.withColumn("_chunk", chunk)
+    runs = runs.withColumns({"_place": F.row_number().over(in_chunk), "_repeats": repeats})
     runs = runs.where(is_head | ~F.col("_repeats"))
     summaries = runs.groupBy(*chunk_keys).agg(
         F.min_by(state, "_place").alias("first_state"),

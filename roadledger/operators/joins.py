@@ -16,7 +16,10 @@ from pyspark.sql.types import StringType
 Strategy = Literal["auto", "broadcast", "merge"]
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+# The rows from which a key counts as hot. A many-to-many join multiplies them, so it starts earlier.
 HOT_KEY_ROWS = 50_000
+HOT_PAIRING_ROWS = 2_000
 
 _PROBE_FRACTION = 0.01
 _MOST_HOT_KEYS = 1_000
@@ -88,7 +91,7 @@ def join_on_key(
 def with_group_totals(rows: DataFrame, group: str, *totals: Column) -> DataFrame:
     """Append aggregates of each row's group, as a window would, without sending a group to one task.
 
-    `rows` is read three times, so it should be stored or cheap to compute.
+    `group` is never null. `rows` is read three times, so it should be stored or cheap to compute.
     """
     return join_on_key(rows, rows.groupBy(group).agg(*totals), [group], left_hot=find_hot_keys(rows, [group]))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from roadledger.functions.geo import EARTH_RADIUS_METRES, earth_centred, great_circle_metres
 from roadledger.operators.components import connected_components
 from roadledger.operators.frames import union_all
-from roadledger.operators.joins import find_hot_keys, join_on_key
+from roadledger.operators.joins import HOT_PAIRING_ROWS, find_hot_keys, join_on_key
 from roadledger.sources.workspace import materialize
 
 _SPACE = ("x", "y", "z")
@@ -26,8 +26,6 @@ _AXES = (*_SPACE, "minute")
 
 # A grid cell spans this many reaches per axis. An event then lies in 1.25 ** 4 = 2.4 cells on average.
 _REACHES_PER_CELL = 4
-# Pairs grow with the square of a cell's events, so a cell is split long before an ordinary join key.
-_CROWDED_CELL_EVENTS = 2_000
 _SPLIT_FACTOR = 4
 _TOLERANCE_METRES = 0.0002
 
@@ -55,7 +53,7 @@ def close_pairs(events: DataFrame, key: str, reach: Reach) -> DataFrame:
     """
     events = materialize(events.select(key, "lat", "lon", "minute"))
     placed = _on_grid(_in_space(events), reach, F.col, F.col).select(*events.columns, "cell", "shifted")
-    crowded = find_hot_keys(placed, ["cell"], _CROWDED_CELL_EVENTS)
+    crowded = find_hot_keys(placed, ["cell"], HOT_PAIRING_ROWS)
     pairs = join_on_key(placed, _as_other(placed), ["cell"], left_hot=crowded, right_hot=crowded)
     minutes = F.abs(F.col("minute") - F.col("other_minute"))
     metres = great_circle_metres(*map(F.col, ("lat", "lon", "other_lat", "other_lon")))
@@ -150,19 +148,18 @@ def _box_id(reach: Reach, level: int) -> Column:
 
 
 def _boxes(points: DataFrame, reach: Reach, level: int, *carried: str) -> DataFrame:
-    bounds = [bound(axis).alias(f"{name}_{axis}") for axis in _AXES for name, bound in (("low", F.min), ("high", F.max))]
+    lows = (F.min(axis).alias(f"low_{axis}") for axis in _AXES)
+    highs = (F.max(axis).alias(f"high_{axis}") for axis in _AXES)
     boxes = points.groupBy("block", *carried, _box_id(reach, level).alias("box"))
-    return boxes.agg(F.count("*").alias("events"), *bounds)
+    return boxes.agg(F.count("*").alias("events"), *lows, *highs)
 
 
 def _nearest(axis: str) -> Column:
-    return F.greatest(
-        F.col(f"low_{axis}") - F.col(f"other_high_{axis}"), F.col(f"other_low_{axis}") - F.col(f"high_{axis}"), F.lit(0)
-    )
+    return F.expr(f"greatest(low_{axis} - other_high_{axis}, other_low_{axis} - high_{axis}, 0)")
 
 
 def _farthest(axis: str) -> Column:
-    return F.greatest(F.col(f"high_{axis}") - F.col(f"other_low_{axis}"), F.col(f"other_high_{axis}") - F.col(f"low_{axis}"))
+    return F.expr(f"greatest(high_{axis} - other_low_{axis}, other_high_{axis} - low_{axis})")
 
 
 def _within(reach: Reach, apart: Callable[[str], Column]) -> Column:

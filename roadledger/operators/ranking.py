@@ -26,7 +26,9 @@ def rank_many_by(totals: DataFrame, count: str, name: str, within: Sequence[str]
     """The ranks of `rank_by`, as 64-bit integers, for groups of any size.
 
     Only the distinct counts are ranked and then joined back. If the counts of a group add up to N,
-    fewer than sqrt(2N) + 1 of them can differ: 1.4 million for a trillion rows.
+    fewer than sqrt(2N) + 1 of them can differ: 1.4 million for a trillion rows. One group's ranks are
+    therefore broadcast. Those of many groups are shuffled afresh, like the rows, which lets adaptive
+    execution split a large tie.
     """
     ties = totals.groupBy(*within, count).agg(F.count("*").alias("_tied"))
     above = Window.partitionBy(*within).orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, 0)

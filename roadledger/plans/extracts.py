@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadledger.codes import HOSPITALISED, KILLED, SLIGHTLY_INJURED, UNHARMED
 from roadledger.operators.dedupe import dedupe_counting
-from roadledger.operators.joins import Strategy, join_on_key
+from roadledger.operators.joins import HOT_PAIRING_ROWS, Strategy, join_on_key
 from roadledger.operators.ranking import number_rows, rank_many_by
 from roadledger.plans.facts import casualties, per_accident, per_person
 from roadledger.register import Register
@@ -34,7 +34,8 @@ def join_four_tables(register: Register) -> DataFrame:
     """
     accidents = register.accidents("dep", "lum").join(register.locations("catr"), "num_acc")
     people = register.people("id_vehicule", "grav").withColumnRenamed("id_vehicule", "usager_id_vehicule")
-    many_vehicles, many_people = register.hot_keys(VEHICLES, "num_acc"), register.hot_keys(PEOPLE, "num_acc")
+    many_vehicles = register.hot_keys(VEHICLES, "num_acc", hot_rows=HOT_PAIRING_ROWS)
+    many_people = register.hot_keys(PEOPLE, "num_acc", hot_rows=HOT_PAIRING_ROWS)
     vehicles = join_on_key(register.vehicles("catv"), accidents, ["num_acc"], left_hot=many_vehicles)
     pairs = join_on_key(people, vehicles, ["num_acc"], left_hot=many_people, right_hot=many_vehicles)
     return pairs.select(

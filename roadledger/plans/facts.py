@@ -25,6 +25,7 @@ CASUALTY_MEASURES = {
     "nb_tues": (codes.KILLED,),
     "nb_hospitalises": (codes.HOSPITALISED,),
     "nb_legers": (codes.SLIGHTLY_INJURED,),
+    "nb_graves": (codes.KILLED, codes.HOSPITALISED),
     "grav_sum": codes.SEVERITIES,
 }
 
@@ -68,23 +69,34 @@ def vehicle_counts(register: Register, *names: str) -> DataFrame:
     return vehicles.groupBy("num_acc").agg(*counts)
 
 
-def per_accident(register: Register, *facts: str, location_join: Strategy = "auto") -> DataFrame:
+def per_accident(
+    register: Register, *facts: str, having: Sequence[str] = (), location_join: Strategy = "auto"
+) -> DataFrame:
     """One row per cleaned accident, with `num_acc` and the named facts.
 
-    A fact is a column of the accident, a column of its location (null without one), `has_location`,
-    or one of the `VEHICLE_COUNTS` and `CASUALTY_MEASURES`, which are 0 where nothing matches.
+    A fact is a column of the accident, a column of its location (null without one), or a count that is
+    0 where nothing matches: `n_locations`, one of the `VEHICLE_COUNTS` or one of the `CASUALTY_MEASURES`.
+    `having` names counts that must be positive, which turns their joins into inner ones.
 
     Vehicles and people are reduced to one row per accident before they are joined. Every join is then
     one to one: nothing fans out, and a catch-all accident number weighs as much as any other.
     """
+
+    def attach(accidents: DataFrame, part: DataFrame, counts: list[str], strategy: Strategy = "auto") -> DataFrame:
+        required = [name for name in counts if name in having]
+        for name in required:
+            part = part.where(F.col(name) > 0)
+        joined = join_on_key(accidents, part, ["num_acc"], "inner" if required else "left", strategy=strategy)
+        return joined if required else joined.fillna(0, counts)
+
+    needed = list(dict.fromkeys([*facts, *having]))
     rows = register.accidents(*_columns_of(ACCIDENTS, facts))
     for known, count in ((CASUALTY_MEASURES, casualties), (VEHICLE_COUNTS, vehicle_counts)):
-        if names := [name for name in facts if name in known]:
-            rows = rows.join(count(register, *names), "num_acc", "left").fillna(0, names)
-    if _columns_of(LOCATIONS, facts) or "has_location" in facts:
-        locations = register.locations(*_columns_of(LOCATIONS, facts)).withColumn("has_location", F.lit(True))
-        rows = join_on_key(rows, locations, ["num_acc"], "left", strategy=location_join)
-        rows = rows.withColumn("has_location", F.col("has_location").isNotNull())
+        if names := [name for name in needed if name in known]:
+            rows = attach(rows, count(register, *names), names)
+    if _columns_of(LOCATIONS, facts) or "n_locations" in needed:
+        locations = register.locations(*_columns_of(LOCATIONS, facts)).withColumn("n_locations", F.lit(1))
+        rows = attach(rows, locations, ["n_locations"], location_join)
     return rows.select("num_acc", *facts)
 
 

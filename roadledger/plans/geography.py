@@ -50,7 +50,8 @@ def hotspot_zones(register: Register, times_mean: int = 2) -> DataFrame:
     edges = dense.select(F.col("cell").alias("a"), _cells_at(onwards).alias("b"))
     edges = edges.join(dense.select(F.col("cell").alias("b")), "b", "left_semi")
     zoned = materialize(dense.join(connected_components(edges).toDF("cell", "zone"), "cell"))
-    zoned = with_group_totals(zoned, "zone", F.min("cell").alias("least"), F.sum("nb_accidents").alias("zone_accidents"))
+    totals = F.min("cell").alias("least"), F.sum("nb_accidents").alias("zone_accidents")
+    zoned = with_group_totals(zoned, "zone", *totals)
     least = (F.col(f"least.cell_{axis}").alias(f"zone_{axis}") for axis in "yx")
     return zoned.select("cell.*", "nb_accidents", *least, "zone_accidents")
 

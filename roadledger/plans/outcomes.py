@@ -86,7 +86,7 @@ def safety_equipment_outcomes(register: Register) -> DataFrame:
 
 def deaths_by_speed_limit(register: Register) -> DataFrame:
     """Deaths per 100 accidents by road category and speed limit (null if the limit is implausible)."""
-    accidents = per_accident(register, "catr", "vma", "has_location", "nb_tues").where("has_location")
+    accidents = per_accident(register, "catr", "vma", "nb_tues", having=["n_locations"])
     roads = accidents.groupBy("catr", within(F.col("vma"), *_PLAUSIBLE_SPEED_LIMITS).alias("speed_limit")).agg(
         F.count("*").alias("nb_accidents"),
         F.count_if(F.col("nb_tues") > 0).alias("nb_mortels"),
@@ -100,9 +100,9 @@ def weather_death_odds(register: Register) -> DataFrame:
 
     The ratio and its interval are null if any of the four counts behind them is 0.
     """
-    accidents = per_accident(register, "atm", "nb_victimes", "nb_tues")
+    accidents = per_accident(register, "atm", "nb_victimes", "nb_tues", having=["nb_victimes"])
     weathers = (
-        accidents.where((F.col("atm") >= NORMAL_WEATHER) & (F.col("nb_victimes") > 0))
+        accidents.where(F.col("atm") >= NORMAL_WEATHER)
         .groupBy("atm")
         .agg(F.sum("nb_tues").alias("nb_tues"), F.sum(F.col("nb_victimes") - F.col("nb_tues")).alias("nb_survivants"))
     )
@@ -110,8 +110,9 @@ def weather_death_odds(register: Register) -> DataFrame:
     def in_normal_weather(count: str) -> Column:
         return F.max(F.when(F.col("atm") == NORMAL_WEATHER, F.col(count))).over(Window.partitionBy())
 
-    counts = [F.col("nb_tues"), F.col("nb_survivants"), in_normal_weather("nb_tues"), in_normal_weather("nb_survivants")]
-    a, b, c, d = (F.nullif(count, F.lit(0)) for count in counts)
+    outcomes = ("nb_tues", "nb_survivants")
+    a, b = (F.nullif(name, F.lit(0)) for name in outcomes)
+    c, d = (F.nullif(in_normal_weather(name), F.lit(0)) for name in outcomes)
     odds_ratio = (a / b) / (c / d)
     margin = _Z_95 * F.sqrt(1 / a + 1 / b + 1 / c + 1 / d)
     odds = {"odds_ratio": odds_ratio, "ci_low": odds_ratio * F.exp(-margin), "ci_high": odds_ratio * F.exp(margin)}
@@ -124,7 +125,7 @@ def frequent_fatal_circumstances(register: Register, min_percent: int = 5) -> Da
     An accident has at most one value for each of eight circumstances. So, instead of mining level by
     level, accidents are counted per distinct profile and each profile adds to its 256 subsets at most.
     """
-    fatal = per_accident(register, *_CIRCUMSTANCES, "nb_tues").where(F.col("nb_tues") > 0)
+    fatal = per_accident(register, *_CIRCUMSTANCES, having=["nb_tues"])
     known = (F.when(F.col(name) > 0, F.col(name)).alias(name) for name in _CIRCUMSTANCES)
     subsets = profiles = fatal.groupBy(*known).count()
     for name in _CIRCUMSTANCES:

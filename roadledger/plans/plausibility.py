@@ -55,7 +55,8 @@ def contradictory_accidents(register: Register) -> DataFrame:
     accidents = per_accident(register, "col", "n_vehicles", "n_hit_pedestrian").join(people, "num_acc", "left")
 
     collision, vehicles = F.col("col"), F.nullif("n_vehicles", F.lit(0))
-    needed = F.when(collision.isin(*codes.BETWEEN_TWO_VEHICLES), 2).when(collision.isin(*codes.BETWEEN_THREE_OR_MORE), 3)
+    needed = F.when(collision.isin(*codes.BETWEEN_TWO_VEHICLES), 2)
+    needed = needed.when(collision.isin(*codes.BETWEEN_THREE_OR_MORE), 3)
     faults = {
         "too_few_vehicles": vehicles < needed,
         "nobody_hurt": F.col("unharmed"),
@@ -78,7 +79,8 @@ def department_code_repairs(register: Register, departments: DataFrame) -> DataF
     guesses = written.join(listed.toDF("by_spelling"), tidy_department(F.col("dep")) == F.col("by_spelling"), "left")
     guesses = guesses.join(listed.toDF("by_commune"), F.col("commune") == F.col("by_commune"), "left")
     evidence = F.when(F.col("by_spelling").isNotNull(), "spelling").when(F.col("by_commune").isNotNull(), "commune")
-    repairs = guesses.groupBy("dep", F.coalesce("by_spelling", "by_commune").alias("repaired_dep"), evidence.alias("evidence"))
+    repaired = F.coalesce("by_spelling", "by_commune")
+    repairs = guesses.groupBy("dep", repaired.alias("repaired_dep"), evidence.alias("evidence"))
     return repairs.agg(F.sum("count").alias("nb_accidents"))
 
 

@@ -90,7 +90,8 @@ def duplicate_conflicts(register: Register) -> DataFrame:
         ]
         keys = valid_repeats(register.source(spec), spec).groupBy(*spec.key)
         repeated = keys.agg(F.count("*").alias("_rows"), *disagreements).where("_rows > 1")
-        sums = repeated.selectExpr("count(*) AS repeated_keys", *(f"count_if(`{name}`) AS `{name}`" for name in columns))
+        conflicting = (f"count_if(`{name}`) AS `{name}`" for name in columns)
+        sums = repeated.selectExpr("count(*) AS repeated_keys", *conflicting)
         return sums.unpivot("repeated_keys", columns, "column_name", "conflicting_keys").select(
             F.lit(spec.name).alias("table_name"), "column_name", "repeated_keys", "conflicting_keys"
         )
@@ -105,7 +106,7 @@ def location_choice_bounds(register: Register) -> DataFrame:
     An accident at a junction has several roads and cleaning keeps one. The bounds hold for every
     possible choice, so their distance shows how much a report by road category depends on it.
     """
-    fatal = per_accident(register, "nb_tues").where(F.col("nb_tues") > 0)
+    fatal = per_accident(register, "nb_tues", having=["nb_tues"])
     choices = register.source(LOCATIONS).select("num_acc", "catr").distinct().join(fatal, "num_acc")
     choices = choices.withColumn("forced", F.count("*").over(Window.partitionBy("num_acc")) == 1)
     return choices.groupBy("catr").agg(

@@ -6,6 +6,8 @@ tables that it needs, or the `tally` of one, so that all reports together cost o
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,17 +23,17 @@ Source = Register | DataFrame
 _DIMENSIONS = ("dep", "mois", "lum", "atm", "catr")
 _MEASURES = ("nb_victimes", "nb_tues", "grav_sum")
 
-# Further additive figures of one accident: the facts that each is made from, and how.
+# Further additive figures of one accident: the counts that each is made from, and how.
+# A figure is positive exactly if all of its counts are.
 _FIGURES = {
-    "with_people": (("nb_victimes",), "IF(nb_victimes > 0, 1L, 0L)"),
-    "with_location": (("has_location",), "IF(has_location, 1L, 0L)"),
-    "death_vehicle_pairs": (("has_location", "nb_tues", "n_vehicles"), "IF(has_location, nb_tues * n_vehicles, 0L)"),
+    "with_people": (("nb_victimes",), "least(nb_victimes, 1)"),
+    "death_vehicle_pairs": (("nb_tues", "n_vehicles", "n_locations"), "nb_tues * n_vehicles * n_locations"),
 }
 
 
 def tally(register: Register) -> DataFrame:
     """Every figure of the reports, summed by every code that a report groups on."""
-    figures = (*_MEASURES, *_FIGURES)
+    figures = (*_MEASURES, "n_locations", *_FIGURES)
     return _facts(register, *_DIMENSIONS, *figures).groupBy(*_DIMENSIONS).agg(*_sums(*figures))
 
 
@@ -41,9 +43,9 @@ def severity_by_weather(source: Source) -> DataFrame:
     `nb_victimes` includes the unharmed. The severity codes are not in order of seriousness, so a
     higher `gravite_moyenne` does not mean worse injuries.
     """
-    sums = _facts(source, "atm", *_MEASURES).groupBy("atm").agg(*_sums(*_MEASURES))
-    mean = F.round(F.try_divide("grav_sum", "nb_victimes"), 2)
-    return sums.where(F.col("nb_victimes") > 0).select("atm", "nb_victimes", mean.alias("gravite_moyenne"), "nb_tues")
+    sums = _facts(source, "atm", *_MEASURES, having="nb_victimes").groupBy("atm").agg(*_sums(*_MEASURES))
+    mean = F.round(F.col("grav_sum") / F.col("nb_victimes"), 2)
+    return sums.select("atm", "nb_victimes", mean.alias("gravite_moyenne"), "nb_tues")
 
 
 def deaths_by_road_and_light(source: Source) -> DataFrame:
@@ -53,14 +55,13 @@ def deaths_by_road_and_light(source: Source) -> DataFrame:
     accident number. It overstates deaths; `deaths_by_road_and_light_per_person` does not. The rows
     are counted as deaths times vehicles, without being formed.
     """
-    pairs = _facts(source, "catr", "lum", "death_vehicle_pairs").where(F.col("death_vehicle_pairs") > 0)
+    pairs = _facts(source, "catr", "lum", "death_vehicle_pairs", having="death_vehicle_pairs")
     return pairs.groupBy("catr", "lum").agg(F.sum("death_vehicle_pairs").alias("nb_tues"))
 
 
 def deaths_by_road_and_light_per_person(register: Register) -> DataFrame:
     """People killed, and the accidents in which they died, per road category and light."""
-    accidents = per_accident(register, "catr", "lum", "has_location", "nb_tues")
-    fatal = accidents.where(F.col("has_location") & (F.col("nb_tues") > 0))
+    fatal = per_accident(register, "catr", "lum", "nb_tues", having=["nb_tues", "n_locations"])
     return fatal.groupBy("catr", "lum").agg(*_sums("nb_tues"), F.count("*").alias("nb_accidents"))
 
 
@@ -69,7 +70,7 @@ def department_ranking(source: Source) -> DataFrame:
 
     `taux_mortalite` is deaths per 100 accidents and can exceed 100.
     """
-    accidents = _facts(source, "dep", "with_people", "nb_tues").where(F.col("with_people") > 0)
+    accidents = _facts(source, "dep", "with_people", "nb_tues", having="with_people")
     sums = accidents.groupBy("dep").agg(F.sum("with_people").alias("nb_accidents"), *_sums("nb_tues"))
     rate = F.round(rate_per(F.col("nb_tues"), F.col("nb_accidents")), 2)
     return rank_by(sums, "nb_accidents", "rang").withColumn("taux_mortalite", rate)
@@ -86,29 +87,34 @@ def accidents_by_department_and_road(source: Source, strategy: Strategy = "auto"
 
     `strategy` chooses how locations are joined; the result is the same.
     """
-    located = _facts(source, "dep", "catr", "with_location", location_join=strategy).where(F.col("with_location") > 0)
-    return located.groupBy("dep", "catr").agg(F.sum("with_location").alias("nb"))
+    located = _facts(source, "dep", "catr", "n_locations", having="n_locations", location_join=strategy)
+    return located.groupBy("dep", "catr").agg(F.sum("n_locations").alias("nb"))
 
 
 def casualties_by_department_and_month(source: Source) -> DataFrame:
     """People involved and deaths per department and calendar month, all years together."""
-    accidents = _facts(source, "dep", "mois", "nb_victimes", "nb_tues").where(F.col("nb_victimes") > 0)
+    accidents = _facts(source, "dep", "mois", "nb_victimes", "nb_tues", having="nb_victimes")
     return accidents.groupBy("dep", "mois").agg(*_sums("nb_victimes", "nb_tues"))
 
 
 def headline_counts(source: Source) -> DataFrame:
     """One row: people killed, and people involved in normal weather. One pass gives both."""
     in_normal_weather = F.when(F.col("atm") == NORMAL_WEATHER, F.col("nb_victimes"))
-    accidents = _facts(source, "atm", "nb_victimes", "nb_tues")
+    accidents = _facts(source, "atm", "nb_victimes", "nb_tues", having="nb_victimes")
     return accidents.agg(total("nb_tues").alias("nb_tues"), total(in_normal_weather).alias("nb_atm_normale"))
 
 
-def _facts(source: Source, *names: str, location_join: Strategy = "auto") -> DataFrame:
+def _facts(source: Source, *names: str, having: str | None = None, location_join: Strategy = "auto") -> DataFrame:
+    """The named codes and figures, per accident or as tallied, where the figure `having` is positive."""
     if isinstance(source, DataFrame):
-        return source.select(*names)
-    inputs = dict.fromkeys(fact for name in names for fact in (_FIGURES[name][0] if name in _FIGURES else [name]))
-    accidents = per_accident(source, *inputs, location_join=location_join)
-    return accidents.select(*(F.expr(_FIGURES[name][1]).alias(name) if name in _FIGURES else name for name in names))
+        return (source.where(F.col(having) > 0) if having else source).select(*names)
+    required = _inputs([having] if having else [])
+    accidents = per_accident(source, *_inputs(names), having=required, location_join=location_join)
+    return accidents.selectExpr(*(f"{_FIGURES[name][1]} AS {name}" if name in _FIGURES else name for name in names))
+
+
+def _inputs(names: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys(fact for name in names for fact in (_FIGURES[name][0] if name in _FIGURES else [name])))
 
 
 def _sums(*names: str) -> list[Column]:

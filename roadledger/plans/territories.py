@@ -14,8 +14,8 @@ from roadledger.register import Register
 
 def department_ranking_by_year(register: Register) -> DataFrame:
     """The department ranking of every year, with each department's change from the year before."""
-    accidents = per_accident(register, "an", "dep", "nb_victimes", "nb_tues")
-    accidents = accidents.where(F.col("an").between(FIRST_YEAR, LAST_YEAR) & (F.col("nb_victimes") > 0))
+    accidents = per_accident(register, "an", "dep", "nb_tues", having=["nb_victimes"])
+    accidents = accidents.where(F.col("an").between(FIRST_YEAR, LAST_YEAR))
     ranked = rank_by(_accidents_and_deaths(accidents, "an", "dep"), "nb_accidents", "rang", within=["an"])
     year_before = Window.partitionBy("dep").orderBy("an").rangeBetween(-1, -1)
     return ranked.withColumns(
@@ -32,7 +32,7 @@ def standardised_deaths_by_department(register: Register) -> DataFrame:
     The expectation applies the nationwide deaths per accident of each road category, inside or outside
     built-up areas, to the department's own accidents. A `death_ratio` above 1 is not explained by the mix.
     """
-    accidents = per_accident(register, "dep", "catr", "agg", "has_location", "nb_tues").where("has_location")
+    accidents = per_accident(register, "dep", "catr", "agg", "nb_tues", having=["n_locations"])
     stratum = Window.partitionBy("catr", "agg")
     rate = F.sum("nb_tues").over(stratum) / F.sum("nb_accidents").over(stratum)
     cells = _accidents_and_deaths(accidents, "dep", "catr", "agg")
@@ -66,9 +66,8 @@ def regional_rollup(register: Register, departments: DataFrame) -> DataFrame:
 
 def top_communes_per_department(register: Register, n: int = 5) -> DataFrame:
     """Each department's `n` communes with most people killed or hospitalised, and their share of its total."""
-    accidents = per_accident(register, "dep", "com", "nb_tues", "nb_hospitalises").dropna(subset=["dep", "com"])
-    serious = F.col("nb_tues") + F.col("nb_hospitalises")
-    communes = accidents.where(serious > 0).groupBy("dep", "com").agg(F.sum(serious).alias("nb_graves"))
+    accidents = per_accident(register, "dep", "com", "nb_graves", having=["nb_graves"]).dropna()
+    communes = accidents.groupBy("dep", "com").agg(F.sum("nb_graves").alias("nb_graves"))
     totals = communes.groupBy("dep").agg(F.sum("nb_graves").alias("dep_graves"))
     worst = top_n(communes, [F.desc("nb_graves"), "com"], n, "row_no", within=["dep"])
     share = F.col("nb_graves") / F.col("dep_graves")
@@ -78,7 +77,8 @@ def top_communes_per_department(register: Register, n: int = 5) -> DataFrame:
 def street_ranking(register: Register) -> DataFrame:
     """The streets of each commune ranked by accidents, whatever case and spacing their addresses have."""
     addresses = register.accidents("com", "adr").where(F.col("com").isNotNull())
-    streets = addresses.groupBy("com", street_name(F.col("adr")).alias("street")).agg(F.count("*").alias("nb_accidents"))
+    street = street_name(F.col("adr")).alias("street")
+    streets = addresses.groupBy("com", street).agg(F.count("*").alias("nb_accidents"))
     ranked = rank_many_by(streets.where(F.col("street").isNotNull()), "nb_accidents", "rang", within=["com"])
     return ranked.withColumn("rang", F.col("rang").cast("int"))
 

@@ -17,7 +17,8 @@ from roadledger.register import Register
 def accidents_by_weekday_and_hour(register: Register) -> DataFrame:
     """Accidents and deaths by day of the week (1 is Monday) and hour; either is null if it is impossible."""
     accidents = per_accident(register, "an", "mois", "jour", "hrmn", "nb_tues")
-    slots = accidents.groupBy((F.weekday(accident_date()) + 1).alias("weekday"), clock_hour(F.col("hrmn")).alias("heure"))
+    weekday, hour = F.weekday(accident_date()) + 1, clock_hour(F.col("hrmn"))
+    slots = accidents.groupBy(weekday.alias("weekday"), hour.alias("heure"))
     return slots.agg(F.count("*").alias("nb_accidents"), F.sum("nb_tues").alias("nb_tues"))
 
 
@@ -48,11 +49,13 @@ def unusual_accident_days(register: Register, weeks: int = 8, sigmas: float = 3.
     history = Window.partitionBy("dep", F.weekday("acc_date")).orderBy("day").rangeBetween(-7 * weeks, -7)
     days = counts.withColumn("baseline", F.coalesce(F.sum("nb_accidents").over(history), F.lit(0)) / weeks)
     count, baseline = F.col("nb_accidents"), F.col("baseline")
-    has_history = F.col("day") >= counts.where(count > 0).agg(F.min("day")).scalar() + 7 * weeks
+    has_history = F.col("day") >= counts.agg(F.min("day")).scalar() + 7 * weeks
     unusual = (count >= at_least) & (count - baseline > sigmas * F.sqrt(baseline))
     return days.where(has_history & unusual).drop("day")
 
 
 def _daily_counts(register: Register) -> DataFrame:
     accidents = register.accidents("an", "mois", "jour", "dep").select("dep", accident_date().alias("acc_date"))
-    return accidents.dropna().groupBy("dep", "acc_date").agg(F.count("*").alias("nb_accidents"))
+    counts = accidents.dropna().groupBy("dep", "acc_date").agg(F.count("*").alias("nb_accidents"))
+    # Always true, but it keeps the count in every branch that reads this, so they all share one shuffle.
+    return counts.where(F.col("nb_accidents") > 0)

@@ -38,22 +38,26 @@ from roadledger.tables import ACCIDENTS, DEPARTMENTS, LOCATIONS, PEOPLE, REVISIO
 
 def silver_accidents(spark: SparkSession, data_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Store the cleaned accidents with their hour, partitioned by month, and return them."""
-    return silver.store_silver_table(Register.open(spark, data_dir), ACCIDENTS, silver_dir or new_folder(spark, "silver"))
+    silver_dir = silver_dir or new_folder(spark, "silver")
+    return silver.store_silver_table(Register.open(spark, data_dir), ACCIDENTS, silver_dir)
 
 
 def silver_locations(spark: SparkSession, data_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Store one location per accident and return them."""
-    return silver.store_silver_table(Register.open(spark, data_dir), LOCATIONS, silver_dir or new_folder(spark, "silver"))
+    silver_dir = silver_dir or new_folder(spark, "silver")
+    return silver.store_silver_table(Register.open(spark, data_dir), LOCATIONS, silver_dir)
 
 
 def silver_vehicles(spark: SparkSession, data_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Store one row per accident and vehicle and return them."""
-    return silver.store_silver_table(Register.open(spark, data_dir), VEHICLES, silver_dir or new_folder(spark, "silver"))
+    silver_dir = silver_dir or new_folder(spark, "silver")
+    return silver.store_silver_table(Register.open(spark, data_dir), VEHICLES, silver_dir)
 
 
 def silver_people(spark: SparkSession, data_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Store the cleaned people, partitioned by severity, and return them."""
-    return silver.store_silver_table(Register.open(spark, data_dir), PEOPLE, silver_dir or new_folder(spark, "silver"))
+    silver_dir = silver_dir or new_folder(spark, "silver")
+    return silver.store_silver_table(Register.open(spark, data_dir), PEOPLE, silver_dir)
 
 
 def read_killed_people(spark: SparkSession, data_dir: str, silver_dir: str | None = None) -> DataFrame:
@@ -188,7 +192,8 @@ def rank_accidents_by_people(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_accidents_by_time(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Export all accidents in time order, within and across files, with a running number."""
     export_dir = export_dir or new_folder(spark, "export")
-    return store_table(extracts.sort_accidents_by_time(Register.open(spark, data_dir)), f"{export_dir}/accidents_by_time")
+    in_order = extracts.sort_accidents_by_time(Register.open(spark, data_dir))
+    return store_table(in_order, f"{export_dir}/accidents_by_time")
 
 
 def stratified_accident_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.operators.cleaning import TableSpec, clean
-from roadledger.operators.joins import HotKeys, find_hot_keys
+from roadledger.operators.joins import HOT_KEY_ROWS, HotKeys, find_hot_keys
 from roadledger.sources.delimited import STRICT, Dialect, scan_delimited
 from roadledger.sources.files import list_names
 from roadledger.sources.parquet import scan_table
@@ -33,7 +33,6 @@ class Register:
         self._open_table = open_table
         self._cleaned = cleaned
         self._opened: dict[str, DataFrame] = {}
-        self._hot_keys: dict[tuple[str, ...], HotKeys] = {}
 
     @classmethod
     def from_frames(cls, frames: Mapping[str, DataFrame], *, cleaned: bool = False) -> Register:
@@ -63,9 +62,9 @@ class Register:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Register:
-        """The Silver tables of a folder if it has any, else its typed raw tables."""
-        is_silver = not {spec.name for spec in REGISTER_TABLES}.isdisjoint(list_names(spark, folder))
-        return cls.from_silver(spark, folder) if is_silver else cls.from_parquet(spark, folder)
+        """The typed raw tables of a folder if it has any, else its Silver tables."""
+        has_raw = {f"{spec.name}.parquet" for spec in REGISTER_TABLES}.intersection(list_names(spark, folder))
+        return cls.from_parquet(spark, folder) if has_raw else cls.from_silver(spark, folder)
 
     def source(self, spec: TableSpec) -> DataFrame:
         """A table just as it was delivered or stored."""
@@ -92,9 +91,6 @@ class Register:
     def people(self, *columns: str) -> DataFrame:
         return self.table(PEOPLE, columns)
 
-    def hot_keys(self, spec: TableSpec, *on: str) -> HotKeys:
-        """The join keys that crowd a table, such as a catch-all accident number. Probed once."""
-        probe = (spec.name, *on)
-        if probe not in self._hot_keys:
-            self._hot_keys[probe] = find_hot_keys(self.source(spec).where(spec.is_valid()), on)
-        return self._hot_keys[probe]
+    def hot_keys(self, spec: TableSpec, *on: str, hot_rows: int = HOT_KEY_ROWS) -> HotKeys:
+        """Probe a table for the join keys that crowd it, such as a catch-all accident number."""
+        return find_hot_keys(self.source(spec).where(spec.is_valid()), on, hot_rows)

@@ -12,20 +12,22 @@ from roadledger.tables import ACCIDENTS, PEOPLE
 
 ALERT_COLUMNS = {"num_acc": "string", "id_usager": "string", "dep": "string"}
 
+# Part of the stored state: a job that has run with one value cannot resume with another.
+_SALTS = 1024
 
-def stream_death_alerts(accidents: DataFrame, people: DataFrame, path: str, run: StreamRun, salts: int = 4) -> StreamingQuery:
+
+def stream_death_alerts(accidents: DataFrame, people: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Append a row to `path` as soon as a death and a valid report of its accident have both arrived.
 
     Both raw streams are deduplicated before they are joined, so no alert can arise twice, and the file
     sink commits each micro-batch once. An alert is never taken back.
 
-    A stream cannot be probed for hot keys in advance. The deaths of every accident are therefore spread
-    over `salts` partitions of the join state, and its report is copied to each. The number is part of
-    the state and must stay the same when the job resumes.
+    A stream cannot be probed for hot keys in advance, so all deaths are salted. A first join copies each
+    report to only the salts that its accident has used, which for nearly all accidents is none.
     """
-    deaths = people.where(PEOPLE.is_valid() & (F.col("grav") == KILLED)).select(*PEOPLE.key).dropDuplicates()
+    killed = people.where(PEOPLE.is_valid() & (F.col("grav") == KILLED))
+    deaths = killed.select(*PEOPLE.key, F.pmod(F.hash("id_usager"), F.lit(_SALTS)).alias("salt"))
     reports = accidents.where(ACCIDENTS.is_valid()).select("num_acc", "dep").dropDuplicates()
-    alerts = deaths.withColumn("salt", F.pmod(F.hash("id_usager"), F.lit(salts))).join(
-        reports.withColumn("salt", F.explode(F.lit(list(range(salts))))), ["num_acc", "salt"]
-    )
-    return run.start(people.sparkSession, alerts.select(*ALERT_COLUMNS).writeStream.format("parquet").option("path", path))
+    salted_reports = reports.join(deaths.select("num_acc", "salt").dropDuplicates(), "num_acc")
+    alerts = deaths.dropDuplicates().join(salted_reports, ["num_acc", "salt"]).select(*ALERT_COLUMNS)
+    return run.start(people.sparkSession, alerts.writeStream.format("parquet").option("path", path))

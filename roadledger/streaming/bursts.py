@@ -14,7 +14,13 @@ from roadledger.streaming.run import StreamRun
 
 GAP_MINUTES = 60
 
-_SPAN_COLUMNS = {"com": "string", "first_at": "timestamp_ntz", "last_at": "timestamp_ntz", "n_events": "bigint", "an": "int"}
+_SPAN_COLUMNS = {
+    "com": "string",
+    "first_at": "timestamp_ntz",
+    "last_at": "timestamp_ntz",
+    "n_events": "bigint",
+    "an": "int",
+}
 
 
 def bursts_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -61,8 +67,9 @@ def link_slots(slots: DataFrame) -> DataFrame:
 def _changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The merge that turns the stored bursts into the fresh ones, leaving out those that are the same."""
     extent = F.struct("last_at", "n_events")
-    versions = union_all(rows.select("com", "first_at", extent.alias(name)) for name, rows in (("old", stored), ("new", fresh)))
-    bursts = versions.groupBy("com", "first_at").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    old = stored.select("com", "first_at", extent.alias("old"))
+    new = fresh.select("com", "first_at", extent.alias("new"))
+    bursts = union_all([old, new]).groupBy("com", "first_at").agg(F.max("old").alias("old"), F.max("new").alias("new"))
     return bursts.where(~F.col("new").eqNullSafe(F.col("old"))).select(
         "com", "first_at", "new.*", F.year("first_at").alias("an"), F.col("new").isNull().alias(DELETED)
     )

@@ -23,6 +23,7 @@ def stream_daily_accidents(accidents: DataFrame, path: str, run: StreamRun) -> S
     a micro-batch changed are merged, as absolute values, so a replay writes the same again.
     """
     table = daily_counts_table(accidents.sparkSession, path)
-    reports = accidents.select("num_acc", "dep", accident_date().alias("acc_date")).dropna(subset=["num_acc", "acc_date"])
+    reports = accidents.select("num_acc", "dep", accident_date().alias("acc_date"))
+    reports = reports.dropna(subset=["num_acc", "acc_date"])
     counts = reports.dropDuplicates().groupBy(*table.key).agg(F.count("*").alias("nb_accidents"))
     return run.for_each_batch(counts.withColumn("an", F.year("acc_date")), lambda changed, _: table.merge(changed))

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
-# State is never evicted, so it is kept on disk and only its changes are uploaded.
+# State is never evicted, so it is kept on disk and only its changes are uploaded. Not counting its rows
+# saves a read per write, and the third join format needs one store per partition instead of four.
 _LARGE_STATE_SETTINGS = {
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -32,16 +36,24 @@ class StreamRun:
         """Start the query, with the state store for large state unless the session has chosen its own."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.progress_dir}/checkpoint").trigger(**trigger)
-        # A query copies the session's settings as it starts, so they are put back right after.
-        unset = [name for name in _LARGE_STATE_SETTINGS if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, _LARGE_STATE_SETTINGS[name])
+        has_own_store = spark.conf.get(_PROVIDER, None) is not None
+        # A query copies the session's settings as it starts, so they can be taken back right after.
+        with _defaults(spark, {} if has_own_store else _LARGE_STATE_SETTINGS):
             return writer.start()
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
 
     def for_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand the new or changed rows of each micro-batch to `apply`, with the batch's number."""
         return self.start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(apply))
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those of the settings that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

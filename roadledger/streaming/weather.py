@@ -23,13 +23,15 @@ _COMPARED = PEOPLE.value_columns[: PEOPLE.value_columns.index("grav") + 1]
 _TOTALS = {"atm": "int", "nb_victimes": "bigint", "nb_tues": "bigint", "grav_sum": "bigint"}
 
 
-def stream_severity_by_weather(people: DataFrame, accidents: DataFrame, gold_dir: str, run: StreamRun) -> StreamingQuery:
+def stream_severity_by_weather(
+    people: DataFrame, accidents: DataFrame, gold_dir: str, run: StreamRun
+) -> StreamingQuery:
     """Keep the Gold weather table current for a stream of raw people and fixed, cleaned accidents.
 
     A late row can displace a person's earlier one, and a streaming aggregate cannot take a row back.
     So each micro-batch logs the rows that are new or displace one, and adds only their difference to
     the totals of the batch before. It reads only what earlier batches wrote and overwrites only its
-    own folders, which makes a replay exact. Nothing stored is ever rewritten.
+    own folders, which makes a replay exact. The log is scanned once per batch but never rewritten.
     """
     spark = people.sparkSession
     log_dir, totals_dir = f"{run.progress_dir}/people", f"{run.progress_dir}/totals"

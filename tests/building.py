@@ -49,7 +49,8 @@ def frame(spark: SparkSession, columns: Mapping[str, str], rows: Rows | Sequence
 
 
 def register(spark: SparkSession, **tables: Rows) -> Register:
-    return Register.from_frames({spec.name: frame(spark, spec.columns, tables.get(spec.name, ())) for spec in ALL_TABLES})
+    frames = {spec.name: frame(spark, spec.columns, tables.get(spec.name, ())) for spec in ALL_TABLES}
+    return Register.from_frames(frames)
 
 
 def write_tables(folder: Path, **tables: Rows) -> str:
@@ -103,7 +104,7 @@ def awkward_tables(seed: int, accidents: int = 400) -> dict[str, list[dict]]:
         "jour": [0, 30, 32],
         "mois": [0, 13],
         "an": [24, 1999, 2100, 0],
-        "hrmn": ["7:45", "0745", "07h45", "xx:45", "24:00", ":45", " 07:45", "07:45:10", "-3:00", "+7 :1", "\t8:00", "07:45\n"],
+        "hrmn": "7:45|0745|07h45|xx:45|24:00|:45| 07:45|07:45:10|-3:00|+7 :1|\t8:00|07:45\n".split("|"),
         "dep": ["1", "2a", " 75", "99"],
         "lat": [0.0, -0.0, 90.5, float("nan"), float("inf")],
         "lon": [-0.0, 180.5, float("nan"), -1e30],
@@ -127,7 +128,7 @@ def awkward_tables(seed: int, accidents: int = 400) -> dict[str, list[dict]]:
             rows.append({**row, changed: value(changed, spec.columns[changed])})
         return rows
 
-    tables = {spec.name: table(spec, size * accidents) for spec, size in ((ACCIDENTS, 2), (LOCATIONS, 2), (VEHICLES, 2))}
+    tables = {spec.name: table(spec, 2 * accidents) for spec in (ACCIDENTS, LOCATIONS, VEHICLES)}
     people, revisions = table(PEOPLE, 4 * accidents), table(REVISIONS, 2 * accidents)
     for row in people[::3]:
         row.update(num_acc="A0", id_usager=draw.choice([None, f"U{draw.randrange(accidents)}"]))
@@ -168,7 +169,10 @@ def worked_example() -> dict[str, list[dict]]:
             ("A8", None, 3, "12:00", 1, "75", 1),
             (None, 2, 3, "12:00", 1, "75", 1),
         ),
-        LOCATIONS.name: rows_of("num_acc catr", ("A1", 4), ("A1", 3), ("A2", 3), ("A3", 4), ("A4", 4), ("A5", 3), (None, 1)),
+        LOCATIONS.name: rows_of(
+            "num_acc catr",
+            *[("A1", 4), ("A1", 3), ("A2", 3), ("A3", 4), ("A4", 4), ("A5", 3), (None, 1)],
+        ),
         VEHICLES.name: rows_of(
             "num_acc id_vehicule",
             *[("A1", "V1"), ("A1", "V2"), ("A1", "V2"), ("A2", "V1"), ("A3", "V1"), ("A4", "V1"), (None, "V1")],

@@ -21,7 +21,8 @@ READINGS = TableSpec(
 )
 
 texts = st.sampled_from([None, "", "a", "B", "é", "Ａ", "\N{GRINNING FACE}"])
-readings = st.lists(st.tuples(texts, st.sampled_from([None, "p"]), st.sampled_from([None, 0, 1, 3]), texts), max_size=40)
+probes, levels = st.sampled_from([None, "p"]), st.sampled_from([None, 0, 1, 3])
+readings = st.lists(st.tuples(texts, probes, levels, texts), max_size=40)
 few_examples = hypothesis_settings(
     max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
 )
@@ -40,7 +41,8 @@ def test_every_deduplication_keeps_the_least_row(spark, rows):
     assert_same_rows(dedupe(table, READINGS.key), least)
     assert_same_rows(dedupe_counting(table, READINGS.key, "n"), [(*row, sizes[row[:2]]) for row in least])
     surplus = (Counter(rows) - Counter(least)).elements()
-    assert_same_rows(mark_surplus(table, READINGS.key, "x"), [(*r, False) for r in least] + [(*r, True) for r in surplus])
+    marked = [(*row, False) for row in least] + [(*row, True) for row in surplus]
+    assert_same_rows(mark_surplus(table, READINGS.key, "surplus"), marked)
 
 
 @few_examples
@@ -58,20 +60,23 @@ def test_a_row_is_rejected_for_the_first_rule_that_it_breaks(spark):
 
 
 def test_a_preferred_order_comes_before_the_comparison(spark):
-    table = frame(spark, READINGS.columns, [("s", "p", 1, "a"), ("s", "p", 3, "c"), ("s", "p", 3, "b"), ("s", "p", None, "a")])
+    rows = [("s", "p", 1, "a"), ("s", "p", 3, "c"), ("s", "p", 3, "b"), ("s", "p", None, "a")]
+    table = frame(spark, READINGS.columns, rows)
     assert_same_rows(dedupe(table, READINGS.key, [F.desc_nulls_last("level")]), [("s", "p", 3, "b")])
     assert_same_rows(dedupe_counting(table, READINGS.key, "n", [-F.col("level")]), [("s", "p", 3, "b", 4)])
 
 
 def test_any_row_is_a_whole_row(spark):
     rows = [(None, None, None, "a"), (None, None, 1, None), ("s", None, 2, None), ("s", None, None, "b")] * 5
-    kept = [tuple(row) for row in dedupe_any(frame(spark, READINGS.columns, rows).repartition(4), READINGS.key).collect()]
+    table = frame(spark, READINGS.columns, rows).repartition(4)
+    kept = [tuple(row) for row in dedupe_any(table, READINGS.key).collect()]
     assert len(kept) == 2 and {row[0] for row in kept} == {None, "s"} and set(kept) <= set(rows)
 
 
 def test_raw_people_queries_return_input_rows(spark, awkward_dir):
     raw = Counter(Register.from_parquet(spark, awkward_dir).source(PEOPLE).collect())
-    kept, head = queries.dedupe_people_any_row(spark, awkward_dir).collect(), queries.preview_raw_people(spark, awkward_dir)
+    kept = queries.dedupe_people_any_row(spark, awkward_dir).collect()
+    head = queries.preview_raw_people(spark, awkward_dir)
     assert set(kept) <= set(raw)
     assert Counter(row[:2] for row in kept) == Counter({row[:2] for row in raw})
     assert head.count() == 3 and Counter(head.collect()) <= raw

@@ -4,7 +4,6 @@ import math
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from roadledger import Register, queries
 from roadledger.plans import extracts, quality
@@ -29,8 +28,7 @@ def test_distinct_accidents_are_within_five_percent(spark, request, tables):
 
 
 def test_distinct_accidents_beyond_the_exact_range_of_the_sketch(spark):
-    number = F.floor(F.col("id") / 2).cast("string")
-    rows = spark.range(1_000_000).select(number.alias("num_acc"), F.lit("75").alias("dep"), (F.col("id") % 2).alias("an"))
+    rows = spark.range(1_000_000).selectExpr("string(id div 2) AS num_acc", "'75' AS dep", "id % 2 AS an")
     estimates = quality.approx_distinct_accidents(Register.from_frames({ACCIDENTS.name: rows})).collect()
     assert [row.approx_accidents for row in estimates] == pytest.approx([500_000] * 4, rel=0.03)
 
@@ -40,7 +38,8 @@ def test_catch_all_numbers_are_found_and_ordinary_ones_are_not(spark, request, t
     data_dir = request.getfixturevalue(tables)
     reported = queries.catch_all_accident_numbers(spark, data_dir).collect()
     for spec in REGISTER_TABLES:
-        exact = Counter(row[0] for row in run_sql(data_dir, f"SELECT num_acc FROM {spec.name} WHERE num_acc NOTNULL")[1])
+        _, numbers = run_sql(data_dir, f"SELECT num_acc FROM {spec.name} WHERE num_acc NOTNULL")
+        exact = Counter(number for (number,) in numbers)
         found, size = [row for row in reported if row.table_name == spec.name], exact.total()
         assert {number for number, n in exact.items() if n >= 0.01 * size} <= {row.num_acc for row in found}
         for row in found:
@@ -49,8 +48,8 @@ def test_catch_all_numbers_are_found_and_ordinary_ones_are_not(spark, request, t
 
 
 def test_a_thinly_spread_catch_all_is_found_among_many_numbers(spark):
-    number = F.when(F.col("id") % 100 == 0, "one percent").when(F.col("id") % 250 == 1, "less").otherwise(F.col("id").cast("string"))
-    frames = {spec.name: spark.range(500_000 if spec is PEOPLE else 0).select(number.alias("num_acc")) for spec in REGISTER_TABLES}
+    number = "CASE WHEN id % 100 = 0 THEN 'one percent' WHEN id % 250 = 1 THEN 'less' ELSE string(id) END AS num_acc"
+    frames = {spec.name: spark.range(500_000 if spec is PEOPLE else 0).selectExpr(number) for spec in REGISTER_TABLES}
     (found,) = quality.catch_all_accident_numbers(Register.from_frames(frames)).collect()
     assert found[:3] == ("usagers", "one percent", 500_000) and found.approx_rows == pytest.approx(5_000, abs=500)
 

@@ -46,7 +46,8 @@ def test_dates_and_times_must_exist(spark):
     columns = {"an": "int", "mois": "int", "jour": "int", "hrmn": "string"}
     impossible = [(2023, 2, 29), (24, 1, 1), (2100, 1, 1), (2024, 13, 1), (2024, INT_MAX, INT_MIN), (None, 1, 1)]
     rows = [(2024, 2, 29, "23:59"), (2024, 3, 31, "24:00"), *((*day, "12:00") for day in impossible)]
-    assert evaluate(spark, columns, rows, calendar.accident_date()) == [date(2024, 2, 29), date(2024, 3, 31)] + [None] * 6
+    dates = [date(2024, 2, 29), date(2024, 3, 31)]
+    assert evaluate(spark, columns, rows, calendar.accident_date()) == dates + [None] * 6
     assert evaluate(spark, columns, rows, calendar.accident_time()) == [datetime(2024, 2, 29, 23, 59)] + [None] * 7
 
 
@@ -88,5 +89,6 @@ def test_positions_and_distances(spark):
     places = [(0.0, 1.0), (-90.0, 180.0), (0.0, -0.0), (90.5, 0.0), (float("nan"), 1.0)]
     assert evaluate(spark, columns, places, geo.is_position(lat, lon)) == [True, True, False, False, False]
     assert evaluate(spark, columns, [(-0.001, 0.0), (48.859, 0.0)], geo.grid_index(lat)) == [-1, 4885]
-    metres = evaluate(spark, columns, [(0.0, -179.5), (0.0, -0.5)], geo.great_circle_metres(lat, lon, lat, F.lit(179.5)))
+    distance = geo.great_circle_metres(lat, lon, lat, F.lit(179.5))
+    metres = evaluate(spark, columns, [(0.0, -179.5), (0.0, -0.5)], distance)
     assert metres == pytest.approx([111_194.93, 20_015_086.8])

@@ -49,7 +49,7 @@ def test_salting_refuses_joins_that_would_keep_its_copies(spark):
 
 @pytest.mark.parametrize("name", ["join_accidents_people", "join_four_tables", "person_detail"])
 def test_person_level_joins_are_exact_when_salted(spark, awkward_dir, as_on_a_cluster, monkeypatch, name):
-    def every_key(self, spec, *on):
+    def every_key(self, spec, *on, **_):
         return joins.HotKeys(tuple(row[0] for row in self.source(spec).select(F.xxhash64(*on)).distinct().collect()), 3)
 
     monkeypatch.setattr(Register, "hot_keys", every_key)

@@ -86,14 +86,23 @@ def test_a_delivery_replaces_whole_accidents(spark, tmp_path):
     names = "num_acc jour mois hrmn atm"
     stored = rows_of(names, ("kept", 1, 1, "01:00", 1), ("moved", 1, 2, "01:00", 1), ("same", 1, 1, "01:00", 1))
     delivery = rows_of(
-        names, ("moved", 9, 3, "02:00", None), ("same", 1, 1, "01:00", 1), ("kept", 0, 1, None, 9), ("new", 2, 4, None, 2)
+        names,
+        ("moved", 9, 3, "02:00", None),
+        ("same", 1, 1, "01:00", 1),
+        ("kept", 0, 1, None, 9),  # invalid
+        ("new", 2, 4, None, 2),
     )
     store_silver_table(register(spark, caract=stored), ACCIDENTS, str(tmp_path))
     for origin in ("inserted", "replaced"):
         merged = merge_delivery(spark, frame(spark, ACCIDENTS.columns, delivery), str(tmp_path))
         assert_same_rows(
             merged.select("num_acc", "mois", "heure", "atm", "origin"),
-            [("kept", 1, 1, 1, "kept"), ("moved", 3, 2, None, "replaced"), ("same", 1, 1, 1, "replaced"), ("new", 4, None, 2, origin)],
+            [
+                ("kept", 1, 1, 1, "kept"),
+                ("moved", 3, 2, None, "replaced"),
+                ("same", 1, 1, 1, "replaced"),
+                ("new", 4, None, 2, origin),
+            ],
         )
 
 

@@ -15,7 +15,9 @@ from tests.building import register, rows_of
 from tests.comparing import assert_same_rows, run_sql
 
 PERSON_TERMS = """
-    SELECT true, atm BETWEEN 2 AND 9, lum BETWEEN 3 AND 5, agg = 1, catu = 3, an::BIGINT - an_nais BETWEEN 65 AND 110, grav = 2
+    SELECT
+        true, atm BETWEEN 2 AND 9, lum BETWEEN 3 AND 5, agg = 1, catu = 3, an::BIGINT - an_nais BETWEEN 65 AND 110,
+        grav = 2
     FROM accidents JOIN people USING (num_acc)
 """
 
@@ -58,7 +60,8 @@ def test_there_are_no_odds_unless_both_outcomes_occur(spark, severities):
 @pytest.mark.parametrize("tables", ["small_sample_dir", "sample_dir"])
 def test_severities_are_predicted_better_than_by_their_shares(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    people = cleaned(data_dir, "SELECT num_acc, id_usager, grav, an FROM people JOIN accidents USING (num_acc) WHERE an >= 2000")
+    dated = "SELECT num_acc, id_usager, grav, an FROM people JOIN accidents USING (num_acc) WHERE an >= 2000"
+    people = cleaned(data_dir, dated)
     shares = Counter(row[2] for row in people if row[3] < 2024)
     scored = queries.severity_classifier(spark, data_dir).collect()
     assert_same_rows([row[:3] for row in scored], [row[:3] for row in people if row[3] == 2024])
@@ -77,7 +80,9 @@ def test_fatal_accidents_score_higher_and_the_scores_are_calibrated(spark, sampl
     assert 1 / 1.5 < (fatal.sum() + other.sum()) / len(fatal) < 1.5
 
 
-@pytest.mark.parametrize(("model", "outcome"), [(risk.severity_classifier, "grav"), (risk.fatal_accident_risk, "fatal")])
+@pytest.mark.parametrize(
+    ("model", "outcome"), [(risk.severity_classifier, "grav"), (risk.fatal_accident_risk, "fatal")]
+)
 def test_outcomes_of_the_scored_year_do_not_inform_the_scores(spark, awkward_dir, model, outcome):
     raw = Register.from_parquet(spark, awkward_dir)
     scored_year = raw.accidents("an").where("an = 2024").select("num_acc", F.lit(2).alias("rewritten"))
@@ -98,13 +103,16 @@ def test_severities_that_were_never_seen_keep_a_chance(spark, history):
 @pytest.mark.parametrize("tables", ["small_sample_dir", "sample_dir", "awkward_dir"])
 def test_the_forecast_beats_repeating_the_year_before(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    counts = Counter(cleaned(data_dir, "SELECT dep, mois, an FROM accidents WHERE dep NOTNULL AND an BETWEEN 2020 AND 2024"))
+    dated = "SELECT dep, mois, an FROM accidents WHERE dep NOTNULL AND an BETWEEN 2020 AND 2024"
+    counts = Counter(cleaned(data_dir, dated))
     departments = {dep for dep, _, an in counts if an < 2024}
     rows = queries.monthly_accident_forecast(spark, data_dir).collect()
-    expected = [(dep, mois, counts[dep, mois, 2024], counts[dep, mois, 2023]) for dep in departments for mois in range(1, 13)]
+    cells = [(dep, mois) for dep in departments for mois in range(1, 13)]
+    expected = [(*cell, counts[(*cell, 2024)], counts[(*cell, 2023)]) for cell in cells]
     assert_same_rows([row[:4] for row in rows], expected)
     assert all(0 <= row.forecast < math.inf for row in rows)
-    assert sum((row.forecast - row.actual) ** 2 for row in rows) < sum((row.previous_year - row.actual) ** 2 for row in rows)
+    naive_error = sum((row.previous_year - row.actual) ** 2 for row in rows)
+    assert sum((row.forecast - row.actual) ** 2 for row in rows) < naive_error
 
 
 def test_the_forecast_does_not_look_at_its_own_year(spark, awkward_dir):
@@ -151,5 +159,6 @@ def test_every_accident_is_in_exactly_one_scenario(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     scenarios = queries.accident_typology(spark, data_dir).collect()
     totals = "SELECT count(*), coalesce(sum(n_killed), 0) FROM accidents LEFT JOIN deaths USING (num_acc)"
-    assert [(sum(row.nb_accidents for row in scenarios), sum(row.nb_tues for row in scenarios))] == cleaned(data_dir, totals)
+    found = sum(row.nb_accidents for row in scenarios), sum(row.nb_tues for row in scenarios)
+    assert [found] == cleaned(data_dir, totals)
     assert_same_rows(queries.accident_typology(spark, data_dir), scenarios)

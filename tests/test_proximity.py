@@ -81,7 +81,7 @@ def test_pairs_are_those_of_a_full_comparison(spark, reach):
 
 
 def test_crowded_cells_are_tiled_without_losing_or_repeating_a_pair(spark, as_on_a_cluster, monkeypatch):
-    monkeypatch.setattr(proximity, "_CROWDED_CELL_EVENTS", 100)
+    monkeypatch.setattr(proximity, "HOT_PAIRING_ROWS", 100)
     events = [(number, 45.0, 5.0, number // 400) for number in range(800)]
     pairs = close_pairs(frame(spark, EVENTS, events), "id", REACH)
     assert pairs.count() == pairs.select("id", "other_id").distinct().count() == 800 * 799 // 2

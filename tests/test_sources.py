@@ -47,7 +47,8 @@ def test_malformed_lines_keep_their_good_fields(spark, tmp_path, end):
 
 def test_the_lenient_dialect_recovers_padding_and_commas(spark, tmp_path):
     path = csv_file(tmp_path, ["header", '" a";" -1";"48,5 "', "b;2.0;1,2,3", "c;1 2;,5"])
-    assert_same_rows(scan_delimited(spark, path, COLUMNS, LENIENT), [(" a", -1, 48.5), ("b", None, None), ("c", None, 0.5)])
+    expected = [(" a", -1, 48.5), ("b", None, None), ("c", None, 0.5)]
+    assert_same_rows(scan_delimited(spark, path, COLUMNS, LENIENT), expected)
 
 
 def test_other_separators_and_encodings(spark, tmp_path):
@@ -57,7 +58,8 @@ def test_other_separators_and_encodings(spark, tmp_path):
 
 def test_rows_survive_a_trip_through_split_files(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": 2_000})
-    rows = [{name: value if value != "" else None for name, value in row.items()} for row in awkward_tables(3, 40)["usagers"]]
+    people = awkward_tables(seed=3, accidents=40)["usagers"]
+    rows = [{name: value for name, value in person.items() if value != ""} for person in people]
     write_csv(tmp_path / "usagers-2023.csv", PEOPLE, rows[:100])
     write_csv(tmp_path / "usagers" / "2024" / "late.csv", PEOPLE, rows[100:])
     assert_same_rows(Register.from_csv(spark, str(tmp_path)).source(PEOPLE), frame(spark, PEOPLE.columns, rows))

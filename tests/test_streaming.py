@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -87,15 +88,17 @@ def test_arriving_files_give_the_silver_of_a_full_load(spark, tmp_path):
 
 def test_daily_counts_take_late_and_repeated_reports_once(spark, tmp_path):
     inbox, path = Inbox(spark, tmp_path, ACCIDENTS), f"{tmp_path}/counts"
-    deliveries = overlapping_thirds(TABLES["caract"])
-    run_in_steps(tmp_path, inbox.deliver, deliveries, lambda run: counts.stream_daily_accidents(inbox.stream, path, run))
+    start = partial(counts.stream_daily_accidents, inbox.stream, path)
+    run_in_steps(tmp_path, inbox.deliver, overlapping_thirds(TABLES["caract"]), start)
     reports = {(row["num_acc"], row["dep"], day_of(row)) for row in TABLES["caract"]}
     expected = Counter((dep, day) for number, dep, day in reports if number is not None and day)
-    assert_same_rows(counts.daily_counts_table(spark, path).current().drop("an"), [(*key, n) for key, n in expected.items()])
+    stored = counts.daily_counts_table(spark, path).current().drop("an")
+    assert_same_rows(stored, [(*key, n) for key, n in expected.items()])
 
 
 def test_the_weather_report_takes_back_displaced_people(spark, tmp_path):
-    inbox, accidents = Inbox(spark, tmp_path, PEOPLE), clean(frame(spark, ACCIDENTS.columns, TABLES["caract"]), ACCIDENTS, ["atm"])
+    inbox = Inbox(spark, tmp_path, PEOPLE)
+    accidents = clean(frame(spark, ACCIDENTS.columns, TABLES["caract"]), ACCIDENTS, ["atm"])
     run_in_steps(
         tmp_path,
         inbox.deliver,
@@ -112,8 +115,10 @@ def test_each_death_raises_one_alert_whichever_side_comes_first(spark, tmp_path)
     for accident_rows, people_rows in zip(*map(overlapping_thirds, (TABLES["caract"], TABLES["usagers"]))):
         accidents.deliver(accident_rows)
         people.deliver(people_rows)
-        alerts.stream_death_alerts(accidents.stream, people.stream, path, StreamRun(f"{tmp_path}/progress")).awaitTermination()
-        reports |= {(r["num_acc"], r["dep"]) for r in accident_rows if 1 <= (r["mois"] or 0) <= 12 and 1 <= (r["jour"] or 0) <= 31}
+        run = StreamRun(f"{tmp_path}/progress")
+        alerts.stream_death_alerts(accidents.stream, people.stream, path, run).awaitTermination()
+        valid = [row for row in accident_rows if row["mois"] in range(1, 13) and row["jour"] in range(1, 32)]
+        reports |= {(row["num_acc"], row["dep"]) for row in valid}
         deaths |= {(r["num_acc"], r["id_usager"]) for r in people_rows if r["grav"] == 2 and r["num_acc"] is not None}
         expected = [(*death, dep) for death in deaths for number, dep in reports if number == death[0]]
         assert expected
@@ -122,12 +127,13 @@ def test_each_death_raises_one_alert_whichever_side_comes_first(spark, tmp_path)
 
 def test_an_older_message_never_undoes_a_newer_one(spark, tmp_path):
     inbox, path = Inbox(spark, tmp_path, REVISIONS), f"{tmp_path}/severity"
-    deliveries = overlapping_thirds(TABLES[REVISIONS.name])
-    run_in_steps(tmp_path, inbox.deliver, deliveries, lambda run: severity.stream_current_severity(inbox.stream, path, run))
+    start = partial(severity.stream_current_severity, inbox.stream, path)
+    run_in_steps(tmp_path, inbox.deliver, overlapping_thirds(TABLES[REVISIONS.name]), start)
     messages = {}
     for row in TABLES[REVISIONS.name]:
-        if row["num_acc"] is not None and row["revised_at"] and (row["op"] == "D" or (row["op"] == "U" and row["grav"] in range(1, 5))):
-            message = (row["revised_at"], row["revision_id"], row["op"] == "D", row["grav"] if row["op"] == "U" else None)
+        withdrawn, updated = row["op"] == "D", row["op"] == "U" and row["grav"] in range(1, 5)
+        if row["num_acc"] is not None and row["revised_at"] and (withdrawn or updated):
+            message = (row["revised_at"], row["revision_id"], withdrawn, row["grav"] if updated else None)
             messages.setdefault((row["num_acc"], row["id_usager"]), set()).add(message)
     stored = severity.current_severity_table(spark, path).current()
     assert_same_rows(
@@ -139,27 +145,33 @@ def test_an_older_message_never_undoes_a_newer_one(spark, tmp_path):
 def test_a_late_report_joins_two_bursts_across_the_new_year(spark, tmp_path):
     start = datetime(2023, 12, 31, 22, 30)
 
-    def reports(*timed):
-        moments = [(number, com, start + timedelta(minutes=minutes)) for number, com, minutes in timed]
-        return rows_of("num_acc com an mois jour hrmn", *((n, com, t.year, t.month, t.day, f"{t:%H:%M}") for n, com, t in moments))
+    def at(minutes):
+        return start + timedelta(minutes=minutes)
 
+    def reports(com, **minutes):
+        timed = ((number, at(offset)) for number, offset in minutes.items())
+        rows = ((number, com, t.year, t.month, t.day, f"{t:%H:%M}") for number, t in timed)
+        return rows_of("num_acc com an mois jour hrmn", *rows)
+
+    (alone,) = reports("z", alone=0)
+    ignored = [alone, alone, {**alone, "num_acc": None}, {**alone, "hrmn": "2231"}, *reports(None, h=0, i=1)]
     deliveries = [
-        reports(("a", "x", 0), ("b", "x", 10), ("c", "x", 130), ("d", "x", 130), ("e", "x", 191), ("f", "y", 0), ("g", "y", 5)),
-        reports(("late", "x", 70), ("a", "x", 0), ("alone", "z", 0), ("alone", "z", 0), (None, "z", 1), ("nowhere", None, 0)),
-        reports(("earlier", "y", -60)) + [{"num_acc": "untimed", "com": "z", "an": 2023, "mois": 12, "jour": 31, "hrmn": "2230"}],
+        reports("x", a=0, b=10, c=130, d=130, e=191) + reports("y", f=0, g=5),
+        reports("x", late=70, a=0) + ignored,
+        reports("y", earlier=-60),
     ]
     inbox, path = Inbox(spark, tmp_path, ACCIDENTS), f"{tmp_path}/bursts"
-    run_in_steps(tmp_path, inbox.deliver, deliveries, lambda run: bursts.stream_accident_bursts(inbox.stream, path, run))
-    expected = [("x", 0, 130, 5), ("y", -60, 5, 3)]
+    run_in_steps(tmp_path, inbox.deliver, deliveries, partial(bursts.stream_accident_bursts, inbox.stream, path))
     assert_same_rows(
         bursts.bursts_table(spark, path).current().drop("an"),
-        [(com, start + timedelta(minutes=first), start + timedelta(minutes=last), n) for com, first, last, n in expected],
+        [("x", at(0), at(130), 5), ("y", at(-60), at(5), 3)],
     )
 
 
 def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark, tmp_path):
     inbox, path, before = Inbox(spark, tmp_path, ACCIDENTS), f"{tmp_path}/counts", spark.conf.getAll
-    query = counts.stream_daily_accidents(inbox.stream, path, StreamRun(f"{tmp_path}/progress", interval="100 milliseconds"))
+    run = StreamRun(f"{tmp_path}/progress", interval="100 milliseconds")
+    query = counts.stream_daily_accidents(inbox.stream, path, run)
     try:
         for number in ("A", "B"):
             inbox.deliver([{"num_acc": number, "an": 2024, "mois": 1, "jour": 2}])
