@@ -15,7 +15,7 @@ from roadledger.plans import quality
 from roadledger.register import CSV_PATTERN, Register
 from roadledger.session import build_session
 from roadledger.sources.delimited import Dialect, scan_delimited
-from roadledger.sources.parquet import scan_table, write_table
+from roadledger.sources.parquet import scan_table
 from roadledger.streaming.run import StreamRun
 from roadledger.streaming.silver import stream_csv_to_silver
 from roadledger.tables import ACCIDENTS, REGISTER_TABLES, REVISIONS
@@ -95,7 +95,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """run one named analysis"""
     rows = _named_queries()[args.name](spark, args.data)
     if args.output:
-        write_table(rows, args.output)
+        rows.write.parquet(args.output)
     else:
         _show(args.name, rows, args)
 
@@ -130,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
     query = add(_query, "data")
     query.add_argument("name", choices=_named_queries(), metavar="name", help="one of: %(choices)s")
-    query.add_argument("--output", help="replace this Parquet table with the result instead of printing its head")
+    query.add_argument("--output", help="store the result in this new folder instead of printing its head")
     return parser
 
 

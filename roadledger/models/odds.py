@@ -29,7 +29,7 @@ def adjusted_death_odds(register: Register) -> DataFrame:
     people = per_person(register, "grav", "catu", "age", "atm", "lum", "agg")
     design = (term.eqNullSafe(True).cast("int").alias(name) for name, term in terms.items())
     cells = people.groupBy(*design).agg(*casualty_measures("nb_victimes", "nb_tues"))
-    table = np.array(cells.orderBy(*terms).limit(2 ** len(terms)).collect(), dtype=np.int64).reshape(-1, len(terms) + 2)
+    table = np.array(sorted(cells.collect()), dtype=np.int64).reshape(-1, len(terms) + 2)
     x, n_people, n_killed = table[:, :-2], table[:, -2], table[:, -1]
 
     rows = []

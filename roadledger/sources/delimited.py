@@ -75,8 +75,9 @@ def stream_delimited(
     dialect: Dialect = STRICT,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The typed rows of the files as they appear under `path`. Each file is read once."""
-    reader = spark.readStream
+    """The typed rows of the files as they appear under `path`. Each file is read once, however old."""
+    # By default Spark silently skips a file that is dated a week before the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _read(reader, path, columns, dialect)

@@ -1,6 +1,7 @@
 """Each job is stopped and resumed between deliveries, and made to repeat a micro-batch that it had finished."""
 
 import itertools
+import os
 import random
 from collections import Counter
 from datetime import date, datetime, timedelta
@@ -86,6 +87,16 @@ def test_arriving_files_give_the_silver_of_a_full_load(spark, tmp_path):
     assert_same_rows(stored, Register.from_csv(spark, f"{tmp_path}/raw").table(ACCIDENTS))
 
 
+def test_a_file_with_an_old_date_is_still_read(spark, tmp_path):
+    for number, age_in_days in (("new", 0), ("old", 400)):
+        path = write_csv(tmp_path / "raw" / f"{number}.csv", ACCIDENTS, [{"num_acc": number, "jour": 1, "mois": 1}])
+        written = (datetime.now() - timedelta(days=age_in_days)).timestamp()
+        os.utime(path, (written, written))
+        run = StreamRun(f"{tmp_path}/progress")
+        silver.stream_csv_to_silver(spark, f"{tmp_path}/raw", f"{tmp_path}/silver", run).awaitTermination()
+    assert_same_rows(Register.from_silver(spark, f"{tmp_path}/silver").accidents(), [("new",), ("old",)])
+
+
 def test_daily_counts_take_late_and_repeated_reports_once(spark, tmp_path):
     inbox, path = Inbox(spark, tmp_path, ACCIDENTS), f"{tmp_path}/counts"
     start = partial(counts.stream_daily_accidents, inbox.stream, path)
