@@ -22,10 +22,10 @@ def build_silver(spark: SparkSession, raw: Register, silver_dir: str) -> DataFra
     Tables are cleaned independently, so orphans are stored too. Every input is opened before anything
     is replaced, and is read only once: the counts are taken during the write.
     """
-    sources = {spec.name: raw.source(spec) for spec in REGISTER_TABLES}
+    sources = dict(zip(REGISTER_TABLES, side_by_side(spark, raw.source, REGISTER_TABLES)))
 
     def load(spec: TableSpec) -> tuple[str, int, int, int]:
-        raw_rows, clean_rows = _store_counting(sources[spec.name], spec, f"{silver_dir}/{spec.name}")
+        raw_rows, clean_rows = _store_counting(sources[spec], spec, f"{silver_dir}/{spec.name}")
         return spec.name, raw_rows, clean_rows, raw_rows - clean_rows
 
     return literal_rows(spark, side_by_side(spark, load, REGISTER_TABLES), _COUNT_COLUMNS)

@@ -22,7 +22,9 @@ from roadledger.operators.joins import HOT_PAIRING_ROWS, find_hot_keys, join_on_
 from roadledger.sources.workspace import materialize
 
 _SPACE = ("x", "y", "z")
-_AXES = (*_SPACE, "minute")
+_AXES = ("minute", *_SPACE)
+# A cell is joined on plain columns, which Spark sorts much faster than a struct.
+_CELL = [f"cell_{axis}" for axis in _AXES]
 
 # A grid cell spans this many reaches per axis. An event then lies in 1.25 ** 4 = 2.4 cells on average.
 _REACHES_PER_CELL = 4
@@ -52,9 +54,9 @@ def close_pairs(events: DataFrame, key: str, reach: Reach) -> DataFrame:
     Only events that share a grid cell are compared, and crowded cells are tiled across tasks.
     """
     events = materialize(events.select(key, "lat", "lon", "minute"))
-    placed = _on_grid(_in_space(events), reach, F.col, F.col).select(*events.columns, "cell", "shifted")
-    crowded = find_hot_keys(placed, ["cell"], HOT_PAIRING_ROWS)
-    pairs = join_on_key(placed, _as_other(placed), ["cell"], left_hot=crowded, right_hot=crowded)
+    placed = _on_grid(_in_space(events), reach, F.col, F.col).select(*events.columns, *_CELL, "shifted")
+    crowded = find_hot_keys(placed, _CELL, HOT_PAIRING_ROWS)
+    pairs = join_on_key(placed, _as_other(placed), _CELL, left_hot=crowded, right_hot=crowded)
     minutes = F.abs(F.col("minute") - F.col("other_minute"))
     metres = great_circle_metres(*map(F.col, ("lat", "lon", "other_lat", "other_lon")))
     close = (minutes <= reach.minutes) & (metres <= reach.metres)
@@ -66,9 +68,9 @@ def close_pairs(events: DataFrame, key: str, reach: Reach) -> DataFrame:
 def close_groups(events: DataFrame, key: str, reach: Reach) -> DataFrame:
     """Every event that is close to another, with a `group` that chains of close events share.
 
-    Pairs of events are never formed, because a thousand copies of a report make half a million. Space
-    and time are cut into blocks so small that all events of a block are close, and whole blocks are
-    linked. The work is linear in the events however they pile up.
+    The close pairs are not listed first, because a thousand copies of a report make half a million.
+    Space and time are cut into blocks so small that all events of a block are close, and whole blocks
+    are linked. A block has a bounded number of neighbours, however many events pile up in it.
     """
     points = _in_space(events.select(key, "lat", "lon", "minute"))
     points = materialize(points.withColumn("block", _box_id(reach, 0)).select(key, "block", *_AXES))
@@ -84,11 +86,12 @@ def _linked_blocks(points: DataFrame, reach: Reach) -> DataFrame:
     even their farthest are within it. The remaining pairs are asked again about smaller and smaller
     boxes, and leave as soon as one pair of boxes says yes.
     """
-    blocks = _boxes(points, reach, 0)
+    blocks = _boxes(points, "block")
     placed = _on_grid(blocks, reach, lambda axis: F.col(f"low_{axis}"), lambda axis: F.col(f"high_{axis}"))
     same = F.col("block") == F.col("other_block")
-    once = (F.col("block") < F.col("other_block")) | (same & (F.col("events") > 1))
-    candidates = placed.join(_as_other(placed), "cell").where(_first_shared_cell() & once)
+    once = (F.col("block") < F.col("other_block")) | (same & (F.least("events", "other_events") > 1))
+    candidates = placed.join(_as_other(placed), _CELL).where(_first_shared_cell() & once)
+    candidates = candidates.withColumns({"box": F.col("block"), "other_box": F.col("other_block")})
 
     links, level = [], 0
     while True:
@@ -103,7 +106,7 @@ def _linked_blocks(points: DataFrame, reach: Reach) -> DataFrame:
         involved = undecided.select(F.explode(F.array("box", "other_box")).alias("parent"))
         inside = points.withColumn("parent", _box_id(reach, level)).join(involved, "parent", "left_semi")
         level += 1
-        boxes = _boxes(inside, reach, level, "parent")
+        boxes = _boxes(inside, "block", "parent", _box_id(reach, level).alias("box"))
         parents = undecided.toDF("parent", "other_parent")
         candidates = parents.join(boxes, "parent").join(_as_other(boxes), "other_parent")
 
@@ -113,19 +116,18 @@ def _in_space(events: DataFrame) -> DataFrame:
 
 
 def _on_grid(rows: DataFrame, reach: Reach, low: Callable[[str], Column], high: Callable[[str], Column]) -> DataFrame:
-    """Copy each box into every grid `cell` that it touches when stretched by one reach along each axis.
+    """Copy each box into every grid cell that it touches when stretched by one reach along each axis.
 
     Two boxes within reach of each other then share a cell. `shifted` has a bit for each axis on which
     a copy lies beyond the cell of the box's low corner.
     """
-    indices, shifted = [], F.lit(0)
-    for bit, axis in enumerate(_AXES):
+    shifted = F.lit(0)
+    for bit, (axis, index) in enumerate(zip(_AXES, _CELL)):
         side = _REACHES_PER_CELL * max(reach.along(axis), 1)
         first, last = F.floor(low(axis) / side), F.floor((high(axis) + reach.along(axis)) / side)
-        rows = rows.withColumn(f"_cell_{axis}", F.explode(F.sequence(first, last)))
-        indices.append(f"_cell_{axis}")
-        shifted += F.when(F.col(indices[-1]) > first, 1 << bit).otherwise(0)
-    return rows.withColumns({"cell": F.struct(*indices), "shifted": shifted}).drop(*indices)
+        rows = rows.withColumn(index, F.explode(F.sequence(first, last)))
+        shifted += F.when(F.col(index) > first, 1 << bit).otherwise(0)
+    return rows.withColumn("shifted", shifted)
 
 
 def _first_shared_cell() -> Column:
@@ -134,7 +136,7 @@ def _first_shared_cell() -> Column:
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name != "cell"})
+    return rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name not in _CELL})
 
 
 def _box_side(reach: Reach, axis: str, level: int) -> float:
@@ -147,11 +149,11 @@ def _box_id(reach: Reach, level: int) -> Column:
     return F.struct(*(F.floor(F.col(axis) / _box_side(reach, axis, level)).alias(axis) for axis in _AXES))
 
 
-def _boxes(points: DataFrame, reach: Reach, level: int, *carried: str) -> DataFrame:
+def _boxes(points: DataFrame, *by: Column | str) -> DataFrame:
+    """The bounding box and the number of events of each group of points."""
     lows = (F.min(axis).alias(f"low_{axis}") for axis in _AXES)
     highs = (F.max(axis).alias(f"high_{axis}") for axis in _AXES)
-    boxes = points.groupBy("block", *carried, _box_id(reach, level).alias("box"))
-    return boxes.agg(F.count("*").alias("events"), *lows, *highs)
+    return points.groupBy(*by).agg(F.count("*").alias("events"), *lows, *highs)
 
 
 def _nearest(axis: str) -> Column:
