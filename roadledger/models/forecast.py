@@ -14,6 +14,10 @@ FORECAST_YEAR = 2024
 _RECENCY = 0.7
 # The part of the nationwide trend that is expected to carry on.
 _TREND_KEPT = 0.5
+# A month this many times above its like is a one-off, such as a delivery with a default date.
+_SPIKE_FACTOR = 5
+# A department's latest year must be this many standard deviations off to count as a new level.
+_SHIFT_SIGMAS = 2
 
 
 def monthly_accident_forecast(register: Register, year: int = FORECAST_YEAR, history_years: int = 4) -> DataFrame:
@@ -21,40 +25,64 @@ def monthly_accident_forecast(register: Register, year: int = FORECAST_YEAR, his
 
     One department's month is too noisy to extrapolate, so the forecast borrows strength: the nationwide
     total on a damped trend, times the department's share, times the month's share. A department's own
-    departure from that pattern is added back to the extent that such departures have persisted.
+    season is added to the extent that such seasons have persisted. One-off spikes are not learnt from.
 
     Everything after the first aggregation works on twelve rows per department.
     """
     if history_years < 2:
         raise ValueError("a forecast needs at least two years of history")
-    past = [F.col(f"y{an}") for an in range(year - history_years, year)]
-    weights = _RECENCY ** np.arange(history_years)[::-1]
+    names = [f"y{an}" for an in range(year - history_years, year)]
+    past, weights = [F.col(name) for name in names], _RECENCY ** np.arange(history_years)[::-1]
 
-    grid = _monthly_counts(register, range(year - history_years, year + 1))
-    grid = _with_departure(_with_pattern(grid, _combine(past, weights)), past, weights)
+    grid = _monthly_counts(register, range(year - history_years, year + 1)).withColumn("previous_year", past[-1])
+    grid = grid.withColumn("known", F.max(F.greatest(*past)).over(Window.partitionBy("dep")) > 0).where("known")
+    grid = _with_season(_with_shares(_without_spikes(grid, names), past, weights), past, weights)
     total = _combine([_summed(count) for count in past], _trend_weights(weights))
-    return grid.select(
-        "dep",
-        "mois",
-        F.col(f"y{year}").alias("actual"),
-        past[-1].alias("previous_year"),
-        F.greatest(total * (F.col("pattern") + F.col("departure")), F.lit(0.0)).alias("forecast"),
-    )
+    forecast = F.greatest(total * (F.col("dep_share") * F.col("month_share") + F.col("season")), F.lit(0.0))
+    return grid.select("dep", "mois", F.col(f"y{year}").alias("actual"), "previous_year", forecast.alias("forecast"))
+
 
+def _without_spikes(grid: DataFrame, names: list[str]) -> DataFrame:
+    """Level the counts that tower over both that month of the other years and the rest of their own year."""
+    second_highest_year = F.sort_array(F.array(*names), asc=False)[1]
 
-def _with_pattern(grid: DataFrame, history: Column) -> DataFrame:
-    """The departments that have a history, with `pattern`: the department's share times the month's."""
-    known = grid.withColumn("of_dep", _summed(history, "dep")).where(F.col("of_dep") > 0)
-    return known.withColumn("pattern", F.col("of_dep") * _summed(history, "mois") / F.pow(_summed(history), 2))
+    def levelled(name: str) -> Column:
+        usual = F.greatest(second_highest_year, F.median(name).over(Window.partitionBy("dep")))
+        return F.when(F.col(name) > _SPIKE_FACTOR * (usual + 1), usual).otherwise(F.col(name))
 
+    return grid.withColumns({name: levelled(name) for name in names})
 
-def _with_departure(grid: DataFrame, past: list[Column], weights: np.ndarray) -> DataFrame:
-    """Add `departure`: a row's usual distance from the pattern, scaled by how well such distances persist.
+
+def _with_shares(grid: DataFrame, past: list[Column], weights: np.ndarray) -> DataFrame:
+    """Add `month_share` and `dep_share`. The latter follows the latest year as far as noise cannot explain it."""
+    history, latest = _combine(past, weights), past[-1]
+    grid = grid.withColumns(
+        {
+            "month_share": F.try_divide(_summed(history, "mois"), _summed(history)),
+            "steady_share": F.try_divide(_summed(history, "dep"), _summed(history)),
+            "latest_total": _summed(latest),
+            "latest_of_dep": _summed(latest, "dep"),
+        }
+    )
+    expected = F.col("steady_share") * F.col("latest_total")
+    surprise = F.col("latest_of_dep") - expected
+    trust = F.greatest(1 - F.try_divide(_SHIFT_SIGMAS**2 * expected, F.pow(surprise, 2)), F.lit(0.0))
+    shift = F.coalesce(F.try_divide(trust * surprise, "latest_total"), F.lit(0.0))
+    return grid.withColumn("dep_share", F.col("steady_share") + shift)
+
+
+def _with_season(grid: DataFrame, past: list[Column], weights: np.ndarray) -> DataFrame:
+    """Add `season`: a row's usual distance from the nationwide season, scaled by how well such distances persist.
 
     Persistence is the slope of the latest year's distances on the earlier ones, over all rows: near 0
     where they are noise, and near 1 where departments have seasons of their own.
     """
-    distances = [F.coalesce(F.try_divide(count, _summed(count)) - F.col("pattern"), F.lit(0.0)) for count in past]
+
+    def distance(count: Column) -> Column:
+        excess = count - _summed(count, "dep") * F.col("month_share")
+        return F.coalesce(F.try_divide(excess, _summed(count)), F.lit(0.0))
+
+    distances = [distance(count) for count in past]
     grid = grid.withColumns(
         {
             "earlier": _combine(distances[:-1], weights[:-1] / weights[:-1].sum()),
@@ -64,7 +92,7 @@ def _with_departure(grid: DataFrame, past: list[Column], weights: np.ndarray) ->
     )
     slope = F.try_divide(_summed(F.col("earlier") * F.col("latest")), _summed(F.pow("earlier", 2)))
     persistence = F.least(F.greatest(slope, F.lit(0.0)), F.lit(1.0))
-    return grid.withColumn("departure", persistence * F.col("usual"))
+    return grid.withColumn("season", persistence * F.col("usual"))
 
 
 def _monthly_counts(register: Register, years: range) -> DataFrame:

@@ -27,18 +27,24 @@ class StreamRun:
 
     `progress_dir` must be on shared storage and belong to this job alone. With an `interval`, such as
     `1 minute`, the job keeps running; without, it works off what has arrived and ends.
+
+    `state_partitions` replaces the session's shuffle width for this job. Every partition costs each
+    micro-batch a commit, however little it holds, and their number is fixed by the first start.
     """
 
     progress_dir: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start the query, with the state store for large state unless the session has chosen its own."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.progress_dir}/checkpoint").trigger(**trigger)
-        has_own_store = spark.conf.get(_PROVIDER, None) is not None
+        settings = {} if spark.conf.get(_PROVIDER, None) else dict(_LARGE_STATE_SETTINGS)
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the session's settings as it starts, so they can be taken back right after.
-        with _defaults(spark, {} if has_own_store else _LARGE_STATE_SETTINGS):
+        with _applied(spark, settings):
             return writer.start()
 
     def for_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
@@ -47,13 +53,15 @@ class StreamRun:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of the settings that the session leaves open."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

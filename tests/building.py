@@ -24,6 +24,9 @@ Rows = Sequence[Mapping[str, object]]
 ALL_TABLES = (*REGISTER_TABLES, REVISIONS, DEPARTMENTS)
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
+# Plan small inputs the way large ones are planned: no broadcasts, and partitions that stay apart.
+CLUSTER_PLANS = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from roadledger import build_session
-from tests.building import awkward_tables, write_tables
+from tests.building import CLUSTER_PLANS, awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,8 +32,7 @@ def settings(spark):
 
 @pytest.fixture
 def as_on_a_cluster(settings):
-    """Plan small inputs the way large ones are planned: no broadcasts, and partitions that stay apart."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    settings(CLUSTER_PLANS)
 
 
 @pytest.fixture(scope="session")

@@ -121,16 +121,39 @@ def test_the_forecast_does_not_look_at_its_own_year(spark, awkward_dir):
     assert_same_rows(*(forecast.monthly_accident_forecast(source).drop("actual") for source in (raw, blind)))
 
 
-def test_the_forecast_keeps_a_department_s_own_season(spark):
-    counts = {("coast", 8): 30, ("coast", 1): 2, ("alps", 8): 2, ("alps", 1): 30}
+def forecast_from(spark, counts):
+    """The forecast per department and month, from accidents per department, year and month."""
     accidents = [
         {"num_acc": f"{dep} {an} {mois} {i}", "jour": 1, "mois": mois, "an": an, "dep": dep}
-        for an in range(2020, 2024)
-        for (dep, mois), n in counts.items()
+        for (dep, an, mois), n in counts.items()
         for i in range(n)
     ]
     rows = forecast.monthly_accident_forecast(register(spark, caract=accidents)).collect()
-    assert [row.forecast for row in rows] == pytest.approx([counts.get(row[:2], 0) for row in rows], abs=1e-6)
+    return {(row.dep, row.mois): row.forecast for row in rows}
+
+
+def steady(dep, n, years=range(2020, 2024)):
+    return {(dep, an, mois): n for an in years for mois in range(1, 13)}
+
+
+def test_the_forecast_keeps_a_department_s_own_season(spark):
+    season = {("coast", 8): 30, ("coast", 1): 2, ("alps", 8): 2, ("alps", 1): 30}
+    found = forecast_from(spark, {(dep, an, mois): n for (dep, mois), n in season.items() for an in range(2020, 2024)})
+    assert found == pytest.approx({cell: season.get(cell, 0) for cell in found}, abs=1e-6)
+
+
+def test_the_forecast_does_not_learn_from_a_spike(spark):
+    found = forecast_from(spark, {**steady("01", 10), **steady("75", 20), ("75", 2022, 3): 5_000})
+    assert found == pytest.approx({(dep, mois): 10 if dep == "01" else 20 for dep, mois in found})
+
+
+def test_the_forecast_follows_a_department_that_starts_to_report(spark):
+    found = forecast_from(spark, {**steady("01", 100), **steady("976", 50, years=[2023])})
+    assert found == pytest.approx({(dep, mois): 100 if dep == "01" else 50 for dep, mois in found}, rel=0.1)
+
+
+def test_a_history_of_one_spike_still_gives_a_number(spark):
+    assert forecast_from(spark, {("01", 2021, 5): 40}) == {("01", mois): 0.0 for mois in range(1, 13)}
 
 
 def test_planted_scenarios_are_found_and_described(spark):

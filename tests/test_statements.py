@@ -1,25 +1,37 @@
 """Every query that SQL can state gives the rows, names and types of its statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from roadledger import queries
 from roadledger.statements import statement, statement_files
+from tests.building import CLUSTER_PLANS
 from tests.comparing import assert_matches_sql
 
-each_statement = pytest.mark.parametrize("name", statement_files())
+# The fixture that supplies each set of tables, and the session settings that it is queried with.
+SETTINGS = {
+    "sample_dir": {},
+    "awkward_dir": {**CLUSTER_PLANS, "spark.sql.session.timeZone": "Pacific/Chatham"},
+    "empty_dir": {},
+}
 
 
-@each_statement
-def test_on_the_sample(spark, sample_dir, name):
-    assert_matches_sql(getattr(queries, name)(spark, sample_dir), sample_dir, statement(name))
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(request, spark):
+    """All comparisons on one set of tables, a few at a time: a query this small leaves most cores idle."""
+    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    for name, value in SETTINGS[request.param].items():
+        session.conf.set(name, value)
 
+    def compare(name):
+        assert_matches_sql(getattr(queries, name)(session, data_dir), data_dir, statement(name))
 
-@each_statement
-def test_on_awkward_rows_with_cluster_plans(spark, awkward_dir, as_on_a_cluster, settings, name):
-    settings({"spark.sql.session.timeZone": "Pacific/Chatham"})
-    assert_matches_sql(getattr(queries, name)(spark, awkward_dir), awkward_dir, statement(name))
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in statement_files()}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_statement
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(getattr(queries, name)(spark, empty_dir), empty_dir, statement(name))
+@pytest.mark.parametrize("name", statement_files())
+def test_a_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -181,13 +181,14 @@ def test_a_late_report_joins_two_bursts_across_the_new_year(spark, tmp_path):
 
 def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark, tmp_path):
     inbox, path, before = Inbox(spark, tmp_path, ACCIDENTS), f"{tmp_path}/counts", spark.conf.getAll
-    run = StreamRun(f"{tmp_path}/progress", interval="100 milliseconds")
+    run = StreamRun(f"{tmp_path}/progress", interval="100 milliseconds", state_partitions=3)
     query = counts.stream_daily_accidents(inbox.stream, path, run)
     try:
         for number in ("A", "B"):
             inbox.deliver([{"num_acc": number, "an": 2024, "mois": 1, "jour": 2}])
             query.processAllAvailable()
-        assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+        state = query.lastProgress.stateOperators[0]
+        assert state.numShufflePartitions == 3 and any(name.startswith("rocksdb") for name in state.customMetrics)
     finally:
         query.stop()
     assert_same_rows(counts.daily_counts_table(spark, path).current(), [(None, date(2024, 1, 2), 2, 2024)])
