@@ -37,6 +37,8 @@ class KeyedTable:
 
     @classmethod
     def in_silver(cls, spark: SparkSession, silver_dir: str, spec: TableSpec) -> KeyedTable:
+        if spec.partition_by is None:
+            raise ValueError(f"{spec.name} is not partitioned, so it can only be replaced whole")
         return cls(spark, f"{silver_dir}/{spec.name}", spec.clean_columns, spec.key, spec.partition_by)
 
     def current(self) -> DataFrame:
@@ -74,7 +76,11 @@ class KeyedTable:
         # A folder per partition records the partitions that end up without rows, too.
         for value in partitions:
             files.make_folder(self.spark, f"{journal.path}/rows/{self.partition_by}={value}")
-        table_writer(rows, self.partition_by).parquet(f"{journal.path}/rows", mode="append")
+        try:
+            table_writer(rows, self.partition_by).parquet(f"{journal.path}/rows", mode="append")
+        except Exception:
+            journal.remove()
+            raise
         files.touch(self.spark, f"{journal.path}/{_READY}")
         self._publish(journal.path)
         journal.remove(_READY)

@@ -8,7 +8,7 @@ from roadledger.jobs.updates import apply_revisions, merge_delivery
 from roadledger.sources import merge
 from roadledger.sources.merge import DELETED, KeyedTable
 from roadledger.statements import statement
-from roadledger.tables import ACCIDENTS, REVISIONS
+from roadledger.tables import ACCIDENTS, LOCATIONS, REVISIONS
 from tests.building import frame, register, rows_of
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -82,6 +82,11 @@ def test_a_partition_lost_while_it_was_being_replaced_is_restored_once(spark, ta
     assert_same_rows(table.current(), [("stays", 1, 9), *MERGED[1:]])
 
 
+def test_an_unpartitioned_silver_table_cannot_be_merged_into(spark, tmp_path):
+    with pytest.raises(ValueError, match="not partitioned"):
+        KeyedTable.in_silver(spark, str(tmp_path), LOCATIONS)
+
+
 def test_a_delivery_replaces_whole_accidents(spark, tmp_path):
     names = "num_acc jour mois hrmn atm"
     stored = rows_of(names, ("kept", 1, 1, "01:00", 1), ("moved", 1, 2, "01:00", 1), ("same", 1, 1, "01:00", 1))

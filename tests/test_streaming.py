@@ -74,17 +74,18 @@ def day_of(row):
         return None
 
 
-def test_arriving_files_give_the_silver_of_a_full_load(spark, tmp_path):
-    rows = [row for row in TABLES["caract"] if "\n" not in (row.get("hrmn") or "")]
-    names = (tmp_path / "raw" / f"caract-{number}.csv" for number in itertools.count())
+@pytest.mark.parametrize("spec", [ACCIDENTS, PEOPLE], ids=lambda spec: spec.name)
+def test_arriving_files_give_the_silver_of_a_full_load(spark, tmp_path, spec):
+    rows = [row for row in TABLES[spec.name] if "\n" not in (row.get("hrmn") or "")]
+    names = (tmp_path / "raw" / f"{spec.name}-{number}.csv" for number in itertools.count())
     run_in_steps(
         tmp_path,
-        lambda delivery: write_csv(next(names), ACCIDENTS, delivery),
+        lambda delivery: write_csv(next(names), spec, delivery),
         overlapping_thirds(rows),
-        lambda run: silver.stream_csv_to_silver(spark, f"{tmp_path}/raw/caract*", f"{tmp_path}/silver", run),
+        lambda run: silver.stream_csv_to_silver(spark, f"{tmp_path}/raw/{spec.name}*", f"{tmp_path}/silver", run, spec),
     )
-    stored = Register.from_silver(spark, f"{tmp_path}/silver").table(ACCIDENTS)
-    assert_same_rows(stored, Register.from_csv(spark, f"{tmp_path}/raw").table(ACCIDENTS))
+    stored = Register.from_silver(spark, f"{tmp_path}/silver").table(spec)
+    assert_same_rows(stored, Register.from_csv(spark, f"{tmp_path}/raw").table(spec))
 
 
 def test_a_file_with_an_old_date_is_still_read(spark, tmp_path):
