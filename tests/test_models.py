@@ -185,3 +185,24 @@ def test_every_accident_is_in_exactly_one_scenario(spark, request, tables):
     found = sum(row.nb_accidents for row in scenarios), sum(row.nb_tues for row in scenarios)
     assert [found] == cleaned(data_dir, totals)
     assert_same_rows(queries.accident_typology(spark, data_dir), scenarios)
+
+
+@pytest.mark.parametrize(
+    "model",
+    [
+        queries.adjusted_death_odds,
+        queries.severity_classifier,
+        queries.fatal_accident_risk,
+        queries.monthly_accident_forecast,
+    ],
+)
+def test_empty_tables_give_no_rows(spark, empty_dir, model):
+    assert model(spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize("kinds", [1, 2, 3])
+def test_fewer_kinds_of_accident_than_scenarios_are_a_scenario_each(spark, kinds):
+    scenes = [{"lum": 3}, {"agg": 1}, {"atm": 2}][:kinds]
+    accidents = [{"num_acc": str(no), "jour": 1, "mois": 1, **scene} for no, scene in enumerate(scenes * 2)]
+    found = typology.accident_typology(register(spark, caract=accidents)).collect()
+    assert sorted((row.scenario, row.nb_accidents) for row in found) == [(no + 1, 2) for no in range(kinds)]
