@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.sources.workspace import materialize
+from roadledger.sources.workspace import materialize, materialize_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,11 +16,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps, and no step gathers a component in one place. An edge from a node to itself only enrols it.
     """
     steps = []
-    links = materialize(_both_ways(edges))
-    while not steps or not links.isEmpty():
-        leaders = _leaders(links, seed=len(steps))
+    links, remaining = materialize_counted(_both_ways(edges))
+    while not steps or remaining:
+        leaders = materialize(_leaders(links, seed=len(steps)))
         steps.append(leaders)
-        links = materialize(_contract(links, leaders))
+        links, remaining = materialize_counted(_contract(links, leaders))
 
     labels = steps.pop()
     for leaders in reversed(steps):

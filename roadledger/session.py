@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
 # One machine has few cores and small inputs: split small files too, and keep compiled code around.
 _LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
@@ -30,3 +34,19 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
         builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
         builder = builder.config(map=_LOCAL_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that `spark.checkpoint.dir` names, which every executor can reach.
+
+    A cluster must set it. A local session without it gets a temporary folder, since there the one
+    machine's disk is shared by all tasks.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="roadledger-"))
+    return context.getCheckpointDir()

@@ -2,27 +2,16 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from roadledger.session import shared_folder
 from roadledger.sources.files import OwnFolder, temporary_folder
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that `spark.checkpoint.dir` names. Only a local session may go without the setting."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="roadledger-"))
-    return context.getCheckpointDir()
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -51,6 +40,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_reopen(spark, rows, folder.path)
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """As `materialize`, with the number of rows taken from the write itself."""
+    written = Observation()
+    return materialize(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, delete each query's shuffle files when it ends, not at some later garbage collection.
+
+    A chain of materialized steps then needs the disk of its largest step instead of the sum of all.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """As `materialize`, for the length of the block, so that a long-running job leaves nothing behind.
@@ -62,5 +71,5 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_and_reopen(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    rows.write.parquet(f"{folder}/rows", compression="zstd")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 
 from roadledger import Register
 from roadledger.operators.frames import literal_rows, reuse
+from roadledger.session import SHARED_FOLDER_SETTING
 from roadledger.sources import workspace
 from roadledger.sources.delimited import LENIENT, Dialect, scan_delimited
 from roadledger.sources.parquet import scan_table, store_table, write_table
@@ -105,11 +106,11 @@ def test_only_a_local_session_may_lack_a_shared_folder():
         context = SimpleNamespace(
             master=master, setCheckpointDir=folders.append, getCheckpointDir=lambda: next(iter(folders), None)
         )
-        return SimpleNamespace(sparkContext=context, conf={workspace.SHARED_FOLDER_SETTING: setting})
+        return SimpleNamespace(sparkContext=context, conf={SHARED_FOLDER_SETTING: setting})
 
     assert workspace.shared_folder(session("yarn", "hdfs:///shared")) == "hdfs:///shared"
     assert Path(workspace.shared_folder(session("local[2]"))).is_dir()
-    with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         workspace.shared_folder(session("yarn"))
 
 
