@@ -2,19 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadledger.llm.chat import format_chats
+from roadledger.llm.forest import nearest_neighbours
 from roadledger.llm.frames import byte_count
 from roadledger.llm.jaccard import near_duplicate_classes
+from roadledger.llm.language import identify_languages, train_language_model
+from roadledger.llm.mixing import mix_sources
+from roadledger.llm.packing import pack
+from roadledger.llm.quality import score_quality, train_quality_model
 from roadledger.llm.repeats import remove_repeats
+from roadledger.llm.style_tree import extract_main_text
+from roadledger.llm.tokens import token_pieces
+from roadledger.llm.voronoi import quantised, top_inner_products
 from roadledger.sources.parquet import scan_table
 
+SEQUENCE_LENGTH = 2048
+SOURCE_WEIGHTS, MIX_BUDGET = (3, 1, 2), 1.5
+
 
 def read(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     return scan_table(spark, f"{data_dir}/{table}.parquet").select(*columns)
 
 
+def word_tokenizer_file(folder: str | None = None) -> str:
+    """The word-level BPE definition in `folder`, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a row's `doc_id` falls in one of `folds` folds. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much goes when every repeated 400-byte string is removed, and a digest of the rest."""
     cleaned = remove_repeats(read(spark, data_dir, "documents", "doc_id", "text"), min_length=400)
@@ -31,3 +55,54 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its class of documents whose five-word shingles are at least 75% alike."""
     classes = near_duplicate_classes(read(spark, data_dir, "documents", "doc_id", "text"), 0.75, shingle_words=5)
     return classes.select("doc_id", "n_shingles", "component_id")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings found for every hundredth one, by Euclidean distance."""
+    embeddings = read(spark, data_dir, "embeddings", "vec_id", "embedding")
+    return nearest_neighbours(embeddings.where(F.col("vec_id") % 100 == 0), embeddings, k=10)
+
+
+def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding, with components in 256ths."""
+    vectors = quantised(read(spark, data_dir, "embeddings", "vec_id", "embedding"), scale=256)
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, from a model that never saw the labels of the `held_out` fifth."""
+    documents, held_out = read(spark, data_dir, "documents", "doc_id", "text"), in_fold(5, 0)
+    model = train_quality_model(documents, read(spark, data_dir, "labels", "doc_id", "quality").where(~held_out))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return score_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "key_passage")
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, after the cheapest repair of its roles."""
+    return format_chats(read(spark, data_dir, "conversations", "conv_id", "turn", "role", "text"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from a model that never saw the `held_out` quarter."""
+    documents, held_out = read(spark, data_dir, "documents", "doc_id", "text", "lang"), in_fold(4, 2)
+    identified = identify_languages(documents.drop("lang"), train_language_model(documents.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document goes in sequences of 2,048 tokens, with a checksum of its ids."""
+    documents = read(spark, data_dir, "documents", "doc_id", "text")
+    pieces = token_pieces(documents, word_tokenizer_file(tokenizer_dir), SEQUENCE_LENGTH)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = extract_main_text(read(spark, data_dir, "pages", "page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from each document for a mix of 150% of the corpus, with no word more than twice."""
+    mix = mix_sources(read(spark, data_dir, "documents", "doc_id", "text", "source"), SOURCE_WEIGHTS, MIX_BUDGET)
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source")
