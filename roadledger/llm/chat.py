@@ -136,8 +136,8 @@ def format_chats(
     `cost`. A part covers `part_turns` turn numbers, so most conversations have only part 0; the texts
     of a longer one's parts, in order, are its whole text. No turn's text is lost or altered.
 
-    Roles are read without regard to case or padding. A null text is empty, a null turn number comes
-    last, and rows with a null `conv_id` are one conversation. Rows that are equal count once, and
+    Roles are read without regard to case or padding. A null text is empty, a null turn number counts
+    as -1, and rows with a null `conv_id` are one conversation. Rows that are equal count once, and
     others with the same number are ordered by a hash. Other columns are ignored. An empty table gives
     an empty result.
     """
@@ -164,7 +164,7 @@ def format_chats(
 def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     """Each turn with the key of its part. A span crowded with tied numbers is cut further, along their order."""
     role = F.array_position(F.lit(list(ROLES[1:])), F.lower(F.trim("role")))
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
     rows = turns.select(
         "conv_id",
         turn.alias("turn"),
