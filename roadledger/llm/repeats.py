@@ -85,7 +85,7 @@ def minimizer_runs(data: np.ndarray, bounds: np.ndarray, window: int, gram: int)
 
         opens = arrays.changes(minimizers)
         opens[bounds[(bounds > low) & (bounds < low + len(opens))] - low] = True
-        first = np.flatnonzero(opens)
+        first = _cut_long_runs(opens, least, max(window - gram + 1, window // 2))
         text = np.searchsorted(bounds, low + first, "right") - 1
         end = np.minimum(np.append(first[1:], len(opens)), bounds[text + 1] - window + 1 - low)
         first, text, end = (column[end > first] for column in (first, text, end))
@@ -94,6 +94,13 @@ def minimizer_runs(data: np.ndarray, bounds: np.ndarray, window: int, gram: int)
     return Runs(*map(np.concatenate, zip(*found)))
 
 
+def _cut_long_runs(opens: np.ndarray, least: np.ndarray, longest: int) -> np.ndarray:
+    """The first window of each run. Periodic text is cut in step with its period, into identical stretches."""
+    moves = np.flatnonzero(opens | arrays.changes(least))
+    opened = np.maximum.accumulate(np.where(opens[moves], moves, 0))
+    return moves[arrays.changes(opened, (moves - opened) // longest)]
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
