@@ -15,8 +15,9 @@ def to_int(text: Column) -> Column:
 
 
 def to_float(text: Column) -> Column:
-    """A number with an optional decimal point; null for any other text, such as `NaN` or `1,5`."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("float"))
+    """A number with an optional decimal point; null for any other text, such as `NaN`, `1,5` or `1e999`."""
+    number = text.try_cast("float")
+    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
 def within(value: Column, low: int, high: int) -> Column:

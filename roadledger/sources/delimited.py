@@ -1,24 +1,28 @@
 """Delimited text files with a header line, read against a declared schema.
 
-Fields bind to the declared columns by position, whatever the header calls them. No line stops the
-job or is lost: an empty, missing or unparsable field becomes null and extra fields are dropped.
-Blank lines give no row.
+Line 1 of each file is skipped whatever it says, and fields bind to the declared columns by position.
+No line stops the job or is lost: an empty, missing or unparsable field becomes null and extra fields
+are dropped, however many. Blank lines give no row, and a doubled quote inside quotes is a quote.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from roadledger.functions.numbers import to_float, to_int
 from roadledger.sources.parquet import schema_text
 
-# Spark's reader fails on a line with more fields than this, and allocates that many slots per file.
-_MOST_FIELDS_PER_LINE = 2**16
+# With a separator that no line has and no quote character, Spark's CSV reader gives whole lines.
+_WHOLE_LINES = {"sep": "\x01\x02no separator\x02\x01", "quote": "", "header": "true"}
+_FILLED = r"[^\x00-\x20]"
+
+# Spark's parser fails on tens of thousands of fields, so longer lines first lose their extra ones.
+_SHORT_LINE = 4096
 
 
 @dataclass(frozen=True)
@@ -29,15 +33,14 @@ class Dialect:
     encoding: str = "utf-8"
     lenient: bool = False
 
-    def reader_options(self) -> dict[str, str]:
-        return {
-            "sep": self.sep,
-            "encoding": self.encoding,
-            "header": "true",
-            "mode": "PERMISSIVE",
-            "maxColumns": str(_MOST_FIELDS_PER_LINE),
-            "recursiveFileLookup": "true",
-        }
+    def split(self, line: Column, names: Sequence[str]) -> Column:
+        """A line's fields as a struct of text."""
+        sep = rf"\Q{self.sep}\E"
+        field = rf'(?:"(?:[^"]++|"")*+"(?={sep}|\z)|.*?(?={sep}|\z))'
+        declared = F.regexp_extract(line, rf"(?s)\A(?>{field})(?>{sep}{field}){{0,{len(names) - 1}}}", 0)
+        line = F.when(F.octet_length(line) > _SHORT_LINE, declared).otherwise(line)
+        options = {"sep": self.sep, "escape": '"', "maxColumns": str(_SHORT_LINE + len(names) + 1)}
+        return F.from_csv(line, schema_text(dict.fromkeys(names, "string")), options)
 
     def parse(self, field: Column, sql_type: str) -> Column:
         """A field's text as its declared type."""
@@ -47,46 +50,55 @@ class Dialect:
             return to_float(F.trim(F.translate(field, ",", ".") if self.lenient else field))
         return field.try_cast(sql_type)
 
-    def read_as_text(self, columns: Mapping[str, str]) -> list[str]:
-        """The columns that Spark's own parsing is not fit for; it would take `NaN` or `1f` for a float."""
-        return [name for name, kind in columns.items() if kind == "float" or (kind == "int" and self.lenient)]
-
 
 STRICT = Dialect()
 LENIENT = Dialect(lenient=True)
 
 
 def scan_delimited(
-    spark: SparkSession, path: str, columns: Mapping[str, str], dialect: Dialect = STRICT
+    spark: SparkSession, path: str | list[str], columns: Mapping[str, str], dialect: Dialect = STRICT
 ) -> DataFrame:
-    """The typed rows of the files that `path`, a file, a folder or a glob, names."""
-    return _read(spark.read, path, columns, dialect)
+    """The typed rows of the files that `path`, one or more files, folders or globs, names."""
+    fields = scan_fields(spark, path, columns, dialect)
+    return fields.select(*(dialect.parse(F.col(name), kind).alias(name) for name, kind in columns.items()))
 
 
-def scan_fields(spark: SparkSession, path: str, columns: Mapping[str, str], dialect: Dialect = STRICT) -> DataFrame:
-    """The same rows with every field still as text."""
-    return scan_delimited(spark, path, dict.fromkeys(columns, "string"), dialect)
-
-
-def stream_delimited(
-    spark: SparkSession,
-    path: str,
-    columns: Mapping[str, str],
-    dialect: Dialect = STRICT,
-    files_per_batch: int | None = None,
+def scan_fields(
+    spark: SparkSession, path: str | list[str], columns: Mapping[str, str], dialect: Dialect = STRICT
 ) -> DataFrame:
-    """The typed rows of the files as they appear under `path`. Each file is read once, however old."""
+    """The same rows with every field still as text."""
+    # As a generator, the split runs once per line however many filters and columns use its fields.
+    return _data_lines(spark, path, dialect).select(F.inline(F.array(dialect.split(F.col("line"), list(columns)))))
+
+
+def _data_lines(spark: SparkSession, path: str | list[str], dialect: Dialect) -> DataFrame:
+    """Every line but blank ones and the files' first.
+
+    Spark takes a file's first line that is not blank for its header. Where line 1 is blank, that is a
+    line of data, which a second, plain scan picks up; it passes on one row per file at most.
+    """
+    reader = spark.read.options(recursiveFileLookup=True, encoding=dialect.encoding, **_WHOLE_LINES)
+    after_header = reader.schema("line string").csv(path)
+    text = spark.read.text(path, recursiveFileLookup=True).where(F.col("_metadata.file_block_start") == 0)
+    line = F.col("value")
+    heads = text.groupBy("_metadata.file_path").agg(
+        F.first(line).alias("first"), F.first(F.when(line.rlike(_FILLED), line), ignorenulls=True).alias("filled")
+    )
+    mistaken = heads.where(~F.col("first").rlike(_FILLED) & F.col("filled").isNotNull())
+    filled = F.col("filled") if dialect.encoding == "utf-8" else F.decode("filled", dialect.encoding)
+    return after_header.union(mistaken.select(filled))
+
+
+def arriving_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the `path` of each file that appears, once, however old. No file is opened."""
     # By default Spark silently skips a file that is dated a week before the newest one.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _read(reader, path, columns, dialect)
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    return reader.format("binaryFile").schema(schema).load(path).select("path")
 
 
-def _read(
-    reader: DataFrameReader | DataStreamReader, path: str, columns: Mapping[str, str], dialect: Dialect
-) -> DataFrame:
-    as_text = dialect.read_as_text(columns)
-    schema = schema_text({**columns, **dict.fromkeys(as_text, "string")})
-    rows = reader.schema(schema).options(**dialect.reader_options()).csv(path)
-    return rows.withColumns({name: dialect.parse(F.col(name), columns[name]) for name in as_text})
+def paths_in(batch: DataFrame) -> list[str]:
+    """The files of one micro-batch of `arriving_files`, written so that none is taken for a glob."""
+    return [re.sub(r"([][{}*?\\])", r"\\\1", row.path) for row in batch.collect()]

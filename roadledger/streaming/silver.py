@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadledger.operators.cleaning import TableSpec, clean
 from roadledger.operators.dedupe import comparable
 from roadledger.operators.joins import join_null_safe
-from roadledger.sources.delimited import STRICT, Dialect, stream_delimited
+from roadledger.sources.delimited import STRICT, Dialect, arriving_files, paths_in, scan_delimited
 from roadledger.sources.merge import KeyedTable
 from roadledger.sources.workspace import staged
 from roadledger.streaming.run import StreamRun
@@ -27,7 +27,7 @@ def stream_csv_to_silver(
     dialect: Dialect = STRICT,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Keep a partitioned Silver table equal to a full load of all files that have appeared at `csv_path`.
+    """Keep a Silver table equal to a full load of all files that have appeared at `csv_path`.
 
     The table is its own state: an arriving row is stored if its key is new or it is less than the
     stored row. Keeping the least is indifferent to order and to repeats, so replays are harmless.
@@ -35,10 +35,11 @@ def stream_csv_to_silver(
     table = KeyedTable.in_silver(spark, silver_dir, spec)
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
-        with staged(spark, clean(batch, spec)) as arrived:
-            table.merge(improvements(arrived, table.matching(arrived), spec.key, spec.value_columns))
+        if paths := paths_in(batch):
+            with staged(spark, clean(scan_delimited(spark, paths, spec.columns, dialect), spec)) as arrived:
+                table.merge(improvements(arrived, table.matching(arrived), spec.key, spec.value_columns))
 
-    return run.for_each_batch(stream_delimited(spark, csv_path, spec.columns, dialect, files_per_batch), upsert)
+    return run.for_each_batch(arriving_files(spark, csv_path, files_per_batch), upsert)
 
 
 def improvements(arrived: DataFrame, known: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
