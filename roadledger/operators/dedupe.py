@@ -56,10 +56,11 @@ def repeat_candidates(rows: DataFrame, keys: Sequence[str], hot: HotKeys = NO_HO
     Most keys occur once, so work on repeats is much cheaper behind this filter, which counts 8-byte
     hashes. The rows of `hot` keys pass without being shuffled.
     """
-    hashed = rows.where(~hot.include(keys)).withColumn("_hash", F.xxhash64(*keys))
+    ordinary, crowded = hot.split(rows, keys)
+    hashed = ordinary.withColumn("_hash", F.xxhash64(*keys))
     repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
     found = hashed.join(repeated, "_hash", "left_semi").select(rows.columns)
-    return found.union(rows.where(hot.include(keys))) if hot.hashes else found
+    return found.union(crowded)
 
 
 def mark_surplus(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -10,11 +10,26 @@ from pyspark.sql import functions as F
 from roadledger.operators.joins import join_null_safe
 
 
-def validity_periods(events: DataFrame, keys: Sequence[str], time: str, state: str, chunk: Column) -> DataFrame:
+def validity_periods(events: DataFrame, keys: Sequence[str], time: str, state: str) -> DataFrame:
     """One row per unbroken period of one state, with `version_no`, `valid_from` and `valid_to`.
 
     `events` has one row per key and time. A null time is the starting state and a null state is an
-    absence, which ends a period without starting one.
+    absence, which ends a period without starting one. All events of a key meet in one task.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(time)
+    changes = events.withColumn("_repeats", F.col(state).eqNullSafe(F.lag(state).over(in_order))).where("NOT _repeats")
+    started = F.count(state).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return changes.select(
+        *keys,
+        started.cast("int").alias("version_no"),
+        state,
+        F.col(time).alias("valid_from"),
+        F.lead(time).over(in_order).alias("valid_to"),
+    ).where(F.col(state).isNotNull())
+
+
+def validity_periods_in_chunks(events: DataFrame, keys: Sequence[str], time: str, state: str, chunk: Column) -> DataFrame:
+    """The periods of `validity_periods`, for keys with too many events for one task.
 
     No window spans all events of a key. `chunk` cuts time into ascending pieces; events are compared
     within their chunk, and only one summary row per chunk is compared across chunks.

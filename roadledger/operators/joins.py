@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from roadledger.sources.workspace import materialize_counted
+
 Strategy = Literal["auto", "broadcast", "merge"]
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -22,20 +23,33 @@ HOT_KEY_ROWS = 50_000
 HOT_PAIRING_ROWS = 2_000
 
 _PROBE_FRACTION = 0.01
-_MOST_HOT_KEYS = 1_000
+_HOT_KEY_BYTES = 24
 _PIECES_PER_TASK = 4
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class HotKeys:
-    """Hashes of the join keys that are too large for one task, and into how many pieces to cut each."""
+    """The `count` join keys that are too large for one task, as a `table` of their `hash` and `pieces`."""
+
+    table: DataFrame | None = None
+    count: int = 0
+
+    def __bool__(self) -> bool:
+        return self.count > 0
 
-    hashes: tuple[int, ...] = ()
-    pieces: int = 1
+    def with_pieces(self, rows: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+        """Append the number of pieces to cut each row's key into, which is 1 unless the key is hot."""
+        if not self:
+            return rows.withColumn(name, F.lit(1))
+        table = self.table.toDF("_hot_hash", name)
+        if self.count * _HOT_KEY_BYTES <= BROADCAST_LIMIT_BYTES:
+            table = F.broadcast(table)
+        return rows.join(table, F.xxhash64(*on) == F.col("_hot_hash"), "left").drop("_hot_hash").fillna(1, [name])
 
-    def include(self, on: Sequence[str]) -> Column:
-        """Whether a row's key is one of these."""
-        return F.xxhash64(*on).isin(*self.hashes)
+    def split(self, rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot keys."""
+        marked = self.with_pieces(rows, on, "_pieces")
+        return marked.where("_pieces = 1").drop("_pieces"), marked.where("_pieces > 1").drop("_pieces")
 
 
 NO_HOT_KEYS = HotKeys()
@@ -49,12 +63,9 @@ def find_hot_keys(rows: DataFrame, on: Sequence[str], hot_rows: int = HOT_KEY_RO
     """
     probe = rows.select(*on).sample(_PROBE_FRACTION, seed=0)
     counts = probe.groupBy(F.xxhash64(*on).alias("hash")).agg((F.count("*") / _PROBE_FRACTION).alias("rows"))
-    hot = counts.where(F.col("rows") >= hot_rows).orderBy(F.desc("rows")).limit(_MOST_HOT_KEYS).collect()
-    if not hot:
-        return NO_HOT_KEYS
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = _PIECES_PER_TASK * min(math.ceil(hot[0]["rows"] / hot_rows), tasks)
-    return HotKeys(tuple(row["hash"] for row in hot), pieces)
+    pieces = _PIECES_PER_TASK * F.least(F.ceil(F.col("rows") / hot_rows), F.lit(tasks))
+    return HotKeys(*materialize_counted(counts.where(F.col("rows") >= hot_rows).select("hash", pieces.cast("int").alias("pieces"))))
 
 
 def join_on_key(
@@ -76,13 +87,13 @@ def join_on_key(
     `strategy` leaves the choice to Spark, asks for a sort-merge join, or asks to broadcast `right`.
     A broadcast is granted only if `right` is measured to be small; otherwise both sides shuffle.
     """
-    if (left_hot.hashes and how not in ("inner", "left")) or (right_hot.hashes and how != "inner"):
+    if (left_hot and how not in ("inner", "left")) or (right_hot and how != "inner"):
         raise ValueError(f"a {how} join would repeat the unmatched copies that salting makes")
     salts = []
-    if left_hot.hashes:
+    if left_hot:
         left, right = _salt(left, right, on, left_hot, "_left_salt")
         salts.append("_left_salt")
-    if right_hot.hashes:
+    if right_hot:
         right, left = _salt(right, left, on, right_hot, "_right_salt")
         salts.append("_right_salt")
     return left.join(_with_strategy(right, strategy), [*on, *salts], how).drop(*salts)
@@ -125,8 +136,8 @@ def _salt(
     crowded: DataFrame, partners: DataFrame, on: Sequence[str], hot: HotKeys, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     # The salt is a hash of the row, not a random number, so a retried task assigns the same one.
-    pieces = F.when(hot.include(on), hot.pieces).otherwise(1)
+    crowded_salt, partner_salts = F.pmod(F.hash(*crowded.columns), salt), F.sequence(F.lit(0), F.col(salt) - 1)
     return (
-        crowded.withColumn(salt, F.pmod(F.hash(*crowded.columns), pieces)),
-        partners.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
+        hot.with_pieces(crowded, on, salt).withColumn(salt, crowded_salt),
+        hot.with_pieces(partners, on, salt).withColumn(salt, F.explode(partner_salts)),
     )

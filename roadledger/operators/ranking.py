@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadledger.operators.joins import join_null_safe
+from roadledger.operators.joins import find_hot_keys, join_null_safe, join_on_key
 from roadledger.sources.workspace import checkpoint
 
 # monotonically_increasing_id() keeps the row's place within its partition in this many low bits.
@@ -27,15 +27,17 @@ def rank_many_by(totals: DataFrame, count: str, name: str, within: Sequence[str]
 
     Only the distinct counts are ranked and then joined back. If the counts of a group add up to N,
     fewer than sqrt(2N) + 1 of them can differ: 1.4 million for a trillion rows. One group's ranks are
-    therefore broadcast. Those of many groups are shuffled afresh, like the rows, which lets adaptive
-    execution split a large tie.
+    therefore broadcast. Those of many groups are shuffled like the rows, with large ties salted.
     """
     ties = totals.groupBy(*within, count).agg(F.count("*").alias("_tied"))
     above = Window.partitionBy(*within).orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, 0)
     ranks = ties.select(*within, count, (F.sum("_tied").over(above) - F.col("_tied") + 1).alias(name))
     if not within:
-        ranks = F.broadcast(ranks)
-    return join_null_safe(totals, ranks, [*within, count], "inner")
+        return join_null_safe(totals, F.broadcast(ranks), [count], "inner")
+    # As a struct, the key also matches where a part of it is null.
+    tie = F.struct(*within, count).alias("_tie")
+    rows = totals.select("*", tie)
+    return join_on_key(rows, ranks.select(tie, name), ["_tie"], left_hot=find_hot_keys(rows, ["_tie"])).drop("_tie")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

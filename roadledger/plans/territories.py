@@ -10,6 +10,7 @@ from roadledger.functions.text import street_name
 from roadledger.operators.ranking import rank_by, rank_many_by, top_n
 from roadledger.plans.facts import per_accident
 from roadledger.register import Register
+from roadledger.sources.workspace import materialize
 
 
 def department_ranking_by_year(register: Register) -> DataFrame:
@@ -79,7 +80,7 @@ def street_ranking(register: Register) -> DataFrame:
     addresses = register.accidents("com", "adr").where(F.col("com").isNotNull())
     street = street_name(F.col("adr")).alias("street")
     streets = addresses.groupBy("com", street).agg(F.count("*").alias("nb_accidents"))
-    ranked = rank_many_by(streets.where(F.col("street").isNotNull()), "nb_accidents", "rang", within=["com"])
+    ranked = rank_many_by(materialize(streets.dropna(subset="street")), "nb_accidents", "rang", within=["com"])
     return ranked.withColumn("rang", F.col("rang").cast("int"))
 
 

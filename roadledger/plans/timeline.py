@@ -25,12 +25,14 @@ def accidents_by_weekday_and_hour(register: Register) -> DataFrame:
 def daily_accidents_rolling(register: Register) -> DataFrame:
     """Each department's accidents on every day of the register, with seven-day and year-to-date totals."""
     counts = _daily_counts(register)
-    spans = counts.groupBy("dep").agg(F.min("acc_date").alias("first"), F.max("acc_date").alias("last"))
-    overall = Window.partitionBy()
-    spans = spans.select("dep", F.min("first").over(overall).alias("first"), F.max("last").over(overall).alias("last"))
-    days = spans.select("dep", F.explode(F.sequence(F.unix_date("first"), F.unix_date("last"))).alias("day"))
-    calendar = days.select("dep", F.date_from_unix_date("day").alias("acc_date"))
-    series = calendar.join(counts, ["dep", "acc_date"], "left").fillna(0, ["nb_accidents"])
+    first, last = (counts.agg(F.unix_date(bound("acc_date"))).scalar() for bound in (F.min, F.max))
+    # The departments are few, so without a stated width they would all be merged into one partition.
+    width = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    departments = counts.select("dep").distinct().repartition(width, "dep")
+    days = departments.select("dep", F.explode(F.sequence(first, last)).alias("day"))
+    calendar = days.select("dep", F.date_from_unix_date("day").alias("acc_date"), F.lit(0).alias("nb_accidents"))
+    series = calendar.unionByName(counts).repartition(width, "dep").groupBy("dep", "acc_date")
+    series = series.agg(F.sum("nb_accidents").alias("nb_accidents"))
 
     week = Window.partitionBy("dep").orderBy("acc_date").rowsBetween(-6, 0)
     year = Window.partitionBy("dep", F.year("acc_date")).orderBy("acc_date").rowsBetween(Window.unboundedPreceding, 0)

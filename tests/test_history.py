@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from roadledger.operators.history import validity_periods
+from roadledger.operators.history import validity_periods, validity_periods_in_chunks
 from tests.building import frame
 from tests.comparing import assert_same_rows
 
@@ -24,5 +24,6 @@ def test_periods_do_not_depend_on_the_chunks(spark, as_on_a_cluster, chunk_lengt
         logs[key] = [(time, draw.choice([None, 1, 1, 1, 2])) for time in times]
     rows = [(key, time, state) for key, log in logs.items() for time, state in log]
     events = frame(spark, {"key": "int", "time": "int", "state": "int"}, draw.sample(rows, len(rows)))
-    periods = validity_periods(events, ["key"], "time", "state", F.floor(F.col("time") / chunk_length))
-    assert_same_rows(periods, [period for key, log in logs.items() for period in periods_by_walking(key, log)])
+    expected = [period for key, log in logs.items() for period in periods_by_walking(key, log)]
+    assert_same_rows(validity_periods_in_chunks(events, ["key"], "time", "state", F.floor(F.col("time") / chunk_length)), expected)
+    assert_same_rows(validity_periods(events, ["key"], "time", "state"), expected)

@@ -17,8 +17,18 @@ def crowded(spark, rows, value):
 
 def test_only_keys_with_many_rows_are_hot(spark):
     hot = find_hot_keys(crowded(spark, 600_000, "a"), ["k"])
-    assert list(hot.hashes) == [spark.range(1).select(F.xxhash64("id")).first()[0]] and hot.pieces > 1
-    assert find_hot_keys(crowded(spark, 60_000, "a"), ["k"]) == joins.NO_HOT_KEYS
+    (key,) = hot.table.collect()
+    assert key.hash == spark.range(1).select(F.xxhash64("id")).first()[0] and key.pieces > 1
+    assert not find_hot_keys(crowded(spark, 60_000, "a"), ["k"])
+
+
+def test_every_one_of_many_hot_keys_is_split_by_its_own_size(spark, as_on_a_cluster):
+    key = F.when(F.col("id") < 100_000, -1).otherwise(F.col("id") % 1_200)
+    many, few = spark.range(3_700_000).select(key.alias("k"), "id"), spark.range(-1, 1_200).toDF("k")
+    hot = find_hot_keys(many, ["k"], hot_rows=1_000)
+    pieces = dict(hot.with_pieces(few, ["k"], "pieces").collect())
+    assert min(pieces.values()) > 1 and pieces[-1] > sorted(pieces.values())[600]
+    assert_same_rows(*(rows.groupBy("k").agg(F.sum("id")) for rows in (join_on_key(many, few, ["k"], left_hot=hot), many)))
 
 
 def test_salting_spreads_a_hot_key_over_the_tasks(spark, as_on_a_cluster):
@@ -36,7 +46,7 @@ def test_salting_spreads_a_hot_key_over_the_tasks(spark, as_on_a_cluster):
 def test_salting_does_not_change_the_result(spark, as_on_a_cluster, how, both_sides):
     left, right = crowded(spark, 3_000, "a"), crowded(spark, 60, "b")
     hot = find_hot_keys(left, ["k"], hot_rows=300)
-    assert hot.hashes
+    assert hot
     salted = join_on_key(left, right, ["k"], how, left_hot=hot, right_hot=hot if both_sides else joins.NO_HOT_KEYS)
     assert_same_rows(salted, left.join(right, "k", how))
 
@@ -44,13 +54,13 @@ def test_salting_does_not_change_the_result(spark, as_on_a_cluster, how, both_si
 def test_salting_refuses_joins_that_would_keep_its_copies(spark):
     rows = spark.range(1)
     with pytest.raises(ValueError, match="salting"):
-        join_on_key(rows, rows, ["id"], "left", right_hot=joins.HotKeys((1,), 2))
+        join_on_key(rows, rows, ["id"], "left", right_hot=joins.HotKeys(rows, 1))
 
 
 @pytest.mark.parametrize("name", ["join_accidents_people", "join_four_tables", "person_detail"])
 def test_person_level_joins_are_exact_when_salted(spark, awkward_dir, as_on_a_cluster, monkeypatch, name):
     def every_key(self, spec, *on, **_):
-        return joins.HotKeys(tuple(row[0] for row in self.source(spec).select(F.xxhash64(*on)).distinct().collect()), 3)
+        return joins.HotKeys(self.source(spec).select(F.xxhash64(*on), F.lit(3)).distinct(), 1)
 
     monkeypatch.setattr(Register, "hot_keys", every_key)
     assert_matches_sql(getattr(queries, name)(spark, awkward_dir), awkward_dir, statement(name))
