@@ -10,7 +10,8 @@ from roadledger.operators.cleaning import TableSpec, derive
 from roadledger.operators.dedupe import dedupe_counting
 from roadledger.operators.frames import literal_rows, side_by_side, union_all
 from roadledger.register import Register
-from roadledger.sources.parquet import store_table, write_table
+from roadledger.sources.files import qualified
+from roadledger.sources.merge import KeyedTable
 from roadledger.tables import REGISTER_TABLES
 
 _COUNT_COLUMNS = {"table_name": "string", "raw_rows": "bigint", "clean_rows": "bigint", "dropped_rows": "bigint"}
@@ -25,15 +26,20 @@ def build_silver(spark: SparkSession, raw: Register, silver_dir: str) -> DataFra
     sources = dict(zip(REGISTER_TABLES, side_by_side(spark, raw.source, REGISTER_TABLES)))
 
     def load(spec: TableSpec) -> tuple[str, int, int, int]:
-        raw_rows, clean_rows = _store_counting(sources[spec], spec, f"{silver_dir}/{spec.name}")
+        raw_rows, clean_rows = _store_counting(sources[spec], spec, silver_dir)
         return spec.name, raw_rows, clean_rows, raw_rows - clean_rows
 
     return literal_rows(spark, side_by_side(spark, load, REGISTER_TABLES), _COUNT_COLUMNS)
 
 
 def store_silver_table(raw: Register, spec: TableSpec, silver_dir: str) -> DataFrame:
-    """Replace one Silver table and return it as stored."""
-    return store_table(raw.table(spec), f"{silver_dir}/{spec.name}", spec.partition_by)
+    """Replace one Silver table and return it as stored. A table that already lies there is left as it is."""
+    rows = raw.table(spec)
+    spark = rows.sparkSession
+    table = KeyedTable.in_silver(spark, silver_dir, spec)
+    if raw.silver_dir is None or qualified(spark, raw.silver_dir) != qualified(spark, silver_dir):
+        table.replace(rows)
+    return table.current()
 
 
 def partition_sizes(silver: Register) -> DataFrame:
@@ -47,7 +53,7 @@ def partition_sizes(silver: Register) -> DataFrame:
     return union_all(map(sizes, REGISTER_TABLES))
 
 
-def _store_counting(raw: DataFrame, spec: TableSpec, path: str) -> tuple[int, int]:
+def _store_counting(raw: DataFrame, spec: TableSpec, silver_dir: str) -> tuple[int, int]:
     """Clean and store a table; return the rows read and the rows stored.
 
     A metric taken at the scan would count rows twice when a lost executor's scans are redone. So the
@@ -59,5 +65,6 @@ def _store_counting(raw: DataFrame, spec: TableSpec, path: str) -> tuple[int, in
     counts = Observation()
     groups = dedupe_counting(masked, ["_valid", *spec.key], "_rows")
     groups = groups.observe(counts, total("_rows").alias("raw"), F.count_if("_valid").alias("clean"))
-    write_table(derive(groups.where("_valid").select(*spec.columns), spec), path, spec.partition_by)
+    cleaned = derive(groups.where("_valid").select(*spec.columns), spec)
+    KeyedTable.in_silver(raw.sparkSession, silver_dir, spec).replace(cleaned)
     return counts.get.get("raw", 0), counts.get.get("clean", 0)

@@ -79,7 +79,7 @@ def sort_accidents_by_time(register: Register) -> DataFrame:
 
 def fastest_road_per_accident(register: Register) -> DataFrame:
     """Of each accident's delivered roads, the one with the highest speed limit, and how many there were."""
-    roads = register.source(LOCATIONS).where(LOCATIONS.is_valid())
+    roads = register.raw(LOCATIONS).where(LOCATIONS.is_valid())
     return dedupe_counting(roads, LOCATIONS.key, "n_rows", prefer_least=[-F.col("vma").cast("bigint")])
 
 

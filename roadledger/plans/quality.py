@@ -24,6 +24,7 @@ _ORPHAN_CHECKS = (
 )
 
 # The slot of a profile row that holds a value of each SQL type.
+_SKETCH_GROUPS = 1024
 _PROFILE_SLOTS = {"int": "whole", "float": "real", "string": "text"}
 
 
@@ -33,7 +34,7 @@ def cleaning_audit(register: Register) -> DataFrame:
     def audit(spec: TableSpec) -> DataFrame:
         # Rejected rows lose their key, so that they collapse into one row per reason before the shuffle.
         keys = [F.when(spec.is_valid(), F.col(name)).alias(name) for name in spec.key]
-        groups = register.source(spec).groupBy(spec.rejection_reason().alias("reason"), *keys).count()
+        groups = register.raw(spec).groupBy(spec.rejection_reason().alias("reason"), *keys).count()
         reason, rows = F.col("reason"), F.col("count")
         return groups.agg(
             F.lit(spec.name).alias("table_name"),
@@ -88,7 +89,7 @@ def duplicate_conflicts(register: Register) -> DataFrame:
             F.expr(f"min(`{name}`) != max(`{name}`) OR count(`{name}`) BETWEEN 1 AND count(*) - 1 AS `{name}`")
             for name in columns
         ]
-        keys = valid_repeats(register.source(spec), spec).groupBy(*spec.key)
+        keys = valid_repeats(register.raw(spec), spec).groupBy(*spec.key)
         repeated = keys.agg(F.count("*").alias("_rows"), *disagreements).where("_rows > 1")
         conflicting = (f"count_if(`{name}`) AS `{name}`" for name in columns)
         sums = repeated.selectExpr("count(*) AS repeated_keys", *conflicting)
@@ -96,7 +97,7 @@ def duplicate_conflicts(register: Register) -> DataFrame:
             F.lit(spec.name).alias("table_name"), "column_name", "repeated_keys", "conflicting_keys"
         )
 
-    spark = register.source(ACCIDENTS).sparkSession
+    spark = register.raw(ACCIDENTS).sparkSession
     return union_all(side_by_side(spark, conflicts, REGISTER_TABLES))
 
 
@@ -107,7 +108,7 @@ def location_choice_bounds(register: Register) -> DataFrame:
     possible choice, so their distance shows how much a report by road category depends on it.
     """
     fatal = per_accident(register, "nb_tues", having=["nb_tues"])
-    choices = register.source(LOCATIONS).select("num_acc", "catr").distinct().join(fatal, "num_acc")
+    choices = register.raw(LOCATIONS).select("num_acc", "catr").distinct().join(fatal, "num_acc")
     choices = choices.withColumn("forced", F.count("*").over(Window.partitionBy("num_acc")) == 1)
     return choices.groupBy("catr").agg(
         total(F.when(F.col("forced"), F.col("nb_tues"))).alias("min_tues"), F.sum("nb_tues").alias("max_tues")
@@ -124,7 +125,7 @@ def column_profile(register: Register) -> DataFrame:
 
     def cells(spec: TableSpec) -> DataFrame:
         slots = [_profile_cell(no, name, kind) for no, (table, name, kind) in enumerate(fields) if table == spec.name]
-        return register.source(spec).selectExpr(f"stack({len(slots)}, {', '.join(slots)}) AS (no, whole, real, text)")
+        return register.raw(spec).selectExpr(f"stack({len(slots)}, {', '.join(slots)}) AS (no, whole, real, text)")
 
     values = union_all(map(cells, REGISTER_TABLES)).groupBy("no", *_PROFILE_SLOTS.values()).count()
     missing = F.col("whole").isNull() & F.col("real").isNull() & F.col("text").isNull()
@@ -178,7 +179,7 @@ def approx_distinct_accidents(register: Register) -> DataFrame:
     A quick check of a load: only HyperLogLog sketches are shuffled, never accident numbers, and the
     subtotals merge those sketches. The standard error is below 1%.
     """
-    rows = register.source(ACCIDENTS).where(F.col("num_acc").isNotNull())
+    rows = register.raw(ACCIDENTS).where(F.col("num_acc").isNotNull())
     # Hashing first keeps an empty accident number, which the sketch would otherwise skip.
     sketch = F.hll_sketch_agg(F.xxhash64("num_acc"), 14)
     cells = rows.groupBy("dep", "an").agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
@@ -196,13 +197,20 @@ def catch_all_accident_numbers(register: Register, share: float = 0.01) -> DataF
 
     One pass per table fills a frequent-items sketch of fixed size, whose counts are off by less than
     a tenth of `share`. Numbers are reported from three quarters of `share`, so none is missed.
+    The tasks' sketches are merged in two levels, so that no task receives them all.
     """
     reported = 0.75 * share
-    sketch = f"approx_top_k(num_acc, {int(2 / share)}, {int(40 / share)})"
+    tracked = int(40 / share)
+    sketch = F.expr(f"approx_top_k_accumulate(num_acc, {tracked})")
+    estimate = F.expr(f"approx_top_k_estimate(sketch, {int(2 / share)})")
 
     def heavy(spec: TableSpec) -> DataFrame:
-        numbers = register.source(spec).where(F.col("num_acc").isNotNull())
-        top = numbers.agg(F.count("*").alias("table_rows"), F.expr(sketch).alias("top"))
+        numbers = register.raw(spec).where(F.col("num_acc").isNotNull())
+        numbers = numbers.select("num_acc", (F.spark_partition_id() % _SKETCH_GROUPS).alias("group"))
+        groups = numbers.groupBy("group").agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
+        combined = F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
+        whole = groups.agg(F.sum("n_rows").alias("table_rows"), combined).where(F.col("table_rows") > 0)
+        top = whole.select("table_rows", estimate.alias("top"))
         found = top.select("table_rows", F.inline("top")).where(F.col("count") >= reported * F.col("table_rows"))
         return found.select(
             F.lit(spec.name).alias("table_name"),

@@ -10,6 +10,7 @@ from roadledger.operators.cleaning import TableSpec, clean
 from roadledger.operators.joins import HOT_KEY_ROWS, HotKeys, find_hot_keys
 from roadledger.sources.delimited import STRICT, Dialect, scan_delimited
 from roadledger.sources.files import list_names
+from roadledger.sources.merge import pending_journals
 from roadledger.sources.parquet import scan_table
 from roadledger.tables import ACCIDENTS, LOCATIONS, PEOPLE, REGISTER_TABLES, VEHICLES
 
@@ -29,7 +30,8 @@ class Register:
     cleaning is much cheaper when it can leave the others out.
     """
 
-    def __init__(self, open_table: Callable[[TableSpec], DataFrame], *, cleaned: bool) -> None:
+    def __init__(self, open_table: Callable[[TableSpec], DataFrame], *, cleaned: bool, silver_dir: str | None = None) -> None:
+        self.silver_dir = silver_dir
         self._open_table = open_table
         self._cleaned = cleaned
         self._opened: dict[str, DataFrame] = {}
@@ -57,8 +59,15 @@ class Register:
 
     @classmethod
     def from_silver(cls, spark: SparkSession, silver_dir: str) -> Register:
-        """The cleaned tables that a Silver load has stored."""
-        return cls(lambda spec: scan_table(spark, f"{silver_dir}/{spec.name}", spec.clean_columns), cleaned=True)
+        """The cleaned tables that a Silver load has stored. One that a merge left half replaced is an error."""
+
+        def open_table(spec: TableSpec) -> DataFrame:
+            path = f"{silver_dir}/{spec.name}"
+            if pending_journals(spark, path):
+                raise RuntimeError(f"a merge into {path} is under way or was stopped; run it again to finish it")
+            return scan_table(spark, path, spec.clean_columns)
+
+        return cls(open_table, cleaned=True, silver_dir=silver_dir)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Register:
@@ -72,6 +81,12 @@ class Register:
             self._opened[spec.name] = self._open_table(spec)
         return self._opened[spec.name]
 
+    def raw(self, spec: TableSpec) -> DataFrame:
+        """A table before cleaning, for the analyses that are about what cleaning drops."""
+        if self._cleaned:
+            raise ValueError(f"this needs the raw {spec.name} table, but the register holds cleaned ones")
+        return self.source(spec)
+
     def table(self, spec: TableSpec, columns: Sequence[str] | None = None) -> DataFrame:
         """A cleaned table with its key and `columns`, by default all."""
         if not self._cleaned:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -33,6 +34,29 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
+def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    """Replace a small UTF-8 text file."""
+    text = "".join(f"{line}\n" for line in lines)
+    system, location = _resolve(spark, path)
+    stream = system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """The files that the rows are read from, fetched in one call and spelt like `qualified` paths."""
+    listing = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", rows._jdf.inputFiles())
+    return [re.sub(":/+", ":/", name, count=1) for name in listing.splitlines()]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """One spelling for all the ways to name a path."""
+    system, location = _resolve(spark, path)
+    return re.sub(":/+", ":/", system.makeQualified(location).toUri().toString(), count=1)
+
+
 class OwnFolder:
     """A new, uniquely named folder inside `parent`: the only kind of path that this library deletes."""
 

@@ -1,99 +1,171 @@
-"""Inserts, updates and deletes on a partitioned Parquet table, rewriting only the partitions concerned."""
+"""Inserts, updates and deletes on a Parquet table, rewriting only the files that hold a changed row."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.operators.cleaning import TableSpec
+from roadledger.operators.frames import union_all
 from roadledger.operators.joins import join_null_safe
 from roadledger.sources import files
 from roadledger.sources.parquet import scan_table, table_writer, write_table
 from roadledger.sources.workspace import staged
 
 DELETED = "deleted"
+CHUNK = "chunk"
 
 # Spark's readers skip names that start with an underscore.
-_JOURNAL, _READY, _APPLIED = "_merge", "_READY", "_APPLIED"
+_JOURNAL, _READY, _APPLIED, _WHOLE = "_merge", "_READY", "_APPLIED", "_WHOLE_PARTITIONS"
+
+
+def pending_journals(spark: SparkSession, path: str) -> list[str]:
+    """The journals of merges that were stopped while they replaced a part of the table."""
+    journals = (f"{path}/{name}" for name in files.list_names(spark, path) if name.startswith(_JOURNAL))
+    return [journal for journal in journals if {_READY, _APPLIED} & set(files.list_names(spark, journal)) == {_READY}]
+
+
+def within_range_of(others: DataFrame, column: str) -> Column:
+    """A test that every value of `others` passes, and by which a Parquet scan can skip whole files."""
+    low, high, has_null = others.agg(F.min(column), F.max(column), F.bool_or(F.isnull(column))).first()
+    inside = F.lit(False) if low is None else F.col(column).between(low, high)
+    return inside | F.isnull(column) if has_null else inside
 
 
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
-    """A table with one row per key, partitioned by an integer column that is never null.
+    """A table with one row per key, optionally partitioned by an integer column that is never null.
+
+    Below the partitions, each file lies in a `chunk` folder of its own, which is the unit that a merge
+    replaces. New rows make new chunks, and `compact` gathers small chunks into ranges of the key.
 
-    Replacing a partition is not atomic on plain files. The new partitions are therefore written to a
-    journal inside the table first, and a merge that was stopped is finished from that journal before
-    the table is used again. A table takes one writer at a time.
+    Replacing a folder is not atomic on plain files. Its new content is therefore written to a journal
+    inside the table first, and a merge that was stopped is finished from that journal before the table
+    is used again. A table takes one writer at a time.
     """
 
     spark: SparkSession
     path: str
     columns: Mapping[str, str]
     key: Sequence[str]
-    partition_by: str
+    partition_by: str | None = None
 
     @classmethod
     def in_silver(cls, spark: SparkSession, silver_dir: str, spec: TableSpec) -> KeyedTable:
-        if spec.partition_by is None:
-            raise ValueError(f"{spec.name} is not partitioned, so it can only be replaced whole")
         return cls(spark, f"{silver_dir}/{spec.name}", spec.clean_columns, spec.key, spec.partition_by)
 
+    @property
+    def _folders(self) -> list[str]:
+        return [self.partition_by, CHUNK] if self.partition_by else [CHUNK]
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the whole table. Each writing task makes one chunk in each partition."""
+        write_table(self._in_new_chunks(rows), self.path, self._folders)
+
     def current(self) -> DataFrame:
         """The stored rows, after finishing any stopped merge. A table that does not exist yet is empty."""
-        files.make_folder(self.spark, self.path)
-        for name in files.list_names(self.spark, self.path):
-            journal = f"{self.path}/{name}"
-            if name.startswith(_JOURNAL) and self._is_pending(journal):
-                self._publish(journal)
-                files.touch(self.spark, f"{journal}/{_APPLIED}")
-        return scan_table(self.spark, self.path, self.columns)
+        return self._stored().drop(CHUNK)
 
     def matching(self, others: DataFrame) -> DataFrame:
-        """The stored rows whose key is among `others`; null keys are equal."""
-        return join_null_safe(self.current(), others.select(*self.key), self.key, "left_semi")
+        """The stored rows whose key is among `others`; null keys are equal. `others` is read twice."""
+        near = self.current().where(within_range_of(others, self.key[0]))
+        return join_null_safe(near, others.select(*self.key), self.key, "left_semi")
 
     def merge(self, changes: DataFrame) -> None:
         """Apply at most one change per key: the whole new row, or its removal if `deleted` is true.
 
-        Partitions that hold a changed key are rewritten, those that only gain rows are appended to,
-        and the others are not touched. Merging the same changes again leaves the same rows.
+        Only files whose keys reach into the range of the changes are searched, and only chunks in which
+        a row really changes are rewritten. Merging the same changes again writes nothing to the table.
         """
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
+        stored, row = self._stored(), F.struct(*self.columns)
         with staged(self.spark, changes.select(*self.columns, deleted.alias(DELETED))) as fixed:
-            new_rows = fixed.where(~F.col(DELETED)).drop(DELETED)
-            outdated = [row[0] for row in self.matching(fixed).select(self.partition_by).distinct().collect()]
-            is_outdated = F.col(self.partition_by).isin(outdated)
-            if outdated:
-                kept = join_null_safe(self.current().where(is_outdated), fixed.select(*self.key), self.key, "left_anti")
-                self._replace(outdated, kept.unionByName(new_rows.where(is_outdated)))
-            table_writer(new_rows.where(~is_outdated), self.partition_by).parquet(self.path, mode="append")
-
-    def _replace(self, partitions: Sequence[int], rows: DataFrame) -> None:
+            near = stored.where(within_range_of(fixed, self.key[0]))
+            places = near.select(*self.key, row.alias("_old"), self._place().alias("_place"))
+            located = join_null_safe(fixed, places, self.key, "left")
+            differs = ~F.when(~F.col(DELETED), row).eqNullSafe(F.col("_old"))
+            with staged(self.spark, located.where(differs).drop("_old")) as effective:
+                touched = [place for place, in effective.select("_place").distinct().collect()]
+                new_rows = self._in_new_chunks(effective.where(~F.col(DELETED)))
+                if outdated := [place for place in touched if place]:
+                    neighbours = stored.where(self._place().isin(outdated))
+                    kept = join_null_safe(neighbours, effective.select(*self.key), self.key, "left_anti")
+                    self._rewrite(outdated, kept.unionByName(new_rows))
+                elif touched:
+                    table_writer(new_rows, self._folders).parquet(self.path, mode="append")
+
+    def compact(self, rows_per_file: int = 1_000_000) -> None:
+        """Rewrite, as ranges of the key, each partition with too many small files or one far too large.
+
+        Afterwards n rows lie in at most 1 + 2n / `rows_per_file` files, and compacting again rewrites nothing.
+        """
+        if not self.partition_by:
+            raise ValueError(f"{self.path} is not partitioned, so it can only be replaced whole")
+        stored, partition = self._stored(), F.col(self.partition_by)
+        sizes = stored.groupBy(partition.alias("value"), F.input_file_name()).count()
+        partitions = sizes.groupBy("value").agg(F.count("*"), F.sum("count"), F.max("count")).collect()
+        untidy = {
+            value: -(-rows // rows_per_file)
+            for value, n_files, rows, largest in partitions
+            if n_files > 1 + 2 * rows / rows_per_file or largest > 2 * rows_per_file
+        }
+        if untidy:
+            ranges = (stored.where(partition == value).repartitionByRange(n, *self.key) for value, n in untidy.items())
+            self._rewrite([], union_all(map(self._in_new_chunks, ranges)), whole_partitions=True)
+
+    def _stored(self) -> DataFrame:
+        files.make_folder(self.spark, self.path)
+        for journal in pending_journals(self.spark, self.path):
+            self._publish(journal)
+            files.touch(self.spark, f"{journal}/{_APPLIED}")
+        stored = self._scan(self.path)
+        if any(f"/{CHUNK}=" not in name for name in files.input_files(stored)):
+            raise ValueError(f"{self.path} has files outside chunk folders; load it again before merging into it")
+        return stored
+
+    def _scan(self, path: str) -> DataFrame:
+        return scan_table(self.spark, path, {**self.columns, CHUNK: "string"})
+
+    def _place(self) -> Column:
+        """The folder of a stored row, relative to the table."""
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self._folders))
+
+    def _in_new_chunks(self, rows: DataFrame) -> DataFrame:
+        name = F.concat(F.lit(f"c{uuid.uuid4().hex[:12]}-"), F.spark_partition_id().cast("string"))
+        return rows.select(*self.columns, name.alias(CHUNK))
+
+    def _rewrite(self, outdated: Sequence[str], rows: DataFrame, whole_partitions: bool = False) -> None:
         journal = files.OwnFolder(self.spark, self.path, _JOURNAL)
-        # A folder per partition records the partitions that end up without rows, too.
-        for value in partitions:
-            files.make_folder(self.spark, f"{journal.path}/rows/{self.partition_by}={value}")
+        # A folder per chunk records the chunks that end up without rows, too.
+        for place in outdated:
+            files.make_folder(self.spark, f"{journal.path}/rows/{place}")
         try:
-            table_writer(rows, self.partition_by).parquet(f"{journal.path}/rows", mode="append")
+            table_writer(rows, self._folders).parquet(f"{journal.path}/rows", mode="append")
         except Exception:
             journal.remove()
             raise
-        files.touch(self.spark, f"{journal.path}/{_READY}")
+        for marker in [_WHOLE] * whole_partitions + [_READY]:
+            files.touch(self.spark, f"{journal.path}/{marker}")
         self._publish(journal.path)
         journal.remove(_READY)
         journal.remove()
 
-    def _is_pending(self, journal: str) -> bool:
-        names = files.list_names(self.spark, journal)
-        return _READY in names and _APPLIED not in names
-
     def _publish(self, journal: str) -> None:
-        rows = scan_table(self.spark, f"{journal}/rows", self.columns)
-        writer = table_writer(rows, self.partition_by).option("partitionOverwriteMode", "dynamic")
+        folder = f"{journal}/rows"
+        rows = self._scan(folder).repartition(*self._folders).sortWithinPartitions(*self._folders, *self.key)
+        partitions = [f"/{name}" for name in files.list_names(self.spark, folder)] if self.partition_by else [""]
+        if files.exists(self.spark, f"{journal}/{_WHOLE}"):
+            for partition in partitions:
+                own = rows.where(F.col(self.partition_by) == int(partition.rpartition("=")[2]))
+                write_table(own.drop(self.partition_by), f"{self.path}{partition}", CHUNK)
+            return
+        writer = table_writer(rows, self._folders).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite")
-        for partition in files.list_names(self.spark, f"{journal}/rows"):
-            if not files.list_names(self.spark, f"{journal}/rows/{partition}"):
-                write_table(rows.drop(self.partition_by).limit(0), f"{self.path}/{partition}")
+        for partition in partitions:
+            for chunk in files.list_names(self.spark, f"{folder}{partition}"):
+                if not files.list_names(self.spark, f"{folder}{partition}/{chunk}"):
+                    write_table(rows.drop(*self._folders).limit(0), f"{self.path}{partition}/{chunk}")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from roadledger.sources.files import input_files, qualified
+
+Folders = str | Sequence[str] | None
+
 _SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -29,23 +33,27 @@ def scan_table(spark: SparkSession, path: str, columns: Mapping[str, str] | None
     return spark.read.schema(schema_text(columns)).parquet(path).select(*columns)
 
 
-def table_writer(rows: DataFrame, partition_by: str | None = None, success_marker: bool = False) -> DataFrameWriter:
+def table_writer(rows: DataFrame, partition_by: Folders = None, success_marker: bool = False) -> DataFrameWriter:
     """A writer with this library's layout, for the caller to choose the save mode."""
     writer = rows.write.option(_SUCCESS_MARKER_OPTION, success_marker)
     return writer.partitionBy(partition_by) if partition_by else writer
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None, success_marker: bool = False) -> None:
+def write_table(rows: DataFrame, path: str, partition_by: Folders = None, success_marker: bool = False) -> None:
     """Replace a table whole, stale partitions included, whatever the session's overwrite mode.
 
     Rows are not shuffled by `partition_by`: it has a handful of values, which would leave a handful
-    of tasks to write everything.
+    of tasks to write everything. A destination that holds the rows' own input is refused, since
+    Spark would empty it before reading.
     """
+    inside = f"{qualified(rows.sparkSession, path)}/"
+    if any(f"{name}/".startswith(inside) for name in input_files(rows)):
+        raise ValueError(f"{path} holds the input of the rows that would replace it")
     writer = table_writer(rows, partition_by, success_marker)
     writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
 
 
-def store_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def store_table(rows: DataFrame, path: str, partition_by: Folders = None) -> DataFrame:
     """Replace a table and return it as stored, so that using the result does not compute it again."""
     write_table(rows, path, partition_by)
     return scan_table(rows.sparkSession, path, columns_of(rows))

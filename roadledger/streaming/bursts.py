@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,27 +32,35 @@ def stream_accident_bursts(accidents: DataFrame, path: str, run: StreamRun) -> S
 
     Session windows cannot do this without a watermark, since a late report may join two old bursts.
     But reports of one clock hour always belong together, so the stream only counts each commune's
-    hours. The bursts of the communes that changed are then relinked from those hours, of which even
-    the busiest commune has no more than the calendar.
+    hours. A batch relinks the hours that changed with those next to them and the stored bursts that
+    reach them, and leaves the rest of a commune's history alone.
     """
     spark = accidents.sparkSession
     bursts = bursts_table(spark, path)
-    slots = KeyedTable(spark, f"{run.progress_dir}/slots", {**_SPAN_COLUMNS, "slot": "bigint"}, ("com", "slot"), "an")
+    slots = KeyedTable(spark, f"{run.progress_dir}/slots", {**_SPAN_COLUMNS, "slot": "bigint"}, ("slot", "com"), "an")
 
     def relink(batch: DataFrame, batch_no: int) -> None:
         with staged(spark, batch) as changed:
             slots.merge(changed)
-            communes = changed.select("com").distinct()
-            fresh = link_slots(slots.current().join(communes, "com", "left_semi"))
-            bursts.merge(_changes(bursts.current().join(communes, "com", "left_semi"), fresh))
+            near = changed.select("com", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot"))
+            earliest, latest = near.agg(F.min("slot"), F.max("slot")).first()
+            stored = bursts.current().where((_slot_of("last_at") >= earliest) & (_slot_of("first_at") <= latest))
+            covered = stored.withColumn("slot", F.explode(F.sequence(_slot_of("first_at"), _slot_of("last_at"))))
+            with staged(spark, covered.join(near, ["com", "slot"], "left_semi").drop("slot").distinct()) as reached:
+                own = reached.select("com", F.explode(F.sequence(_slot_of("first_at"), _slot_of("last_at"))).alias("slot"))
+                bursts.merge(_changes(reached, link_slots(slots.matching(near.unionByName(own)))))
 
     events = accidents.select("num_acc", "com", accident_time().alias("at")).dropna().dropDuplicates()
-    counted = events.groupBy("com", F.floor(minutes_of(F.col("at")) / GAP_MINUTES).alias("slot")).agg(
+    counted = events.groupBy("com", _slot_of("at").alias("slot")).agg(
         F.min("at").alias("first_at"), F.max("at").alias("last_at"), F.count("*").alias("n_events")
     )
     return run.for_each_batch(counted.withColumn("an", F.year("first_at")), relink)
 
 
+def _slot_of(time: str) -> Column:
+    return F.floor(minutes_of(F.col(time)) / GAP_MINUTES)
+
+
 def link_slots(slots: DataFrame) -> DataFrame:
     """Join each commune's time slots across gaps of at most `GAP_MINUTES`; keep bursts of two events or more."""
     in_order = Window.partitionBy("com").orderBy("first_at")

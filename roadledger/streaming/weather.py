@@ -9,10 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from roadledger.codes import KILLED
 from roadledger.jobs.gold import WEATHER
 from roadledger.operators.cleaning import clean
-from roadledger.operators.dedupe import dedupe
-from roadledger.operators.joins import join_null_safe
-from roadledger.sources.files import make_folder
-from roadledger.sources.parquet import columns_of, scan_table, store_table
+from roadledger.sources.merge import KeyedTable
+from roadledger.sources.parquet import scan_table, store_table
 from roadledger.sources.workspace import staged
 from roadledger.streaming.run import StreamRun
 from roadledger.streaming.silver import improvements
@@ -29,33 +27,35 @@ def stream_severity_by_weather(
     """Keep the Gold weather table current for a stream of raw people and fixed, cleaned accidents.
 
     A late row can displace a person's earlier one, and a streaming aggregate cannot take a row back.
-    So each micro-batch logs the rows that are new or displace one, and adds only their difference to
-    the totals of the batch before. It reads only what earlier batches wrote and overwrites only its
-    own folders, which makes a replay exact. The log is scanned once per batch but never rewritten.
+    So each person's least row is kept in a keyed table, with the batch that brought it and the
+    severity that it displaced, and a batch adds only its own rows' difference to the totals before it.
+    A replayed batch finds its rows already marked and overwrites only its own totals, so it is exact.
     """
     spark = people.sparkSession
-    log_dir, totals_dir = f"{run.progress_dir}/people", f"{run.progress_dir}/totals"
-    make_folder(spark, log_dir)
+    compared = {name: PEOPLE.columns[name] for name in (*PEOPLE.key, *_COMPARED)}
+    least = KeyedTable(spark, f"{run.progress_dir}/people", {**compared, "batch": "bigint", "old_grav": "int"}, PEOPLE.key)
+
+    def totals_dir(batch_no: int) -> str:
+        return f"{run.progress_dir}/totals/{batch_no % 2}"
 
     def update(batch: DataFrame, batch_no: int) -> None:
         with staged(spark, clean(batch, PEOPLE, _COMPARED)) as arrived:
-            log = scan_table(spark, log_dir, {**columns_of(arrived), "batch": "bigint"})
-            earlier = log.where(F.col("batch") < batch_no).drop("batch")
-            known = dedupe(join_null_safe(earlier, arrived.select(*PEOPLE.key), PEOPLE.key, "left_semi"), PEOPLE.key)
-            changed = store_table(improvements(arrived, known, PEOPLE.key, _COMPARED), f"{log_dir}/batch={batch_no}")
+            better = improvements(arrived, least.matching(arrived), PEOPLE.key, _COMPARED)
+            least.merge(better.withColumns({"batch": F.lit(batch_no).cast("bigint"), "old_grav": F.col("displaced.grav")}))
 
+        changed = least.current().where(F.col("batch") == batch_no)
         parts = _differences(changed).join(accidents, "num_acc").select(*_TOTALS)
         if batch_no > 0:
-            parts = parts.unionByName(scan_table(spark, f"{totals_dir}/{batch_no - 1}", _TOTALS))
+            parts = parts.unionByName(scan_table(spark, totals_dir(batch_no - 1), _TOTALS))
         totals = parts.groupBy("atm").agg(*(F.sum(name).alias(name) for name in _TOTALS if name != "atm"))
-        WEATHER.publish(store_table(totals, f"{totals_dir}/{batch_no}"), gold_dir)
+        WEATHER.publish(store_table(totals, totals_dir(batch_no)), gold_dir)
 
     return run.for_each_batch(people, update)
 
 
 def _differences(changed: DataFrame) -> DataFrame:
     """What the changed people add to each accident's totals, net of the rows that they displace."""
-    new, old = F.col("grav"), F.col("displaced.grav")
+    new, old = F.col("grav"), F.col("old_grav")
     return changed.groupBy("num_acc").agg(
         F.count_if(old.isNull()).alias("nb_victimes"),
         (F.count_if(new == KILLED) - F.count_if(old == KILLED)).alias("nb_tues"),

@@ -1,6 +1,8 @@
+from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadledger import Register, queries
 from roadledger.jobs.silver import store_silver_table
@@ -8,7 +10,7 @@ from roadledger.jobs.updates import apply_revisions, merge_delivery
 from roadledger.sources import merge
 from roadledger.sources.merge import DELETED, KeyedTable
 from roadledger.statements import statement
-from roadledger.tables import ACCIDENTS, LOCATIONS, REVISIONS
+from roadledger.tables import ACCIDENTS, PEOPLE, REGISTER_TABLES, REVISIONS
 from tests.building import frame, register, rows_of
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -29,6 +31,10 @@ class Stopped(Exception):
     pass
 
 
+def stop(*_):
+    raise Stopped
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     stored = KeyedTable(spark, f"{tmp_path}/table", COLUMNS, ["k"], "part")
@@ -42,16 +48,16 @@ def changes(spark):
 
 
 def test_rows_are_inserted_updated_moved_and_deleted(spark, table, changes):
-    untouched = set(Path(table.path, "part=4").glob("*.parquet"))
+    untouched = set(Path(table.path, "part=4").rglob("*.parquet"))
     for _ in range(2):
         table.merge(changes)
         assert_same_rows(spark.read.parquet(table.path).select(*COLUMNS), MERGED)
-        assert untouched <= set(Path(table.path, "part=4").glob("*.parquet"))
+        assert untouched <= set(Path(table.path, "part=4").rglob("*.parquet"))
         untouched = set()
     assert all(path.name.startswith("part=") for path in Path(table.path).iterdir())
 
 
-@pytest.mark.parametrize("stop_at", [1, 2, 3], ids=["journal", "publication", "append"])
+@pytest.mark.parametrize("stop_at", [1, 2], ids=["journal", "publication"])
 def test_a_stopped_merge_ends_the_same_when_run_again(table, changes, monkeypatch, stop_at):
     writes, table_writer = [], merge.table_writer
 
@@ -70,7 +76,8 @@ def test_a_stopped_merge_ends_the_same_when_run_again(table, changes, monkeypatc
 
 def test_a_partition_lost_while_it_was_being_replaced_is_restored_once(spark, table, changes, monkeypatch):
     def lose_a_partition(self, journal):
-        merge.write_table(frame(spark, COLUMNS, []).drop("part"), f"{self.path}/part=1")
+        for chunk in Path(journal, "rows", "part=1").iterdir():
+            merge.write_table(frame(spark, COLUMNS, []).drop("part"), f"{self.path}/part=1/{chunk.name}")
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -82,9 +89,89 @@ def test_a_partition_lost_while_it_was_being_replaced_is_restored_once(spark, ta
     assert_same_rows(table.current(), [("stays", 1, 9), *MERGED[1:]])
 
 
-def test_an_unpartitioned_silver_table_cannot_be_merged_into(spark, tmp_path):
-    with pytest.raises(ValueError, match="not partitioned"):
-        KeyedTable.in_silver(spark, str(tmp_path), LOCATIONS)
+def data_files(path):
+    return {file: file.stat().st_mtime_ns for file in Path(path).rglob("*.parquet")}
+
+
+@pytest.mark.parametrize("partition_by", ["part", None])
+def test_a_change_rewrites_only_the_file_that_holds_it(spark, tmp_path, partition_by):
+    table = KeyedTable(spark, str(tmp_path), COLUMNS, ["k"], partition_by)
+    table.replace(spark.range(600, numPartitions=6).selectExpr("string(id) AS k", "1 AS part", "0 AS v"))
+    before = data_files(tmp_path)
+    table.merge(frame(spark, COLUMNS, [("7", 1, 0)]))
+    assert data_files(tmp_path) == before
+    table.merge(frame(spark, COLUMNS, [("7", 1, 5)]))
+    assert len(before.items() & data_files(tmp_path).items()) == 5
+    assert_same_rows(table.current(), [(str(n), 1, 5 * (n == 7)) for n in range(600)])
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_compaction_gathers_small_files_into_ranges_of_the_key(spark, tmp_path, monkeypatch, stopped):
+    table = KeyedTable(spark, str(tmp_path), COLUMNS, ["k"], "part")
+    rows = spark.range(1000, 1400, numPartitions=20).selectExpr("reverse(id) AS k", "int(id = 1000) AS part", "0 AS v")
+    table.replace(rows)
+    tidy = data_files(tmp_path / "part=1")
+    if stopped:
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(merge, "write_table", stop)
+            table.compact(rows_per_file=150)
+    table.compact(rows_per_file=150)
+    compacted = data_files(tmp_path)
+    spans = sorted(table.current().where("part = 0").groupBy(F.input_file_name()).agg(F.min("k"), F.max("k")).collect())
+    assert len(spans) == 3 and spans[0][2] < spans[1][1] <= spans[1][2] < spans[2][1] and tidy.items() <= compacted.items()
+    table.compact(rows_per_file=150)
+    assert data_files(tmp_path) == compacted
+    assert_same_rows(table.current(), rows)
+
+
+def test_a_half_merged_table_is_not_read(spark, tmp_path, monkeypatch):
+    store_silver_table(register(spark, caract=[{"num_acc": "a", "jour": 1, "mois": 1}]), ACCIDENTS, str(tmp_path))
+    delivery = frame(spark, ACCIDENTS.columns, [{"num_acc": "a", "jour": 2, "mois": 1}])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(KeyedTable, "_publish", stop)
+        merge_delivery(spark, delivery, str(tmp_path))
+    with pytest.raises(RuntimeError, match="was stopped"):
+        Register.from_silver(spark, str(tmp_path)).accidents()
+    merge_delivery(spark, delivery, str(tmp_path))
+    assert_same_rows(Register.from_silver(spark, str(tmp_path)).accidents("jour"), [("a", 2)])
+
+
+def test_silver_can_be_both_source_and_destination(spark, awkward_dir, tmp_path):
+    silver = str(tmp_path)
+    killed = queries.read_killed_people(spark, awkward_dir, silver).collect()
+    before = data_files(tmp_path)
+    assert_same_rows(queries.read_killed_people(spark, silver, silver), killed)
+    assert data_files(tmp_path) == before
+    Register.from_parquet(spark, awkward_dir).source(REVISIONS).write.parquet(f"{silver}/{REVISIONS.name}")
+    assert_matches_sql(queries.upsert_people_revisions(spark, silver, silver), awkward_dir, statement("upsert_people_revisions"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    """cleaning_audit column_profile dedupe_locations_by_preference duplicate_conflicts location_choice_bounds
+    quarantine_rejected_rows""".split(),
+)
+def test_analyses_of_raw_rows_refuse_silver(spark, tmp_path, name):
+    for spec in REGISTER_TABLES:
+        (tmp_path / spec.name).mkdir()
+    with pytest.raises(ValueError, match="needs the raw"):
+        getattr(queries, name)(spark, str(tmp_path))
+
+
+def test_parts_of_the_feed_may_be_applied_in_any_order(spark, awkward_dir, tmp_path):
+    raw = Register.from_parquet(spark, awkward_dir)
+    store_silver_table(raw, PEOPLE, str(tmp_path))
+    for part in (2, 0, 2, 1):
+        stored = apply_revisions(spark, raw.source(REVISIONS).where(f"pmod(revision_id, 3) = {part}"), str(tmp_path))
+    assert_matches_sql(stored, awkward_dir, statement("upsert_people_revisions"))
+
+
+def test_a_late_update_does_not_bring_back_a_withdrawn_person(spark, tmp_path):
+    def revise(day, op):
+        message = {"revision_id": day, "revised_at": datetime(2024, 1, day), "op": op, "num_acc": "a", "grav": 4}
+        return apply_revisions(spark, frame(spark, REVISIONS.columns, [message]), str(tmp_path)).count()
+
+    assert [revise(5, "U"), revise(20, "D"), revise(10, "U"), revise(21, "U")] == [1, 0, 0, 1]
 
 
 def test_a_delivery_replaces_whole_accidents(spark, tmp_path):

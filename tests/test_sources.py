@@ -29,7 +29,10 @@ MALFORMED = {
     "#g;99999999999;-.5": ("#g", None, -0.5),
     "key;number;ratio": ("key", None, None),
     ";;": (None, None, None),
-    "h;1;1" + ";" * 30_000: ("h", 1, 1.0),
+    "h;1;1" + ";" * 70_000: ("h", 1, 1.0),
+    '"i;""' + "x" * 9_000 + '";2' + ';"3"' * 70_000: ('i;"' + "x" * 9_000, 2, 3.0),
+    '"rue ""A;B"" sud";3;4': ('rue "A;B" sud', 3, 4.0),
+    "j;٣;1e999": ("j", None, None),
 }
 
 
@@ -46,6 +49,21 @@ def test_malformed_lines_keep_their_good_fields(spark, tmp_path, end):
     assert_same_rows(scan_delimited(spark, path, COLUMNS).select("i"), [row[1:2] for row in MALFORMED.values()])
 
 
+@pytest.mark.parametrize("first_line", ["", "  ", "a;1;1"])
+def test_exactly_line_one_is_skipped_also_in_a_split_file(spark, tmp_path, settings, first_line):
+    settings({"spark.sql.files.maxPartitionBytes": 300})
+    path = csv_file(tmp_path, [first_line, "", *(f"é;{n};1\n" for n in range(100)), "a;1;1"], encoding="iso-8859-1")
+    expected = [("é", n, 1.0) for n in range(100)] + [("a", 1, 1.0)]
+    assert_same_rows(scan_delimited(spark, path, COLUMNS, Dialect(encoding="iso-8859-1")), expected)
+
+
+def test_a_table_is_never_replaced_by_rows_read_from_it(spark, tmp_path):
+    stored = store_table(spark.range(3), f"{tmp_path}/a table")
+    with pytest.raises(ValueError, match="holds the input"):
+        write_table(stored.where("id > 0"), f"file:{tmp_path}/./a table/")
+    assert store_table(stored, f"{tmp_path}/a tab").count() == 3
+
+
 def test_the_lenient_dialect_recovers_padding_and_commas(spark, tmp_path):
     path = csv_file(tmp_path, ["header", '" a";" -1";"48,5 "', "b;2.0;1,2,3", "c;1 2;,5"])
     expected = [(" a", -1, 48.5), ("b", None, None), ("c", None, 0.5)]

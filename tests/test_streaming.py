@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from roadledger import Register
 from roadledger.jobs.gold import WEATHER
 from roadledger.operators.cleaning import clean
+from roadledger.sources.merge import within_range_of
 from roadledger.sources.parquet import scan_table, schema_text
 from roadledger.statements import statement
 from roadledger.streaming import alerts, bursts, counts, severity, silver, weather
@@ -129,6 +130,11 @@ def test_each_death_raises_one_alert_whichever_side_comes_first(spark, tmp_path)
         people.deliver(people_rows)
         run = StreamRun(f"{tmp_path}/progress")
         alerts.stream_death_alerts(accidents.stream, people.stream, path, run).awaitTermination()
+        # Without the record of its last batch, Spark runs that batch again.
+        last = max((tmp_path / "progress/checkpoint/commits").glob("[0-9]*"), key=lambda file: int(file.name))
+        for file in (last, last.with_name(f".{last.name}.crc")):
+            file.unlink(missing_ok=True)
+        alerts.stream_death_alerts(accidents.stream, people.stream, path, run).awaitTermination()
         valid = [row for row in accident_rows if row["mois"] in range(1, 13) and row["jour"] in range(1, 32)]
         reports |= {(row["num_acc"], row["dep"]) for row in valid}
         deaths |= {(r["num_acc"], r["id_usager"]) for r in people_rows if r["grav"] == 2 and r["num_acc"] is not None}
@@ -194,3 +200,26 @@ def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark
         query.stop()
     assert_same_rows(counts.daily_counts_table(spark, path).current(), [(None, date(2024, 1, 2), 2, 2024)])
     assert spark.conf.getAll == before
+
+
+def test_arriving_files_with_odd_names_and_lines_lose_no_row(spark, tmp_path):
+    # Made-up and deliberately malformed: a blank line 1, a very wide line and doubled quotes.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a [1] 50%*.csv").write_text("\nA;1;1" + ";" * 70_000 + '\n"B ""x;y""";2;2\n')
+    run = StreamRun(f"{tmp_path}/progress")
+    silver.stream_csv_to_silver(spark, f"{tmp_path}/in", f"{tmp_path}/silver", run).awaitTermination()
+    assert_same_rows(Register.from_silver(spark, f"{tmp_path}/silver").accidents("jour"), [("A", 1), ('B "x;y"', 2)])
+
+
+def test_new_people_leave_the_earlier_ones_unread_and_unwritten(spark, tmp_path):
+    inbox, progress = Inbox(spark, tmp_path, PEOPLE), tmp_path / "progress"
+    accidents = frame(spark, {"num_acc": "string", "atm": "int"}, [(f"{n:02}", 1) for n in range(5)])
+    for n in range(5):
+        inbox.deliver([{"num_acc": f"{n:02}", "id_usager": str(person), "grav": 2} for person in range(10)])
+        weather.stream_severity_by_weather(inbox.stream, accidents, f"{tmp_path}/gold", StreamRun(str(progress))).awaitTermination()
+    assert_same_rows(scan_table(spark, f"{tmp_path}/gold/{WEATHER.name}"), [(1, 50, 2.0, 50)])
+    assert len(list((progress / "totals").iterdir())) == 2 and len(list(progress.glob("people/*/*.parquet"))) == 5
+
+    near = scan_table(spark, f"{progress}/people").where(within_range_of(accidents.where("num_acc = '04'"), "num_acc"))
+    near.collect()
+    assert near._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value() == 10
