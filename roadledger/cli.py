@@ -9,12 +9,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger import queries
-from roadledger.jobs import gold, quarantine, refresh, silver, updates
+from roadledger.jobs import gold, incremental, quarantine, refresh, silver, updates
 from roadledger.operators.ranking import preview
 from roadledger.plans import quality
+from roadledger.plans.drift import delivery_drift
 from roadledger.register import CSV_PATTERN, Register
 from roadledger.session import build_session
 from roadledger.sources.delimited import Dialect, scan_delimited
+from roadledger.sources.merge import KeyedTable
 from roadledger.sources.parquet import scan_table
 from roadledger.streaming.run import StreamRun
 from roadledger.streaming.silver import stream_csv_to_silver
@@ -81,10 +83,39 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _revise(spark: SparkSession, args: argparse.Namespace) -> None:
     """apply revision messages to the people in Silver"""
-    people = updates.apply_revisions(spark, scan_table(spark, args.revisions, REVISIONS.columns), args.silver)
+    revisions = scan_table(spark, args.revisions, REVISIONS.columns)
+    if args.gold:
+        incremental.apply_revisions_to_gold(spark, revisions, args.silver, args.gold)
+    else:
+        updates.apply_revisions(spark, revisions, args.silver)
+    people = Register.from_silver(spark, args.silver).people("grav")
     _show("Stored people", people.groupBy("grav").count().orderBy("grav"), args)
 
 
+def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """merge CSV files of all four tables into Silver and update the reports from what changed"""
+    incremental.merge_delivery_into_gold(spark, _csv_files(spark, args), args.silver, args.gold)
+    _show("Control totals", gold.control_totals(gold.read_gold(spark, args.gold)), args)
+
+
+def _drift(spark: SparkSession, args: argparse.Namespace) -> None:
+    """compare the CSV files with Silver before merging them"""
+    drift = delivery_drift(Register.from_silver(spark, args.silver), _csv_files(spark, args))
+    _show("Columns that moved most", drift.orderBy("distance", ascending=False), args)
+
+
+def _reissue(spark: SparkSession, args: argparse.Namespace) -> None:
+    """replace one year in Silver by its reissued CSV files"""
+    print(f"{updates.replace_year(spark, _csv_files(spark, args), args.year, args.silver).count()} accidents reissued")
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """gather the small files that merges and streams leave in Silver's partitioned tables"""
+    for spec in REGISTER_TABLES:
+        if spec.partition_by:
+            KeyedTable.in_silver(spark, args.silver, spec).compact()
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """keep the accidents in Silver current as files arrive"""
     run = StreamRun(args.progress, args.interval)
@@ -125,7 +156,11 @@ def _parser() -> argparse.ArgumentParser:
     add(_look, "raw")
     add(_quarantine, "raw", "quarantine")
     add(_merge, "files", "silver")
-    add(_revise, "revisions", "silver")
+    add(_revise, "revisions", "silver").add_argument("--gold", help="also update the reports in this folder")
+    add(_deliver, "raw", "silver", "gold")
+    add(_drift, "raw", "silver")
+    add(_reissue, "raw", "silver").add_argument("year", type=int, help="the year to replace")
+    add(_compact, "silver")
     stream = add(_stream, "files", "silver", "progress")
     stream.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
     query = add(_query, "data")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,10 @@ from roadledger.functions.numbers import total
 from roadledger.operators.frames import reuse, side_by_side, union_all
 from roadledger.plans import reports
 from roadledger.register import Register
-from roadledger.sources.parquet import store_table
+from roadledger.sources import files
+from roadledger.sources.parquet import scan_table, store_table, write_table
+
+_BALANCE, _VERSION = "_balance", "_version-"
 
 
 @dataclass(frozen=True)
@@ -78,10 +82,66 @@ def build_gold(spark: SparkSession, silver: Register, gold_dir: str) -> dict[Gol
     depends on the code lists and not on the number of accidents.
     """
     with reuse(reports.tally(silver)) as tally:
-        stored = side_by_side(spark, lambda table: table.publish(tally, gold_dir), GOLD_TABLES)
+        store_balance(tally, gold_dir)
+        return publish_all(tally, gold_dir)
+
+
+def publish_all(tally: DataFrame, gold_dir: str) -> dict[GoldTable, DataFrame]:
+    """Replace all Gold tables by the reports of one tally, and return them as stored."""
+    with nullcontext() if tally.is_cached else reuse(tally):
+        stored = side_by_side(tally.sparkSession, lambda table: table.publish(tally, gold_dir), GOLD_TABLES)
     return dict(zip(GOLD_TABLES, stored))
 
 
+def read_gold(spark: SparkSession, gold_dir: str) -> dict[GoldTable, DataFrame]:
+    return {table: scan_table(spark, f"{gold_dir}/{table.name}") for table in GOLD_TABLES}
+
+
+def store_balance(settled: DataFrame, gold_dir: str, open_numbers: DataFrame | None = None) -> None:
+    """Keep the tally of all accidents but those with the `open_numbers`, for later changes to start from.
+
+    Two folders take turns, and a marker that is written last makes one current, so a stop loses nothing.
+    """
+    spark = settled.sparkSession
+    version = _balance_version(spark, gold_dir) + 1
+    folder = f"{gold_dir}/{_BALANCE}/{version % 2}"
+    rows = settled.withColumn("num_acc", F.lit(None).cast("string"))
+    write_table(rows if open_numbers is None else union_all([rows, open_numbers]), folder)
+    files.touch(spark, f"{folder}/{_VERSION}{version}")
+
+
+def read_balance(spark: SparkSession, gold_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The open accident numbers, and the tally of all other accidents."""
+    if not (version := _balance_version(spark, gold_dir)):
+        raise ValueError(f"build all Gold tables in {gold_dir} before updating them")
+    rows = scan_table(spark, f"{gold_dir}/{_BALANCE}/{version % 2}")
+    return rows.select("num_acc").dropna(), rows.where(F.isnull("num_acc")).drop("num_acc")
+
+
+def _balance_version(spark: SparkSession, gold_dir: str) -> int:
+    names = (name for turn in (0, 1) for name in files.list_names(spark, f"{gold_dir}/{_BALANCE}/{turn}"))
+    return max((int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION)), default=0)
+
+
+def as_figures(report: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A report with a row per figure: `report`, `key_1`, `key_2`, `measure` and `value`."""
+    first, second = [*map(F.col, key), F.lit(None), F.lit(None)][:2]
+    measures = [name for name in rows.columns if name not in key]
+    wide = rows.select(
+        F.lit(report).alias("report"),
+        first.cast("string").alias("key_1"),
+        second.cast("string").alias("key_2"),
+        *(F.col(name).cast("double") for name in measures),
+    )
+    return wide.unpivot(["report", "key_1", "key_2"], measures, "measure", "value")
+
+
+def gold_figures(spark: SparkSession, gold_dir: str) -> DataFrame:
+    """Every stored figure, under the name of its `gold_table`."""
+    figures = union_all(as_figures(table.name, rows, table.key) for table, rows in read_gold(spark, gold_dir).items())
+    return figures.withColumnRenamed("report", "gold_table")
+
+
 def control_totals(gold: Mapping[GoldTable, DataFrame]) -> DataFrame:
     """Each stored table's row count and the sum of its main measure, to reconcile a run."""
     return union_all(

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from roadledger.jobs.gold import WEATHER, GoldTable, build_gold
+from roadledger.jobs.gold import WEATHER, GoldTable, as_figures, build_gold
 from roadledger.jobs.silver import build_silver
 from roadledger.operators.frames import union_all
 from roadledger.plans.reports import headline_counts
@@ -30,8 +28,8 @@ class Refresh:
 
     def figures(self) -> DataFrame:
         """Every figure of the six reports as `report`, `key_1`, `key_2`, `measure` and `value`."""
-        stored = [_as_figures(table.report.__name__, rows, table.key) for table, rows in self.gold.items()]
-        return union_all([*stored, _as_figures(headline_counts.__name__, self.headlines, ())])
+        stored = [as_figures(table.report.__name__, rows, table.key) for table, rows in self.gold.items()]
+        return union_all([*stored, as_figures(headline_counts.__name__, self.headlines, ())])
 
 
 def run_csv_to_gold(
@@ -45,15 +43,3 @@ def run_csv_to_gold(
     """Load the CSV files of `raw_dir` into Silver and publish the reports from it, replacing earlier output."""
     row_counts = build_silver(spark, Register.from_csv(spark, raw_dir, pattern, dialect), silver_dir)
     return Refresh(row_counts, build_gold(spark, Register.from_silver(spark, silver_dir), gold_dir))
-
-
-def _as_figures(report: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    first, second = [*map(F.col, key), F.lit(None), F.lit(None)][:2]
-    measures = [name for name in rows.columns if name not in key]
-    wide = rows.select(
-        F.lit(report).alias("report"),
-        first.cast("string").alias("key_1"),
-        second.cast("string").alias("key_2"),
-        *(F.col(name).cast("double") for name in measures),
-    )
-    return wide.unpivot(["report", "key_1", "key_2"], measures, "measure", "value")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadledger.codes import NORMAL_WEATHER
 from roadledger.functions.numbers import rate_per, total
+from roadledger.operators.frames import union_all
 from roadledger.operators.joins import Strategy
 from roadledger.operators.ranking import rank_by, top_n
 from roadledger.plans.facts import per_accident
@@ -29,12 +30,19 @@ _FIGURES = {
     "with_people": (("nb_victimes",), "least(nb_victimes, 1)"),
     "death_vehicle_pairs": (("nb_tues", "n_vehicles", "n_locations"), "nb_tues * n_vehicles * n_locations"),
 }
+_TALLIED = (*_MEASURES, "n_locations", *_FIGURES)
 
 
 def tally(register: Register) -> DataFrame:
     """Every figure of the reports, summed by every code that a report groups on."""
-    figures = (*_MEASURES, "n_locations", *_FIGURES)
-    return _facts(register, *_DIMENSIONS, *figures).groupBy(*_DIMENSIONS).agg(*_sums(*figures))
+    return _facts(register, *_DIMENSIONS, *_TALLIED).groupBy(*_DIMENSIONS).agg(*_sums(*_TALLIED))
+
+
+def net_tally(added: Sequence[DataFrame], less: Sequence[DataFrame] = ()) -> DataFrame:
+    """The sum of some tallies less others, without the groups in which nothing is left."""
+    negated = (rows.withColumns({name: -F.col(name) for name in _TALLIED}) for rows in less)
+    sums = union_all([*added, *negated]).groupBy(*_DIMENSIONS).agg(*_sums(*_TALLIED))
+    return sums.where(F.greatest(*_TALLIED) > 0)
 
 
 def severity_by_weather(source: Source) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadledger.jobs import gold, quarantine, silver, updates
+from roadledger.jobs import bulletin, gold, quarantine, silver, updates
 from roadledger.models import forecast, odds, risk, typology
 from roadledger.operators.dedupe import dedupe_any
 from roadledger.operators.ranking import preview
@@ -62,13 +62,16 @@ def silver_people(spark: SparkSession, data_dir: str, silver_dir: str | None = N
 
 def read_killed_people(spark: SparkSession, data_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Store the cleaned people by severity and read back only the partition of those killed."""
-    silver_dir = silver_dir or new_folder(spark, "silver")
+    silver_dir = silver_dir or Register.open(spark, data_dir).silver_dir or new_folder(spark, "silver")
     silver_people(spark, data_dir, silver_dir)
     return extracts.killed_people(Register.from_silver(spark, silver_dir))
 
 
 def upsert_people_revisions(spark: SparkSession, data_dir: str, silver_dir: str | None = None) -> DataFrame:
-    """Store the cleaned people, merge all revisions into the stored table and return it."""
+    """Store the cleaned people, merge all revisions into the stored table and return it.
+
+    Given a Silver folder as both source and destination, it updates that folder in place.
+    """
     silver_dir = silver_dir or new_folder(spark, "silver")
     silver_people(spark, data_dir, silver_dir)
     return updates.apply_revisions(spark, Register.open(spark, data_dir).source(REVISIONS), silver_dir)
@@ -84,11 +87,13 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str, quarantine_dir:
 
 
 def build_gold(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store Silver and, from it, all Gold tables, in `silver` and `gold`; return their control totals."""
+    """Store Silver, unless given it, and all Gold tables, in `silver` and `gold`; return their control totals."""
     output_dir = output_dir or new_folder(spark, "layers")
-    silver.build_silver(spark, Register.open(spark, data_dir), f"{output_dir}/silver")
-    stored = gold.build_gold(spark, Register.from_silver(spark, f"{output_dir}/silver"), f"{output_dir}/gold")
-    return gold.control_totals(stored)
+    register = Register.open(spark, data_dir)
+    if register.silver_dir is None:
+        silver.build_silver(spark, register, f"{output_dir}/silver")
+        register = Register.from_silver(spark, f"{output_dir}/silver")
+    return gold.control_totals(gold.build_gold(spark, register, f"{output_dir}/gold"))
 
 
 def severity_by_weather(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
@@ -116,6 +121,11 @@ def casualties_by_department_and_month(spark: SparkSession, data_dir: str, gold_
     return gold.DEPARTMENT_MONTHS.publish(Register.open(spark, data_dir), gold_dir or new_folder(spark, "gold"))
 
 
+def publish_labelled_report(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the three main reports as one Markdown file with names beside the codes; return its figures."""
+    return bulletin.publish_labelled_report(Register.open(spark, data_dir), path or f"{new_folder(spark, 'report')}/report.md")
+
+
 def accidents_by_department_and_road_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents per department and road category, broadcasting the locations if they measure small enough."""
     return reports.accidents_by_department_and_road(Register.open(spark, data_dir), "broadcast")
@@ -151,7 +161,7 @@ def preview_raw_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_people_any_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw row per accident and person, whichever it is, without validation."""
-    return dedupe_any(Register.open(spark, data_dir).source(PEOPLE), PEOPLE.key)
+    return dedupe_any(Register.open(spark, data_dir).raw(PEOPLE), PEOPLE.key)
 
 
 def dedupe_locations_by_preference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,3 +431,8 @@ def monthly_accident_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def accident_typology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring accident scenarios, with their descriptions and tolls."""
     return typology.accident_typology(Register.open(spark, data_dir))
+
+
+def accident_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scenario of `accident_typology` that each accident belongs to."""
+    return typology.accident_scenarios(Register.open(spark, data_dir))

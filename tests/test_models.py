@@ -185,6 +185,8 @@ def test_every_accident_is_in_exactly_one_scenario(spark, request, tables):
     found = sum(row.nb_accidents for row in scenarios), sum(row.nb_tues for row in scenarios)
     assert [found] == cleaned(data_dir, totals)
     assert_same_rows(queries.accident_typology(spark, data_dir), scenarios)
+    sizes = queries.accident_scenarios(spark, data_dir).distinct().groupBy("scenario").count()
+    assert_same_rows(sizes, [(row.scenario, row.nb_accidents) for row in scenarios])
 
 
 @pytest.mark.parametrize(
