@@ -209,7 +209,8 @@ def catch_all_accident_numbers(register: Register, share: float = 0.01) -> DataF
         numbers = numbers.select("num_acc", (F.spark_partition_id() % _SKETCH_GROUPS).alias("group"))
         groups = numbers.groupBy("group").agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
         combined = F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
-        whole = groups.agg(F.sum("n_rows").alias("table_rows"), combined).where(F.col("table_rows") > 0)
+        # Without a grouping key, Spark would try to pass on the sketch of an empty partition, and fail.
+        whole = groups.groupBy(F.col("n_rows") > 0).agg(F.sum("n_rows").alias("table_rows"), combined)
         top = whole.select("table_rows", estimate.alias("top"))
         found = top.select("table_rows", F.inline("top")).where(F.col("count") >= reported * F.col("table_rows"))
         return found.select(

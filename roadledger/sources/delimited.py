@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from roadledger.functions.numbers import to_float, to_int
 from roadledger.sources.parquet import schema_text
@@ -33,14 +34,23 @@ class Dialect:
     encoding: str = "utf-8"
     lenient: bool = False
 
-    def split(self, line: Column, names: Sequence[str]) -> Column:
-        """A line's fields as a struct of text."""
+    def fields(self, lines: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Split each `line` into columns of text."""
+        line = F.col("line")
         sep = rf"\Q{self.sep}\E"
         field = rf'(?:"(?:[^"]++|"")*+"(?={sep}|\z)|.*?(?={sep}|\z))'
         declared = F.regexp_extract(line, rf"(?s)\A(?>{field})(?>{sep}{field}){{0,{len(names) - 1}}}", 0)
         line = F.when(F.octet_length(line) > _SHORT_LINE, declared).otherwise(line)
         options = {"sep": self.sep, "escape": '"', "maxColumns": str(_SHORT_LINE + len(names) + 1)}
-        return F.from_csv(line, schema_text(dict.fromkeys(names, "string")), options)
+        # As a generator, the split runs once per line however many filters and columns use its fields.
+        return lines.select(F.inline(F.array(F.from_csv(line, schema_text(dict.fromkeys(names, "string")), options))))
+
+    def typed(self, fields: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+        return fields.select(*(self.parse(F.col(name), kind).alias(name) for name, kind in columns.items()))
+
+    def decode(self, raw: Column) -> Column:
+        """Text that Spark's text reader gave, which takes any bytes for UTF-8."""
+        return raw if self.encoding == "utf-8" else F.decode(raw, self.encoding)
 
     def parse(self, field: Column, sql_type: str) -> Column:
         """A field's text as its declared type."""
@@ -59,16 +69,14 @@ def scan_delimited(
     spark: SparkSession, path: str | list[str], columns: Mapping[str, str], dialect: Dialect = STRICT
 ) -> DataFrame:
     """The typed rows of the files that `path`, one or more files, folders or globs, names."""
-    fields = scan_fields(spark, path, columns, dialect)
-    return fields.select(*(dialect.parse(F.col(name), kind).alias(name) for name, kind in columns.items()))
+    return dialect.typed(scan_fields(spark, path, columns, dialect), columns)
 
 
 def scan_fields(
     spark: SparkSession, path: str | list[str], columns: Mapping[str, str], dialect: Dialect = STRICT
 ) -> DataFrame:
     """The same rows with every field still as text."""
-    # As a generator, the split runs once per line however many filters and columns use its fields.
-    return _data_lines(spark, path, dialect).select(F.inline(F.array(dialect.split(F.col("line"), list(columns)))))
+    return dialect.fields(_data_lines(spark, path, dialect), list(columns))
 
 
 def _data_lines(spark: SparkSession, path: str | list[str], dialect: Dialect) -> DataFrame:
@@ -85,20 +93,38 @@ def _data_lines(spark: SparkSession, path: str | list[str], dialect: Dialect) ->
         F.first(line).alias("first"), F.first(F.when(line.rlike(_FILLED), line), ignorenulls=True).alias("filled")
     )
     mistaken = heads.where(~F.col("first").rlike(_FILLED) & F.col("filled").isNotNull())
-    filled = F.col("filled") if dialect.encoding == "utf-8" else F.decode("filled", dialect.encoding)
-    return after_header.union(mistaken.select(filled))
+    return after_header.union(mistaken.select(dialect.decode(F.col("filled"))))
+
+
+def stream_delimited(
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    dialect: Dialect = STRICT,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """The typed rows of the files as they appear under `path`. Each file is read once, however old.
+
+    A task holds a whole file, so this suits small deliveries. For files of any size, hand each batch of
+    `arriving_files` to `scan_delimited`.
+    """
+    files = _watching(spark, files_per_batch).text(path, wholetext=True)
+    lines = files.select(F.posexplode(F.split(dialect.decode(F.col("value")), r"\r\n?|\n")).alias("no", "line"))
+    return dialect.typed(dialect.fields(lines.where((F.col("no") > 0) & F.col("line").rlike(_FILLED)), list(columns)), columns)
 
 
 def arriving_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the `path` of each file that appears, once, however old. No file is opened."""
-    # By default Spark silently skips a file that is dated a week before the newest one.
-    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     schema = "path string, modificationTime timestamp, length long, content binary"
-    return reader.format("binaryFile").schema(schema).load(path).select("path")
+    return _watching(spark, files_per_batch).format("binaryFile").schema(schema).load(path).select("path")
 
 
 def paths_in(batch: DataFrame) -> list[str]:
     """The files of one micro-batch of `arriving_files`, written so that none is taken for a glob."""
     return [re.sub(r"([][{}*?\\])", r"\\\1", row.path) for row in batch.collect()]
+
+
+def _watching(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # By default Spark silently skips a file that is dated a week before the newest one.
+    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)

@@ -10,7 +10,7 @@ from roadledger import Register
 from roadledger.operators.frames import literal_rows, reuse
 from roadledger.session import SHARED_FOLDER_SETTING
 from roadledger.sources import workspace
-from roadledger.sources.delimited import LENIENT, Dialect, scan_delimited
+from roadledger.sources.delimited import LENIENT, Dialect, scan_delimited, stream_delimited
 from roadledger.sources.parquet import scan_table, store_table, write_table
 from roadledger.tables import ACCIDENTS, PEOPLE
 from tests.building import awkward_tables, frame, write_csv
@@ -57,6 +57,13 @@ def test_exactly_line_one_is_skipped_also_in_a_split_file(spark, tmp_path, setti
     assert_same_rows(scan_delimited(spark, path, COLUMNS, Dialect(encoding="iso-8859-1")), expected)
 
 
+def test_a_stream_gives_the_same_rows(spark, tmp_path):
+    csv_file(tmp_path, ["", *MALFORMED, " "], end="\r\n")
+    writer = stream_delimited(spark, str(tmp_path), COLUMNS).writeStream.format("memory").queryName("streamed")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert_same_rows(spark.table("streamed"), MALFORMED.values())
+
+
 def test_a_table_is_never_replaced_by_rows_read_from_it(spark, tmp_path):
     stored = store_table(spark.range(3), f"{tmp_path}/a table")
     with pytest.raises(ValueError, match="holds the input"):
