@@ -13,6 +13,7 @@ from roadledger.jobs import gold, incremental, quarantine, refresh, silver, upda
 from roadledger.operators.ranking import preview
 from roadledger.plans import quality
 from roadledger.plans.drift import delivery_drift
+from roadledger.plans.senders import sender_scorecard
 from roadledger.register import CSV_PATTERN, Register
 from roadledger.session import build_session
 from roadledger.sources.delimited import Dialect, scan_delimited
@@ -104,6 +105,12 @@ def _drift(spark: SparkSession, args: argparse.Namespace) -> None:
     _show("Columns that moved most", drift.orderBy("distance", ascending=False), args)
 
 
+def _senders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """count the rejected and corrected rows of each CSV file and sender"""
+    scores = sender_scorecard(spark, args.raw, args.pattern, _dialect(args))
+    _show("Files and senders with most faults", scores.orderBy("fault_share", ascending=False), args)
+
+
 def _reissue(spark: SparkSession, args: argparse.Namespace) -> None:
     """replace one year in Silver by its reissued CSV files"""
     print(f"{updates.replace_year(spark, _csv_files(spark, args), args.year, args.silver).count()} accidents reissued")
@@ -158,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_merge, "files", "silver")
     add(_revise, "revisions", "silver").add_argument("--gold", help="also update the reports in this folder")
     add(_deliver, "raw", "silver", "gold")
+    add(_senders, "raw")
     add(_drift, "raw", "silver")
     add(_reissue, "raw", "silver").add_argument("year", type=int, help="the year to replace")
     add(_compact, "silver")

@@ -54,7 +54,15 @@ WITHDRAW = "D"
 
 # The names under which the published report shows some codes, by column.
 LABELS = {
-    "atm": {1: "normale", 2: "pluie légère", 3: "pluie forte", 4: "neige", 5: "brouillard", 7: "éblouissement", 9: "autre"},
+    "atm": {
+        1: "normale",
+        2: "pluie légère",
+        3: "pluie forte",
+        4: "neige",
+        5: "brouillard",
+        7: "éblouissement",
+        9: "autre",
+    },
     "catr": {3: "route nationale", 4: "route départementale"},
     "lum": {1: "plein jour", 3: "nuit éclairée"},
     "dep": {"13": "Bouches-du-Rhône", "75": "Paris", "83": "Var", "93": "Seine-Saint-Denis"},

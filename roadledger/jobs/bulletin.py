@@ -37,7 +37,9 @@ def publish_labelled_report(register: Register, path: str, labels: Labels = LABE
     def labelled(table: GoldTable, rows: DataFrame) -> DataFrame:
         names = [_label(f"key_{place}", labels.get(key, {})) for place, key in enumerate([*table.key, None][:2], 1)]
         figures = as_figures(table.report.__name__, rows, table.key)
-        return figures.select("report", "key_1", "key_2", names[0].alias("label_1"), names[1].alias("label_2"), "measure", "value")
+        return figures.select(
+            "report", "key_1", "key_2", names[0].alias("label_1"), names[1].alias("label_2"), "measure", "value"
+        )
 
     return union_all(labelled(table, rows) for table, rows in reports.items())
 
@@ -54,5 +56,9 @@ def _section(table: GoldTable, rows: DataFrame, labels: Labels) -> list[str]:
         text = F.concat_ws(" ", F.col(name).cast("string"), _label(name, labels.get(name, {})))
         return F.regexp_replace(text, r"[|\r\n]", " ")
 
-    cells = [rows.columns, ["---"] * len(rows.columns), *table.in_order(rows).select(*map(cell, rows.columns)).collect()]
+    cells = [
+        rows.columns,
+        ["---"] * len(rows.columns),
+        *table.in_order(rows).select(*map(cell, rows.columns)).collect(),
+    ]
     return [f"## {_TITLES[table]}", "", *(f"| {' | '.join(row)} |" for row in cells), ""]

@@ -110,6 +110,10 @@ def store_balance(settled: DataFrame, gold_dir: str, open_numbers: DataFrame | N
     files.touch(spark, f"{folder}/{_VERSION}{version}")
 
 
+def has_balance(spark: SparkSession, gold_dir: str) -> bool:
+    return _balance_version(spark, gold_dir) > 0
+
+
 def read_balance(spark: SparkSession, gold_dir: str) -> tuple[DataFrame, DataFrame]:
     """The open accident numbers, and the tally of all other accidents."""
     if not (version := _balance_version(spark, gold_dir)):

@@ -28,7 +28,9 @@ def validity_periods(events: DataFrame, keys: Sequence[str], time: str, state: s
     ).where(F.col(state).isNotNull())
 
 
-def validity_periods_in_chunks(events: DataFrame, keys: Sequence[str], time: str, state: str, chunk: Column) -> DataFrame:
+def validity_periods_in_chunks(
+    events: DataFrame, keys: Sequence[str], time: str, state: str, chunk: Column
+) -> DataFrame:
     """The periods of `validity_periods`, for keys with too many events for one task.
 
     No window spans all events of a key. `chunk` cuts time into ascending pieces; events are compared

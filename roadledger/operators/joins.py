@@ -65,7 +65,9 @@ def find_hot_keys(rows: DataFrame, on: Sequence[str], hot_rows: int = HOT_KEY_RO
     counts = probe.groupBy(F.xxhash64(*on).alias("hash")).agg((F.count("*") / _PROBE_FRACTION).alias("rows"))
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = _PIECES_PER_TASK * F.least(F.ceil(F.col("rows") / hot_rows), F.lit(tasks))
-    return HotKeys(*materialize_counted(counts.where(F.col("rows") >= hot_rows).select("hash", pieces.cast("int").alias("pieces"))))
+    return HotKeys(
+        *materialize_counted(counts.where(F.col("rows") >= hot_rows).select("hash", pieces.cast("int").alias("pieces")))
+    )
 
 
 def join_on_key(

@@ -26,14 +26,22 @@ def delivery_drift(stored: Register, delivered: Register) -> DataFrame:
     def values(register: Register, spec: TableSpec, is_stored: bool) -> DataFrame:
         cells = (F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value")) for name in _integers(spec))
         rows = register.table(spec, _integers(spec))
-        return rows.select(F.lit(spec.name).alias("table_name"), F.inline(F.array(*cells)), F.lit(is_stored).alias("stored"))
+        return rows.select(
+            F.lit(spec.name).alias("table_name"), F.inline(F.array(*cells)), F.lit(is_stored).alias("stored")
+        )
 
-    cells = union_all(values(side, spec, old) for side, old in ((stored, True), (delivered, False)) for spec in REGISTER_TABLES)
-    counts = cells.groupBy(*_COLUMN, "value").agg(F.count_if("stored").alias("old"), F.count_if(~F.col("stored")).alias("new"))
+    cells = union_all(
+        values(side, spec, old) for side, old in ((stored, True), (delivered, False)) for spec in REGISTER_TABLES
+    )
+    counts = cells.groupBy(*_COLUMN, "value").agg(
+        F.count_if("stored").alias("old"), F.count_if(~F.col("stored")).alias("new")
+    )
     counts = materialize(counts)
     names = [(spec.name, name) for spec in REGISTER_TABLES for name in _integers(spec)]
     columns = literal_rows(counts.sparkSession, names, dict.fromkeys(_COLUMN, "string"))
-    sizes = columns.join(counts, _COLUMN, "left").groupBy(*_COLUMN).agg(total("old").alias("n_stored"), total("new").alias("n_delivered"))
+    sizes = columns.join(counts, _COLUMN, "left").groupBy(*_COLUMN).agg(
+        total("old").alias("n_stored"), total("new").alias("n_delivered")
+    )
 
     shift = F.try_divide("new", "n_delivered") - F.try_divide("old", "n_stored")
     comparable = F.least("n_stored", "n_delivered") > 0

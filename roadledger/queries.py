@@ -123,7 +123,9 @@ def casualties_by_department_and_month(spark: SparkSession, data_dir: str, gold_
 
 def publish_labelled_report(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the three main reports as one Markdown file with names beside the codes; return its figures."""
-    return bulletin.publish_labelled_report(Register.open(spark, data_dir), path or f"{new_folder(spark, 'report')}/report.md")
+    return bulletin.publish_labelled_report(
+        Register.open(spark, data_dir), path or f"{new_folder(spark, 'report')}/report.md"
+    )
 
 
 def accidents_by_department_and_road_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,9 @@ class Register:
     cleaning is much cheaper when it can leave the others out.
     """
 
-    def __init__(self, open_table: Callable[[TableSpec], DataFrame], *, cleaned: bool, silver_dir: str | None = None) -> None:
+    def __init__(
+        self, open_table: Callable[[TableSpec], DataFrame], *, cleaned: bool, silver_dir: str | None = None
+    ) -> None:
         self.silver_dir = silver_dir
         self._open_table = open_table
         self._cleaned = cleaned

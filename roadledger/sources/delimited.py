@@ -35,7 +35,7 @@ class Dialect:
     lenient: bool = False
 
     def fields(self, lines: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Split each `line` into columns of text."""
+        """Split each `line` into columns of text, which come after any other columns."""
         line = F.col("line")
         sep = rf"\Q{self.sep}\E"
         field = rf'(?:"(?:[^"]++|"")*+"(?={sep}|\z)|.*?(?={sep}|\z))'
@@ -43,10 +43,11 @@ class Dialect:
         line = F.when(F.octet_length(line) > _SHORT_LINE, declared).otherwise(line)
         options = {"sep": self.sep, "escape": '"', "maxColumns": str(_SHORT_LINE + len(names) + 1)}
         # As a generator, the split runs once per line however many filters and columns use its fields.
-        return lines.select(F.inline(F.array(F.from_csv(line, schema_text(dict.fromkeys(names, "string")), options))))
+        split = F.from_csv(line, schema_text(dict.fromkeys(names, "string")), options)
+        return lines.select(*lines.drop("line").columns, F.inline(F.array(split)))
 
     def typed(self, fields: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-        return fields.select(*(self.parse(F.col(name), kind).alias(name) for name, kind in columns.items()))
+        return fields.withColumns({name: self.parse(F.col(name), kind) for name, kind in columns.items()})
 
     def decode(self, raw: Column) -> Column:
         """Text that Spark's text reader gave, which takes any bytes for UTF-8."""
@@ -79,7 +80,25 @@ def scan_fields(
     return dialect.fields(_data_lines(spark, path, dialect), list(columns))
 
 
-def _data_lines(spark: SparkSession, path: str | list[str], dialect: Dialect) -> DataFrame:
+def scan_with_origin(
+    spark: SparkSession, path: str, columns: Mapping[str, str], dialect: Dialect = STRICT
+) -> DataFrame:
+    """The typed rows after an `origin`, which has the file's `path` and sorts in the order of its lines."""
+    return dialect.typed(dialect.fields(_data_lines(spark, path, dialect, with_origin=True), list(columns)), columns)
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `path` of each file, spelt as in an `origin`. No file is opened."""
+    return spark.read.format("binaryFile").load(path, recursiveFileLookup=True).select(
+        _plain_path("_metadata.file_path")
+    )
+
+
+def _plain_path(uri: str) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("path")
+
+
+def _data_lines(spark: SparkSession, path: str | list[str], dialect: Dialect, with_origin: bool = False) -> DataFrame:
     """Every line but blank ones and the files' first.
 
     Spark takes a file's first line that is not blank for its header. Where line 1 is blank, that is a
@@ -93,7 +112,16 @@ def _data_lines(spark: SparkSession, path: str | list[str], dialect: Dialect) ->
         F.first(line).alias("first"), F.first(F.when(line.rlike(_FILLED), line), ignorenulls=True).alias("filled")
     )
     mistaken = heads.where(~F.col("first").rlike(_FILLED) & F.col("filled").isNotNull())
-    return after_header.union(mistaken.select(dialect.decode(F.col("filled"))))
+    recovered = dialect.decode(F.col("filled"))
+    if not with_origin:
+        return after_header.union(mistaken.select(recovered))
+    origin = _origin("_metadata.file_path", F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    first_origin = _origin("file_path", F.lit(0), F.lit(-1))
+    return after_header.select(origin, "line").union(mistaken.select(first_origin, recovered))
+
+
+def _origin(uri: str, split: Column, place: Column) -> Column:
+    return F.struct(_plain_path(uri), split.alias("split"), place.alias("place")).alias("origin")
 
 
 def stream_delimited(
@@ -110,7 +138,8 @@ def stream_delimited(
     """
     files = _watching(spark, files_per_batch).text(path, wholetext=True)
     lines = files.select(F.posexplode(F.split(dialect.decode(F.col("value")), r"\r\n?|\n")).alias("no", "line"))
-    return dialect.typed(dialect.fields(lines.where((F.col("no") > 0) & F.col("line").rlike(_FILLED)), list(columns)), columns)
+    lines = lines.where((F.col("no") > 0) & F.col("line").rlike(_FILLED)).drop("no")
+    return dialect.typed(dialect.fields(lines, list(columns)), columns)
 
 
 def arriving_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

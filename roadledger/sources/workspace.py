@@ -43,7 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """As `materialize`, with the number of rows taken from the write itself."""
     written = Observation()
-    return materialize(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+    return materialize(rows.observe(written, F.count("*").alias("rows"))), written.get.get("rows", 0)
 
 
 @contextmanager

@@ -47,7 +47,9 @@ def stream_accident_bursts(accidents: DataFrame, path: str, run: StreamRun) -> S
             stored = bursts.current().where((_slot_of("last_at") >= earliest) & (_slot_of("first_at") <= latest))
             covered = stored.withColumn("slot", F.explode(F.sequence(_slot_of("first_at"), _slot_of("last_at"))))
             with staged(spark, covered.join(near, ["com", "slot"], "left_semi").drop("slot").distinct()) as reached:
-                own = reached.select("com", F.explode(F.sequence(_slot_of("first_at"), _slot_of("last_at"))).alias("slot"))
+                own = reached.select(
+                    "com", F.explode(F.sequence(_slot_of("first_at"), _slot_of("last_at"))).alias("slot")
+                )
                 bursts.merge(_changes(reached, link_slots(slots.matching(near.unionByName(own)))))
 
     events = accidents.select("num_acc", "com", accident_time().alias("at")).dropna().dropDuplicates()

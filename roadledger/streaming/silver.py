@@ -37,11 +37,16 @@ def stream_csv_to_silver(
     def upsert(batch: DataFrame, batch_no: int) -> None:
         if paths := paths_in(batch):
             with staged(spark, clean(scan_delimited(spark, paths, spec.columns, dialect), spec)) as arrived:
-                table.merge(improvements(arrived, table.matching(arrived), spec.key, spec.value_columns))
+                keep_least(table, arrived, spec)
 
     return run.for_each_batch(arriving_files(spark, csv_path, files_per_batch), upsert)
 
 
+def keep_least(table: KeyedTable, arrived: DataFrame, spec: TableSpec) -> None:
+    """Store the cleaned rows whose key is new or that are less than the stored row."""
+    table.merge(improvements(arrived, table.matching(arrived), spec.key, spec.value_columns))
+
+
 def improvements(arrived: DataFrame, known: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """The arrived rows that cleaning prefers to the known row of their key, which comes along as `displaced`.
 

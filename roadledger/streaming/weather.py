@@ -33,7 +33,9 @@ def stream_severity_by_weather(
     """
     spark = people.sparkSession
     compared = {name: PEOPLE.columns[name] for name in (*PEOPLE.key, *_COMPARED)}
-    least = KeyedTable(spark, f"{run.progress_dir}/people", {**compared, "batch": "bigint", "old_grav": "int"}, PEOPLE.key)
+    least = KeyedTable(
+        spark, f"{run.progress_dir}/people", {**compared, "batch": "bigint", "old_grav": "int"}, PEOPLE.key
+    )
 
     def totals_dir(batch_no: int) -> str:
         return f"{run.progress_dir}/totals/{batch_no % 2}"
@@ -41,7 +43,9 @@ def stream_severity_by_weather(
     def update(batch: DataFrame, batch_no: int) -> None:
         with staged(spark, clean(batch, PEOPLE, _COMPARED)) as arrived:
             better = improvements(arrived, least.matching(arrived), PEOPLE.key, _COMPARED)
-            least.merge(better.withColumns({"batch": F.lit(batch_no).cast("bigint"), "old_grav": F.col("displaced.grav")}))
+            least.merge(
+                better.withColumns({"batch": F.lit(batch_no).cast("bigint"), "old_grav": F.col("displaced.grav")})
+            )
 
         changed = least.current().where(F.col("batch") == batch_no)
         parts = _differences(changed).join(accidents, "num_acc").select(*_TOTALS)

@@ -25,5 +25,7 @@ def test_periods_do_not_depend_on_the_chunks(spark, as_on_a_cluster, chunk_lengt
     rows = [(key, time, state) for key, log in logs.items() for time, state in log]
     events = frame(spark, {"key": "int", "time": "int", "state": "int"}, draw.sample(rows, len(rows)))
     expected = [period for key, log in logs.items() for period in periods_by_walking(key, log)]
-    assert_same_rows(validity_periods_in_chunks(events, ["key"], "time", "state", F.floor(F.col("time") / chunk_length)), expected)
+    assert_same_rows(
+        validity_periods_in_chunks(events, ["key"], "time", "state", F.floor(F.col("time") / chunk_length)), expected
+    )
     assert_same_rows(validity_periods(events, ["key"], "time", "state"), expected)

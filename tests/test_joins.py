@@ -28,7 +28,9 @@ def test_every_one_of_many_hot_keys_is_split_by_its_own_size(spark, as_on_a_clus
     hot = find_hot_keys(many, ["k"], hot_rows=1_000)
     pieces = dict(hot.with_pieces(few, ["k"], "pieces").collect())
     assert min(pieces.values()) > 1 and pieces[-1] > sorted(pieces.values())[600]
-    assert_same_rows(*(rows.groupBy("k").agg(F.sum("id")) for rows in (join_on_key(many, few, ["k"], left_hot=hot), many)))
+    assert_same_rows(
+        *(rows.groupBy("k").agg(F.sum("id")) for rows in (join_on_key(many, few, ["k"], left_hot=hot), many))
+    )
 
 
 def test_salting_spreads_a_hot_key_over_the_tasks(spark, as_on_a_cluster):

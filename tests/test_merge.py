@@ -118,7 +118,9 @@ def test_compaction_gathers_small_files_into_ranges_of_the_key(spark, tmp_path,
     table.compact(rows_per_file=150)
     compacted = data_files(tmp_path)
     spans = sorted(table.current().where("part = 0").groupBy(F.input_file_name()).agg(F.min("k"), F.max("k")).collect())
-    assert len(spans) == 3 and spans[0][2] < spans[1][1] <= spans[1][2] < spans[2][1] and tidy.items() <= compacted.items()
+    assert len(
+        spans
+    ) == 3 and spans[0][2] < spans[1][1] <= spans[1][2] < spans[2][1] and tidy.items() <= compacted.items()
     table.compact(rows_per_file=150)
     assert data_files(tmp_path) == compacted
     assert_same_rows(table.current(), rows)
@@ -143,7 +145,9 @@ def test_silver_can_be_both_source_and_destination(spark, awkward_dir, tmp_path)
     assert_same_rows(queries.read_killed_people(spark, silver, silver), killed)
     assert data_files(tmp_path) == before
     Register.from_parquet(spark, awkward_dir).source(REVISIONS).write.parquet(f"{silver}/{REVISIONS.name}")
-    assert_matches_sql(queries.upsert_people_revisions(spark, silver, silver), awkward_dir, statement("upsert_people_revisions"))
+    assert_matches_sql(
+        queries.upsert_people_revisions(spark, silver, silver), awkward_dir, statement("upsert_people_revisions")
+    )
 
 
 @pytest.mark.parametrize(

@@ -12,14 +12,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadledger import Register
-from roadledger.jobs.gold import WEATHER
+from roadledger.jobs.gold import WEATHER, gold_figures
+from roadledger.jobs.refresh import run_csv_to_gold
 from roadledger.operators.cleaning import clean
 from roadledger.sources.merge import within_range_of
 from roadledger.sources.parquet import scan_table, schema_text
 from roadledger.statements import statement
-from roadledger.streaming import alerts, bursts, counts, severity, silver, weather
+from roadledger.streaming import alerts, bursts, counts, gold, severity, silver, weather
 from roadledger.streaming.run import StreamRun
-from roadledger.tables import ACCIDENTS, PEOPLE, REVISIONS
+from roadledger.tables import ACCIDENTS, PEOPLE, REGISTER_TABLES, REVISIONS
 from tests.building import arrow_table, awkward_tables, frame, rows_of, write_csv, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -216,10 +217,27 @@ def test_new_people_leave_the_earlier_ones_unread_and_unwritten(spark, tmp_path)
     accidents = frame(spark, {"num_acc": "string", "atm": "int"}, [(f"{n:02}", 1) for n in range(5)])
     for n in range(5):
         inbox.deliver([{"num_acc": f"{n:02}", "id_usager": str(person), "grav": 2} for person in range(10)])
-        weather.stream_severity_by_weather(inbox.stream, accidents, f"{tmp_path}/gold", StreamRun(str(progress))).awaitTermination()
+        weather.stream_severity_by_weather(
+            inbox.stream, accidents, f"{tmp_path}/gold", StreamRun(str(progress))
+        ).awaitTermination()
     assert_same_rows(scan_table(spark, f"{tmp_path}/gold/{WEATHER.name}"), [(1, 50, 2.0, 50)])
     assert len(list((progress / "totals").iterdir())) == 2 and len(list(progress.glob("people/*/*.parquet"))) == 5
 
     near = scan_table(spark, f"{progress}/people").where(within_range_of(accidents.where("num_acc = '04'"), "num_acc"))
     near.collect()
-    assert near._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value() == 10
+    assert near._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(
+        "numOutputRows"
+    ).value() == 10
+
+
+def test_gold_follows_files_that_come_before_their_accidents(spark, tmp_path):
+    raw, silver_dir, gold_dir = tmp_path / "raw", f"{tmp_path}/silver", f"{tmp_path}/gold"
+
+    def deliver(specs):
+        for spec in specs:
+            write_csv(raw / f"{spec.name}-{len(specs)}.csv", spec, TABLES[spec.name][len(specs) % 2 :: 2])
+
+    start = partial(gold.stream_csv_to_gold, spark, str(raw), silver_dir, gold_dir)
+    run_in_steps(tmp_path, deliver, [REGISTER_TABLES[1:], REGISTER_TABLES], start)
+    run_csv_to_gold(spark, str(raw), f"{tmp_path}/loaded", f"{tmp_path}/rebuilt")
+    assert_same_rows(gold_figures(spark, gold_dir), gold_figures(spark, f"{tmp_path}/rebuilt"))

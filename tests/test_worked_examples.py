@@ -19,8 +19,16 @@ TOWN = {
         ("empty", 2023, 1, 2, "0745", 1, "1", None, 1, 1, 6),
         ("invalid", 2024, 13, 1, "08:30", 1, "01", "01001", 1, 1, 1),
     ),
-    "lieux": rows_of("num_acc catr voie surf vma", ("a", 3, "D1", 1, 130), ("a", 4, "D1", 1, 50), ("b", 3, "D2", 2, 131), ("lost", 1, None, 1, 90)),
-    "vehicules": rows_of("num_acc id_vehicule catv obsm", ("a", "v1", 7, 2), ("a", "v2", 33, 2), ("b", None, 7, 2), ("lost", "v1", 1, 0)),
+    "lieux": rows_of(
+        "num_acc catr voie surf vma",
+        ("a", 3, "D1", 1, 130),
+        ("a", 4, "D1", 1, 50),
+        ("b", 3, "D2", 2, 131),
+        ("lost", 1, None, 1, 90),
+    ),
+    "vehicules": rows_of(
+        "num_acc id_vehicule catv obsm", ("a", "v1", 7, 2), ("a", "v2", 33, 2), ("b", None, 7, 2), ("lost", "v1", 1, 0)
+    ),
     "usagers": rows_of(
         "num_acc id_usager id_vehicule catu grav sexe an_nais secu1 secu2",
         ("a", "p1", "v1", 1, 1, 1, 1914, 1, 1),
@@ -42,7 +50,10 @@ IN_TOWN = {
         ("b", "p3", 3, 2, 2024, 1, "01", 3, 2),
         ("c", None, 2, 3, 2023, 2, None, 1, 2),
     ],
-    extracts.join_accidents_locations: [("a", "01", "01001", 1, 1, 3, "D1", 1, 130), ("b", "01", "01002", 3, 2, 3, "D2", 2, 131)],
+    extracts.join_accidents_locations: [
+        ("a", "01", "01001", 1, 1, 3, "D1", 1, 130),
+        ("b", "01", "01002", 3, 2, 3, "D2", 2, 131),
+    ],
     extracts.join_four_tables: [
         ("a", "v1", "p1", "v1", "01", 1, 3, 7, 1),
         ("a", "v1", "p2", "v2", "01", 1, 3, 7, 2),
@@ -50,7 +61,11 @@ IN_TOWN = {
         ("a", "v2", "p2", "v2", "01", 1, 3, 33, 2),
         ("b", None, "p3", None, "01", 3, 3, 7, 2),
     ],
-    extracts.killed_people: [("a", "p2", "v2", 1, 2, 1, 1913), ("b", "p3", None, 3, 2, 2, 2024), ("lost", "p5", "v1", 1, 2, 1, None)],
+    extracts.killed_people: [
+        ("a", "p2", "v2", 1, 2, 1, 1913),
+        ("b", "p3", None, 3, 2, 2, 2024),
+        ("lost", "p5", "v1", 1, 2, 1, None),
+    ],
     extracts.accident_summary: [
         ("a", "01", 3, 2, 2, 1, 0, 2),
         ("b", "01", 3, 1, 1, 1, 0, 2),
@@ -74,7 +89,12 @@ IN_TOWN = {
     ],
     quality.location_choice_bounds: [(3, 1, 2), (4, 0, 1)],
     plausibility.contradictory_accidents: [("b", True, False, True, False)],
-    outcomes.severity_by_age_and_sex: [(110, 1, 1, 1, 0, 0, 0), (None, 1, 1, 0, 1, 0, 0), (0, 2, 3, 0, 1, 0, 0), (10, 2, 2, 0, 0, 1, 0)],
+    outcomes.severity_by_age_and_sex: [
+        (110, 1, 1, 1, 0, 0, 0),
+        (None, 1, 1, 0, 1, 0, 0),
+        (0, 2, 3, 0, 1, 0, 0),
+        (10, 2, 2, 0, 0, 1, 0),
+    ],
     outcomes.severity_by_vehicle_category: [(7, 2, 1, 0, 0, 0, 0.0), (33, 1, 1, 1, 0, 0, 1.0), (1, 1, 1, 1, 0, 0, 1.0)],
     outcomes.collision_matrix: [(7, 33, 1, 1, 0), (33, 7, 1, 1, 1)],
     outcomes.safety_equipment_outcomes: [
@@ -100,7 +120,9 @@ def accidents(spark, names, *rows, deaths=(), roads=None):
     """Accidents numbered from 0, with one death for each number in `deaths`, and a location each from `roads`."""
     caract = [{"num_acc": str(no), "jour": 1, "mois": 1, **row} for no, row in enumerate(rows_of(names, *rows))]
     usagers = [{"num_acc": str(no), "id_usager": str(person), "grav": 2} for person, no in enumerate(deaths)]
-    return register(spark, caract=caract, usagers=usagers, lieux=[{"num_acc": str(no), **row} for no, row in enumerate(roads or ())])
+    return register(
+        spark, caract=caract, usagers=usagers, lieux=[{"num_acc": str(no), **row} for no, row in enumerate(roads or ())]
+    )
 
 
 def on_days(spark, *counts):
@@ -116,8 +138,15 @@ def test_a_small_town(town, analysis):
 
 def test_repeats_conflict_only_where_their_values_differ(town):
     rows = quality.duplicate_conflicts(town).collect()
-    assert len(rows) == 54 and {row[::2] for row in rows} == {("caract", 0), ("lieux", 1), ("vehicules", 0), ("usagers", 2)}
-    assert_same_rows([row for row in rows if row[3]], [("lieux", "catr", 1, 1), ("lieux", "vma", 1, 1), ("usagers", "grav", 2, 2)])
+    assert len(rows) == 54 and {row[::2] for row in rows} == {
+        ("caract", 0),
+        ("lieux", 1),
+        ("vehicules", 0),
+        ("usagers", 2),
+    }
+    assert_same_rows(
+        [row for row in rows if row[3]], [("lieux", "catr", 1, 1), ("lieux", "vma", 1, 1), ("usagers", "grav", 2, 2)]
+    )
 
 
 def test_the_profile_counts_raw_rows(town):
@@ -130,9 +159,16 @@ def test_analyses_with_the_list_of_departments(town):
     departments = town.source(DEPARTMENTS)
     assert_same_rows(
         territories.regional_rollup(town, departments),
-        [(2024, "dep", "01", 2, 2, 500_000, 4.0), (2024, "region", "R", 2, 2, 2_000_000, 1.0), (2024, "all", None, 2, 2, 2_000_000, 1.0)],
+        [
+            (2024, "dep", "01", 2, 2, 500_000, 4.0),
+            (2024, "region", "R", 2, 2, 2_000_000, 1.0),
+            (2024, "all", None, 2, 2, 2_000_000, 1.0),
+        ],
+    )
+    assert_same_rows(
+        plausibility.department_code_repairs(town, departments),
+        [("1", "01", "spelling", 1), (None, "02", "commune", 1)],
     )
-    assert_same_rows(plausibility.department_code_repairs(town, departments), [("1", "01", "spelling", 1), (None, "02", "commune", 1)])
 
 
 def test_plausibility_at_its_limits(spark, town):
@@ -162,10 +198,18 @@ def test_revisions_restate_and_move_the_counts(spark):
     )
     revised = register(spark, usagers=rows_of("num_acc grav", ("tied", 3), ("undated", 3)), usagers_revisions=messages)
     feed = revised.source(REVISIONS)
-    assert_same_rows(revisions.severity_restatement(revised, feed), [(3, None, 1), (3, 3, 1), (None, 3, 1), (None, None, 1)])
+    assert_same_rows(
+        revisions.severity_restatement(revised, feed), [(3, None, 1), (3, 3, 1), (None, 3, 1), (None, None, 1)]
+    )
     assert_same_rows(
         revisions.severity_counts_by_revision_month(revised, feed),
-        [(3, None, 2, 0, 2), (3, date(2024, 1, 1), 0, 1, 1), (3, date(2024, 2, 1), 1, 0, 2), (2, date(2024, 1, 1), 1, 0, 1), (2, date(2024, 2, 1), 0, 1, 0)],
+        [
+            (3, None, 2, 0, 2),
+            (3, date(2024, 1, 1), 0, 1, 1),
+            (3, date(2024, 2, 1), 1, 0, 2),
+            (2, date(2024, 1, 1), 1, 0, 1),
+            (2, date(2024, 2, 1), 0, 1, 0),
+        ],
     )
 
 
@@ -176,12 +220,28 @@ def test_circumstances_count_from_exactly_five_percent(spark, fatal, rare):
 
 
 def test_expected_deaths_follow_the_mix_of_roads(spark):
-    mix = accidents(spark, "dep agg", ("01", 1), ("01", 2), (None, 1), ("02", 2), deaths=[0, 0, 0, 2], roads=[{"catr": 3}] * 4)
-    assert_same_rows(territories.standardised_deaths_by_department(mix), [("01", 2, 3, 2.0, 1.5), (None, 1, 1, 2.0, 0.5), ("02", 1, 0, 0.0, None)])
+    mix = accidents(
+        spark, "dep agg", ("01", 1), ("01", 2), (None, 1), ("02", 2), deaths=[0, 0, 0, 2], roads=[{"catr": 3}] * 4
+    )
+    assert_same_rows(
+        territories.standardised_deaths_by_department(mix),
+        [("01", 2, 3, 2.0, 1.5), (None, 1, 1, 2.0, 0.5), ("02", 1, 0, 0.0, None)],
+    )
 
 
 def test_yearly_ranks_tie_and_look_back_exactly_one_year(spark):
-    years = accidents(spark, "an dep", (2020, "01"), (2021, None), (2022, None), (2022, None), (2022, "01"), (2022, "02"), (22, "02"), deaths=range(7))
+    years = accidents(
+        spark,
+        "an dep",
+        (2020, "01"),
+        (2021, None),
+        (2022, None),
+        (2022, None),
+        (2022, "01"),
+        (2022, "02"),
+        (22, "02"),
+        deaths=range(7),
+    )
     assert_same_rows(
         territories.department_ranking_by_year(years),
         [
@@ -197,7 +257,10 @@ def test_yearly_ranks_tie_and_look_back_exactly_one_year(spark):
 def test_streets_are_evened_out_and_ties_leave_a_gap(spark):
     addresses = ["12 rue\xa0 d'Été", " RUE D'ÉTÉ ", "1 2 rue", "2 rue", "rue", "A7", " ", None]
     streets = accidents(spark, "com adr", *(("c", address) for address in addresses), (None, "rue"))
-    assert_same_rows(territories.street_ranking(streets), [("c", "RUE D'ÉTÉ", 2, 1), ("c", "RUE", 2, 1), ("c", "2 RUE", 1, 3), ("c", "A7", 1, 3)])
+    assert_same_rows(
+        territories.street_ranking(streets),
+        [("c", "RUE D'ÉTÉ", 2, 1), ("c", "RUE", 2, 1), ("c", "2 RUE", 1, 3), ("c", "A7", 1, 3)],
+    )
 
 
 def test_rolling_totals_span_seven_days_and_restart_each_year(spark):
@@ -208,7 +271,11 @@ def test_rolling_totals_span_seven_days_and_restart_each_year(spark):
 
 
 def test_a_day_is_judged_from_exactly_eight_weeks_on(spark):
-    early, usual, above = [("01", 55, 9), ("01", 56, 3), ("01", 57, 2)], [("02", 0, 8), ("02", 56, 4)], [("03", 0, 8), ("03", 56, 5)]
+    early, usual, above = [
+        ("01", 55, 9),
+        ("01", 56, 3),
+        ("01", 57, 2),
+    ], [("02", 0, 8), ("02", 56, 4)], [("03", 0, 8), ("03", 56, 5)]
     found = timeline.unusual_accident_days(on_days(spark, *early, *usual, *above))
     assert_same_rows(found, [("01", date(2024, 2, 24), 3, 0.0), ("03", date(2024, 2, 24), 5, 1.0)])
 
@@ -223,5 +290,16 @@ def test_cells_are_dense_from_exactly_twice_the_mean(spark):
 
 
 def test_a_black_spot_has_three_accidents_within_a_kilometre(spark):
-    roads = rows_of("catr voie pr", (3, "D1", "4"), (3, "D1", "05"), (3, "D1", "6"), (3, "D1", "(6)"), (3, "d1", "6"), (4, "D1", "6"), (3, "D1", "8"))
-    assert_same_rows(geography.road_black_spots(accidents(spark, "dep", *[("01",)] * 7, roads=roads)), [("01", 3, "D1", 5, 1, 3)])
+    roads = rows_of(
+        "catr voie pr",
+        (3, "D1", "4"),
+        (3, "D1", "05"),
+        (3, "D1", "6"),
+        (3, "D1", "(6)"),
+        (3, "d1", "6"),
+        (4, "D1", "6"),
+        (3, "D1", "8"),
+    )
+    assert_same_rows(
+        geography.road_black_spots(accidents(spark, "dep", *[("01",)] * 7, roads=roads)), [("01", 3, "D1", 5, 1, 3)]
+    )
