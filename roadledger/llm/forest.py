@@ -78,7 +78,7 @@ def nearest_neighbours(
     trees: int = 32,
     leaf_size: int = 64,
     search_share: float = 0.4,
-    least_searched: int = 1024,
+    least_searched: int = 2048,
     shard_size: int = 1 << 14,
     seed: int = 0,
 ) -> DataFrame:
