@@ -28,7 +28,8 @@ _FILLER = {START: USER, SYSTEM: USER, USER: ASSISTANT, ASSISTANT: USER, TOOL: AS
 _DRAW_BITS = 36
 _PART = ["conv_id", "span", "tied_turn", "share"]
 _RENDERED = (
-    "part int, n_turns int, n_merged int, n_relabelled int, n_inserted int, cost double, roles array<string>, text string"
+    "part int, n_turns int, n_merged int, n_relabelled int, n_inserted int, "
+    "cost double, roles array<string>, text string"
 )
 
 
@@ -102,7 +103,9 @@ class Automaton:
         written, roles, state, merged, inserted = [], [], first, 0, 0
 
         def begin(role: int) -> None:
-            written.append((template.closing if roles or first != START else "") + template.opening.format(role=ROLES[role]))
+            written.append(
+                (template.closing if roles or first != START else "") + template.opening.format(role=ROLES[role])
+            )
             roles.append(ROLES[role])
 
         for turn, role in zip(turns, states):
@@ -115,12 +118,13 @@ class Automaton:
                     begin(speaker)
             written.append(turn.get("text") or "")
             state = role
+        cost = self.steps[given, [first, *states[:-1]], states].sum()
         if last is None:
+            cost += self.ending_costs[state]
             inserted += len(self.endings[state])
             for speaker in self.endings[state]:
                 begin(speaker)
             written.append(template.closing)
-        cost = self.steps[given, [first, *states[:-1]], states].sum() + (self.ending_costs[state] if last is None else 0)
         relabelled = sum(role != state for role, state in zip(given, states))
         figures = {"n_turns": len(turns), "n_merged": merged, "n_relabelled": relabelled, "n_inserted": inserted}
         return figures | {"cost": float(cost), "roles": roles, "text": "".join(written)}
@@ -150,7 +154,7 @@ def format_chats(
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
-                {"part": row["part"] or 0} | automaton.render(row["turns"], row["first"] or START, row["last"], template)
+                automaton.render(row["turns"], row["first"], row["last"], template) | {"part": row["part"]}
                 for row in batch.to_pylist()
             ]
             yield pa.RecordBatch.from_pylist(rows, rendered).add_column(0, "conv_id", batch["conv_id"])
@@ -158,7 +162,8 @@ def format_chats(
     counts = dict.fromkeys(["part", "n_turns", "n_merged", "n_relabelled", "n_inserted"], pa.int32())
     rendered = pa.schema(counts | {"cost": pa.float64(), "roles": pa.list_(pa.string()), "text": pa.string()})
     schema = f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, {_RENDERED}"
-    return parts.select("conv_id", "turns", "part", "first", "last").mapInArrow(render, schema)
+    parts = parts.select("conv_id", "turns", "part", "first", "last").fillna({"part": 0, "first": START})
+    return parts.mapInArrow(render, schema)
 
 
 def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
@@ -183,7 +188,9 @@ def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
 
 
 def _gathered(placed: DataFrame, *more: str) -> DataFrame:
-    return placed.groupBy(*_PART).agg(F.sort_array(F.collect_set(F.struct("turn", "draw", "role", *more))).alias("turns"))
+    return placed.groupBy(*_PART).agg(
+        F.sort_array(F.collect_set(F.struct("turn", "draw", "role", *more))).alias("turns")
+    )
 
 
 def _border_states(placed: DataFrame, automaton: Automaton) -> DataFrame:
@@ -204,7 +211,9 @@ def _border_states(placed: DataFrame, automaton: Automaton) -> DataFrame:
         steps = summaries["costs"].combine_chunks().flatten().to_numpy().reshape(-1, len(STATES), len(STATES))
         borders = automaton.cheapest(steps, START, None)[:-1]
         numbers = {"part": range(len(summaries)), "first": [START, *borders], "last": [*borders, None]}
-        return pa.table({"key": summaries["key"]} | {name: pa.array(values, pa.int32()) for name, values in numbers.items()})
+        return pa.table(
+            {"key": summaries["key"]} | {name: pa.array(values, pa.int32()) for name, values in numbers.items()}
+        )
 
     summaries = parts.select(F.struct(*_PART).alias("key"), F.col("turns.role").alias("roles"))
     summaries = summaries.mapInArrow(summarise, f"key {key_type}, costs array<double>")

@@ -25,7 +25,14 @@ _BLOCKS = RUNNING_TEXT | frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNREAD = frozenset("audio button canvas head iframe noscript object select svg template video".split())
-_CLOSED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+_CLOSED_BY = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # Elements, ARIA roles and words of class names and ids with which pages mark what is not their article.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
@@ -116,7 +123,7 @@ class PageReader:
                 if closed == tag:
                     return
 
-        parts = _MARKUP.split(markup.removeprefix("﻿"))
+        parts = _MARKUP.split(markup.removeprefix("\ufeff"))
         for at in range(0, len(parts), 5):
             text, tag = parts[at], at + 3 < len(parts) and parts[at + 3]
             if text and not stack[-1][1].kind.hidden:

@@ -7,6 +7,7 @@ weighted mean. The weights tell which passage decided.
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,9 +22,9 @@ from roadledger.sources.workspace import materialize
 
 PASSAGE_BYTES = 256
 
-# Kinds of byte: lower case, upper case, digit, space, line end, sentence mark, other ASCII, beyond ASCII.
-_KIND_TESTS = (str.islower, str.isupper, str.isdigit, " \t".__contains__, "\r\n".__contains__, ".,;:'".__contains__, bool)
-_KIND = np.array([[test(chr(value)) for test in _KIND_TESTS].index(True) for value in range(128)] + [7] * 128, np.uint8)
+# Kinds of character. Other ASCII is kind 6, and a byte beyond ASCII is kind 7.
+_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\r\n", ".,;:'")
+_KIND = np.array([[*(chr(byte) in kind for kind in _KINDS), byte < 128, True].index(True) for byte in range(256)], "u1")
 _SYMBOLS, _SYMBOL = np.unique([min(max(byte, 31), 127) for byte in bytes(range(256)).lower()], return_inverse=True)
 _HIDDEN, _ATTENTION = 24, 12
 _STEPS, _BAGS_PER_STEP, _LEARNING_RATE, _DECAY = 800, 64, 0.01, 0.1

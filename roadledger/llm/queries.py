@@ -74,7 +74,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = read(spark, data_dir, "documents", "doc_id", "text"), in_fold(5, 0)
     model = train_quality_model(documents, read(spark, data_dir, "labels", "doc_id", "quality").where(~held_out))
     predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
-    return score_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "key_passage")
+    return score_quality(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "key_passage"
+    )
 
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,10 @@ WITH RECURSIVE words AS (
     SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id
 ), links AS (
     SELECT a, b
-    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
+    FROM (
+        SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
+        FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL
+    )
     JOIN sizes x ON a = x.doc_id JOIN sizes y ON b = y.doc_id
     WHERE 100 * common >= 75 * (x.n + y.n - common)
 ), reached AS (

@@ -26,6 +26,8 @@ from roadledger.sources.workspace import materialize
 _ATTENUATION = 0.9
 _LEAST_SHARE_OF_PAGES = 0.01
 _TEMPLATE_TEXT_WEIGHT = 0.1
+# The length of the path to a child of `body`: the host, `html`, `body` and the child itself.
+_TOP_LEVEL = 4
 _OUTLINE = pa.schema({
     "host": pa.string(),
     "digest": pa.int64(),
@@ -52,8 +54,8 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
     `importance` blends them, the more towards presentation the more styles there are. Pages of a host
     with the same text count once, so that copies do not look like a template.
     """
-    outlines = pages.select(host_of("url").alias("host"), "html").where("host != ''").mapInArrow(_outlines, _OUTLINE_COLUMNS)
-    outlines = materialize(outlines.dropDuplicates(["host", "digest"]))
+    hosted = pages.select(host_of("url").alias("host"), "html").where("host != ''")
+    outlines = materialize(hosted.mapInArrow(_outlines, _OUTLINE_COLUMNS).dropDuplicates(["host", "digest"]))
 
     styles = outlines.select("host", F.inline("nodes")).groupBy("host", "path", "style").count()
     nodes = styles.groupBy("host", "path").agg(
@@ -66,9 +68,14 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
     def entropy(sameness: str, weight: str) -> Column:
         return 1 - F.coalesce(F.try_divide(F.col(sameness), F.col(weight) * F.log("pages")), F.lit(0.0))
 
-    texts = outlines.select(F.inline("texts")).groupBy("node", "text").agg(F.count("*").alias("n"), F.sum("chars").alias("chars"))
-    own = texts.groupBy("node").agg(F.sum("chars").alias("chars"), F.sum(F.col("chars") * F.log("n")).alias("repetition"))
-    below = own.join(nodes, "node").select(F.explode("path").alias("node"), "chars", entropy("repetition", "chars").alias("own"))
+    texts = outlines.select(F.inline("texts")).groupBy("node", "text")
+    texts = texts.agg(F.count("*").alias("n"), F.sum("chars").alias("chars"))
+    own = texts.groupBy("node").agg(
+        F.sum("chars").alias("chars"), F.sum(F.col("chars") * F.log("n")).alias("repetition")
+    )
+    below = own.join(nodes, "node").select(
+        F.explode("path").alias("node"), "chars", entropy("repetition", "chars").alias("own")
+    )
     branches = below.groupBy("node").agg((F.sum(F.col("chars") * F.col("own")) / F.sum("chars")).alias("content"))
 
     hosts = nodes.where(F.size("path") == 1).select("host", F.col("pages").alias("host_pages"))
@@ -91,7 +98,9 @@ def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, _OUTLINE)
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.5, least_pages: int = 4, use_markup: bool = True) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, threshold: float = 0.5, least_pages: int = 4, use_markup: bool = True
+) -> DataFrame:
     """Replace each row's `html` by its main `text`, with the tree of the host in its `url`.
 
     A branch is removed if it is on at least `least_pages` distinct pages and one in a hundred of its
@@ -128,13 +137,13 @@ def main_text(page: Page, template: set[int], use_markup: bool) -> str:
     body = max(weights, key=weights.get, default=())
     removed = template.difference(body)
 
-    def stays(element: Element) -> bool:
-        in_body = element.path[: len(body) - 1] == body[:-1]
-        plain_sibling = len(element.path) == len(body) and element.kind.label in RUNNING_TEXT and len(body) > 4
-        title = element.tag in HEADINGS and len(body) > 4
-        return removed.isdisjoint(element.path) or (in_body and (plain_sibling or title))
+    def belongs_to_body(element: Element) -> bool:
+        """A heading or plain paragraph in the body's container may recur on many pages and still be text."""
+        beside = len(element.path) == len(body) and element.kind.label in RUNNING_TEXT
+        in_container = len(body) > _TOP_LEVEL and element.path[: len(body) - 1] == body[:-1]
+        return in_container and (beside or element.tag in HEADINGS)
 
-    return "\n".join(text for element, text in blocks if stays(element))
+    return "\n".join(text for element, text in blocks if removed.isdisjoint(element.path) or belongs_to_body(element))
 
 
 def _outside_furniture(page: Page) -> list[tuple[Element, str]]:
@@ -149,15 +158,14 @@ def _outside_furniture(page: Page) -> list[tuple[Element, str]]:
         if element in titled or element.tag == "main":
             titled.update((element, element.parent))
 
-    # How many article elements surround each element; None in furniture.
+    # How firmly each element is declared to be the article: 2 in `article`, 1 in `main`, None in furniture.
     root = page.elements[0]
     depth: dict[Element, int | None] = {root: 0}
     for element in page.elements[1:]:
         kind, around = element.kind, depth[element.parent]
         wraps_page = element in titled and 2 * chars[element] > chars[root]
-        named = kind.named_furniture or (kind.heads_something and not around and element.tag != "header")
-        site_header = element.tag == "header" and not around and len(element.path) <= 5 and not wraps_page
-        disowned = around is None or kind.furniture or site_header or (named and not wraps_page)
+        site_header = kind.heads_something and not around and len(element.path) <= _TOP_LEVEL + 1
+        disowned = around is None or kind.furniture or ((kind.named_furniture or site_header) and not wraps_page)
         depth[element] = None if disowned else max(around, kind.article * (2 if element.tag == "article" else 1))
 
     blocks = [(element, text) for element, text in page.blocks if depth[element] is not None]

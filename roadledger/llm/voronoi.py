@@ -46,8 +46,12 @@ def quantised(rows: DataFrame, scale: float) -> DataFrame:
     Rows with a null id, or a vector that is null or has a null or non-finite part, are left out, as
     are vectors so long that a score could overflow 64 bits. A repeated id stands for its least vector.
     """
-    scaled = vectors.finite_vectors(rows).withColumn("vector", F.transform("vector", lambda x: x.cast("double") * scale))
-    return scaled.where(_squared_norm() < 0.999 * 2.0**63).withColumn("vector", F.transform("vector", lambda x: F.floor(x)))
+    scaled = vectors.finite_vectors(rows).withColumn(
+        "vector", F.transform("vector", lambda x: x.cast("double") * scale)
+    )
+    return scaled.where(_squared_norm() < 0.999 * 2.0**63).withColumn(
+        "vector", F.transform("vector", lambda x: F.floor(x))
+    )
 
 
 def top_inner_products(
@@ -70,7 +74,9 @@ def top_inner_products(
 
     def solve(group: pa.Table, chunk: pa.Table) -> pa.Table:
         chunk = chunk.sort_by("vec_id")
-        width = max(max(side["vector"].combine_chunks().value_lengths().to_pylist(), default=0) for side in (group, chunk))
+        width = max(
+            max(side["vector"].combine_chunks().value_lengths().to_pylist(), default=0) for side in (group, chunk)
+        )
         asking, points = (vectors.matrix(side["vector"], width, np.int64) for side in (group, chunk))
         if float(np.abs(asking).max(initial=0)) * float(np.abs(points).max(initial=0)) * width < 2**53:
             # Doubles hold such sums exactly, and multiply many times faster than integers.
@@ -117,7 +123,9 @@ def route(
     chunks = _by("group", [parts_for(loads.get(group), chunk_size) for group in range(len(parts))])
     asked = queries.select("vec_id", "vector", _by("cell", group_of).alias("group"))
     return (
-        asked.withColumn("part", vectors.dealt(_by("group", parts), seed)).withColumn("chunk", vectors.to_every(chunks)),
+        asked.withColumn("part", vectors.dealt(_by("group", parts), seed)).withColumn(
+            "chunk", vectors.to_every(chunks)
+        ),
         held.withColumn("chunk", vectors.dealt(chunks, seed)).withColumn("part", vectors.to_every(_by("group", parts))),
     )
 
@@ -149,7 +157,9 @@ def _with_cells(rows: DataFrame, sphere: Sphere, centres: np.ndarray, is_query:
         for batch in batches:
             distances = _distances(sphere.lift(batch["vector"], is_query), centres)
             cells = distances.argmin(axis=1).astype(np.int32)
-            yield pa.record_batch([*batch.columns, cells, distances.min(axis=1)], ["vec_id", "vector", "cell", "distance"])
+            yield pa.record_batch(
+                [*batch.columns, cells, distances.min(axis=1)], ["vec_id", "vector", "cell", "distance"]
+            )
 
     return rows.mapInArrow(assign, "vec_id long, vector array<long>, cell int, distance double")
 

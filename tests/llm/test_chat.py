@@ -41,7 +41,13 @@ def test_the_repair_is_legal_and_the_cheapest(length):
 
 
 def test_odd_turns(spark):
-    rows = [(1, None, "assistant", "hi"), (1, 1, " USER", "a"), (1, 1, " USER", "a"), (1, 2, "user", None), (1, 3, None, "end")]
+    rows = [
+        (1, None, "assistant", "hi"),
+        (1, 1, " USER", "a"),
+        (1, 1, " USER", "a"),
+        (1, 2, "user", None),
+        (1, 3, None, "end"),
+    ]
     rows += [(None, 5, "user", "x" * 500_000)]
     turns = table(spark, [(*row, 1, "k") for row in rows], f"{TURN}, part int, key string")
     chats = {row.conv_id: row for row in format_chats(turns, template=BRACKETS).collect()}
@@ -60,5 +66,7 @@ def test_a_long_conversation_in_parts_is_repaired_as_cheaply_as_in_one(spark, as
         own = [part for part in parts if part.conv_id == conv_id]
         text = "".join(part.text for part in own)
         assert [part.part for part in own] == list(range(len(own))) and max(part.n_turns for part in own) < 20
-        assert sum(part.cost for part in own) == chat.cost and re.findall("<.*?>", text) == re.findall("<.*?>", chat.text)
+        assert sum(
+            part.cost for part in own
+        ) == chat.cost and re.findall("<.*?>", text) == re.findall("<.*?>", chat.text)
         assert re.fullmatch(r"(\[\w+:[^][]*\])+", text) and LEGAL.fullmatch("".join(re.findall(r"\[(.)", text)))

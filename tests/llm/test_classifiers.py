@@ -13,19 +13,33 @@ from roadledger.llm.quality import PASSAGE_BYTES, score_quality, train_quality_m
 from tests.llm.building import DOCUMENT, prose, table
 
 # Made-up languages, whose alphabets overlap.
-ALPHABETS = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "ijklmnop", "dd": "mnopqrst", "ee": "абвгдежз", "ff": "qrstuvwx", "gg": "uvwxabcd"}
+ALPHABETS = {
+    "aa": "abcdefgh",
+    "bb": "efghijkl",
+    "cc": "ijklmnop",
+    "dd": "mnopqrst",
+    "ee": "абвгдежз",
+    "ff": "qrstuvwx",
+    "gg": "uvwxabcd",
+}
 LABELLED = f"{DOCUMENT}, lang string"
 
 
 @pytest.mark.parametrize("languages", [["aa", "bb", "cc"], list(ALPHABETS)], ids=["exhaustive code", "random code"])
 def test_unseen_texts_get_their_language(spark, languages):
     draw = random.Random(0)
-    taught = [(n, prose(draw, 60, ALPHABETS[lang]), lang) for lang in languages for n in range(200 if lang == "aa" else 20)]
-    model = train_language_model(table(spark, [*taught, (None, None, "zz"), (1, "12", "zz"), (2, "abc", None)], LABELLED))
+    taught = [
+        (n, prose(draw, 60, ALPHABETS[lang]), lang) for lang in languages for n in range(200 if lang == "aa" else 20)
+    ]
+    model = train_language_model(
+        table(spark, [*taught, (None, None, "zz"), (1, "12", "zz"), (2, "abc", None)], LABELLED)
+    )
     asked = [(n, prose(draw, 8, ALPHABETS[lang]).upper(), lang) for lang in languages for n in range(20)]
     asked.append((None, prose(draw, 99, ALPHABETS["aa"]) + prose(draw, 100_000, ALPHABETS["cc"]), "cc"))
     asked += [(0, None, "und"), (0, "", "und"), (0, " 12 € ?", "und")]
-    found = identify_languages(table(spark, [(*row, "x") for row in asked], f"{LABELLED}, score string"), model).collect()
+    found = identify_languages(
+        table(spark, [(*row, "x") for row in asked], f"{LABELLED}, score string"), model
+    ).collect()
     assert model.languages == languages and [row.lang_pred for row in found] == [row[2] for row in asked]
     assert all(0.5 < row.score <= 1 if row.lang != "und" else row.score == 0 for row in found)
 

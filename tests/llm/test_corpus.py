@@ -15,7 +15,10 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.best_inner_products, statements.BEST_INNER_PRODUCTS), (queries.near_duplicates, statements.NEAR_DUPLICATES)],
+    [
+        (queries.best_inner_products, statements.BEST_INNER_PRODUCTS),
+        (queries.near_duplicates, statements.NEAR_DUPLICATES),
+    ],
     ids=["inner products", "near duplicates"],
 )
 def test_exact_queries_match_their_sql(spark, sample_dir, query, statement):
@@ -27,7 +30,10 @@ def test_exact_queries_match_their_sql(spark, sample_dir, query, statement):
 
 @pytest.mark.parametrize(
     ("query", "truth", "right"),
-    [(queries.quality_scores, "labels", "predicted = quality"), (queries.document_languages, "documents", "lang_pred = lang")],
+    [
+        (queries.quality_scores, "labels", "predicted = quality"),
+        (queries.document_languages, "documents", "lang_pred = lang"),
+    ],
     ids=["quality", "language"],
 )
 def test_held_out_documents_are_classified_well(spark, sample_dir, query, truth, right):
@@ -40,7 +46,10 @@ def test_every_stage_takes_effect(spark):
     clean = [prose(draw, 200, "abcdef" if n % 2 else "uvwxyz") for n in range(12)]
     passage, own = prose(draw, 90, "abcdef"), [prose(draw, 150, "abcdef") for _ in range(2)]
     texts = [*clean, None, "12 34", clean[1], f"{clean[3]} abc", f"{own[0]}.{passage}", f"{own[1]}!{passage}", passage]
-    rows = [(n, text, None if n == 5 else "uv" if n < 12 and n % 2 == 0 else "ab", f"s{n % 3}", 0, "x") for n, text in enumerate(texts)]
+    rows = [
+        (n, text, None if n == 5 else "uv" if n < 12 and n % 2 == 0 else "ab", f"s{n % 3}", 0, "x")
+        for n, text in enumerate(texts)
+    ]
     docs, seen = table(spark, [*rows, rows[0]], f"{DOCUMENTS}, size string"), []
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "")
@@ -49,7 +58,9 @@ def test_every_stage_takes_effect(spark):
     identified, distinct, cut, mixed, packed = seen
 
     assert all(row.__fields__ == list(corpus_pipeline.COLUMNS) for kept in seen[:-1] for row in kept)
-    assert {row.doc_id for row in identified} == set(range(19)) - {12, 13} and None not in {row.lang for row in identified}
+    assert {row.doc_id for row in identified} == set(range(19)) - {12, 13} and None not in {
+        row.lang for row in identified
+    }
     assert sorted(row.doc_id for row in distinct) == [*range(12), 16, 17, 18]
     assert {row.doc_id: row.text for row in cut} == {**dict(enumerate(clean)), 16: f"{own[0]}.", 17: f"{own[1]}!"}
     assert sum(len(row.text.split()) for row in mixed) == pytest.approx(1.5 * 2700, abs=50)

@@ -55,7 +55,10 @@ def test_classes_equal_those_of_all_pairs(spark, as_on_a_cluster):
 @pytest.mark.parametrize(("percent", "orders"), [(50, 4), (80, 1)])
 def test_dense_overlaps_lose_no_link(spark, percent, orders):
     draw = random.Random(percent)
-    rows = [(n, " ".join(draw.sample("abcdefghijklmnopqrstuvwxyz"[: 1000 // percent + 4], draw.randint(3, 8)))) for n in range(90)]
+    rows = [
+        (n, " ".join(draw.sample("abcdefghijklmnopqrstuvwxyz"[: 1000 // percent + 4], draw.randint(3, 8))))
+        for n in range(90)
+    ]
     classes = near_duplicate_classes(table(spark, rows, DOCUMENT), percent / 100, shingle_words=1, orders=orders)
     assert found(classes) == by_brute_force(rows, percent, 1)
 

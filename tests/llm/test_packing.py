@@ -49,7 +49,16 @@ def test_two_pieces_replace_the_smallest_where_greedy_filling_wastes_a_bin():
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_pieces_of_a_text_are_its_ids(spark, file):
     path, draw = os.path.join(os.environ["TOKENIZER_DIR"], file), random.Random(0)
-    texts = [None, "", " \n", "a " * 63, "a " * 64, "It's ~ x~y ΑΣ é ́  x\x1c1 <|endoftext|>!", prose(draw, 90_000), "z" * 9000]
+    texts = [
+        None,
+        "",
+        " \n",
+        "a " * 63,
+        "a " * 64,
+        "It's ~ x~y ΑΣ é ́  x\x1c1 <|endoftext|>!",
+        prose(draw, 90_000),
+        "z" * 9000,
+    ]
     rows = [*enumerate(texts), (None, "no id"), (1, "again"), (1, "again")]
     tokenizer, expected = Tokenizer.from_file(path), []
     for doc_id, text in rows:
@@ -62,7 +71,10 @@ def test_the_pieces_of_a_text_are_its_ids(spark, file):
 
 def test_sequences_are_gapless_and_hold_every_piece_once(spark, as_on_a_cluster):
     draw = random.Random(1)
-    rows = [(n, length, bytes([n % 256]) * length, "x", "y") for n in range(900) for length in [draw.choice([7, draw.randint(1, 50)])]]
+    rows = [
+        (n, length, bytes([n % 256]) * length, "x", "y")
+        for n in range(900) for length in [draw.choice([7, draw.randint(1, 50)])]
+    ]
     rows += [rows[0], (None, *rows[1][1:])]
     packed = pack(table(spark, rows, "doc_id long, length long, ids binary, row string, offset string"), 50)
     found, contents = packed.orderBy("sequence_id", "offset").collect(), defaultdict(bytes)

@@ -16,9 +16,12 @@ def unmarked_site(host: str, pages: int) -> list[tuple]:
     draw, rows = random.Random(host), []
     menu, notice, adverts = prose(draw, 6), prose(draw, 70), [prose(draw, 9) for _ in range(3)]
     for n in range(pages):
-        title, paragraphs = prose(draw, 5), [prose(draw, draw.randint(10, 60)) for _ in range(draw.randint(1, 4))] + ["Thanks."]
+        title, paragraphs = prose(draw, 5), [
+            prose(draw, draw.randint(10, 60)) for _ in range(draw.randint(1, 4))
+        ] + ["Thanks."]
         article = f"<h2>{title}</h2>" + "".join(f"<p>{text}" for text in paragraphs)
-        html = f"<html><body><div>{menu}</div><div><div>{article}</div><div>{adverts[n % 3]}</div></div><div><p>{notice}</p><h6>No. {n}</h6></div>"
+        html = f"<html><body><div>{menu}</div><div><div>{article}</div><div>{adverts[n % 3]}</div></div>"
+        html += f"<div><p>{notice}</p><h6>No. {n}</h6></div>"
         rows.append((n, f"https://{host}/{n}", html, "\n".join([title, *paragraphs])))
     return rows
 
@@ -34,10 +37,19 @@ def test_the_tree_alone_removes_a_template_that_the_markup_hides(spark, as_on_a_
 
 def test_copies_of_a_page_and_odd_rows(spark):
     copied = "<div>One</div><div>Two</div>"
-    rows = [(1, "http://c.example/", copied)] * 9 + [(None, None, copied), (2, "no url", None), (3, "//C.example:80", "")]
+    rows = [(1, "http://c.example/", copied)] * 9 + [
+        (None, None, copied),
+        (2, "no url", None),
+        (3, "//C.example:80", ""),
+    ]
     rows.append((4, "http://d.example", "<div>" * 5000 + "deep" + "<p>x" * 50_000))
     pages = table(spark, [(*row, "h", "t") for row in rows], f"{PAGE}, host string, text string")
-    expected = [(1, "h", "One\nTwo")] * 9 + [(None, "h", "One\nTwo"), (2, "h", ""), (3, "h", ""), (4, "h", "deep" + "\nx" * 50_000)]
+    expected = [(1, "h", "One\nTwo")] * 9 + [
+        (None, "h", "One\nTwo"),
+        (2, "h", ""),
+        (3, "h", ""),
+        (4, "h", "deep" + "\nx" * 50_000),
+    ]
     assert in_any_order(extract_main_text(pages).drop("url").collect()) == in_any_order(expected)
     assert extract_main_text(pages.limit(0)).collect() == []
 
@@ -46,12 +58,28 @@ def test_copies_of_a_page_and_odd_rows(spark):
     ("html", "text"),
     [
         ("<p>a &amp;amp; <b>b</b>c&#233;\n\t d&nbsp;e<br>1 < 2", "a &amp; bcé d e\n1 < 2"),
-        ("<head><title>t</title><script>x='</p>'</script><style>p{}</style><body><!-- <p>no --><p title='a>b'>yes", "yes"),
-        ("<header>site</header><nav>menu</nav><div class='x'><h1>T</h1><p>body</div><aside>more</aside><footer>end", "T\nbody"),
-        ("<article><header><h1>T</h1></header><p>body<div id=userComments><article><p>a long rant</article></div></article>more", "T\nbody"),
+        (
+            "<head><title>t</title><script>x='</p>'</script><style>p{}</style><body><!-- <p>no --><p title='a>b'>yes",
+            "yes",
+        ),
+        (
+            "<header>site</header><nav>menu</nav><div class='x'><h1>T</h1><p>body</div><aside>more</aside><footer>end",
+            "T\nbody",
+        ),
+        (
+            "<article><header><h1>T</h1></header><p>body"
+            "<div id=userComments><article><p>a long rant</article></div></article>more",
+            "T\nbody",
+        ),
         ("<main><h1>T</h1><article><p>body <span class=ad>buy</span></article><div>unlabelled</div></main>", "T\nbody"),
-        ("<form><div class='with-sidebar'><h1>T</h1><p>the body</div></form><form>find<button>go</button></form>", "T\nthe body"),
-        ("<ul><li>a<li>b</ul><table><tr><td>c<td>d</table></div><p hidden>e<p>f<svg/>g<div role=navigation>h", "a\nb\nc\nd\nfg"),
+        (
+            "<form><div class='with-sidebar'><h1>T</h1><p>the body</div></form><form>find<button>go</button></form>",
+            "T\nthe body",
+        ),
+        (
+            "<ul><li>a<li>b</ul><table><tr><td>c<td>d</table></div><p hidden>e<p>f<svg/>g<div role=navigation>h",
+            "a\nb\nc\nd\nfg",
+        ),
     ],
 )
 def test_a_lone_page_is_read_by_its_markup(html, text):

@@ -14,7 +14,9 @@ UNUSABLE = [(900, None), (910, [1.0, None]), (920, [float("nan"), 1.0]), (930, [
 
 def clustered(count: int, width: int, spread: float) -> np.ndarray:
     random = np.random.default_rng(0)
-    return (random.normal(size=(12, width))[random.integers(12, size=count)] + spread * random.normal(size=(count, width))).astype(np.float32)
+    return (
+        random.normal(size=(12, width))[random.integers(12, size=count)] + spread * random.normal(size=(count, width))
+    ).astype(np.float32)
 
 
 def best_by_brute_force(points: dict[int, np.ndarray], every: int, k: int, score, sign: int) -> list[tuple]:
@@ -75,7 +77,9 @@ def test_inner_products_are_exact_across_groups_and_chunks(spark, as_on_a_cluste
 
 def test_a_vector_goes_only_to_the_groups_that_may_need_it(spark):
     points = clustered(1200, 8, 0.02)
-    vectors = quantised(table(spark, list(enumerate((points / np.linalg.norm(points, axis=1)[:, None]).tolist())), EMBEDDING), 256)
+    vectors = quantised(
+        table(spark, list(enumerate((points / np.linalg.norm(points, axis=1)[:, None]).tolist())), EMBEDDING), 256
+    )
     asked, held = voronoi.route(vectors.where("vec_id % 5 = 0"), vectors, 5, 64, 30, 1000, 0)
     groups = asked.select("group").distinct().count()
     assert groups > 6 and held.count() < 1200 * groups / 4
