@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -73,6 +75,20 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, size: int = _S
         lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy()
         for part in cut_by_weight(lengths + 16, size):
             yield batch[part]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers are reused, and would each keep their peak while idle."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def released(result: pa.Table) -> pa.Table:
+    """The result of a function that has returned, once the memory of its work arrays is given back."""
+    release_memory()
+    return result
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from roadledger.llm import arrays
 from roadledger.llm.frames import byte_count, content_key, parts_for, unused_name
 from roadledger.operators.components import connected_components
-from roadledger.sources.workspace import freeing_shuffles, materialize
+from roadledger.sources.workspace import freeing_shuffles, materialize, staged
 
 _FOLDED = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _IN_WORD = np.array([not bytes([value]).isspace() for value in range(256)])
@@ -52,7 +52,8 @@ def near_duplicate_classes(
 
     texts = keyed.select(F.col(content).alias("content"), "text")
     with freeing_shuffles(documents.sparkSession):
-        sets = _ordered_sets(texts, least, shingle_words, orders, block_bytes)
+        with staged(documents.sparkSession, texts.dropDuplicates(["content"])) as distinct:
+            sets = _ordered_sets(distinct, least, shingle_words, orders, block_bytes)
         components = _components(sets.where(F.size("tokens") > 0), least)
 
     nodes = sets.select("content", "size", "node").join(components, "node", "left")
@@ -120,13 +121,12 @@ def _block_sets(block: pa.Table, shingle_words: int) -> tuple[np.ndarray, np.nda
     return np.concatenate([tokens for tokens, _ in parts]), arrays.bounds_of(sizes)
 
 
-def _ordered_sets(texts: DataFrame, least: Fraction, shingle_words: int, orders: int, block_bytes: int) -> DataFrame:
+def _ordered_sets(distinct: DataFrame, least: Fraction, shingle_words: int, orders: int, block_bytes: int) -> DataFrame:
     """One `node` per distinct text: its set's `size`, and for one that can link, its tokens in order.
 
     `lone` counts the tokens that no other text has. They come first in every order and can match
     nothing, so `tokens` (rarest first) and `prefixes` (under the further orders) leave them out.
     """
-    distinct = materialize(texts.dropDuplicates(["content"]))
     parts = parts_for(distinct.agg(F.sum(byte_count("text") + 64)).first()[0], block_bytes)
     blocks = distinct.withColumn("block", F.pmod(F.xxhash64("content"), F.lit(parts))).groupBy("block")
 
@@ -159,7 +159,8 @@ def _ordered_sets(texts: DataFrame, least: Fraction, shingle_words: int, orders:
         })
 
     shared = _shared_counters(blocks, parts, shingle_words)
-    return materialize(blocks.cogroup(shared.groupBy("block")).applyInArrow(arrange, _SETS))
+    together = blocks.cogroup(shared.groupBy("block"))
+    return materialize(together.applyInArrow(lambda key, own, hit: arrays.released(arrange(key, own, hit)), _SETS))
 
 
 def _prefix_length(size: np.ndarray, least: Fraction) -> np.ndarray:

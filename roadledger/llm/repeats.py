@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from roadledger.llm import arrays
 from roadledger.llm.frames import content_key, parts_for, unused_name, with_computed
 from roadledger.llm.suffix_arrays import SuffixArrayFamily
-from roadledger.sources.workspace import freeing_shuffles, materialize
+from roadledger.sources.workspace import freeing_shuffles, materialize, staged
 
 _BLOCK_WINDOWS = 1 << 16
 _SPANS = "array<struct<start: bigint, end: bigint>>"
@@ -131,11 +131,11 @@ def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
             yield _stretch_batch(batch, "text", Runs(text, start, windows, minimizer, None), window, start)
 
     schema = "document binary, start long, windows long, minimizer long, recurring boolean"
-    runs = materialize(texts.mapInArrow(find_runs, schema))
-    shared = runs.groupBy("minimizer").agg(F.sum(1 + F.col("recurring").cast("int")).alias("n")).where("n > 1")
-    wanted = runs.join(materialize(shared.select("minimizer")), "minimizer")
-    wanted = wanted.groupBy("document").agg(F.collect_set(F.struct("start", "windows", "minimizer")).alias("runs"))
-    return materialize(texts.join(materialize(wanted), "document").mapInArrow(read_runs, _STRETCH))
+    with staged(texts.sparkSession, texts.mapInArrow(find_runs, schema)) as runs:
+        shared = runs.groupBy("minimizer").agg(F.sum(1 + F.col("recurring").cast("int")).alias("n")).where("n > 1")
+        wanted = runs.join(materialize(shared.select("minimizer")), "minimizer").groupBy("document")
+        wanted = materialize(wanted.agg(F.collect_set(F.struct("start", "windows", "minimizer")).alias("runs")))
+    return materialize(texts.join(wanted, "document").mapInArrow(read_runs, _STRETCH))
 
 
 def _stretch_batch(batch: pa.RecordBatch, column: str, runs: Runs, window: int, start: np.ndarray) -> pa.RecordBatch:
@@ -195,7 +195,8 @@ def _search_shards(stretches: DataFrame, window: int, shards: int, batch_suffixe
 
     distinct = stretches.groupBy("minimizer", "bytes").agg(F.count("*").alias("copies"))
     dealt = distinct.select("*", _stretch_digest(), F.pmod(F.xxhash64("minimizer"), F.lit(shards)).alias("shard"))
-    return materialize(dealt.groupBy("shard").applyInArrow(search, "stretch binary, start long, end long"))
+    schema = "stretch binary, start long, end long"
+    return materialize(dealt.groupBy("shard").applyInArrow(lambda shard: arrays.released(search(shard)), schema))
 
 
 def _stretch_digest() -> Column:

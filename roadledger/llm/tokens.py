@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -20,6 +21,9 @@ _WORDS_PER_CALL = 256
 _DIVIDER = "~"
 _PROBE = f"  It's a\ttest,\r\n\n of 12  Wörds {_DIVIDER} .\x0b\x0c! "
 
+# Some rows, the ids of all their texts, and the bounds between the texts.
+Encoded = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
+
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, piece_length: int = 2048, end_id: int = 0) -> DataFrame:
     """Tokenize each `text`, append `end_id`, and cut only what is longer than `piece_length`.
@@ -32,15 +36,17 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, piece_length: int =
     definition = documents.sparkSession.sparkContext.broadcast(_without_limits(Path(tokenizer_file).read_text("utf-8")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        encode = _encode_by_word if _ignores_spacing(tokenizer) else _encode_whole
         for large in arrays.small_batches(batches, "text", _VOCABULARY_BYTES):
-            for batch, ids, bounds in encode(tokenizer, large):
+            for batch, ids, bounds in _encode_batch(definition.value, large):
                 yield _pieces(batch["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, piece_length)
 
+    def cut_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from cut(batches)
+        arrays.release_memory()
+
     id_type = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start long, length long, ids binary"
-    return documents.select("doc_id", "text").mapInArrow(cut, schema)
+    return documents.select("doc_id", "text").mapInArrow(cut_and_release, schema)
 
 
 def _without_limits(definition: str) -> str:
@@ -69,22 +75,30 @@ def _ignores_spacing(tokenizer: Tokenizer) -> bool:
     return np.array_equal(whole, apart) and len(_encode(tokenizer, [_DIVIDER])[0]) == 1
 
 
-def _encode_whole(tokenizer: Tokenizer, large: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def _encode_batch(definition: str, large: pa.RecordBatch) -> Iterator[Encoded]:
+    # A task has one core, and each further thread would keep memory of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    return (_encode_by_word if _ignores_spacing(tokenizer) else _encode_whole)(tokenizer, large)
+
+
+def _encode_whole(tokenizer: Tokenizer, large: pa.RecordBatch) -> Iterator[Encoded]:
     for batch in arrays.small_batches([large], "text"):
         yield batch, *_encode(tokenizer, batch["text"].fill_null("").to_pylist())
 
 
-def _encode_by_word(tokenizer: Tokenizer, large: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def _encode_by_word(tokenizer: Tokenizer, large: pa.RecordBatch) -> Iterator[Encoded]:
     """Tokenize each distinct word of a large batch once. The tokenizer is what takes the time."""
     batches = list(arrays.small_batches([large], "text"))
-    split = [pc.ascii_split_whitespace(batch["text"].fill_null("")) for batch in batches]
-    coded = pa.chunked_array([words.flatten() for words in split]).dictionary_encode()
-    word_ids, word_bounds = _encode_words(tokenizer, coded.chunk(0).dictionary)
+    split = (pc.ascii_split_whitespace(batch["text"].fill_null("")) for batch in batches)
+    local = [(words.offsets.to_numpy(), words.flatten().dictionary_encode()) for words in split]
+    vocabulary = pa.chunked_array([coded.dictionary for _, coded in local]).dictionary_encode()
+    word_ids, word_bounds = _encode_words(tokenizer, vocabulary.chunk(0).dictionary)
     word_lengths = np.diff(word_bounds)
-    for batch, words, codes in zip(batches, split, coded.chunks, strict=True):
-        codes = codes.indices.to_numpy()
+    for batch, (text_bounds, coded), known in zip(batches, local, vocabulary.chunks, strict=True):
+        codes = known.indices.to_numpy()[coded.indices.to_numpy()]
         lengths = word_lengths[codes]
-        yield batch, word_ids[arrays.ranges(word_bounds[codes], lengths)], arrays.bounds_of(lengths)[words.offsets]
+        yield batch, word_ids[arrays.ranges(word_bounds[codes], lengths)], arrays.bounds_of(lengths)[text_bounds]
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
