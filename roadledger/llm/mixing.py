@@ -28,6 +28,8 @@ _QUOTAS = pa.schema({
     "source_size": pa.int64(),
     "target": pa.float64(),
 })
+# Shards shrink until there are enough of them to share out a large source, but each may cut a document.
+_LEAST_SHARDS, _SMALLEST_SHARD = 1024, 100
 _RESULTS = ("size", "source_size", "target", "taken")
 
 
@@ -64,7 +66,7 @@ def mix_sources(
     weights: Mapping[str | None, float] | Sequence[float],
     budget: float = 1.0,
     most_epochs: int = 2,
-    block_words: int = 32,
+    block_words: int = 16,
     shard_documents: int = 20_000,
     seed: int = 0,
 ) -> DataFrame:
@@ -87,13 +89,18 @@ def mix_sources(
     rows = documents.select(row, F.col("source").cast("string"), size, draw).toDF("row", "source", "size", "draw")
 
     counts = rows.groupBy("source").count().collect()
+    shard_documents = min(shard_documents, max(sum(count for _, count in counts) // _LEAST_SHARDS, _SMALLEST_SHARD))
     shards = [{"source": source, "shards": parts_for(count, shard_documents)} for source, count in counts]
-    shards = spark.createDataFrame(pa.Table.from_pylist(shards, pa.schema({"source": pa.string(), "shards": pa.int64()})))
+    shards = spark.createDataFrame(
+        pa.Table.from_pylist(shards, pa.schema({"source": pa.string(), "shards": pa.int64()}))
+    )
     rows = _joined(rows, shards, ["source"]).withColumn("shard", F.pmod("draw", "shards"))
 
     sizes = rows.groupBy("source", "shard").agg(F.sum("size")).collect()
     quotas = spark.createDataFrame(_quotas(sizes, weights, Fraction(budget), most_epochs, block_words))
-    line = Window.partitionBy("source", "shard").orderBy("draw").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    line = Window.partitionBy("source", "shard").orderBy("draw").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     rows = _joined(rows.withColumn("before", F.sum("size").over(line) - F.col("size")), quotas, ["source", "shard"])
 
     words = F.least(F.col("quota") * block_words, F.col("shard_size") * most_epochs)
@@ -106,7 +113,9 @@ def mix_sources(
 def _joined(rows: DataFrame, plan: DataFrame, keys: list[str]) -> DataFrame:
     """A join in which null keys match. Spark knows the plan's size, and broadcasts it only if it is small."""
     plan = plan.withColumnsRenamed({key: f"plan_{key}" for key in keys})
-    return rows.join(plan, [F.col(key).eqNullSafe(F.col(f"plan_{key}")) for key in keys]).drop(*plan.columns[: len(keys)])
+    return rows.join(
+        plan, [F.col(key).eqNullSafe(F.col(f"plan_{key}")) for key in keys]
+    ).drop(*plan.columns[: len(keys)])
 
 
 def _quotas(
