@@ -60,7 +60,7 @@ def near_duplicate_classes(
     members = keyed.groupBy(F.col(content).alias("content")).agg(F.min("doc_id").alias("doc_id"))
     members = materialize(nodes.join(members, "content").withColumn("component", F.coalesce("component", "node")))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "content")).alias("first")
-    named = members.join(members.groupBy("component").agg(first), "component")
+    named = _with_totals(members, members.groupBy("component").agg(first), "component")
     classes = named.select(
         F.col("content").alias(content),
         F.col("size").alias("n_shingles"),
@@ -231,7 +231,7 @@ def _components(sets: DataFrame, least: Fraction) -> DataFrame:
 
     hubs = postings.groupBy("token").agg(F.min("b").alias("a"), F.min("b.size").alias("smallest"))
     able = _can_overlap(F.col("b"), F.col("b.size") + F.col("smallest"), least)
-    postings = materialize(postings.join(hubs, "token").where(able).select("token", "a", "b"))
+    postings = materialize(_with_totals(postings, hubs, "token").where(able).select("token", "a", "b"))
     near_hub = connected_components(_links(postings, sets, least))
 
     placed = postings.select("token", "b", F.col("b.node").alias("node")).join(near_hub, "node", "left")
@@ -240,11 +240,16 @@ def _components(sets: DataFrame, least: Fraction) -> DataFrame:
     return connected_components(near_hub.toDF("a", "b").unionByName(further))
 
 
+def _with_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """Join an aggregate back to its rows. Spark splits a hot key of such a join only if the aggregate is stored."""
+    return rows.join(materialize(totals), key)
+
+
 def _pairs_across_groups(postings: DataFrame) -> DataFrame:
     """Pairs that share a token but no component. A token's largest group is never paired with itself."""
     groups = postings.groupBy("token", "group").count()
     largest = groups.groupBy("token").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-    outside = postings.join(largest, "token").where(F.col("group") != F.col("largest"))
+    outside = _with_totals(postings, largest, "token").where(F.col("group") != F.col("largest"))
     outside = outside.select("token", F.col("b").alias("a"), F.col("group").alias("own"), "largest")
     once = (F.col("group") == F.col("largest")) | (F.col("group") < F.col("own"))
     return materialize(outside).join(postings, "token").where(once)
