@@ -15,7 +15,7 @@ from roadledger.llm.language import UNDETERMINED, identify_languages, train_lang
 from roadledger.llm.mixing import mix_sources, mixed_documents
 from roadledger.llm.packing import pack
 from roadledger.llm.queries import MIX_BUDGET, SEQUENCE_LENGTH, SOURCE_WEIGHTS, word_tokenizer_file
-from roadledger.llm.repeats import as_text, remove_repeats
+from roadledger.llm.repeats import as_text, remove_passages
 from roadledger.llm.tokens import token_pieces
 from roadledger.sources.parquet import scan_table
 from roadledger.sources.workspace import materialize
@@ -40,8 +40,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 400 bytes that occurs twice, and drop the documents of which nothing is left."""
-    cleaned = as_text(remove_repeats(docs.select(*COLUMNS)))
+    """Cut out repeated passages of over 50 words or of 400 bytes, and drop the documents of which nothing is left."""
+    cleaned = as_text(remove_passages(docs.select(*COLUMNS)))
     return _recounted(cleaned.where((F.size("removed") == 0) | F.col("text").rlike(r"\S")))
 
 

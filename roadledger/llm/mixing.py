@@ -10,7 +10,6 @@ before every other has come once, and at most one document of a shard is cut.
 from __future__ import annotations
 
 import heapq
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
@@ -19,15 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.llm.frames import WORD, parts_for, unused_name
+from roadledger.operators.joins import join_null_safe
+from roadledger.sources.workspace import materialize
 
-_QUOTAS = pa.schema({
-    "source": pa.string(),
-    "shard": pa.int64(),
-    "shard_size": pa.int64(),
-    "quota": pa.int64(),
-    "source_size": pa.int64(),
-    "target": pa.float64(),
-})
+_SOURCES = pa.schema({"source": pa.string(), "party": pa.int64(), "shards": pa.int64()})
+_TARGETS = pa.schema({"party": pa.int64(), "source_size": pa.int64(), "target": pa.float64(), "quota": pa.int64()})
+_SHARDS_PER_TASK = 4096
 # Shards shrink until there are enough of them to share out a large source, but each may cut a document.
 _LEAST_SHARDS, _SMALLEST_SHARD = 1024, 100
 _RESULTS = ("size", "source_size", "target", "taken")
@@ -79,7 +75,7 @@ def mix_sources(
 
     Each row gives one row, with its own columns; those named like a result are replaced. A null text
     has no words, a null source is a source, and repeated rows count separately. An empty table gives
-    an empty result. The plan, with one row per source and shard, is made in the submitting process.
+    an empty result. Only one row per source, as in `weights`, reaches the submitting process.
     """
     spark = documents.sparkSession
     documents = documents.drop(*_RESULTS)
@@ -88,20 +84,23 @@ def mix_sources(
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     rows = documents.select(row, F.col("source").cast("string"), size, draw).toDF("row", "source", "size", "draw")
 
-    counts = rows.groupBy("source").count().collect()
-    shard_documents = min(shard_documents, max(sum(count for _, count in counts) // _LEAST_SHARDS, _SMALLEST_SHARD))
-    shards = [{"source": source, "shards": parts_for(count, shard_documents)} for source, count in counts]
-    shards = spark.createDataFrame(
-        pa.Table.from_pylist(shards, pa.schema({"source": pa.string(), "shards": pa.int64()}))
-    )
-    rows = _joined(rows, shards, ["source"]).withColumn("shard", F.pmod("draw", "shards"))
-
-    sizes = rows.groupBy("source", "shard").agg(F.sum("size")).collect()
-    quotas = spark.createDataFrame(_quotas(sizes, weights, Fraction(budget), most_epochs, block_words))
-    line = Window.partitionBy("source", "shard").orderBy("draw").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    rows = _joined(rows.withColumn("before", F.sum("size").over(line) - F.col("size")), quotas, ["source", "shard"])
+    counts = dict(rows.groupBy("source").count().collect())
+    names = sorted(counts, key=lambda source: (source is None, source or ""))
+    shard_documents = min(shard_documents, max(sum(counts.values()) // _LEAST_SHARDS, _SMALLEST_SHARD))
+    shards = [parts_for(counts[source], shard_documents) for source in names]
+    sources = spark.createDataFrame(pa.table([names, range(len(names)), shards], schema=_SOURCES))
+    rows = join_null_safe(rows, sources, ["source"], "inner").withColumn("shard", F.pmod("draw", "shards"))
+
+    sizes = materialize(rows.groupBy("party", "shard").agg(F.sum("size").alias("shard_size")))
+    totals = [total for _, total in sorted(sizes.groupBy("party").agg(F.sum("shard_size")).collect())]
+    targets = capped_targets(totals, _weights_of(names, weights), Fraction(budget) * sum(totals), most_epochs)
+    blocks = sainte_lague(targets, round(sum(targets) / block_words))
+    plan = spark.createDataFrame(pa.table([range(len(names)), totals, [*map(float, targets)], blocks], schema=_TARGETS))
+    quotas = materialize(_shard_quotas(sizes, plan.select("party", "quota"), max(shards, default=1)))
+
+    line = Window.partitionBy("party", "shard").orderBy("draw")
+    before = F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
+    rows = rows.withColumn("before", before).join(quotas.join(plan.drop("quota"), "party"), ["party", "shard"])
 
     words = F.least(F.col("quota") * block_words, F.col("shard_size") * most_epochs)
     length = F.greatest("shard_size", F.lit(1))
@@ -110,35 +109,33 @@ def mix_sources(
     return rows.select("row.*", "size", "source_size", "target", taken.alias("taken"))
 
 
-def _joined(rows: DataFrame, plan: DataFrame, keys: list[str]) -> DataFrame:
-    """A join in which null keys match. Spark knows the plan's size, and broadcasts it only if it is small."""
-    plan = plan.withColumnsRenamed({key: f"plan_{key}" for key in keys})
-    return rows.join(
-        plan, [F.col(key).eqNullSafe(F.col(f"plan_{key}")) for key in keys]
-    ).drop(*plan.columns[: len(keys)])
-
-
-def _quotas(
-    shard_sizes: list[tuple], weights: Mapping | Sequence, budget: Fraction, most_epochs: int, block_words: int
-) -> pa.Table:
-    shards = defaultdict(dict)
-    for source, shard, size in sorted(shard_sizes, key=lambda row: (row[0] is None, row[0] or "", row[1])):
-        shards[source][shard] = size
+def _weights_of(sources: list[str | None], weights: Mapping | Sequence) -> list[float]:
     if isinstance(weights, Mapping):
-        weights = [weights.get(source, 0) for source in shards]
-    weights = [weights[place % len(weights)] for place in range(len(shards))]
+        weights = [weights.get(source, 0) for source in sources]
     if any(weight < 0 for weight in weights):
         raise ValueError("weights must not be negative")
+    return [weights[place % len(weights)] for place in range(len(sources))]
 
-    sizes = [sum(own.values()) for own in shards.values()]
-    targets = capped_targets(sizes, weights, budget * sum(sizes), most_epochs)
-    blocks = sainte_lague(targets, round(sum(targets) / block_words))
-    rows = [
-        dict(zip(_QUOTAS.names, (source, shard, shard_size, quota, size, float(target))))
-        for (source, own), size, target, seats in zip(shards.items(), sizes, targets, blocks)
-        for (shard, shard_size), quota in zip(own.items(), sainte_lague(list(own.values()), seats))
-    ]
-    return pa.Table.from_pylist(rows, _QUOTAS)
+
+def _shard_quotas(sizes: DataFrame, source_quotas: DataFrame, most_shards: int) -> DataFrame:
+    """Give each `shard` of each `party` its `quota` of blocks, by its `shard_size`.
+
+    Blocks are handed down a tree of groups of shards, so that no task sees all shards of a large source.
+    """
+    if most_shards == 1:
+        return sizes.join(source_quotas, "party")
+
+    def hand_down(group: pa.Table) -> pa.Table:
+        group = group.sort_by("shard")
+        quotas = sainte_lague(group["shard_size"].to_pylist(), group["quota"][0].as_py())
+        return group.select(["party", "shard", "shard_size"]).append_column("quota", pa.array(quotas, pa.int64()))
+
+    grouped = sizes.withColumn("group", F.call_function("div", F.col("shard"), F.lit(_SHARDS_PER_TASK)))
+    groups = grouped.groupBy("party", F.col("group").alias("shard")).agg(F.sum("shard_size").alias("shard_size"))
+    above = _shard_quotas(groups, source_quotas, parts_for(most_shards, _SHARDS_PER_TASK))
+    joined = grouped.join(above.select("party", F.col("shard").alias("group"), "quota"), ["party", "group"])
+    schema = "party long, shard long, shard_size long, quota long"
+    return joined.groupBy("party", "group").applyInArrow(hand_down, schema)
 
 
 def mixed_documents(mix: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ Hashes only route; whether two windows are equal is decided on their bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -44,7 +45,11 @@ class Runs(NamedTuple):
 
 
 def remove_repeats(
-    documents: DataFrame, min_length: int = 400, shard_suffixes: int = 1 << 18, batch_suffixes: int = 1 << 15
+    documents: DataFrame,
+    min_length: int = 400,
+    shard_suffixes: int = 1 << 18,
+    batch_suffixes: int = 1 << 15,
+    only_if: Callable[[bytes], bool] | None = None,
 ) -> DataFrame:
     """Remove from `text` every byte of a `min_length`-byte string that also starts anywhere else.
 
@@ -57,6 +62,7 @@ def remove_repeats(
     Input columns of those names are replaced. A null text is empty, and a text shorter than
     `min_length` is kept whole. Repeated rows are copies of each other; `doc_id` may be null or
     repeated. An empty table gives an empty result. The two sizes change the plan, not the result.
+    With `only_if`, a maximal run goes only if that function accepts its bytes.
     """
     if min_length < 1:
         raise ValueError("min_length must be positive")
@@ -69,7 +75,24 @@ def remove_repeats(
         stretches, suffixes = _split_crowded(stretches, min_length, most_suffixes=4 * shard_suffixes)
         matches = _search_shards(stretches, min_length, parts_for(suffixes, shard_suffixes), batch_suffixes)
         spans = materialize(_spans_by_document(stretches, matches)).withColumnRenamed("document", key)
-    return with_computed(keyed.join(spans, key, "left"), "text", _cut_out, f"removed {_SPANS}, kept binary", [key])
+    cut_out = partial(_cut_out, only_if=only_if)
+    return with_computed(keyed.join(spans, key, "left"), "text", cut_out, f"removed {_SPANS}, kept binary", [key])
+
+
+def remove_passages(documents: DataFrame, min_words: int = 51, min_length: int = 400, window: int = 250) -> DataFrame:
+    """As `remove_repeats`, for the runs of repeated text that have `min_words` words or `min_length` bytes.
+
+    Fifty words of prose take only about 300 bytes, so a limit in bytes alone either misses such
+    passages or cuts into common sentences. Repeats are therefore searched from `window` bytes on, and
+    a run that is short by both measures stays. So does any repeat shorter than `window`.
+    """
+    if window > min_length:
+        raise ValueError("window must not exceed min_length")
+
+    def is_passage(run: bytes) -> bool:
+        return len(run) >= min_length or len(run.split()) >= min_words
+
+    return remove_repeats(documents, window, only_if=is_passage)
 
 
 def minimizer_runs(data: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> Runs:
@@ -217,11 +240,14 @@ def _merge_spans(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple
     return owner[opens], start[opens], reach[np.roll(opens, -1)]
 
 
-def _cut_out(batch: pa.RecordBatch) -> list[pa.Array]:
+def _cut_out(batch: pa.RecordBatch, only_if: Callable[[bytes], bool] | None) -> list[pa.Array]:
     data, bounds = arrays.flat_bytes(batch["text"])
     row = np.repeat(np.arange(len(batch)), batch["removed"].value_lengths().fill_null(0))
     start, end = (edge.to_numpy() + bounds[row] for edge in batch["removed"].flatten().flatten())
     row, start, end = _merge_spans(row, start, end)
+    if only_if:
+        accepted = np.array([only_if(data[low:high].tobytes()) for low, high in zip(start, end)], bool)
+        row, start, end = row[accepted], start[accepted], end[accepted]
 
     lost = np.bincount(row, end - start, len(batch)).astype(np.int64)
     kept = arrays.binary_array(np.delete(data, arrays.ranges(start, end - start)), bounds - arrays.bounds_of(lost))
