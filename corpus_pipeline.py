@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on everything that the stage before it kept. All but
 the last return the columns of `documents`: `doc_id`, `text`, `lang`, `source` and `n_chars`. Other
-columns are dropped, and an empty table passes through every stage.
+columns are dropped, and an empty table passes through every stage. No stage minds a null or repeated
+`doc_id`, a null `source` is a source of its own, and texts of any length are read whole.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from roadledger.llm.language import UNDETERMINED, identify_languages, train_lang
 from roadledger.llm.mixing import mix_sources, mixed_documents
 from roadledger.llm.packing import pack
 from roadledger.llm.queries import MIX_BUDGET, SEQUENCE_LENGTH, SOURCE_WEIGHTS, word_tokenizer_file
-from roadledger.llm.repeats import as_text, remove_passages
+from roadledger.llm.repeats import remove_passages
 from roadledger.llm.tokens import token_pieces
 from roadledger.sources.parquet import scan_table
 from roadledger.sources.workspace import materialize
@@ -40,8 +41,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages of over 50 words or of 400 bytes, and drop the documents of which nothing is left."""
-    cleaned = as_text(remove_passages(docs.select(*COLUMNS)))
+    """Cut out repeated passages of over 50 words or of 400 bytes, and drop the documents of which nothing is left.
+
+    Null and empty texts pass. Repeated rows are copies of each other, so long ones both go.
+    """
+    cleaned = remove_passages(docs.select(*COLUMNS))
     return _recounted(cleaned.where((F.size("removed") == 0) | F.col("text").rlike(r"\S")))
 
 

@@ -15,12 +15,12 @@ Hashes only route; whether two windows are equal is decided on their bytes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +29,8 @@ from roadledger.llm.frames import content_key, parts_for, unused_name, with_comp
 from roadledger.llm.suffix_arrays import SuffixArrayFamily
 from roadledger.sources.workspace import freeing_shuffles, materialize, staged
 
-_BLOCK_WINDOWS = 1 << 16
+_BLOCK_WINDOWS, _SHARD_SUFFIXES, _BATCH_SUFFIXES = 1 << 16, 1 << 18, 1 << 15
+_LONGEST_CHARACTER = 4
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _STRETCH = "document binary, start long, minimizer long, bytes binary"
 
@@ -47,9 +48,8 @@ class Runs(NamedTuple):
 def remove_repeats(
     documents: DataFrame,
     min_length: int = 400,
-    shard_suffixes: int = 1 << 18,
-    batch_suffixes: int = 1 << 15,
-    only_if: Callable[[bytes], bool] | None = None,
+    shard_suffixes: int = _SHARD_SUFFIXES,
+    batch_suffixes: int = _BATCH_SUFFIXES,
 ) -> DataFrame:
     """Remove from `text` every byte of a `min_length`-byte string that also starts anywhere else.
 
@@ -62,37 +62,55 @@ def remove_repeats(
     Input columns of those names are replaced. A null text is empty, and a text shorter than
     `min_length` is kept whole. Repeated rows are copies of each other; `doc_id` may be null or
     repeated. An empty table gives an empty result. The two sizes change the plan, not the result.
-    With `only_if`, a maximal run goes only if that function accepts its bytes.
     """
-    if min_length < 1:
-        raise ValueError("min_length must be positive")
-    key = unused_name(documents, "document")
-    keyed = documents.drop("removed", "kept").withColumn(key, content_key("doc_id", "text"))
-    texts = keyed.select(F.col(key).alias("document"), "text").where(F.octet_length("text") >= min_length)
+    marked = _with_repeated_spans(documents.drop("kept"), min_length, shard_suffixes, batch_suffixes)
 
-    with freeing_shuffles(documents.sparkSession):
-        stretches = _shared_stretches(texts, min_length)
-        stretches, suffixes = _split_crowded(stretches, min_length, most_suffixes=4 * shard_suffixes)
-        matches = _search_shards(stretches, min_length, parts_for(suffixes, shard_suffixes), batch_suffixes)
-        spans = materialize(_spans_by_document(stretches, matches)).withColumnRenamed("document", key)
-    cut_out = partial(_cut_out, only_if=only_if)
-    return with_computed(keyed.join(spans, key, "left"), "text", cut_out, f"removed {_SPANS}, kept binary", [key])
+    def cut(batch: pa.RecordBatch) -> list[pa.Array]:
+        data, bounds = arrays.flat_bytes(batch["text"])
+        return _cut_out(data, bounds, *_maximal_runs(batch["removed"], bounds))
+
+    return with_computed(marked, "text", cut, f"removed {_SPANS}, kept binary")
 
 
 def remove_passages(documents: DataFrame, min_words: int = 51, min_length: int = 400, window: int = 250) -> DataFrame:
-    """As `remove_repeats`, for the runs of repeated text that have `min_words` words or `min_length` bytes.
+    """Cut from `text` each run of repeated text that has `min_words` words or `min_length` bytes.
 
     Fifty words of prose take only about 300 bytes, so a limit in bytes alone either misses such
     passages or cuts into common sentences. Repeats are therefore searched from `window` bytes on, and
-    a run that is short by both measures stays. So does any repeat shorter than `window`.
+    a run that is short by both measures stays. So does any repeat shorter than `window`, and a
+    character of which only some bytes repeat.
+
+    `removed` holds the runs that went, and a null text stays null. All else is as in `remove_repeats`.
     """
-    if window > min_length:
-        raise ValueError("window must not exceed min_length")
+    if not _LONGEST_CHARACTER * 2 <= window <= min_length:
+        raise ValueError("window must hold two characters, and must not exceed min_length")
+
+    def cut(batch: pa.RecordBatch) -> list[pa.Array]:
+        data, bounds = arrays.flat_bytes(batch["text"])
+        row, start, end = _maximal_runs(batch["removed"], bounds)
+        words = np.array([len(data[low:high].tobytes().split()) for low, high in zip(start, end)])
+        long = (end - start >= min_length) | (words >= min_words)
+        removed, kept = _cut_out(data, bounds, row[long], *_whole_characters(data, start[long], end[long]))
+        return [removed, pc.if_else(batch["text"].is_valid(), kept.cast(pa.string()), None)]
+
+    marked = _with_repeated_spans(documents, window, _SHARD_SUFFIXES, _BATCH_SUFFIXES)
+    return with_computed(marked, "text", cut, f"removed {_SPANS}, text string")
 
-    def is_passage(run: bytes) -> bool:
-        return len(run) >= min_length or len(run.split()) >= min_words
 
-    return remove_repeats(documents, window, only_if=is_passage)
+def _with_repeated_spans(documents: DataFrame, window: int, shard_suffixes: int, batch_suffixes: int) -> DataFrame:
+    """Each row with the sorted spans that repeated windows cover, as `removed`. They may overlap; null if none."""
+    if window < 1:
+        raise ValueError("min_length must be positive")
+    key = unused_name(documents, "document")
+    keyed = documents.drop("removed").withColumn(key, content_key("doc_id", "text"))
+    texts = keyed.select(F.col(key).alias("document"), "text").where(F.octet_length("text") >= window)
+
+    with freeing_shuffles(documents.sparkSession):
+        stretches = _shared_stretches(texts, window)
+        stretches, suffixes = _split_crowded(stretches, window, most_suffixes=4 * shard_suffixes)
+        matches = _search_shards(stretches, window, parts_for(suffixes, shard_suffixes), batch_suffixes)
+        spans = materialize(_spans_by_document(stretches, matches)).withColumnRenamed("document", key)
+    return keyed.join(spans, key, "left").drop(key)
 
 
 def minimizer_runs(data: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> Runs:
@@ -240,19 +258,28 @@ def _merge_spans(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple
     return owner[opens], start[opens], reach[np.roll(opens, -1)]
 
 
-def _cut_out(batch: pa.RecordBatch, only_if: Callable[[bytes], bool] | None) -> list[pa.Array]:
-    data, bounds = arrays.flat_bytes(batch["text"])
-    row = np.repeat(np.arange(len(batch)), batch["removed"].value_lengths().fill_null(0))
-    start, end = (edge.to_numpy() + bounds[row] for edge in batch["removed"].flatten().flatten())
-    row, start, end = _merge_spans(row, start, end)
-    if only_if:
-        accepted = np.array([only_if(data[low:high].tobytes()) for low, high in zip(start, end)], bool)
-        row, start, end = row[accepted], start[accepted], end[accepted]
+def _maximal_runs(spans: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row of each run that the spans cover, and its start and end among the bytes of all rows."""
+    row = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0))
+    return _merge_spans(row, *(edge.to_numpy() + bounds[row] for edge in spans.flatten().flatten()))
+
+
+def _whole_characters(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs without the parts of UTF-8 characters at their edges."""
+    continues = np.append(data & 0xC0 == 0x80, False)
+    for _ in range(_LONGEST_CHARACTER - 1):
+        start, end = start + continues[start], end - continues[end]
+    return start, end
+
 
-    lost = np.bincount(row, end - start, len(batch)).astype(np.int64)
+def _cut_out(
+    data: np.ndarray, bounds: np.ndarray, row: np.ndarray, start: np.ndarray, end: np.ndarray
+) -> list[pa.Array]:
+    """For each row, its runs as offsets of its own, and the bytes outside them."""
+    lost = np.bincount(row, end - start, len(bounds) - 1).astype(np.int64)
     kept = arrays.binary_array(np.delete(data, arrays.ranges(start, end - start)), bounds - arrays.bounds_of(lost))
     spans = pa.StructArray.from_arrays([start - bounds[row], end - bounds[row]], ["start", "end"])
-    return [arrays.list_array(spans, np.searchsorted(row, np.arange(len(batch) + 1))), kept]
+    return [arrays.list_array(spans, np.searchsorted(row, np.arange(len(bounds)))), kept]
 
 
 def as_text(cleaned: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The queries and the pipeline, on the sample tables and on a small made-up corpus."""
 
 import random
+from collections import Counter
 
 import duckdb
 import pytest
@@ -67,6 +68,19 @@ def test_every_stage_takes_effect(spark):
     assert sorted(row.doc_id for row in packed if row.piece == 0) == sorted(row.doc_id for row in mixed)
 
 
+def test_every_stage_takes_odd_rows_of_its_own(spark):
+    long = prose(random.Random(1), 40_000)
+    rows = [(None,) * 5, (1, "", None, None, None), (None, long, "ab", None, None), *[(2, "ab ba", "ab", "s", 5)] * 2]
+    docs = table(spark, [(*row, "x", "y") for row in rows], f"{DOCUMENTS}, removed string, taken string")
+    identified, distinct, cut, mixed, packed = (stage(spark, docs, "").collect() for _, stage in corpus_pipeline.STAGES)
+
+    assert Counter(row.text for row in identified) == {long: 1, "ab ba": 2}
+    assert Counter(row.text for row in distinct) == {None: 1, "": 1, long: 1, "ab ba": 1}
+    assert Counter(row.text for row in cut) == {None: 1, "": 1, long: 1, "ab ba": 2}
+    assert sum(len(row.text.split()) for row in mixed) == pytest.approx(1.5 * 40_004, abs=50)
+    assert Counter(row.doc_id for row in packed if row.piece == 0) == {None: 2, 1: 1, 2: 2}
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     table(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
