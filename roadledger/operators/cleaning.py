@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.operators.dedupe import dedupe, mark_surplus, repeat_candidates
+from roadledger.operators.dedupe import dedupe, repeat_candidates, surplus_rows
 from roadledger.operators.joins import find_hot_keys
 
 DUPLICATE = "duplicate"
@@ -112,6 +112,5 @@ def valid_repeats(raw: DataFrame, spec: TableSpec) -> DataFrame:
 def rejected_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Exactly the rows that `clean` drops, whole and with their repeats, each with a `reason`."""
     rows = raw.select(*spec.columns)
-    invalid = rows.where(~spec.is_valid()).withColumn("reason", spec.rejection_reason())
-    surplus = mark_surplus(valid_repeats(rows, spec), spec.key, "_surplus").where("_surplus")
-    return invalid.unionByName(surplus.select(*spec.columns, F.lit(DUPLICATE).alias("reason")))
+    rejected = surplus_rows(rows, spec.key, find_hot_keys(rows.where(spec.is_valid()), spec.key), ~spec.is_valid())
+    return rejected.withColumn("reason", F.coalesce(spec.rejection_reason(), F.lit(DUPLICATE)))

@@ -63,20 +63,25 @@ def repeat_candidates(rows: DataFrame, keys: Sequence[str], hot: HotKeys = NO_HO
     return found.union(crowded)
 
 
-def mark_surplus(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """All rows, with a flag that is true for exactly those that `dedupe` drops.
+def surplus_rows(
+    rows: DataFrame, keys: Sequence[str], hot: HotKeys = NO_HOT_KEYS, disqualified: Column | None = None
+) -> DataFrame:
+    """The `disqualified` rows, and of the others exactly those that `dedupe` drops, from one scan.
 
-    No row can be dropped early here, so the rows of a key first compete within their input split, and
-    only the winners of the splits meet.
+    An ordinary key is settled in the first shuffle. The rows of a `hot` key compete within their input
+    split there, and only the winners of the splits meet. The second shuffle moves just these and the result.
     """
     order = _ascending(_value_columns(rows, keys)) or [F.lit(0)]
 
     def beaten(*group: Column | str) -> Column:
         return F.row_number().over(Window.partitionBy(*keys, *group).orderBy(*order)) > 1
 
-    heats = rows.withColumn("_split", F.spark_partition_id()).withColumn("_lost", beaten("_split"))
+    out = F.lit(False) if disqualified is None else disqualified
+    heats = hot.with_pieces(rows, keys, "_pieces").withColumn("_out", out)
+    heats = heats.withColumn("_split", F.when(F.col("_out") | (F.col("_pieces") > 1), F.spark_partition_id()))
+    finals = heats.withColumn("_lost", F.col("_out") | beaten("_out", "_split")).where("_lost OR _split IS NOT NULL")
     surplus = F.col("_lost") | beaten(F.when(F.col("_lost"), F.col("_split")))
-    return heats.select(*rows.columns, surplus.alias(name))
+    return finals.withColumn("_surplus", surplus).where("_surplus").select(rows.columns)
 
 
 def comparable(values: Sequence[Column]) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadledger import Register, queries
 from roadledger.operators.cleaning import InRange, NotNull, TableSpec, clean, rejected_rows
-from roadledger.operators.dedupe import dedupe, dedupe_any, dedupe_counting, mark_surplus
+from roadledger.operators.dedupe import dedupe, dedupe_any, dedupe_counting, surplus_rows
 from roadledger.tables import ACCIDENTS, PEOPLE, REGISTER_TABLES
 from tests.building import awkward_tables, frame, worked_example
 from tests.comparing import assert_same_rows
@@ -40,9 +40,7 @@ def test_every_deduplication_keeps_the_least_row(spark, rows):
     sizes = Counter(row[:2] for row in rows)
     assert_same_rows(dedupe(table, READINGS.key), least)
     assert_same_rows(dedupe_counting(table, READINGS.key, "n"), [(*row, sizes[row[:2]]) for row in least])
-    surplus = (Counter(rows) - Counter(least)).elements()
-    marked = [(*row, False) for row in least] + [(*row, True) for row in surplus]
-    assert_same_rows(mark_surplus(table, READINGS.key, "surplus"), marked)
+    assert_same_rows(surplus_rows(table, READINGS.key), list((Counter(rows) - Counter(least)).elements()))
 
 
 @few_examples

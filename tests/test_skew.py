@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from roadledger import Register
+from roadledger.operators.cleaning import NotNull, TableSpec, clean, rejected_rows
 from roadledger.operators.ranking import rank_many_by
 from roadledger.plans import quality, revisions, timeline
 from roadledger.tables import REVISIONS
@@ -42,6 +43,16 @@ def test_a_much_revised_person_is_worked_on_in_several_tasks(spark, as_on_a_clus
     assert_same_rows(spread, revisions.people_severity_history(people, feed))
 
 
+def test_the_rejected_rows_of_a_hot_key_are_found_in_several_tasks(spark, as_on_a_cluster):
+    spec = TableSpec("readings", {"site": "string", "level": "bigint"}, ("site",), (NotNull("site", "no site"),))
+    site = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE string(id div 4) END AS site"
+    rows = spark.range(300_000, numPartitions=24).selectExpr(site, "id % 1000 AS level")
+    rejected = rejected_rows(rows, spec)
+    assert largest_share(rejected) < 0.4
+    assert dict(rejected.groupBy("reason").count().collect()) == {"no site": 100_000, "duplicate": 124_999}
+    assert clean(rows, spec).union(rejected.drop("reason")).exceptAll(rows).isEmpty()
+
+
 def test_sketches_are_merged_in_groups_before_they_meet(spark, small_sample_dir):
     plan = final_plan(quality.catch_all_accident_numbers(Register.from_parquet(spark, small_sample_dir)))
     assert plan.count("Exchange hashpartitioning(group") == 4
