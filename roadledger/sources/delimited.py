@@ -107,11 +107,13 @@ def _data_lines(spark: SparkSession, path: str | list[str], dialect: Dialect, wi
     reader = spark.read.options(recursiveFileLookup=True, encoding=dialect.encoding, **_WHOLE_LINES)
     after_header = reader.schema("line string").csv(path)
     text = spark.read.text(path, recursiveFileLookup=True).where(F.col("_metadata.file_block_start") == 0)
-    line = F.col("value")
-    heads = text.groupBy("_metadata.file_path").agg(
-        F.first(line).alias("first"), F.first(F.when(line.rlike(_FILLED), line), ignorenulls=True).alias("filled")
+    # Lines are numbered, because the aggregation sorts them by file and may lose their order when it spills.
+    numbered = text.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+    if_filled = F.when(F.col("value").rlike(_FILLED), F.col("place"))
+    heads = numbered.groupBy("file_path").agg(
+        F.min_by("value", if_filled).alias("filled"), (F.min("place") < F.min(if_filled)).alias("starts_blank")
     )
-    mistaken = heads.where(~F.col("first").rlike(_FILLED) & F.col("filled").isNotNull())
+    mistaken = heads.where("starts_blank")
     recovered = dialect.decode(F.col("filled"))
     if not with_origin:
         return after_header.union(mistaken.select(recovered))
