@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from roadledger.sources.files import input_files, qualified
+from roadledger.sources.files import exists, input_files, qualified
 
 Folders = str | Sequence[str] | None
 
@@ -46,9 +46,11 @@ def write_table(rows: DataFrame, path: str, partition_by: Folders = None, succes
     of tasks to write everything. A destination that holds the rows' own input is refused, since
     Spark would empty it before reading.
     """
-    inside = f"{qualified(rows.sparkSession, path)}/"
-    if any(f"{name}/".startswith(inside) for name in input_files(rows)):
-        raise ValueError(f"{path} holds the input of the rows that would replace it")
+    # Listing the input optimises the whole plan a second time, which a new destination can do without.
+    if exists(rows.sparkSession, path):
+        inside = f"{qualified(rows.sparkSession, path)}/"
+        if any(f"{name}/".startswith(inside) for name in input_files(rows)):
+            raise ValueError(f"{path} holds the input of the rows that would replace it")
     writer = table_writer(rows, partition_by, success_marker)
     writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
 
