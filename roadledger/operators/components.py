@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.sources.workspace import materialize, materialize_counted
+from roadledger.operators.joins import HotKeys, join_on_key, store_totals
+from roadledger.sources.workspace import materialize_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,19 +14,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each step every node merges into whichever of itself and its neighbours has the least hash. The
     graph shrinks by a constant factor per step, so even a long chain takes a logarithmic number of
-    steps, and no step gathers a component in one place. An edge from a node to itself only enrols it.
+    steps. No step gathers a component in one place, and the links and followers of a node of high degree
+    are salted. An edge from a node to itself only enrols it.
     """
     steps = []
     links, remaining = materialize_counted(_both_ways(edges))
     while not steps or remaining:
-        leaders = materialize(_leaders(links, seed=len(steps)))
-        steps.append(leaders)
-        links, remaining = materialize_counted(_contract(links, leaders))
+        stored, hubs = store_totals(_leaders(links, seed=len(steps)), ["node"])
+        leaders = stored.drop("n_rows")
+        steps.append((leaders, hubs))
+        links, remaining = materialize_counted(_contract(links, leaders, hubs))
 
-    labels = steps.pop()
-    for leaders in reversed(steps):
+    labels, _ = steps.pop()
+    for leaders, hubs in reversed(steps):
         # A leader that has no label from a later step had no links left: it names its component.
-        followed = leaders.join(labels.toDF("component", "later"), "component", "left")
+        followed = join_on_key(leaders, labels.toDF("component", "later"), ["component"], "left", left_hot=hubs)
         labels = followed.select("node", F.coalesce("later", "component").alias("component"))
     return labels
 
@@ -36,9 +39,11 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     own, neighbour = (F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node")) for end in "ab")
-    return links.groupBy(F.col("a").alias("node")).agg(F.min(F.least(own, neighbour))["node"].alias("component"))
+    leader = F.min(F.least(own, neighbour))["node"].alias("component")
+    return links.groupBy(F.col("a").alias("node")).agg(leader, F.count("*").alias("n_rows"))
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    moved = links.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
+def _contract(links: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
+    moved = join_on_key(links, leaders.toDF("a", "new_a"), ["a"], left_hot=hubs)
+    moved = join_on_key(moved, leaders.toDF("b", "new_b"), ["b"], left_hot=hubs)
     return moved.where(F.col("new_a") != F.col("new_b")).select("new_a", "new_b").toDF("a", "b").distinct()

@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from roadledger.sources.workspace import materialize_counted
+from roadledger.sources.workspace import materialize, materialize_counted
 
 Strategy = Literal["auto", "broadcast", "merge"]
 
@@ -55,15 +55,32 @@ class HotKeys:
 NO_HOT_KEYS = HotKeys()
 
 
-def find_hot_keys(rows: DataFrame, on: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> HotKeys:
-    """Look for keys with about `hot_rows` rows or more, in one pass over the key columns.
+def find_hot_keys(rows: DataFrame, on: Sequence[str], hot_rows: int | None = None) -> HotKeys:
+    """Look for keys with about `hot_rows` rows or more, by default `HOT_KEY_ROWS`, in one pass over the key columns.
 
     The answer only steers how a join is spread, never what it returns. It is therefore estimated from
     a sample, and may be taken from a cheaper relative of the join's input, such as the raw table.
     """
     probe = rows.select(*on).sample(_PROBE_FRACTION, seed=0)
     counts = probe.groupBy(F.xxhash64(*on).alias("hash")).agg((F.count("*") / _PROBE_FRACTION).alias("rows"))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _hot_keys(counts, hot_rows or HOT_KEY_ROWS)
+
+
+def store_totals(totals: DataFrame, on: Sequence[str]) -> tuple[DataFrame, HotKeys]:
+    """Store an aggregate that counts each key's `n_rows`, and read the hot keys off it instead of probing.
+
+    The write itself tells whether there are any, so an input without hot keys costs no further job.
+    """
+    hot, written = F.col("n_rows") >= HOT_KEY_ROWS, Observation()
+    stored = materialize(totals.observe(written, F.count_if(hot).alias("hot")))
+    if not written.get.get("hot"):
+        return stored, NO_HOT_KEYS
+    counts = stored.where(hot).groupBy(F.xxhash64(*on).alias("hash")).agg(F.sum("n_rows").alias("rows"))
+    return stored, _hot_keys(counts, HOT_KEY_ROWS)
+
+
+def _hot_keys(counts: DataFrame, hot_rows: int) -> HotKeys:
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = _PIECES_PER_TASK * F.least(F.ceil(F.col("rows") / hot_rows), F.lit(tasks))
     return HotKeys(
         *materialize_counted(counts.where(F.col("rows") >= hot_rows).select("hash", pieces.cast("int").alias("pieces")))
@@ -79,12 +96,14 @@ def join_on_key(
     strategy: Strategy = "auto",
     left_hot: HotKeys = NO_HOT_KEYS,
     right_hot: HotKeys = NO_HOT_KEYS,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join on equal columns, which come out once; a null matches nothing.
 
     The rows of a side's hot keys are salted, and their partners on the other side are copied once per
     salt. Adaptive execution does not make this unnecessary: it leaves a skewed join alone when one
-    side is already partitioned by the key, as a freshly deduplicated table is.
+    side is already partitioned by the key, as a freshly deduplicated table is. The salt is a hash of
+    the columns `salt_by`, by default of the whole row.
 
     `strategy` leaves the choice to Spark, asks for a sort-merge join, or asks to broadcast `right`.
     A broadcast is granted only if `right` is measured to be small; otherwise both sides shuffle.
@@ -93,10 +112,10 @@ def join_on_key(
         raise ValueError(f"a {how} join would repeat the unmatched copies that salting makes")
     salts = []
     if left_hot:
-        left, right = _salt(left, right, on, left_hot, "_left_salt")
+        left, right = _salt(left, right, on, left_hot, "_left_salt", salt_by)
         salts.append("_left_salt")
     if right_hot:
-        right, left = _salt(right, left, on, right_hot, "_right_salt")
+        right, left = _salt(right, left, on, right_hot, "_right_salt", salt_by)
         salts.append("_right_salt")
     return left.join(_with_strategy(right, strategy), [*on, *salts], how).drop(*salts)
 
@@ -104,9 +123,10 @@ def join_on_key(
 def with_group_totals(rows: DataFrame, group: str, *totals: Column) -> DataFrame:
     """Append aggregates of each row's group, as a window would, without sending a group to one task.
 
-    `group` is never null. `rows` is read three times, so it should be stored or cheap to compute.
+    `group` is never null. `rows` is read twice, so it should be stored or cheap to compute.
     """
-    return join_on_key(rows, rows.groupBy(group).agg(*totals), [group], left_hot=find_hot_keys(rows, [group]))
+    stored, hot = store_totals(rows.groupBy(group).agg(*totals, F.count("*").alias("n_rows")), [group])
+    return join_on_key(rows, stored.drop("n_rows"), [group], left_hot=hot)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -135,10 +155,11 @@ def _with_strategy(side: DataFrame, strategy: Strategy) -> DataFrame:
 
 
 def _salt(
-    crowded: DataFrame, partners: DataFrame, on: Sequence[str], hot: HotKeys, salt: str
+    crowded: DataFrame, partners: DataFrame, on: Sequence[str], hot: HotKeys, salt: str, salt_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     # The salt is a hash of the row, not a random number, so a retried task assigns the same one.
-    crowded_salt, partner_salts = F.pmod(F.hash(*crowded.columns), salt), F.sequence(F.lit(0), F.col(salt) - 1)
+    crowded_salt = F.pmod(F.hash(*(salt_by or crowded.columns)), salt)
+    partner_salts = F.sequence(F.lit(0), F.col(salt) - 1)
     return (
         hot.with_pieces(crowded, on, salt).withColumn(salt, crowded_salt),
         hot.with_pieces(partners, on, salt).withColumn(salt, F.explode(partner_salts)),

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from roadledger import Register
 from roadledger.operators.cleaning import NotNull, TableSpec, clean, rejected_rows
+from roadledger.operators.components import connected_components
 from roadledger.operators.ranking import rank_many_by
 from roadledger.plans import quality, revisions, timeline
 from roadledger.tables import REVISIONS
@@ -53,6 +54,13 @@ def test_the_rejected_rows_of_a_hot_key_are_found_in_several_tasks(spark, as_on_
     assert clean(rows, spec).union(rejected.drop("reason")).exceptAll(rows).isEmpty()
 
 
+def test_the_followers_of_a_hub_are_labelled_in_several_tasks(spark, as_on_a_cluster):
+    star = spark.range(1, 300_000).selectExpr("0L AS a", "id AS b")
+    labels = connected_components(star.union(spark.range(1).selectExpr("-1L", "-2L")))
+    assert largest_share(labels.where("component + node > -9")) < 0.4
+    assert sorted(count for _, count in labels.groupBy("component").count().collect()) == [2, 300_000]
+
+
 def test_sketches_are_merged_in_groups_before_they_meet(spark, small_sample_dir):
     plan = final_plan(quality.catch_all_accident_numbers(Register.from_parquet(spark, small_sample_dir)))
     assert plan.count("Exchange hashpartitioning(group") == 4
