@@ -7,7 +7,7 @@ compared (Rong et al., 2013). No filter can lose a link.
 
 Groups never cost all their pairs. Equal texts are one node. Each node is first compared with the hub
 of each of its prefix tokens, which connects a group of near copies in linear work; after that, only
-pairs from different components are left to compare.
+pairs from different components are left to compare. A text, token, hub or class with many rows is salted.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from roadledger.llm import arrays
 from roadledger.llm.frames import byte_count, content_key, parts_for, unused_name
 from roadledger.operators.components import connected_components
+from roadledger.operators.joins import HotKeys, find_hot_keys, join_on_key, store_totals, with_group_totals
 from roadledger.sources.workspace import freeing_shuffles, materialize, staged
 
 _FOLDED = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -57,18 +58,19 @@ def near_duplicate_classes(
         components = _components(sets.where(F.size("tokens") > 0), least)
 
     nodes = sets.select("content", "size", "node").join(components, "node", "left")
-    members = keyed.groupBy(F.col(content).alias("content")).agg(F.min("doc_id").alias("doc_id"))
-    members = materialize(nodes.join(members, "content").withColumn("component", F.coalesce("component", "node")))
+    copies = keyed.groupBy(F.col(content).alias("content")).agg(F.min("doc_id").alias("doc_id"), _n_rows())
+    members = nodes.join(copies, "content").withColumn("component", F.coalesce("component", "node"))
+    members, much_copied = store_totals(members, ["content"])
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "content")).alias("first")
-    named = _with_totals(members, members.groupBy("component").agg(first), "component")
-    classes = named.select(
+    classes = with_group_totals(members, "component", first).select(
         F.col("content").alias(content),
         F.col("size").alias("n_shingles"),
         F.col("first.doc_id").alias("component_id"),
         (F.col("first.content") == F.col("content")).alias("is_first"),
     )
     alone = F.col("n_shingles") == 0
-    return keyed.join(materialize(classes), content).drop(content).withColumns({
+    classed = join_on_key(keyed, materialize(classes), [content], left_hot=much_copied, salt_by=["doc_id"])
+    return classed.drop(content).withColumns({
         "component_id": F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")),
         "is_first": alone | (F.col("is_first") & F.col("doc_id").eqNullSafe(F.col("component_id"))),
     })
@@ -229,30 +231,31 @@ def _components(sets: DataFrame, least: Fraction) -> DataFrame:
     place = F.col("lone") + F.col("pos")
     postings = entries.select(F.col("col").alias("token"), F.struct(place.alias("place"), "size", "node").alias("b"))
 
-    hubs = postings.groupBy("token").agg(F.min("b").alias("a"), F.min("b.size").alias("smallest"))
+    hubs = postings.groupBy("token").agg(F.min("b").alias("a"), F.min("b.size").alias("smallest"), _n_rows())
+    hubs, common = store_totals(hubs, ["token"])
     able = _can_overlap(F.col("b"), F.col("b.size") + F.col("smallest"), least)
-    postings = materialize(_with_totals(postings, hubs, "token").where(able).select("token", "a", "b"))
+    postings = materialize(join_on_key(postings, hubs, ["token"], left_hot=common).where(able).select("token", "a", "b"))
     near_hub = connected_components(_links(postings, sets, least))
 
     placed = postings.select("token", "b", F.col("b.node").alias("node")).join(near_hub, "node", "left")
     placed = materialize(placed.select("token", "b", F.coalesce("component", "node").alias("group")))
-    further = _links(_pairs_across_groups(placed), sets, least)
+    further = _links(_pairs_across_groups(placed, common), sets, least)
     return connected_components(near_hub.toDF("a", "b").unionByName(further))
 
 
-def _with_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
-    """Join an aggregate back to its rows. Spark splits a hot key of such a join only if the aggregate is stored."""
-    return rows.join(materialize(totals), key)
+def _n_rows() -> Column:
+    return F.count("*").alias("n_rows")
 
 
-def _pairs_across_groups(postings: DataFrame) -> DataFrame:
+def _pairs_across_groups(postings: DataFrame, common: HotKeys) -> DataFrame:
     """Pairs that share a token but no component. A token's largest group is never paired with itself."""
     groups = postings.groupBy("token", "group").count()
     largest = groups.groupBy("token").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-    outside = _with_totals(postings, largest, "token").where(F.col("group") != F.col("largest"))
+    outside = join_on_key(postings, materialize(largest), ["token"], left_hot=common)
+    outside = outside.where(F.col("group") != F.col("largest"))
     outside = outside.select("token", F.col("b").alias("a"), F.col("group").alias("own"), "largest")
     once = (F.col("group") == F.col("largest")) | (F.col("group") < F.col("own"))
-    return materialize(outside).join(postings, "token").where(once)
+    return join_on_key(postings, materialize(outside), ["token"], left_hot=common).where(once)
 
 
 def _can_overlap(posting: Column, sizes: Column, least: Fraction) -> Column:
@@ -270,11 +273,13 @@ def _links(candidates: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame
     sizes = a["size"] + b["size"]
     pairs = candidates.where((a["node"] != b["node"]) & _can_overlap(a, sizes, least) & _can_overlap(b, sizes, least))
     ends = F.least(a["node"], b["node"]).alias("a"), F.greatest(a["node"], b["node"]).alias("b")
-    pairs = pairs.select(*ends, sizes.alias("sizes")).distinct()
+    pairs = materialize(pairs.select(*ends, sizes.alias("sizes")).distinct())
+    hubs = find_hot_keys(pairs.select(F.explode(F.array("a", "b")).alias("node")), ["node"])
 
     def with_both(rows: DataFrame, column: str) -> DataFrame:
         values = sets.select("node", column)
-        return rows.join(values.toDF("a", "of_a"), "a").join(values.toDF("b", "of_b"), "b")
+        rows = join_on_key(rows, values.toDF("a", "of_a"), ["a"], left_hot=hubs, salt_by=["b"])
+        return join_on_key(rows, values.toDF("b", "of_b"), ["b"], left_hot=hubs, salt_by=["a"])
 
     in_every_order = F.forall(F.zip_with("of_a", "of_b", F.arrays_overlap), lambda shared: shared)
     pairs = with_both(pairs, "prefixes").where(in_every_order).select("a", "b", "sizes")

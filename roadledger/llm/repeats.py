@@ -10,7 +10,8 @@ same one too, so they travel together as a *stretch* of text.
 3. Each shard feeds its stretches, in batches, to a logarithmic family of suffix arrays.
 4. The windows that repeat are mapped back to their documents and cut out.
 
-Hashes only route; whether two windows are equal is decided on their bytes.
+Hashes only route; whether two windows are equal is decided on their bytes. Joins on a minimizer or a
+stretch that many documents share are salted.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from roadledger.llm import arrays
 from roadledger.llm.frames import content_key, parts_for, unused_name, with_computed
 from roadledger.llm.suffix_arrays import SuffixArrayFamily
+from roadledger.operators.joins import join_on_key, store_totals
 from roadledger.sources.workspace import freeing_shuffles, materialize, staged
 
 _BLOCK_WINDOWS, _SHARD_SUFFIXES, _BATCH_SUFFIXES = 1 << 16, 1 << 18, 1 << 15
@@ -173,8 +175,9 @@ def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
 
     schema = "document binary, start long, windows long, minimizer long, recurring boolean"
     with staged(texts.sparkSession, texts.mapInArrow(find_runs, schema)) as runs:
-        shared = runs.groupBy("minimizer").agg(F.sum(1 + F.col("recurring").cast("int")).alias("n")).where("n > 1")
-        wanted = runs.join(materialize(shared.select("minimizer")), "minimizer").groupBy("document")
+        counts = runs.groupBy("minimizer").agg(F.sum(1 + F.col("recurring").cast("int")).alias("n_rows"))
+        shared, common = store_totals(counts.where("n_rows > 1"), ["minimizer"])
+        wanted = join_on_key(runs, shared.select("minimizer"), ["minimizer"], left_hot=common).groupBy("document")
         wanted = materialize(wanted.agg(F.collect_set(F.struct("start", "windows", "minimizer")).alias("runs")))
     return materialize(texts.join(wanted, "document").mapInArrow(read_runs, _STRETCH))
 
@@ -193,12 +196,15 @@ def _split_crowded(stretches: DataFrame, window: int, most_suffixes: int) -> tup
     Equal windows are always dealt out again together. Also returns the number of suffixes to search.
     """
     for gram in [*_gram_lengths(window)[1:], None]:
-        kinds = stretches.select("minimizer", F.xxhash64("bytes"), (F.length("bytes") - window + 1).alias("suffixes"))
-        loads = materialize(kinds.distinct().groupBy("minimizer").agg(F.sum("suffixes").alias("load")))
+        suffixes = (F.length("bytes") - window + 1).alias("suffixes")
+        kinds = stretches.groupBy("minimizer", F.xxhash64("bytes"), suffixes).count()
+        loads = kinds.groupBy("minimizer").agg(F.sum("suffixes").alias("load"), F.sum("count").alias("n_rows"))
+        loads, common = store_totals(loads, ["minimizer"])
         total, heaviest = loads.agg(F.sum("load"), F.max("load")).first()
         if gram is None or (heaviest or 0) <= most_suffixes:
             return stretches, total
-        marked = stretches.join(loads.where(F.col("load") > most_suffixes), "minimizer", "left")
+        overfull = loads.where(F.col("load") > most_suffixes).drop("n_rows")
+        marked = join_on_key(stretches, overfull, ["minimizer"], "left", left_hot=common, salt_by=["document", "start"])
         calm, crowded = marked.where("load IS NULL"), marked.where("load IS NOT NULL")
         stretches = materialize(calm.drop("load").unionByName(_cut_again(crowded, window, gram)))
 
@@ -213,7 +219,7 @@ def _cut_again(stretches: DataFrame, window: int, gram: int) -> DataFrame:
 
 
 def _search_shards(stretches: DataFrame, window: int, shards: int, batch_suffixes: int) -> DataFrame:
-    """The repeated spans `start`, `end` within each distinct `stretch`, which its digest names."""
+    """The repeated spans `start`, `end` within each distinct `stretch`, which its digest names, and its `n_rows`."""
 
     def search(shard: pa.Table) -> pa.Table:
         data, bounds = arrays.flat_bytes(shard["bytes"])
@@ -231,13 +237,13 @@ def _search_shards(stretches: DataFrame, window: int, shards: int, batch_suffixe
         starts = np.flatnonzero(family.repeated)
         stretch = np.searchsorted(bounds, starts, "right") - 1
         stretch, start, end = _merge_spans(stretch, starts, starts + window)
-        offset = bounds[stretch]
-        return pa.table({"stretch": shard["stretch"].take(stretch), "start": start - offset, "end": end - offset})
+        offset, named = bounds[stretch], shard.select(["stretch", "copies"]).take(stretch)
+        return pa.table([*named.columns, start - offset, end - offset], ["stretch", "n_rows", "start", "end"])
 
     distinct = stretches.groupBy("minimizer", "bytes").agg(F.count("*").alias("copies"))
     dealt = distinct.select("*", _stretch_digest(), F.pmod(F.xxhash64("minimizer"), F.lit(shards)).alias("shard"))
-    schema = "stretch binary, start long, end long"
-    return materialize(dealt.groupBy("shard").applyInArrow(lambda shard: arrays.released(search(shard)), schema))
+    schema = "stretch binary, n_rows long, start long, end long"
+    return dealt.groupBy("shard").applyInArrow(lambda shard: arrays.released(search(shard)), schema)
 
 
 def _stretch_digest() -> Column:
@@ -245,7 +251,9 @@ def _stretch_digest() -> Column:
 
 
 def _spans_by_document(stretches: DataFrame, matches: DataFrame) -> DataFrame:
-    placed = stretches.select("document", F.col("start").alias("offset"), _stretch_digest()).join(matches, "stretch")
+    matches, common = store_totals(matches, ["stretch"])
+    placed = stretches.select("document", F.col("start").alias("offset"), _stretch_digest())
+    placed = join_on_key(placed, matches, ["stretch"], left_hot=common)
     span = F.struct(*((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
     return placed.groupBy("document").agg(F.sort_array(F.collect_set(span)).alias("removed"))
 

@@ -9,6 +9,7 @@ import pytest
 
 from roadledger.llm import jaccard
 from roadledger.llm.jaccard import near_duplicate_classes
+from roadledger.operators import joins
 from tests.llm.building import DOCUMENT, in_any_order, prose, table, words
 
 
@@ -77,6 +78,23 @@ def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
     assert {row.component_id for row in classes.collect()} == {0} and sum(candidates) < 10 * len(rows)
 
 
+def test_hot_texts_tokens_and_hubs_are_salted_without_changing_a_class(spark, as_on_a_cluster, monkeypatch):
+    draw, salted, salt = random.Random(3), set(), joins._salt
+    base, copied = words(draw, 40), prose(draw, 20)
+    texts = [*(" ".join(edited(draw, base, draw.randint(1, 2))) for _ in range(300)), *[copied] * 150, None]
+    rows = list(enumerate(texts))
+
+    def recording(crowded, partners, on, *rest):
+        salted.update(on)
+        return salt(crowded, partners, on, *rest)
+
+    monkeypatch.setattr(joins, "_salt", recording)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 40)
+    documents = table(spark, [(*row, {"k": 1}) for row in rows], f"{DOCUMENT}, `a.b` map<string, int>")
+    assert found(near_duplicate_classes(documents)) == by_brute_force(rows)
+    assert salted >= {"content", "token", "a", "b", "component"}
+
+
 def test_a_pair_must_share_a_prefix_token_in_every_order(spark):
     sets = [(1, [1, 2, 3], [[1], [2]]), (2, [1, 2, 3], [[1], [2]]), (3, [1, 2, 3], [[1], [3]])]
     posting = "struct<place: long, size: long, node: long>"
