@@ -74,35 +74,42 @@ def remove_repeats(
     return with_computed(marked, "text", cut, f"removed {_SPANS}, kept binary")
 
 
-def remove_passages(documents: DataFrame, min_words: int = 51, min_length: int = 400, window: int = 250) -> DataFrame:
+def remove_passages(documents: DataFrame, min_words: int = 51, min_length: int = 400) -> DataFrame:
     """Cut from `text` each run of repeated text that has `min_words` words or `min_length` bytes.
 
     Fifty words of prose take only about 300 bytes, so a limit in bytes alone either misses such
-    passages or cuts into common sentences. Repeats are therefore searched from `window` bytes on, and
-    a run that is short by both measures stays. So does any repeat shorter than `window`, and a
-    character of which only some bytes repeat.
+    passages or cuts into common sentences. The window is therefore the least that a passage can take,
+    `min_words` words of one byte each. A run is text in which every window repeats: repeats that merely
+    adjoin are measured apart, and those that share a window together. A run that is short by both
+    measures stays, and so does a character of which only some bytes repeat.
 
     `removed` holds the runs that went, and a null text stays null. All else is as in `remove_repeats`.
     """
-    if not _LONGEST_CHARACTER * 2 <= window <= min_length:
-        raise ValueError("window must hold two characters, and must not exceed min_length")
+    window = min(2 * min_words - 1, min_length)
 
     def cut(batch: pa.RecordBatch) -> list[pa.Array]:
         data, bounds = arrays.flat_bytes(batch["text"])
-        row, start, end = _maximal_runs(batch["removed"], bounds)
+        row, start, end = _maximal_runs(batch["removed"], bounds, overlap=window - 1)
         words = np.array([len(data[low:high].tobytes().split()) for low, high in zip(start, end)])
         long = (end - start >= min_length) | (words >= min_words)
-        removed, kept = _cut_out(data, bounds, row[long], *_whole_characters(data, start[long], end[long]))
+        row, start, end = _merge_spans(row[long], start[long], end[long])
+        start, end = _whole_characters(data, start, end)
+        removed, kept = _cut_out(data, bounds, *(column[start < end] for column in (row, start, end)))
         return [removed, pc.if_else(batch["text"].is_valid(), kept.cast(pa.string()), None)]
 
-    marked = _with_repeated_spans(documents, window, _SHARD_SUFFIXES, _BATCH_SUFFIXES)
+    marked = _with_repeated_spans(documents, window, _SHARD_SUFFIXES, _BATCH_SUFFIXES, overlap=window - 1)
     return with_computed(marked, "text", cut, f"removed {_SPANS}, text string")
 
 
-def _with_repeated_spans(documents: DataFrame, window: int, shard_suffixes: int, batch_suffixes: int) -> DataFrame:
-    """Each row with the sorted spans that repeated windows cover, as `removed`. They may overlap; null if none."""
+def _with_repeated_spans(
+    documents: DataFrame, window: int, shard_suffixes: int, batch_suffixes: int, overlap: int = 0
+) -> DataFrame:
+    """Each row with the sorted spans that repeated windows cover, as `removed`. They may overlap; null if none.
+
+    Two windows are joined into one span only if they share `overlap` bytes.
+    """
     if window < 1:
-        raise ValueError("min_length must be positive")
+        raise ValueError("the least length of a repeat must be positive")
     key = unused_name(documents, "document")
     keyed = documents.drop("removed").withColumn(key, content_key("doc_id", "text"))
     texts = keyed.select(F.col(key).alias("document"), "text").where(F.octet_length("text") >= window)
@@ -110,7 +117,7 @@ def _with_repeated_spans(documents: DataFrame, window: int, shard_suffixes: int,
     with freeing_shuffles(documents.sparkSession):
         stretches = _shared_stretches(texts, window)
         stretches, suffixes = _split_crowded(stretches, window, most_suffixes=4 * shard_suffixes)
-        matches = _search_shards(stretches, window, parts_for(suffixes, shard_suffixes), batch_suffixes)
+        matches = _search_shards(stretches, window, parts_for(suffixes, shard_suffixes), batch_suffixes, overlap)
         spans = materialize(_spans_by_document(stretches, matches)).withColumnRenamed("document", key)
     return keyed.join(spans, key, "left").drop(key)
 
@@ -218,7 +225,7 @@ def _cut_again(stretches: DataFrame, window: int, gram: int) -> DataFrame:
     return stretches.mapInArrow(cut, _STRETCH)
 
 
-def _search_shards(stretches: DataFrame, window: int, shards: int, batch_suffixes: int) -> DataFrame:
+def _search_shards(stretches: DataFrame, window: int, shards: int, batch_suffixes: int, overlap: int) -> DataFrame:
     """The repeated spans `start`, `end` within each distinct `stretch`, which its digest names, and its `n_rows`."""
 
     def search(shard: pa.Table) -> pa.Table:
@@ -236,7 +243,7 @@ def _search_shards(stretches: DataFrame, window: int, shards: int, batch_suffixe
 
         starts = np.flatnonzero(family.repeated)
         stretch = np.searchsorted(bounds, starts, "right") - 1
-        stretch, start, end = _merge_spans(stretch, starts, starts + window)
+        stretch, start, end = _merge_spans(stretch, starts, starts + window, overlap)
         offset, named = bounds[stretch], shard.select(["stretch", "copies"]).take(stretch)
         return pa.table([*named.columns, start - offset, end - offset], ["stretch", "n_rows", "start", "end"])
 
@@ -258,18 +265,23 @@ def _spans_by_document(stretches: DataFrame, matches: DataFrame) -> DataFrame:
     return placed.groupBy("document").agg(F.sort_array(F.collect_set(span)).alias("removed"))
 
 
-def _merge_spans(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Join the spans of one owner that touch or overlap. They are sorted, and later owners' lie later."""
+def _merge_spans(
+    owner: np.ndarray, start: np.ndarray, end: np.ndarray, overlap: int = 0
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join the spans of one owner that share `overlap` bytes; at 0, also those that only touch.
+
+    They are sorted, and later owners' lie later.
+    """
     reach = np.maximum.accumulate(end)
     opens = arrays.changes(owner)
-    opens[1:] |= start[1:] > reach[:-1]
+    opens[1:] |= start[1:] + overlap > reach[:-1]
     return owner[opens], start[opens], reach[np.roll(opens, -1)]
 
 
-def _maximal_runs(spans: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _maximal_runs(spans: pa.Array, bounds: np.ndarray, overlap: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row of each run that the spans cover, and its start and end among the bytes of all rows."""
     row = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0))
-    return _merge_spans(row, *(edge.to_numpy() + bounds[row] for edge in spans.flatten().flatten()))
+    return _merge_spans(row, *(edge.to_numpy() + bounds[row] for edge in spans.flatten().flatten()), overlap)
 
 
 def _whole_characters(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
