@@ -20,23 +20,25 @@ from pyspark.sql import functions as F
 
 from roadledger.llm.arrays import small_batches
 from roadledger.llm.dom import HEADINGS, RUNNING_TEXT, Element, Page, PageReader, fingerprint
-from roadledger.llm.frames import unused_name, with_computed
-from roadledger.sources.workspace import materialize
+from roadledger.llm.frames import content_key, unused_name, with_computed
+from roadledger.operators.joins import join_on_key, store_totals
+from roadledger.sources.workspace import freeing_shuffles, materialize
 
 _ATTENUATION = 0.9
-_LEAST_SHARE_OF_PAGES = 0.01
 _TEMPLATE_TEXT_WEIGHT = 0.1
 # The length of the path to a child of `body`: the host, `html`, `body` and the child itself.
 _TOP_LEVEL = 4
 _OUTLINE = pa.schema({
+    "page": pa.binary(),
     "host": pa.string(),
     "digest": pa.int64(),
     "nodes": pa.list_(pa.struct({"path": pa.list_(pa.int64()), "style": pa.int64()})),
     "texts": pa.list_(pa.struct({"node": pa.int64(), "text": pa.int64(), "chars": pa.int64()})),
+    "undecided": pa.list_(pa.int64()),
 })
 _OUTLINE_COLUMNS = (
-    "host string, digest long, nodes array<struct<path: array<long>, style: long>>, "
-    "texts array<struct<node: long, text: long, chars: long>>"
+    "page binary, host string, digest long, nodes array<struct<path: array<long>, style: long>>, "
+    "texts array<struct<node: long, text: long, chars: long>>, undecided array<long>"
 )
 
 
@@ -54,8 +56,24 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
     `importance` blends them, the more towards presentation the more styles there are. Pages of a host
     with the same text count once, so that copies do not look like a template.
     """
-    hosted = pages.select(host_of("url").alias("host"), "html").where("host != ''")
-    outlines = materialize(hosted.mapInArrow(_outlines, _OUTLINE_COLUMNS).dropDuplicates(["host", "digest"]))
+    return _merged(_stored_outlines(pages, use_markup=False))
+
+
+def _page_key() -> Column:
+    return content_key(host_of("url"), "html")
+
+
+def _stored_outlines(pages: DataFrame, use_markup: bool) -> DataFrame:
+    """The nodes and texts of each row that has a host, under a `page` key that its exact copies share.
+
+    `undecided` are the nodes over the text that the markup leaves. No other node can change the main text.
+    """
+    hosted = pages.select(_page_key().alias("page"), host_of("url").alias("host"), "html").where("host != ''")
+    return materialize(hosted.mapInArrow(lambda batches: _outlines(batches, use_markup), _OUTLINE_COLUMNS))
+
+
+def _merged(outlines: DataFrame) -> DataFrame:
+    outlines = outlines.drop("page", "undecided").dropDuplicates(["host", "digest"])
 
     styles = outlines.select("host", F.inline("nodes")).groupBy("host", "path", "style").count()
     nodes = styles.groupBy("host", "path").agg(
@@ -85,16 +103,19 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
     return tree.select("host", "node", "pages", "host_pages", "presentation", "content", importance.alias("importance"))
 
 
-def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _outlines(batches: Iterator[pa.RecordBatch], use_markup: bool) -> Iterator[pa.RecordBatch]:
     reader = PageReader()
     for batch in small_batches(batches, "html"):
         rows = []
-        for host, markup in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
+        for key, host, markup in zip(*(batch[column].to_pylist() for column in ("page", "host", "html"))):
             page = reader.read(host, markup or "")
             styles = {element.path: hash(tuple(element.children)) for element in page.elements}
             texts = {(element.path[-1], fingerprint(text), len(text)) for element, text in page.blocks}
             digest = hash((*sorted(texts), *styles.values()))
-            rows.append({"host": host, "digest": digest, "nodes": list(styles.items()), "texts": list(texts)})
+            blocks = _outside_furniture(page) if use_markup else page.blocks
+            undecided = {node for element, _ in blocks for node in element.path}
+            row = key, host, digest, list(styles.items()), list(texts), list(undecided)
+            rows.append(dict(zip(_OUTLINE.names, row)))
         yield pa.RecordBatch.from_pylist(rows, _OUTLINE)
 
 
@@ -103,20 +124,18 @@ def extract_main_text(
 ) -> DataFrame:
     """Replace each row's `html` by its main `text`, with the tree of the host in its `url`.
 
-    A branch is removed if it is on at least `least_pages` distinct pages and one in a hundred of its
-    host's, and both its importance and its content's are below `threshold`. A page's longest body of
-    text always stays. `use_markup=False` leaves the decision to the tree alone.
+    A branch is removed if it is on at least `least_pages` distinct pages, however many its host has,
+    and both its importance and its content's are below `threshold`. A page's longest body of text
+    always stays. `use_markup=False` leaves the decision to the tree alone.
 
     Character references are decoded, white space in a block becomes one space, and blocks are joined
     by line feeds. Null or textless `html` gives an empty text, and a row without a host has no tree.
     Each row gives one row, repeated or not, with its other columns; one named `text` is replaced. An
     empty table gives an empty result.
     """
-    common = F.col("pages") >= F.greatest(F.lit(least_pages), F.col("host_pages") * _LEAST_SHARE_OF_PAGES)
-    noise = site_style_tree(pages).where(common & (F.greatest("importance", "content") < threshold))
-    host, template = unused_name(pages, "host"), unused_name(pages, "template")
-    # Stored, the templates have a known size: Spark broadcasts few, and splits a large host's pages otherwise.
-    templates = materialize(noise.groupBy("host").agg(F.collect_list("node")).toDF(host, template))
+    key, host, template = (unused_name(pages, name) for name in ("page", "host", "template"))
+    with freeing_shuffles(pages.sparkSession):
+        templates = _templates(_stored_outlines(pages, use_markup), threshold, least_pages).toDF(key, template)
     reader = PageReader()
 
     def extract(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -124,10 +143,20 @@ def extract_main_text(
         texts = [main_text(reader.read(own, markup or ""), set(nodes or ()), use_markup) for own, markup, nodes in rows]
         return [pa.array(texts, pa.string())]
 
-    joined = pages.withColumn(host, host_of("url")).join(templates, host, "left")
+    joined = pages.withColumn(key, _page_key()).join(templates, key, "left").drop(key).withColumn(host, host_of("url"))
     return with_computed(joined, "html", extract, "text string", ["html", host, template])
 
 
+def _templates(outlines: DataFrame, threshold: float, least_pages: int) -> DataFrame:
+    """Each `page` with those of its undecided nodes that have little importance, so no list outgrows its page."""
+    noise = _merged(outlines).where((F.col("pages") >= least_pages) & (F.greatest("importance", "content") < threshold))
+    noise, common = store_totals(noise.select("host", "node", F.col("pages").alias("n_rows")), ["host", "node"])
+    placed = outlines.select("page", "host", F.explode("undecided").alias("node"))
+    found = join_on_key(placed, noise.drop("n_rows"), ["host", "node"], left_hot=common)
+    # Stored, the templates have a known size: Spark broadcasts few, and splits the copies of a page otherwise.
+    return materialize(found.groupBy("page").agg(F.collect_set("node")))
+
+
 def main_text(page: Page, template: set[int], use_markup: bool) -> str:
     """The page's blocks outside its furniture and outside the `template` branches of its site."""
     blocks = _outside_furniture(page) if use_markup else page.blocks

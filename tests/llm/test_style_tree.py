@@ -6,6 +6,7 @@ import pytest
 
 from roadledger.llm.dom import PageReader
 from roadledger.llm.style_tree import extract_main_text, main_text, site_style_tree
+from roadledger.operators import joins
 from tests.llm.building import in_any_order, prose, table
 
 PAGE = "page_id long, url string, html string"
@@ -35,6 +36,16 @@ def test_the_tree_alone_removes_a_template_that_the_markup_hides(spark, as_on_a_
     assert {(row.host, row.host_pages) for row in tree} == {("a.example", 60), ("b.example", 25)}
 
 
+@pytest.mark.parametrize("use_markup", [False, True])
+def test_a_small_section_of_a_large_host_loses_its_template(spark, as_on_a_cluster, monkeypatch, use_markup):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 30)
+    rows = unmarked_site("a.example", 60)
+    rows += [(n, f"https://a.example/{n}", f"<section>Item {n}</section>", f"Item {n}") for n in range(60, 6200)]
+    pages = table(spark, rows, f"{PAGE}, expected string")
+    texts = extract_main_text(pages, use_markup=use_markup).select("page_id", "text").collect()
+    assert sorted(texts) == [(n, expected) for n, _, _, expected in rows]
+
+
 def test_copies_of_a_page_and_odd_rows(spark):
     copied = "<div>One</div><div>Two</div>"
     rows = [(1, "http://c.example/", copied)] * 9 + [
