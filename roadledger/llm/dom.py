@@ -43,8 +43,8 @@ _FURNITURE_WORDS = frozenset(
     replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 
-# Elements nested deeper than this count as part of their ancestor. Their text is kept.
-_DEEPEST = 48
+# A deeper element keeps its own kind, parent and node, but its path names only its outermost ancestors.
+_LONGEST_PATH = 48
 
 
 class Kind(NamedTuple):
@@ -65,7 +65,7 @@ class Element:
 
     def __init__(self, tag: str, kind: Kind, parent: Element | None, node: int) -> None:
         self.tag, self.kind, self.parent = tag, kind, parent
-        self.path = (*parent.path, node) if parent else (node,)
+        self.path = (*parent.path[: _LONGEST_PATH - 1], node) if parent else (node,)
         self.children: list[int] = []
         self.siblings: dict[str, int] = {}
 
@@ -156,7 +156,7 @@ class PageReader:
         kind = self._kinds.get((tag, attributes)) or self._kinds.setdefault((tag, attributes), _kind(tag, attributes))
         if kind.hidden or (tag not in _BLOCKS and kind.named_furniture):
             return Element(tag, kind._replace(hidden=True), None, 0)
-        if tag not in _BLOCKS or len(parent.path) >= _DEEPEST:
+        if tag not in _BLOCKS:
             return parent
         # Paragraphs and list items are one node however many there are; containers go by their position.
         place = parent.siblings[kind.label] = 0 if tag in RUNNING_TEXT else parent.siblings.get(kind.label, 0) + 1

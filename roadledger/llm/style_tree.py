@@ -126,7 +126,8 @@ def extract_main_text(
 
     A branch is removed if it is on at least `least_pages` distinct pages, however many its host has,
     and both its importance and its content's are below `threshold`. A page's longest body of text
-    always stays. `use_markup=False` leaves the decision to the tree alone.
+    always stays. `use_markup=False` leaves the decision to the tree alone. Markup counts at any depth;
+    from 47 levels down, the tree judges each element by its own text instead of by its whole branch.
 
     Character references are decoded, white space in a block becomes one space, and blocks are joined
     by line feeds. Null or textless `html` gives an empty text, and a row without a host has no tree.
@@ -165,12 +166,17 @@ def main_text(page: Page, template: set[int], use_markup: bool) -> str:
         weights[element.path] += len(text) * (_TEMPLATE_TEXT_WEIGHT if element.path[-1] in template else 1)
     body = max(weights, key=weights.get, default=())
     removed = template.difference(body)
+    holders = (element for element, _ in blocks if element.path == body)
+    container, in_container = next(holders).parent.path if len(body) > _TOP_LEVEL else None, set()
+    for element in page.elements[1:]:
+        if element.parent in in_container or element.parent.path == container:
+            in_container.add(element)
 
     def belongs_to_body(element: Element) -> bool:
         """A heading or plain paragraph in the body's container may recur on many pages and still be text."""
-        beside = len(element.path) == len(body) and element.kind.label in RUNNING_TEXT
-        in_container = len(body) > _TOP_LEVEL and element.path[: len(body) - 1] == body[:-1]
-        return in_container and (beside or element.tag in HEADINGS)
+        if element not in in_container:
+            return False
+        return element.tag in HEADINGS or (element.parent.path == container and element.kind.label in RUNNING_TEXT)
 
     return "\n".join(text for element, text in blocks if removed.isdisjoint(element.path) or belongs_to_body(element))
 

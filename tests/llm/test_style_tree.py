@@ -95,3 +95,26 @@ def test_copies_of_a_page_and_odd_rows(spark):
 )
 def test_a_lone_page_is_read_by_its_markup(html, text):
     assert main_text(PageReader().read("lone.example", html), set(), use_markup=True) == text
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<p>body</p><footer>end</footer>",
+        "<nav>menu</nav><p>body</p><div class=ad>buy</div><div id=comments><p>rant</div>",
+        "<div>unlabelled</div><article><p>body</article>",
+    ],
+)
+def test_markup_counts_under_60_unclosed_divs(html):
+    page = PageReader().read("deep.example", "<div>" * 60 + html)
+    assert main_text(page, set(), use_markup=True) == "body"
+    assert max(len(element.path) for element in page.elements) <= 48
+
+
+def test_the_tree_removes_a_template_under_60_unclosed_divs(spark):
+    draw = random.Random(1)
+    menu, notice, articles = prose(draw, 6), prose(draw, 20), [prose(draw, 40) for _ in range(8)]
+    layout = "<div>" * 60 + "<div>{}</div><div><p>{}<p>Thanks.</div><div><p>{}</div>"
+    rows = [(n, f"https://deep.example/{n}", layout.format(menu, text, notice)) for n, text in enumerate(articles)]
+    texts = extract_main_text(table(spark, rows, PAGE), use_markup=False).select("page_id", "text").collect()
+    assert sorted(texts) == [(n, f"{text}\nThanks.") for n, text in enumerate(articles)]
