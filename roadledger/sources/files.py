@@ -45,12 +45,26 @@ def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
         stream.close()
 
 
+def move(spark: SparkSession, written: str, path: str) -> None:
+    """Give something that this library has written its final name, which must be free."""
+    system, source = _resolve(spark, written)
+    _, target = _resolve(spark, path)
+    if system.exists(target) or not system.rename(source, target):
+        raise FileExistsError(f"{written} could not become {path}")
+
+
 def input_files(rows: DataFrame) -> list[str]:
     """The files that the rows are read from, fetched in one call and spelt like `qualified` paths."""
     listing = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", rows._jdf.inputFiles())
     return [re.sub(":/+", ":/", name, count=1) for name in listing.splitlines()]
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and the host that Spark takes it to have."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """One spelling for all the ways to name a path."""
     system, location = _resolve(spark, path)
