@@ -1,7 +1,8 @@
 """Operators that prepare text and embeddings for training language models.
 
 Nothing else in the library depends on this subpackage. Its task code travels with the jobs, so
-executors need NumPy and PyArrow (and `tokenizers` for packing) but not the library itself.
+executors need NumPy and PyArrow (and, for work on tokens, `tokenizers`, `sentencepiece` and `zstandard`)
+but not the library itself.
 """
 
 import sys

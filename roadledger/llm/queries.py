@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadledger.llm.alignment import align_tokenizers
 from roadledger.llm.chat import format_chats
 from roadledger.llm.forest import nearest_neighbours
 from roadledger.llm.frames import byte_count
@@ -17,9 +18,11 @@ from roadledger.llm.packing import pack
 from roadledger.llm.quality import score_quality, train_quality_model
 from roadledger.llm.repeats import remove_repeats
 from roadledger.llm.style_tree import extract_main_text
+from roadledger.llm.token_files import read_token_files, write_token_files
 from roadledger.llm.tokens import token_pieces
 from roadledger.llm.voronoi import quantised, top_inner_products
 from roadledger.sources.parquet import scan_table
+from roadledger.sources.workspace import new_folder
 
 SEQUENCE_LENGTH = 2048
 SOURCE_WEIGHTS, MIX_BUDGET = (3, 1, 2), 1.5
@@ -29,9 +32,14 @@ def read(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataF
     return scan_table(spark, f"{data_dir}/{table}.parquet").select(*columns)
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A tokenizer's file in `folder`, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def word_tokenizer_file(folder: str | None = None) -> str:
-    """The word-level BPE definition in `folder`, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    """The word-level BPE definition that sequences are packed with."""
+    return tokenizer_file("word_bpe_49k.json", folder)
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -108,3 +116,23 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document for a mix of 150% of the corpus, with no word more than twice."""
     mix = mix_sources(read(spark, data_dir, "documents", "doc_id", "text", "source"), SOURCE_WEIGHTS, MIX_BUDGET)
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, how its byte-level and its SentencePiece tokens line up, with a digest of their groups."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", groups).otherwise(F.sha2(groups, 256))
+
+    a_file, b_file = (tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = align_tokenizers(read(spark, data_dir, "documents", "doc_id", "text"), a_file, b_file, digest)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
+
+
+def stored_token_ids(
+    spark: SparkSession, data_dir: str, path: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as bit-packed token files, and give each one's place, length and checksum as read back."""
+    documents, path = read(spark, data_dir, "documents", "doc_id", "text"), path or new_folder(spark, "tokens")
+    write_token_files(documents, path, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=2)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

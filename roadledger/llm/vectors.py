@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from roadledger.llm import arrays
 
 
+def is_finite(vector: str) -> Column:
+    """Whether a vector has no null or non-finite part; null for a null vector."""
+    return F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+
+
 def finite_vectors(rows: DataFrame) -> DataFrame:
     """`vec_id` and `vector` of the rows that have an id and an `embedding` without null or non-finite parts.
 
     An id that is repeated stands for the least of its vectors.
     """
-    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    usable = rows.where(F.col("vec_id").isNotNull() & finite)
+    usable = rows.where(F.col("vec_id").isNotNull() & is_finite("embedding"))
     return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("vector"))
 
 
