@@ -9,16 +9,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger import queries
-from roadledger.jobs import gold, incremental, quarantine, refresh, silver, updates
+from roadledger.jobs import catalog, gold, incremental, quarantine, refresh, silver, updates
+from roadledger.operators.frames import literal_rows
 from roadledger.operators.ranking import preview
 from roadledger.plans import quality
 from roadledger.plans.drift import delivery_drift
+from roadledger.plans.records import accident_records
 from roadledger.plans.senders import sender_scorecard
 from roadledger.register import CSV_PATTERN, Register
 from roadledger.session import build_session
 from roadledger.sources.delimited import Dialect, scan_delimited
-from roadledger.sources.merge import KeyedTable
 from roadledger.sources.parquet import scan_table
+from roadledger.streaming.gold import stream_csv_to_gold
 from roadledger.streaming.run import StreamRun
 from roadledger.streaming.silver import stream_csv_to_silver
 from roadledger.tables import ACCIDENTS, REGISTER_TABLES, REVISIONS
@@ -42,7 +44,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """load the CSV files into Silver and publish all reports"""
-    result = refresh.run_csv_to_gold(spark, args.raw, args.silver, args.gold, args.pattern, _dialect(args))
+    folders = args.raw, args.silver, args.gold
+    result = refresh.run_csv_to_gold(spark, *folders, args.pattern, _dialect(args), args.buckets)
     _show("Rows before and after cleaning", result.row_counts, args)
     for table, rows in result.gold.items():
         _show(table.name, table.in_order(rows), args)
@@ -51,7 +54,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """load the CSV files into Silver"""
-    _show("Rows before and after cleaning", silver.build_silver(spark, _csv_files(spark, args), args.silver), args)
+    row_counts = silver.build_silver(spark, _csv_files(spark, args), args.silver, args.buckets)
+    _show("Rows before and after cleaning", row_counts, args)
 
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -79,26 +83,55 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """merge a delivery of accident files into Silver"""
     delivery = scan_delimited(spark, args.files, ACCIDENTS.columns, _dialect(args))
-    _show("Stored accidents", updates.merge_delivery(spark, delivery, args.silver).groupBy("origin").count(), args)
+    stored = updates.merge_delivery(spark, delivery, args.silver, args.gold)
+    _show("Stored accidents", stored.groupBy("origin").count(), args)
 
 
 def _revise(spark: SparkSession, args: argparse.Namespace) -> None:
     """apply revision messages to the people in Silver"""
     revisions = scan_table(spark, args.revisions, REVISIONS.columns)
-    if args.gold:
-        incremental.apply_revisions_to_gold(spark, revisions, args.silver, args.gold)
-    else:
-        updates.apply_revisions(spark, revisions, args.silver)
-    people = Register.from_silver(spark, args.silver).people("grav")
+    people = updates.apply_revisions(spark, revisions, args.silver, args.gold)
     _show("Stored people", people.groupBy("grav").count().orderBy("grav"), args)
 
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
     """merge CSV files of all four tables into Silver and update the reports from what changed"""
-    incremental.merge_delivery_into_gold(spark, _csv_files(spark, args), args.silver, args.gold)
+    updates.merge_files(spark, _csv_files(spark, args), args.silver, args.gold)
     _show("Control totals", gold.control_totals(gold.read_gold(spark, args.gold)), args)
 
 
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """take delivered files back out of Silver and the reports"""
+    names = literal_rows(spark, [(name,) for name in args.names], {"file_name": "string"})
+    changed = updates.withdraw_files(spark, names, args.silver, args.gold)
+    _show("Changed rows", changed.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome"), args)
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """bring the reports in line with Silver and list the figures that were wrong"""
+    wrong = incremental.reconcile_gold(spark, args.silver, args.gold)
+    _show(f"{wrong.count()} figures corrected", wrong.orderBy(wrong.columns), args)
+
+
+def _catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """make Silver ready for other tools and describe its columns"""
+    _show("Catalog", catalog.publish_catalog(spark, args.silver, args.gold), args)
+
+
+def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """show all that Silver holds on some accidents"""
+    numbers = literal_rows(spark, [(number,) for number in args.numbers], {"num_acc": "string"})
+    records = accident_records(Register.from_silver(spark, args.silver), numbers)
+    _show("Records", records.orderBy("num_acc", "table_name", "child_id"), args)
+
+
+def _status(spark: SparkSession, args: argparse.Namespace) -> None:
+    """show Silver's version and figures, and whether the reports are behind it"""
+    figures = silver.load_figures(Register.from_silver(spark, args.silver))
+    _show(f"Silver version {gold.silver_version(spark, args.silver)}", figures, args)
+    print("Gold is behind Silver" if incremental.is_stale(spark, args.silver, args.gold) else "Gold is up to date")
+
+
 def _drift(spark: SparkSession, args: argparse.Namespace) -> None:
     """compare the CSV files with Silver before merging them"""
     drift = delivery_drift(Register.from_silver(spark, args.silver), _csv_files(spark, args))
@@ -113,20 +146,25 @@ def _senders(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _reissue(spark: SparkSession, args: argparse.Namespace) -> None:
     """replace one year in Silver by its reissued CSV files"""
-    print(f"{updates.replace_year(spark, _csv_files(spark, args), args.year, args.silver).count()} accidents reissued")
+    reissued = updates.replace_year(spark, _csv_files(spark, args), args.year, args.silver, args.gold)
+    print(f"{reissued.count()} accidents reissued")
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """gather the small files that merges and streams leave in Silver's partitioned tables"""
-    for spec in REGISTER_TABLES:
-        if spec.partition_by:
-            KeyedTable.in_silver(spark, args.silver, spec).compact()
+    """write pending changes into Silver's tables and gather the small files that merges and streams leave"""
+    updates.compact_silver(spark, args.silver, args.gold)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """keep the accidents in Silver current as files arrive"""
+    run, dialect = StreamRun(args.progress, args.interval), _dialect(args)
+    stream_csv_to_silver(spark, args.files, args.silver, run, dialect=dialect, gold_dir=args.gold).awaitTermination()
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """keep all of Silver and all reports current as files of the four tables arrive"""
     run = StreamRun(args.progress, args.interval)
-    stream_csv_to_silver(spark, args.files, args.silver, run, dialect=_dialect(args)).awaitTermination()
+    stream_csv_to_gold(spark, args.raw, args.silver, args.gold, run, args.pattern, _dialect(args)).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -157,20 +195,30 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--lenient", action="store_true", help="accept padded integers and decimal commas")
         return sub
 
-    add(_run, "raw", "silver", "gold")
-    add(_silver, "raw", "silver")
+    def add_change(command: Callable, *folders: str) -> argparse.ArgumentParser:
+        sub = add(command, *folders)
+        sub.add_argument("--gold", help="also update the reports in this folder")
+        return sub
+
+    for load in (add(_run, "raw", "silver", "gold"), add(_silver, "raw", "silver")):
+        load.add_argument("--buckets", type=int, help="cut Silver into this many buckets, so that joins need no shuffle")
     add(_gold, "silver", "gold")
+    add(_status, "silver", "gold")
+    add(_reconcile, "silver", "gold")
     add(_look, "raw")
     add(_quarantine, "raw", "quarantine")
-    add(_merge, "files", "silver")
-    add(_revise, "revisions", "silver").add_argument("--gold", help="also update the reports in this folder")
-    add(_deliver, "raw", "silver", "gold")
     add(_senders, "raw")
     add(_drift, "raw", "silver")
-    add(_reissue, "raw", "silver").add_argument("year", type=int, help="the year to replace")
-    add(_compact, "silver")
-    stream = add(_stream, "files", "silver", "progress")
-    stream.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
+    add(_deliver, "raw", "silver", "gold")
+    add(_withdraw, "silver", "gold").add_argument("names", nargs="+", help="names of files given to deliver")
+    add_change(_merge, "files", "silver")
+    add_change(_revise, "revisions", "silver")
+    add_change(_reissue, "raw", "silver").add_argument("year", type=int, help="the year to replace")
+    add_change(_compact, "silver")
+    add_change(_catalog, "silver")
+    add(_fetch, "silver").add_argument("numbers", nargs="+", help="accident numbers")
+    for stream in (add_change(_stream, "files", "silver", "progress"), add(_follow, "raw", "silver", "gold", "progress")):
+        stream.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
     query = add(_query, "data")
     query.add_argument("name", choices=_named_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("--output", help="store the result in this new folder instead of printing its head")

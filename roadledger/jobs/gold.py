@@ -14,9 +14,11 @@ from roadledger.operators.frames import reuse, side_by_side, union_all
 from roadledger.plans import reports
 from roadledger.register import Register
 from roadledger.sources import files
+from roadledger.sources.commits import TableFolder
 from roadledger.sources.parquet import scan_table, store_table, write_table
+from roadledger.tables import REGISTER_TABLES
 
-_BALANCE, _VERSION = "_balance", "_version-"
+_BALANCE, _VERSION = "_balance/tally", "_silver-version-"
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,8 @@ class GoldTable:
     largest_first: bool = True
 
     def in_order(self, rows: DataFrame) -> DataFrame:
-        return rows.orderBy(*([F.desc(self.measure)] if self.largest_first else []), *self.key)
+        """A report has a row per code or pair of codes, so it is sorted as one file, without sampling for ranges."""
+        return rows.repartition(1).sortWithinPartitions(*([F.desc(self.measure)] * self.largest_first), *self.key)
 
     def store(self, rows: DataFrame, gold_dir: str) -> DataFrame:
         """Replace the table with the report's rows and return them as stored."""
@@ -81,50 +84,51 @@ def build_gold(spark: SparkSession, silver: Register, gold_dir: str) -> dict[Gol
     Silver is scanned and joined once. What is cached between the reports is the tally, whose size
     depends on the code lists and not on the number of accidents.
     """
-    with reuse(reports.tally(silver)) as tally:
-        store_balance(tally, gold_dir)
-        return publish_all(tally, gold_dir)
+    if silver.silver_dir is None:
+        return publish_all(reports.tally(silver), gold_dir)
+    # Silver is opened anew, after its version is taken, so that the version is never newer than the rows.
+    version = silver_version(spark, silver.silver_dir)
+    return publish_all(reports.tally(Register.from_silver(spark, silver.silver_dir)), gold_dir, version)
 
 
-def publish_all(tally: DataFrame, gold_dir: str) -> dict[GoldTable, DataFrame]:
-    """Replace all Gold tables by the reports of one tally, and return them as stored."""
-    with nullcontext() if tally.is_cached else reuse(tally):
-        stored = side_by_side(tally.sparkSession, lambda table: table.publish(tally, gold_dir), GOLD_TABLES)
-    return dict(zip(GOLD_TABLES, stored))
+def publish_all(
+    tally: DataFrame, gold_dir: str, version: str | None = None, tables: Sequence[GoldTable] = GOLD_TABLES
+) -> dict[GoldTable, DataFrame]:
+    """Replace the Gold tables by the reports of one tally, and return them as stored.
 
+    The tally is kept as Gold's balance. The `version` of Silver that it counts is noted last, so a
+    balance that has one is whole, and so are the tables that were published with it.
+    """
+    spark, balance = tally.sparkSession, f"{gold_dir}/{_BALANCE}"
 
-def read_gold(spark: SparkSession, gold_dir: str) -> dict[GoldTable, DataFrame]:
-    return {table: scan_table(spark, f"{gold_dir}/{table.name}") for table in GOLD_TABLES}
+    def write(table: GoldTable | None) -> DataFrame | None:
+        return table.publish(tally, gold_dir) if table else write_table(tally.repartition(1), balance)
 
+    with nullcontext() if tally.is_cached else reuse(tally):
+        _, *stored = side_by_side(spark, write, [None, *tables])
+    if version:
+        files.touch(spark, f"{balance}/{_VERSION}{version}")
+    return dict(zip(tables, stored))
 
-def store_balance(settled: DataFrame, gold_dir: str, open_numbers: DataFrame | None = None) -> None:
-    """Keep the tally of all accidents but those with the `open_numbers`, for later changes to start from.
 
-    Two folders take turns, and a marker that is written last makes one current, so a stop loses nothing.
-    """
-    spark = settled.sparkSession
-    version = _balance_version(spark, gold_dir) + 1
-    folder = f"{gold_dir}/{_BALANCE}/{version % 2}"
-    rows = settled.withColumn("num_acc", F.lit(None).cast("string"))
-    write_table(rows if open_numbers is None else union_all([rows, open_numbers]), folder)
-    files.touch(spark, f"{folder}/{_VERSION}{version}")
+def read_gold(spark: SparkSession, gold_dir: str) -> dict[GoldTable, DataFrame]:
+    return {table: scan_table(spark, f"{gold_dir}/{table.name}") for table in GOLD_TABLES}
 
 
-def has_balance(spark: SparkSession, gold_dir: str) -> bool:
-    return _balance_version(spark, gold_dir) > 0
+def silver_version(spark: SparkSession, silver_dir: str) -> str:
+    return TableFolder(spark, silver_dir).version(REGISTER_TABLES)
 
 
-def read_balance(spark: SparkSession, gold_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The open accident numbers, and the tally of all other accidents."""
-    if not (version := _balance_version(spark, gold_dir)):
-        raise ValueError(f"build all Gold tables in {gold_dir} before updating them")
-    rows = scan_table(spark, f"{gold_dir}/{_BALANCE}/{version % 2}")
-    return rows.select("num_acc").dropna(), rows.where(F.isnull("num_acc")).drop("num_acc")
+def is_built(spark: SparkSession, gold_dir: str) -> bool:
+    """Whether all Gold tables have ever been published to the folder, or begun to be."""
+    return files.exists(spark, f"{gold_dir}/{_BALANCE.partition('/')[0]}")
 
 
-def _balance_version(spark: SparkSession, gold_dir: str) -> int:
-    names = (name for turn in (0, 1) for name in files.list_names(spark, f"{gold_dir}/{_BALANCE}/{turn}"))
-    return max((int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION)), default=0)
+def read_balance(spark: SparkSession, gold_dir: str, version: str) -> DataFrame | None:
+    """The tally of that version of Silver, if it is the one that Gold was last published from."""
+    if not files.exists(spark, f"{gold_dir}/{_BALANCE}/{_VERSION}{version}"):
+        return None
+    return scan_table(spark, f"{gold_dir}/{_BALANCE}")
 
 
 def as_figures(report: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -21,8 +21,7 @@ def quarantine_rejected_rows(spark: SparkSession, raw: Register, quarantine_dir:
 
     def store(spec: TableSpec) -> DataFrame:
         stored = store_table(rejected_rows(raw.raw(spec), spec), f"{quarantine_dir}/{spec.name}")
-        child_id = F.col(spec.key[1]) if len(spec.key) > 1 else F.lit(None).cast("string")
-        return stored.select(F.lit(spec.name).alias("table_name"), "num_acc", child_id.alias("child_id"), "reason")
+        return stored.select(*spec.row_names(), "reason")
 
     rejected = union_all(side_by_side(spark, store, REGISTER_TABLES))
     return rejected.groupBy(*rejected.columns).agg(F.count("*").alias("n_rows"))

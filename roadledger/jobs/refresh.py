@@ -39,7 +39,8 @@ def run_csv_to_gold(
     gold_dir: str,
     pattern: str = CSV_PATTERN,
     dialect: Dialect = STRICT,
+    buckets: int | None = None,
 ) -> Refresh:
     """Load the CSV files of `raw_dir` into Silver and publish the reports from it, replacing earlier output."""
-    row_counts = build_silver(spark, Register.from_csv(spark, raw_dir, pattern, dialect), silver_dir)
+    row_counts = build_silver(spark, Register.from_csv(spark, raw_dir, pattern, dialect), silver_dir, buckets)
     return Refresh(row_counts, build_gold(spark, Register.from_silver(spark, silver_dir), gold_dir))

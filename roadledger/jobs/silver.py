@@ -8,38 +8,66 @@ from pyspark.sql import functions as F
 from roadledger.functions.numbers import total
 from roadledger.operators.cleaning import TableSpec, derive
 from roadledger.operators.dedupe import dedupe_counting
-from roadledger.operators.frames import literal_rows, side_by_side, union_all
+from roadledger.operators.frames import JOBS_AT_ONCE, estimated_bytes, literal_rows, side_by_side, union_all
+from roadledger.plans.reports import headline_counts
 from roadledger.register import Register
+from roadledger.sources.commits import TableFolder
 from roadledger.sources.files import qualified
-from roadledger.sources.merge import KeyedTable
-from roadledger.tables import REGISTER_TABLES
+from roadledger.tables import PEOPLE, REGISTER_TABLES
 
 _COUNT_COLUMNS = {"table_name": "string", "raw_rows": "bigint", "clean_rows": "bigint", "dropped_rows": "bigint"}
+_BUCKET_BYTES, _FEWEST_BUCKETS, _MOST_BUCKETS = 128 * 1024 * 1024, 4, 100_000
 
 
-def build_silver(spark: SparkSession, raw: Register, silver_dir: str) -> DataFrame:
-    """Replace the four Silver tables, and return each one's rows before and after cleaning.
+def build_silver(
+    spark: SparkSession, raw: Register, silver_dir: str, buckets: int | None = None, at_once: int = JOBS_AT_ONCE
+) -> DataFrame:
+    """Replace the four Silver tables as one unit, and return each one's rows before and after cleaning.
 
-    Tables are cleaned independently, so orphans are stored too. Every input is opened before anything
-    is replaced, and is read only once: the counts are taken during the write.
+    If the load fails, readers keep the last complete one. Tables are cleaned independently, `at_once`
+    at a time, so orphans are stored too. Every input is read only once: the counts are taken meanwhile.
+
+    Files hold ranges of accident numbers, which suits a Silver that is kept current by merges. With
+    `buckets`, all tables are first cut into that many buckets of the accident number, which suits one
+    that is mostly reported from: their joins then need no shuffle, but new accidents reach every bucket.
     """
-    sources = dict(zip(REGISTER_TABLES, side_by_side(spark, raw.source, REGISTER_TABLES)))
+    counts = {spec: Observation() for spec in REGISTER_TABLES}
+    cleaned = side_by_side(spark, lambda spec: _clean_counting(raw.source(spec), spec, counts[spec]), REGISTER_TABLES)
+    TableFolder(spark, silver_dir).load(dict(zip(REGISTER_TABLES, cleaned)), buckets, at_once)
+    sizes = ((spec.name, seen.get.get("raw", 0), seen.get.get("clean", 0)) for spec, seen in counts.items())
+    return literal_rows(spark, [(name, read, kept, read - kept) for name, read, kept in sizes], _COUNT_COLUMNS)
 
-    def load(spec: TableSpec) -> tuple[str, int, int, int]:
-        raw_rows, clean_rows = _store_counting(sources[spec], spec, silver_dir)
-        return spec.name, raw_rows, clean_rows, raw_rows - clean_rows
 
-    return literal_rows(spark, side_by_side(spark, load, REGISTER_TABLES), _COUNT_COLUMNS)
+def buckets_for(raw: Register) -> int:
+    """A number of buckets that suits the size of the files of the people, the largest table."""
+    return min(max(estimated_bytes(raw.source(PEOPLE)) // _BUCKET_BYTES, _FEWEST_BUCKETS), _MOST_BUCKETS)
 
 
 def store_silver_table(raw: Register, spec: TableSpec, silver_dir: str) -> DataFrame:
     """Replace one Silver table and return it as stored. A table that already lies there is left as it is."""
     rows = raw.table(spec)
     spark = rows.sparkSession
-    table = KeyedTable.in_silver(spark, silver_dir, spec)
     if raw.silver_dir is None or qualified(spark, raw.silver_dir) != qualified(spark, silver_dir):
-        table.replace(rows)
-    return table.current()
+        TableFolder(spark, silver_dir).load({spec: rows})
+    return Register.from_silver(spark, silver_dir).source(spec)
+
+
+def load_figures(silver: Register) -> DataFrame:
+    """Each table's `n_rows` and `n_orphans`, the rows without an accident, beside the register's deaths, `nb_tues`.
+
+    Tables that are incomplete, or that come from different loads, stand out in these figures.
+    """
+    known = silver.accidents().withColumn("known", F.lit(True))
+    deaths = headline_counts(silver).select("nb_tues").scalar()
+
+    def figures(spec: TableSpec) -> DataFrame:
+        numbers = silver.table(spec, []).groupBy("num_acc").count().join(known, "num_acc", "left")
+        orphans = F.when(F.isnull("known"), F.col("count"))
+        return numbers.agg(
+            F.lit(spec.name).alias("table_name"), total("count").alias("n_rows"), total(orphans).alias("n_orphans")
+        )
+
+    return union_all(map(figures, REGISTER_TABLES)).withColumn("nb_tues", deaths)
 
 
 def partition_sizes(silver: Register) -> DataFrame:
@@ -53,8 +81,8 @@ def partition_sizes(silver: Register) -> DataFrame:
     return union_all(map(sizes, REGISTER_TABLES))
 
 
-def _store_counting(raw: DataFrame, spec: TableSpec, silver_dir: str) -> tuple[int, int]:
-    """Clean and store a table; return the rows read and the rows stored.
+def _clean_counting(raw: DataFrame, spec: TableSpec, counts: Observation) -> DataFrame:
+    """A cleaned table that tells `counts` its `raw` and its `clean` rows when it is written.
 
     A metric taken at the scan would count rows twice when a lost executor's scans are redone. So the
     counts cross the shuffle as data, the invalid rows as one extra group, and are observed in the
@@ -62,9 +90,6 @@ def _store_counting(raw: DataFrame, spec: TableSpec, silver_dir: str) -> tuple[i
     """
     valid = spec.is_valid()
     masked = raw.select(valid.alias("_valid"), *(F.when(valid, F.col(name)).alias(name) for name in spec.columns))
-    counts = Observation()
     groups = dedupe_counting(masked, ["_valid", *spec.key], "_rows")
     groups = groups.observe(counts, total("_rows").alias("raw"), F.count_if("_valid").alias("clean"))
-    cleaned = derive(groups.where("_valid").select(*spec.columns), spec)
-    KeyedTable.in_silver(raw.sparkSession, silver_dir, spec).replace(cleaned)
-    return counts.get.get("raw", 0), counts.get.get("clean", 0)
+    return derive(groups.where("_valid").select(*spec.columns), spec)

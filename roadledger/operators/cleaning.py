@@ -72,6 +72,11 @@ class TableSpec:
     def clean_columns(self) -> dict[str, str]:
         return {**self.columns, **{column.name: column.sql_type for column in self.derived}}
 
+    def row_names(self) -> list[Column]:
+        """What names a row in a list of several tables' rows: `table_name`, the key's first column and `child_id`."""
+        child_id = F.col(self.key[1]) if len(self.key) > 1 else F.lit(None).cast("string")
+        return [F.lit(self.name).alias("table_name"), F.col(self.key[0]), child_id.alias("child_id")]
+
     def is_valid(self) -> Column:
         """Whether a row passes every rule; never null."""
         return reduce(operator.and_, (rule.holds() for rule in self.rules), F.lit(True))

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+JOBS_AT_ONCE = 16
+
 
 @contextmanager
 def reuse(rows: DataFrame) -> Iterator[DataFrame]:
@@ -36,9 +38,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+def side_by_side(
+    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item], at_once: int = JOBS_AT_ONCE
+) -> list[Result]:
     """Run a few independent Spark jobs at once, so that one's last tasks do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(items)) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
 
@@ -48,3 +52,18 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence[object]], columns:
     records = F.lit(json.dumps([dict(zip(columns, row, strict=True)) for row in rows]))
     record = ", ".join(f"`{name}`: {sql_type}" for name, sql_type in columns.items())
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(records, f"array<struct<{record}>>")))
+
+
+def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.sql(f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS `{name}`' for name, kind in columns.items())} LIMIT 0")
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with, without running anything. It is near for files, and far too high for joins."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_broadcast_by_spark(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast these rows of its own accord."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

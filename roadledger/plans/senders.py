@@ -11,15 +11,11 @@ from roadledger.operators.cleaning import TableSpec
 from roadledger.operators.frames import union_all
 from roadledger.operators.ranking import top_n
 from roadledger.register import CSV_PATTERN, csv_files_of
-from roadledger.sources.delimited import STRICT, Dialect, list_files, scan_with_origin
+from roadledger.sources.delimited import STRICT, Dialect, base_name, list_files, scan_with_origin
 from roadledger.sources.workspace import materialize
 from roadledger.tables import LOCATIONS, REGISTER_TABLES
 
 
-def base_name(path: Column) -> Column:
-    return F.substring_index(path, "/", -1)
-
-
 def sender_scorecard(
     spark: SparkSession,
     raw_dir: str,

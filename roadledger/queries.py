@@ -22,6 +22,7 @@ from roadledger.plans import (
     outcomes,
     plausibility,
     quality,
+    records,
     reports,
     revisions,
     territories,
@@ -77,6 +78,16 @@ def upsert_people_revisions(spark: SparkSession, data_dir: str, silver_dir: str
     return updates.apply_revisions(spark, Register.open(spark, data_dir).source(REVISIONS), silver_dir)
 
 
+def fetch_accident_records(spark: SparkSession, data_dir: str, silver_dir: str | None = None) -> DataFrame:
+    """Store Silver, unless given it, and look up all rows of the accidents in which a revision reports a death."""
+    given = Register.open(spark, data_dir)
+    silver_dir = given.silver_dir or silver_dir or new_folder(spark, "silver")
+    if given.silver_dir is None:
+        silver.build_silver(spark, given, silver_dir)
+    numbers = records.numbers_revised_to_fatal(given.source(REVISIONS))
+    return records.accident_records(Register.from_silver(spark, silver_dir), numbers)
+
+
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Store the rows that cleaning drops, with their reasons, and return their counts per key."""
     quarantine_dir = quarantine_dir or new_folder(spark, "quarantine")
@@ -87,11 +98,11 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str, quarantine_dir:
 
 
 def build_gold(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store Silver, unless given it, and all Gold tables, in `silver` and `gold`; return their control totals."""
+    """Store Silver in buckets, unless given it, and all Gold tables, in `silver` and `gold`; return control totals."""
     output_dir = output_dir or new_folder(spark, "layers")
     register = Register.open(spark, data_dir)
     if register.silver_dir is None:
-        silver.build_silver(spark, register, f"{output_dir}/silver")
+        silver.build_silver(spark, register, f"{output_dir}/silver", silver.buckets_for(register))
         register = Register.from_silver(spark, f"{output_dir}/silver")
     return gold.control_totals(gold.build_gold(spark, register, f"{output_dir}/gold"))
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadledger.operators.cleaning import TableSpec, clean
+from roadledger.operators.frames import side_by_side
 from roadledger.operators.joins import HOT_KEY_ROWS, HotKeys, find_hot_keys
-from roadledger.sources.delimited import STRICT, Dialect, scan_delimited
+from roadledger.sources.commits import TableFolder
+from roadledger.sources.delimited import STRICT, Dialect, base_name, scan_delimited, scan_with_origin
 from roadledger.sources.files import list_names
-from roadledger.sources.merge import pending_journals
 from roadledger.sources.parquet import scan_table
 from roadledger.tables import ACCIDENTS, LOCATIONS, PEOPLE, REGISTER_TABLES, VEHICLES
 
@@ -30,12 +32,11 @@ class Register:
     cleaning is much cheaper when it can leave the others out.
     """
 
-    def __init__(
-        self, open_table: Callable[[TableSpec], DataFrame], *, cleaned: bool, silver_dir: str | None = None
-    ) -> None:
-        self.silver_dir = silver_dir
+    silver_dir: str | None = None
+
+    def __init__(self, open_table: Callable[[TableSpec], DataFrame], *, cleaned: bool) -> None:
+        self.cleaned = cleaned
         self._open_table = open_table
-        self._cleaned = cleaned
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -45,14 +46,18 @@ class Register:
 
     @classmethod
     def from_csv(
-        cls, spark: SparkSession, raw_dir: str, pattern: str = CSV_PATTERN, dialect: Dialect = STRICT
+        cls,
+        spark: SparkSession,
+        raw_dir: str,
+        pattern: str = CSV_PATTERN,
+        dialect: Dialect = STRICT,
+        name_of: Callable[[Column], Column] = base_name,
     ) -> Register:
-        """Raw CSV files. A table without any file is an error, so that a typo cannot empty Silver."""
+        """Raw CSV files, known by the `name_of` their paths.
 
-        def open_table(spec: TableSpec) -> DataFrame:
-            return scan_delimited(spark, csv_files_of(spec, raw_dir, pattern), spec.columns, dialect)
-
-        return cls(open_table, cleaned=False)
+        A table without any file is an error, so that a typo cannot empty Silver.
+        """
+        return _CsvRegister(spark, lambda spec: csv_files_of(spec, raw_dir, pattern), dialect, name_of)
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> Register:
@@ -61,15 +66,11 @@ class Register:
 
     @classmethod
     def from_silver(cls, spark: SparkSession, silver_dir: str) -> Register:
-        """The cleaned tables that a Silver load has stored. One that a merge left half replaced is an error."""
-
-        def open_table(spec: TableSpec) -> DataFrame:
-            path = f"{silver_dir}/{spec.name}"
-            if pending_journals(spark, path):
-                raise RuntimeError(f"a merge into {path} is under way or was stopped; run it again to finish it")
-            return scan_table(spark, path, spec.clean_columns)
+        """The cleaned tables of the last complete Silver load, with all changes since.
 
-        return cls(open_table, cleaned=True, silver_dir=silver_dir)
+        It is an error to open a table that a merge left half changed, or one that a newer load has replaced.
+        """
+        return _SilverRegister(TableFolder(spark, silver_dir))
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Register:
@@ -85,13 +86,25 @@ class Register:
 
     def raw(self, spec: TableSpec) -> DataFrame:
         """A table before cleaning, for the analyses that are about what cleaning drops."""
-        if self._cleaned:
+        if self.cleaned:
             raise ValueError(f"this needs the raw {spec.name} table, but the register holds cleaned ones")
         return self.source(spec)
 
+    def by_file(self, spec: TableSpec) -> DataFrame:
+        """A raw table with the `file_name` that each row came in, which is null unless that was a CSV file."""
+        return self.raw(spec).select(*spec.columns, F.lit(None).cast("string").alias("file_name"))
+
+    def narrowed(self, keep: Callable[[TableSpec, DataFrame], DataFrame]) -> Register:
+        """The same register with only the rows of each table that `keep` returns, before any cleaning."""
+        return Register(lambda spec: keep(spec, self.source(spec)), cleaned=self.cleaned)
+
+    def of_accidents(self, numbers: DataFrame) -> Register:
+        """The same register with only the rows whose `num_acc` is among `numbers`, which is read several times."""
+        return self.narrowed(lambda _, rows: rows.join(numbers, "num_acc", "left_semi"))
+
     def table(self, spec: TableSpec, columns: Sequence[str] | None = None) -> DataFrame:
         """A cleaned table with its key and `columns`, by default all."""
-        if not self._cleaned:
+        if not self.cleaned:
             return clean(self.source(spec), spec, columns)
         wanted = spec.clean_columns if columns is None else dict.fromkeys([*spec.key, *columns])
         return self.source(spec).select(*wanted)
@@ -111,3 +124,31 @@ class Register:
     def hot_keys(self, spec: TableSpec, *on: str, hot_rows: int = HOT_KEY_ROWS) -> HotKeys:
         """Probe a table for the join keys that crowd it, such as a catch-all accident number."""
         return find_hot_keys(self.source(spec).where(spec.is_valid()), on, hot_rows)
+
+
+class _CsvRegister(Register):
+    def __init__(
+        self,
+        spark: SparkSession,
+        files_of: Callable[[TableSpec], str],
+        dialect: Dialect,
+        name_of: Callable[[Column], Column],
+    ) -> None:
+        super().__init__(lambda spec: scan_delimited(spark, files_of(spec), spec.columns, dialect), cleaned=False)
+        self._with_origin = lambda spec: scan_with_origin(spark, files_of(spec), spec.columns, dialect)
+        self._name_of = name_of
+
+    def by_file(self, spec: TableSpec) -> DataFrame:
+        return self._with_origin(spec).select(*spec.columns, self._name_of(F.col("origin.path")).alias("file_name"))
+
+
+class _SilverRegister(Register):
+    def __init__(self, folder: TableFolder) -> None:
+        self.silver_dir, self._folder, self._commit = folder.path, folder, folder.last_commit()
+        super().__init__(lambda spec: folder.read(spec, self._commit), cleaned=True)
+
+    def of_accidents(self, numbers: DataFrame) -> Register:
+        def look_up(spec: TableSpec) -> tuple[str, DataFrame]:
+            return spec.name, self._folder.read(spec, self._commit, numbers.select("num_acc"))
+
+        return Register.from_frames(dict(side_by_side(self._folder.spark, look_up, REGISTER_TABLES)), cleaned=True)

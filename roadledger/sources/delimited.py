@@ -7,7 +7,7 @@ are dropped, however many. Blank lines give no row, and a doubled quote inside q
 
 from __future__ import annotations
 
-import re
+from codecs import BOM_UTF8
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from roadledger.functions.numbers import to_float, to_int
+from roadledger.sources.files import first_bytes, input_paths, without_globs
 from roadledger.sources.parquet import schema_text
 
 # With a separator that no line has and no quote character, Spark's CSV reader gives whole lines.
@@ -94,6 +95,10 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def base_name(path: Column) -> Column:
+    return F.substring_index(path, "/", -1)
+
+
 def _plain_path(uri: str) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("path")
 
@@ -102,24 +107,37 @@ def _data_lines(spark: SparkSession, path: str | list[str], dialect: Dialect, wi
     """Every line but blank ones and the files' first.
 
     Spark takes a file's first line that is not blank for its header. Where line 1 is blank, that is a
-    line of data, which a second, plain scan picks up; it passes on one row per file at most.
+    line of data. A file's first bytes show whether this can be so, and only such files get a second,
+    plain scan to pick the line up. All others are read once.
     """
     reader = spark.read.options(recursiveFileLookup=True, encoding=dialect.encoding, **_WHOLE_LINES)
     after_header = reader.schema("line string").csv(path)
-    text = spark.read.text(path, recursiveFileLookup=True).where(F.col("_metadata.file_block_start") == 0)
+    paths = input_paths(after_header)
+    doubtful = [name for name, head in zip(paths, first_bytes(spark, paths, len(BOM_UTF8) + 1)) if _may_be_blank(head)]
+    if with_origin:
+        origin = _origin("_metadata.file_path", F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+        after_header = after_header.select(origin, "line")
+    if not doubtful:
+        return after_header
+    return after_header.union(_lines_taken_for_headers(spark, doubtful, dialect).select(after_header.columns))
+
+
+def _may_be_blank(head: bytes | None) -> bool:
+    return head is None or b"" < head.removeprefix(BOM_UTF8)[:1] <= b" "
+
+
+def _lines_taken_for_headers(spark: SparkSession, paths: list[str], dialect: Dialect) -> DataFrame:
+    """The `origin` and the first `line` that is not blank, for each of the files whose line 1 is blank."""
+    text = spark.read.text(list(map(without_globs, paths)), recursiveFileLookup=True)
+    text = text.where(F.col("_metadata.file_block_start") == 0)
     # Lines are numbered, because the aggregation sorts them by file and may lose their order when it spills.
     numbered = text.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
     if_filled = F.when(F.col("value").rlike(_FILLED), F.col("place"))
     heads = numbered.groupBy("file_path").agg(
         F.min_by("value", if_filled).alias("filled"), (F.min("place") < F.min(if_filled)).alias("starts_blank")
     )
-    mistaken = heads.where("starts_blank")
-    recovered = dialect.decode(F.col("filled"))
-    if not with_origin:
-        return after_header.union(mistaken.select(recovered))
-    origin = _origin("_metadata.file_path", F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    first_origin = _origin("file_path", F.lit(0), F.lit(-1))
-    return after_header.select(origin, "line").union(mistaken.select(first_origin, recovered))
+    origin = _origin("file_path", F.lit(0), F.lit(-1))
+    return heads.where("starts_blank").select(origin, dialect.decode(F.col("filled")).alias("line"))
 
 
 def _origin(uri: str, split: Column, place: Column) -> Column:
@@ -152,7 +170,7 @@ def arriving_files(spark: SparkSession, path: str, files_per_batch: int | None =
 
 def paths_in(batch: DataFrame) -> list[str]:
     """The files of one micro-batch of `arriving_files`, written so that none is taken for a glob."""
-    return [re.sub(r"([][{}*?\\])", r"\\\1", row.path) for row in batch.collect()]
+    return [without_globs(row.path) for row in batch.collect()]
 
 
 def _watching(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

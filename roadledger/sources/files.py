@@ -4,17 +4,29 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Calls to a remote file system mostly wait, so many files are handled by several threads.
+_MOST_THREADS, _FILES_PER_THREAD = 64, 8
+_ZSTANDARD = b"\x28\xb5\x2f\xfd"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """A file's bytes; 0 if it does not exist."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getLen() if system.exists(location) else 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, sorted; none if the folder does not exist."""
     system, location = _resolve(spark, folder)
@@ -53,10 +65,88 @@ def move(spark: SparkSession, written: str, path: str) -> None:
         raise FileExistsError(f"{written} could not become {path}")
 
 
+def write_new(spark: SparkSession, path: str, line: str) -> None:
+    """Create a small text file that appears whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    unfinished = f"{folder}/_{name}.{uuid.uuid4().hex}"
+    write_lines(spark, unfinished, [line])
+    move(spark, unfinished, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small UTF-8 text file."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def first_bytes(spark: SparkSession, paths: Sequence[str], count: int) -> list[bytes | None]:
+    """The first bytes of each file, unpacked if it is compressed; None where only Spark's readers can unpack it."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, _settings(spark)
+    as_path, codecs = hadoop.fs.Path, hadoop.io.compress.CompressionCodecFactory(settings)
+
+    def read(path: str) -> bytes | None:
+        location = as_path(path)
+        stream = location.getFileSystem(settings).open(location)
+        try:
+            if (head := stream.readNBytes(count)).startswith(_ZSTANDARD):
+                return None
+            if (codec := codecs.getCodec(location)) is None or not head:
+                return head
+            stream.seek(0)
+            stream = codec.createInputStream(stream)
+            return stream.readNBytes(count)
+        finally:
+            stream.close()
+
+    return _for_each(read, paths)
+
+
+def copy(spark: SparkSession, original: str, path: str) -> None:
+    """Copy a small file to a name that is free."""
+    (system, source), (_, target) = _resolve(spark, original), _resolve(spark, path)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(system, source, system, target, False, False, _settings(spark))
+
+
+def update(spark: SparkSession, versions: Mapping[str, str]) -> None:
+    """Make files that this library has written the content of the paths that they map to, new or existing.
+
+    A file that is no longer there has been put in place before, so the call can be repeated after a stop.
+    """
+    hadoop, settings = spark._jvm.org.apache.hadoop, _settings(spark)
+    as_path, rename = hadoop.fs.Path, hadoop.fs.Options.Rename
+    over_old_version = spark.sparkContext._gateway.new_array(rename, 1)
+    over_old_version[0] = rename.OVERWRITE
+
+    def put(written: str) -> None:
+        source, target = as_path(written), as_path(versions[written])
+        system = source.getFileSystem(settings)
+        if not system.exists(source):
+            return
+        if system.exists(target):
+            hadoop.fs.FileContext.getFileContext(system.getUri(), settings).rename(source, target, over_old_version)
+        elif not (system.mkdirs(target.getParent()) and system.rename(source, target)):
+            raise OSError(f"{written} could not become {versions[written]}")
+
+    _for_each(put, list(versions))
+
+
+def input_paths(rows: DataFrame) -> list[str]:
+    """The files that the rows are read from."""
+    return [unquote(name) for name in _input_uris(rows)]
+
+
 def input_files(rows: DataFrame) -> list[str]:
-    """The files that the rows are read from, fetched in one call and spelt like `qualified` paths."""
-    listing = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", rows._jdf.inputFiles())
-    return [re.sub(":/+", ":/", name, count=1) for name in listing.splitlines()]
+    """The same files, spelt like `qualified` paths."""
+    return [re.sub(":/+", ":/", name, count=1) for name in _input_uris(rows)]
+
+
+def without_globs(path: str) -> str:
+    """A path written so that Spark's readers take no part of it for a pattern."""
+    return re.sub(r"([][{}*?\\])", r"\\\1", path)
 
 
 def uri(spark: SparkSession, path: str) -> str:
@@ -72,12 +162,17 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 class OwnFolder:
-    """A new, uniquely named folder inside `parent`: the only kind of path that this library deletes."""
+    """A folder that this run has made: the only kind of path that this library deletes."""
+
+    def __init__(self, spark: SparkSession, path: str, make: Callable[[str], None]) -> None:
+        """`make` creates the folder anew. If it fails, there is no `OwnFolder`, and so nothing is deleted."""
+        make(path)
+        self._spark, self.path = spark, path
 
-    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        self._spark = spark
-        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-        make_folder(spark, self.path)
+    @classmethod
+    def inside(cls, spark: SparkSession, parent: str, label: str) -> OwnFolder:
+        """An empty folder with a unique name."""
+        return cls(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}", lambda path: make_folder(spark, path))
 
     def remove(self, name: str | None = None) -> None:
         """Delete one entry of the folder, or the folder itself."""
@@ -93,13 +188,29 @@ class OwnFolder:
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
     """A new folder inside `parent` that lasts as long as the block."""
-    folder = OwnFolder(spark, parent, label)
+    folder = OwnFolder.inside(spark, parent, label)
     try:
         yield folder.path
     finally:
         folder.remove()
 
 
+def _input_uris(rows: DataFrame) -> list[str]:
+    """Fetched in one call, where `inputFiles` makes one for each."""
+    return rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", rows._jdf.inputFiles()).splitlines()
+
+
+def _for_each(work: Callable[[str], object], paths: Sequence[str]) -> list:
+    if len(paths) <= _FILES_PER_THREAD:
+        return list(map(work, paths))
+    with ThreadPoolExecutor(min(_MOST_THREADS, 1 + len(paths) // _FILES_PER_THREAD)) as pool:
+        return list(pool.map(work, paths))
+
+
+def _settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(_settings(spark)), location

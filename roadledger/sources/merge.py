@@ -1,171 +1,278 @@
-"""Inserts, updates and deletes on a Parquet table, rewriting only the files that hold a changed row."""
+"""Inserts, updates and deletes on a Parquet table, at a cost that follows the changes and not the table."""
 
 from __future__ import annotations
 
+import dataclasses
+import json
+import re
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.operators.cleaning import TableSpec
-from roadledger.operators.frames import union_all
+from roadledger.operators.frames import side_by_side, union_all
 from roadledger.operators.joins import join_null_safe
+from roadledger.operators.preceding import with_preceding
 from roadledger.sources import files
-from roadledger.sources.parquet import scan_table, table_writer, write_table
+from roadledger.sources.parquet import scan_table, table_writer, write_one_file
+from roadledger.sources.ranges import FILE, SortedFiles
 from roadledger.sources.workspace import staged
 
 DELETED = "deleted"
-CHUNK = "chunk"
 
-# Spark's readers skip names that start with an underscore.
-_JOURNAL, _READY, _APPLIED, _WHOLE = "_merge", "_READY", "_APPLIED", "_WHOLE_PARTITIONS"
+# A file is worth rewriting for one change in this many rows, and this many files for any change.
+ROWS_PER_CHANGE, FEW_FILES = 50, 2
+MOST_PENDING_ROWS = 500_000
 
+_PENDING = "_pending/changes"
+_JOURNAL, _READY, _APPLIED = "merge", "ready.json", "applied"
 
-def pending_journals(spark: SparkSession, path: str) -> list[str]:
-    """The journals of merges that were stopped while they replaced a part of the table."""
-    journals = (f"{path}/{name}" for name in files.list_names(spark, path) if name.startswith(_JOURNAL))
-    return [journal for journal in journals if {_READY, _APPLIED} & set(files.list_names(spark, journal)) == {_READY}]
 
+@dataclass
+class _Plan:
+    """What a journal does to its table: the `files` that it puts there, and the partitions that it writes anew."""
 
-def within_range_of(others: DataFrame, column: str) -> Column:
-    """A test that every value of `others` passes, and by which a Parquet scan can skip whole files."""
-    low, high, has_null = others.agg(F.min(column), F.max(column), F.bool_or(F.isnull(column))).first()
-    inside = F.lit(False) if low is None else F.col(column).between(low, high)
-    return inside | F.isnull(column) if has_null else inside
+    files: dict[str, str] = field(default_factory=dict)
+    ranges_by_partition: dict[str, int] = field(default_factory=dict)
 
 
-@dataclass(frozen=True, eq=False)
-class KeyedTable:
-    """A table with one row per key, optionally partitioned by an integer column that is never null.
+class KeyedTable(SortedFiles):
+    """Sorted files that take changes.
 
-    Below the partitions, each file lies in a `chunk` folder of its own, which is the unit that a merge
-    replaces. New rows make new chunks, and `compact` gathers small chunks into ranges of the key.
+    A changed row goes to the file whose range it falls in, which is replaced under its own name, and
+    keys beyond all ranges make new files, so the ranges stay apart. Changes that are thinly scattered
+    over many files wait in one small file instead, until `fold` or `compact`, or until there are
+    `MOST_PENDING_ROWS` of them. This class shows them at once; a plain Parquet reader sees them only then.
 
-    Replacing a folder is not atomic on plain files. Its new content is therefore written to a journal
-    inside the table first, and a merge that was stopped is finished from that journal before the table
-    is used again. A table takes one writer at a time.
+    Replacing several files is not atomic. They are therefore written to a journal first, and a merge that
+    was stopped is finished from it before the table is changed again. A table takes one writer at a time,
+    and a DataFrame of it has to be opened again after a change.
     """
 
-    spark: SparkSession
-    path: str
-    columns: Mapping[str, str]
-    key: Sequence[str]
-    partition_by: str | None = None
+    def rows(self, keys: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that agree with one of `keys` on its columns, which are the key's first.
 
-    @classmethod
-    def in_silver(cls, spark: SparkSession, silver_dir: str, spec: TableSpec) -> KeyedTable:
-        return cls(spark, f"{silver_dir}/{spec.name}", spec.clean_columns, spec.key, spec.partition_by)
-
-    @property
-    def _folders(self) -> list[str]:
-        return [self.partition_by, CHUNK] if self.partition_by else [CHUNK]
-
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table. Each writing task makes one chunk in each partition."""
-        write_table(self._in_new_chunks(rows), self.path, self._folders)
+        Null keys are equal, and `keys` is read several times. Nothing is written to the table, so one
+        that a merge left half changed is an error.
+        """
+        if self._stopped_journals():
+            raise RuntimeError(f"a merge into {self.path} is under way or was stopped; run it again to finish it")
+        stored = self._scan() if keys is None else self._scan_keys(keys, self.ranges()).drop(FILE)
+        if (pending := self._pending()) is None:
+            return stored
+        if keys is not None:
+            pending = join_null_safe(pending, keys, keys.columns, "left_semi")
+        return self._without(stored, pending).unionByName(pending.where(~F.col(DELETED)).drop(DELETED))
 
     def current(self) -> DataFrame:
-        """The stored rows, after finishing any stopped merge. A table that does not exist yet is empty."""
-        return self._stored().drop(CHUNK)
+        """All rows, after `recover`."""
+        self.recover()
+        return self.rows()
 
     def matching(self, others: DataFrame) -> DataFrame:
-        """The stored rows whose key is among `others`; null keys are equal. `others` is read twice."""
-        near = self.current().where(within_range_of(others, self.key[0]))
-        return join_null_safe(near, others.select(*self.key), self.key, "left_semi")
+        """The rows whose key is among those of `others`, after `recover`."""
+        self.recover()
+        return self.rows(others.select(*self.key))
+
+    def recover(self) -> None:
+        """Finish any stopped merge. A table that does not exist yet becomes an empty one."""
+        files.make_folder(self.spark, self.path)
+        for journal in self._stopped_journals():
+            self._publish(journal)
+            files.touch(self.spark, f"{journal}/{_APPLIED}")
+
+    def all_files(self) -> DataFrame:
+        """The `listing` and the file of pending changes. It differs whenever the rows do."""
+        if self._pending() is None:
+            return self.listing()
+        pending = self.spark.read.format("binaryFile").load(f"{self.path}/{_PENDING}")
+        return self.listing().union(pending.select(*self._identity()))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply at most one change per key: the whole new row, or its removal if `deleted` is true.
 
-        Only files whose keys reach into the range of the changes are searched, and only chunks in which
-        a row really changes are rewritten. Merging the same changes again writes nothing to the table.
+        Only the files in whose ranges the keys fall are read. Merging the same changes again writes nothing.
         """
+        self.recover()
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
-        stored, row = self._stored(), F.struct(*self.columns)
-        with staged(self.spark, changes.select(*self.columns, deleted.alias(DELETED))) as fixed:
-            near = stored.where(within_range_of(fixed, self.key[0]))
-            places = near.select(*self.key, row.alias("_old"), self._place().alias("_place"))
-            located = join_null_safe(fixed, places, self.key, "left")
-            differs = ~F.when(~F.col(DELETED), row).eqNullSafe(F.col("_old"))
-            with staged(self.spark, located.where(differs).drop("_old")) as effective:
-                touched = [place for place, in effective.select("_place").distinct().collect()]
-                new_rows = self._in_new_chunks(effective.where(~F.col(DELETED)))
-                if outdated := [place for place in touched if place]:
-                    neighbours = stored.where(self._place().isin(outdated))
-                    kept = join_null_safe(neighbours, effective.select(*self.key), self.key, "left_anti")
-                    self._rewrite(outdated, kept.unionByName(new_rows))
-                elif touched:
-                    table_writer(new_rows, self._folders).parquet(self.path, mode="append")
-
-    def compact(self, rows_per_file: int = 1_000_000) -> None:
-        """Rewrite, as ranges of the key, each partition with too many small files or one far too large.
-
-        Afterwards n rows lie in at most 1 + 2n / `rows_per_file` files, and compacting again rewrites nothing.
+        typed = (F.col(name).cast(kind) for name, kind in self.columns.items())
+        with staged(self.spark, changes.select(*typed, deleted.alias(DELETED))) as fixed:
+            self._apply(fixed, folding=False)
+        if (pending := self._pending()) is not None and pending.count() > MOST_PENDING_ROWS:
+            self.fold()
+
+    def fold(self) -> None:
+        """Write the pending changes into the files, so that any Parquet reader gets the current rows."""
+        self.recover()
+        if (pending := self._pending()) is not None:
+            self._apply(pending, folding=True)
+
+    def compact(self, rows_per_file: int | None = None) -> None:
+        """`fold`, and then write anew each partition that has too many small files or one far too large.
+
+        Afterwards n rows lie in at most 1 + 2n / `rows_per_file` files, plus one for each further
+        bucket, and compacting again rewrites nothing.
         """
-        if not self.partition_by:
-            raise ValueError(f"{self.path} is not partitioned, so it can only be replaced whole")
-        stored, partition = self._stored(), F.col(self.partition_by)
-        sizes = stored.groupBy(partition.alias("value"), F.input_file_name()).count()
-        partitions = sizes.groupBy("value").agg(F.count("*"), F.sum("count"), F.max("count")).collect()
+        if rows_per_file:
+            return dataclasses.replace(self, rows_per_file=rows_per_file).compact()
+        self.fold()
+        partitions = self.ranges(remember=True).groupBy(self._partition_of_file().alias("part"))
+        sizes = partitions.agg(F.count("*"), F.sum("n_rows"), F.max("n_rows"))
         untidy = {
-            value: -(-rows // rows_per_file)
-            for value, n_files, rows, largest in partitions
-            if n_files > 1 + 2 * rows / rows_per_file or largest > 2 * rows_per_file
+            value: max(1, -(-rows // self.rows_per_file))
+            for value, n_files, rows, largest in sizes.collect()
+            if n_files > (self.buckets or 1) + 2 * rows / self.rows_per_file or largest > 2 * self.rows_per_file
         }
         if untidy:
-            ranges = (stored.where(partition == value).repartitionByRange(n, *self.key) for value, n in untidy.items())
-            self._rewrite([], union_all(map(self._in_new_chunks, ranges)), whole_partitions=True)
+            rows = scan_table(self.spark, self.path, self.columns)
+            rows = rows.where(F.col(self.partition_by).isin(*untidy)) if self.partition_by else rows
+            with self._journal() as (journal, plan):
+                table_writer(rows, self.partition_by).parquet(f"{journal}/rows")
+                plan.ranges_by_partition = {str(value): n_ranges for value, n_ranges in untidy.items()}
+            self.ranges(remember=True)
 
-    def _stored(self) -> DataFrame:
-        files.make_folder(self.spark, self.path)
-        for journal in pending_journals(self.spark, self.path):
-            self._publish(journal)
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the whole table, and with it its pending changes and any stopped merge."""
+        for journal in self._stopped_journals():
             files.touch(self.spark, f"{journal}/{_APPLIED}")
-        stored = self._scan(self.path)
-        if any(f"/{CHUNK}=" not in name for name in files.input_files(stored)):
-            raise ValueError(f"{self.path} has files outside chunk folders; load it again before merging into it")
-        return stored
-
-    def _scan(self, path: str) -> DataFrame:
-        return scan_table(self.spark, path, {**self.columns, CHUNK: "string"})
-
-    def _place(self) -> Column:
-        """The folder of a stored row, relative to the table."""
-        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self._folders))
-
-    def _in_new_chunks(self, rows: DataFrame) -> DataFrame:
-        name = F.concat(F.lit(f"c{uuid.uuid4().hex[:12]}-"), F.spark_partition_id().cast("string"))
-        return rows.select(*self.columns, name.alias(CHUNK))
-
-    def _rewrite(self, outdated: Sequence[str], rows: DataFrame, whole_partitions: bool = False) -> None:
-        journal = files.OwnFolder(self.spark, self.path, _JOURNAL)
-        # A folder per chunk records the chunks that end up without rows, too.
-        for place in outdated:
-            files.make_folder(self.spark, f"{journal.path}/rows/{place}")
+        super().replace(rows)
+
+    def _pending(self) -> DataFrame | None:
+        path = f"{self.path}/{_PENDING}"
+        return scan_table(self.spark, path, {**self.columns, DELETED: "boolean"}) if files.size(self.spark, path) else None
+
+    def _without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        return join_null_safe(rows, others.select(*self.key), self.key, "left_anti")
+
+    def _apply(self, changes: DataFrame, folding: bool) -> None:
+        """Decide which files are worth rewriting for the changes, rewrite those, and let the other changes wait."""
+        ranges, pending = self.ranges(remember=True), None if folding else self._pending()
+        with self._located(changes, ranges, pending) as located:
+            ends = F.explode(F.array_distinct(F.array_compact(F.array("_from", "_to")))).alias(FILE)
+            touched = located.select(ends).groupBy(FILE).count().join(ranges.select(FILE, "n_rows"), FILE, "left").collect()
+            if not (touched or folding):
+                return
+            sparse = {name: count for name, count, rows in touched if (rows or 0) > ROWS_PER_CHANGE * count}
+            if folding or len(sparse) <= FEW_FILES or sum(sparse.values()) > MOST_PENDING_ROWS:
+                sparse = {}
+            due = {name: (count, rows) for name, count, rows in touched if name not in sparse}
+            is_due = F.lit(True)
+            for end in ("_from", "_to") if sparse else ():
+                is_due &= F.isnull(end) | F.col(end).isin(*due)
+            waiting = [located.where(~is_due).drop("_from", "_to")] if sparse else []
+            waiting += [] if pending is None else [self._without(pending, located)]
+
+            with self._journal() as (journal, plan):
+                plan.files = self._new_versions(located.where(is_due), due, journal) if due else {}
+                written = list(plan.files.values())
+                if waiting:
+                    plan.files[write_one_file(union_all(waiting), f"{journal}/pending").removeprefix(journal)] = _PENDING
+                elif folding:
+                    files.touch(self.spark, f"{journal}/pending")
+                    plan.files["/pending"] = _PENDING
+        if written:
+            self._remeasured(written, remember=True)
+
+    @contextmanager
+    def _located(self, changes: DataFrame, ranges: DataFrame, pending: DataFrame | None) -> Iterator[DataFrame]:
+        """The changes that make a difference, with the file that each takes a row `_from` and puts one `_to`.
+
+        Where a key lies before or after all files of its partition and bucket, `_to` names no file yet.
+        """
+        partition = F.col(self.partition_by) if self.partition_by else F.lit(0)
+        position, new_row = self._position(self.key), F.when(~F.col(DELETED), F.struct(*self.columns))
+        filled = ranges.where("n_rows > 0").withColumn("part", self._partition_of_file())
+        starts = filled.select("part", F.col("low").alias("position"), F.lit(False).alias("is_end"), FILE)
+        ends = filled.groupBy("part", "high.bucket").agg(F.max("high").alias("position"), F.lit(True).alias("is_end"))
+        marks = union_all([starts, ends]).select(F.struct("part", "position").alias("at"), "is_end", FILE)
+
+        folder = F.concat(F.lit(f"{self.partition_by}="), partition.cast("string"), F.lit("/"))
+        folder = folder if self.partition_by else F.lit("")
+        beside = (F.col("_mark.at.part") == partition) & (F.col("_mark.at.position.bucket") == position["bucket"])
+        outside = F.format_string("%s%s_%05d", folder, F.when(beside, "after").otherwise("before"), position["bucket"])
+        stays = F.when(F.col("_from").startswith(folder), F.col("_from"))
+        target = F.coalesce(stays, F.when(beside, F.col(f"_mark.{FILE}")), outside)
+
+        stored = self._scan_keys(changes.select(*self.key), ranges)
+        stored = stored.select(*self.key, F.struct(*self.columns).alias("_old"), F.col(FILE).alias("_from"))
+        at = F.struct(partition.alias("part"), position.alias("position"))
+        with with_preceding(changes, at, marks, "_mark") as marked:
+            located, old_row = join_null_safe(marked, stored, self.key, "left"), F.col("_old")
+            if pending is not None:
+                waiting = pending.select(*self.key, F.struct(new_row.alias("row")).alias("_waiting"))
+                located = join_null_safe(located, waiting, self.key, "left")
+                old_row = F.when(F.isnull("_waiting"), old_row).otherwise(F.col("_waiting.row"))
+            # A pending row that is deleted lies in no file, and counts against the one that it was bound for.
+            target = F.when(~F.col(DELETED) | F.isnull("_from"), target).alias("_to")
+            effective = located.where(~new_row.eqNullSafe(old_row)).select(*changes.columns, "_from", target)
+            with staged(self.spark, effective) as fixed:
+                yield fixed
+
+    def _new_versions(self, changes: DataFrame, due: Mapping[str, tuple[int, int | None]], journal: str) -> dict[str, str]:
+        """Write the `due` files, given with their changes and their rows; return where each written file goes."""
+        existing = [name for name, (_, rows) in due.items() if rows is not None]
+        kept = self._without(self._scan_files(existing), changes).withColumnRenamed(FILE, "_to")
+        rows = kept.unionByName(changes.where(~F.col(DELETED)).select(kept.columns))
+        sizes = {name: count + (n_rows or 0) for name, (count, n_rows) in due.items()}
+        large = {name: size for name, size in sizes.items() if size > 2 * self.rows_per_file}
+        is_large = F.col("_to").isin(*large)
+        spread = rows.where(~is_large).repartition("_to")
+        if large:
+            n_ranges = sum(large.values()) // self.rows_per_file
+            spread = spread.union(rows.where(is_large).repartitionByRange(n_ranges, "_to", *self.key))
+        in_order = spread.sortWithinPartitions("_to", *self.key).drop(*filter(None, [self.partition_by]))
+        table_writer(in_order, "_to").parquet(f"{journal}/rows")
+
+        places, emptied = {}, set(existing)
+        for folder in files.list_names(self.spark, f"{journal}/rows"):
+            target = unquote(folder.removeprefix("_to="))
+            for name in files.list_names(self.spark, f"{journal}/rows/{folder}"):
+                places[f"/rows/{folder}/{name}"] = target if target in emptied else self._name_beside(target)
+                emptied.discard(target)
+        empty = write_one_file(in_order.drop("_to").limit(0), f"{journal}/empty") if emptied else None
+        for number, target in enumerate(emptied):
+            files.copy(self.spark, empty, f"{journal}/empty/{number}")
+            places[f"/empty/{number}"] = target
+        return places
+
+    def _name_beside(self, name: str) -> str:
+        """A new file's name in the same partition and bucket."""
+        bucket = re.findall(r"_\d+", name)[-1] if self.buckets else ""
+        return f"{name[: name.rfind('/') + 1]}part-{uuid.uuid4().hex}{bucket}.parquet"
+
+    @contextmanager
+    def _journal(self) -> Iterator[tuple[str, _Plan]]:
+        """A folder to write to and a plan to fill in, which is carried out at the end of the block."""
+        journal, plan = files.OwnFolder.inside(self.spark, self.state_dir, _JOURNAL), _Plan()
         try:
-            table_writer(rows, self._folders).parquet(f"{journal.path}/rows", mode="append")
+            yield journal.path, plan
         except Exception:
             journal.remove()
             raise
-        for marker in [_WHOLE] * whole_partitions + [_READY]:
-            files.touch(self.spark, f"{journal.path}/{marker}")
+        files.write_new(self.spark, f"{journal.path}/{_READY}", json.dumps(dataclasses.asdict(plan)))
         self._publish(journal.path)
         journal.remove(_READY)
         journal.remove()
 
+    def _stopped_journals(self) -> list[str]:
+        names = (name for name in files.list_names(self.spark, self.state_dir) if name.startswith(_JOURNAL))
+        journals = (f"{self.state_dir}/{name}" for name in names)
+        return [path for path in journals if {_READY, _APPLIED} & set(files.list_names(self.spark, path)) == {_READY}]
+
     def _publish(self, journal: str) -> None:
-        folder = f"{journal}/rows"
-        rows = self._scan(folder).repartition(*self._folders).sortWithinPartitions(*self._folders, *self.key)
-        partitions = [f"/{name}" for name in files.list_names(self.spark, folder)] if self.partition_by else [""]
-        if files.exists(self.spark, f"{journal}/{_WHOLE}"):
-            for partition in partitions:
-                own = rows.where(F.col(self.partition_by) == int(partition.rpartition("=")[2]))
-                write_table(own.drop(self.partition_by), f"{self.path}{partition}", CHUNK)
-            return
-        writer = table_writer(rows, self._folders).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
-        for partition in partitions:
-            for chunk in files.list_names(self.spark, f"{folder}{partition}"):
-                if not files.list_names(self.spark, f"{folder}{partition}/{chunk}"):
-                    write_table(rows.drop(*self._folders).limit(0), f"{self.path}{partition}/{chunk}")
+        """Carry out a journal's plan, or what is left of it."""
+        plan = _Plan(**json.loads(files.read_text(self.spark, f"{journal}/{_READY}")))
+        files.update(self.spark, {journal + name: f"{self.path}/{unquote(place)}" for name, place in plan.files.items()})
+
+        def write_anew(value: str) -> None:
+            rows, folder = scan_table(self.spark, f"{journal}/rows", self.columns), self.path
+            if self.partition_by:
+                rows = rows.where(F.col(self.partition_by) == int(value)).drop(self.partition_by)
+                folder = f"{self.path}/{self.partition_by}={value}"
+            self._write(rows, folder, None, plan.ranges_by_partition[value])
+
+        side_by_side(self.spark, write_anew, list(plan.ranges_by_partition))

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from roadledger.sources.files import exists, input_files, qualified
+from roadledger.sources.files import exists, input_files, list_names, qualified
 
 Folders = str | Sequence[str] | None
 
@@ -39,20 +39,32 @@ def table_writer(rows: DataFrame, partition_by: Folders = None, success_marker:
     return writer.partitionBy(partition_by) if partition_by else writer
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Folders = None, success_marker: bool = False) -> None:
+def write_table(
+    rows: DataFrame, path: str, partition_by: Folders = None, success_marker: bool = False, **options: object
+) -> None:
     """Replace a table whole, stale partitions included, whatever the session's overwrite mode.
 
     Rows are not shuffled by `partition_by`: it has a handful of values, which would leave a handful
-    of tasks to write everything. A destination that holds the rows' own input is refused, since
-    Spark would empty it before reading.
+    of tasks to write everything. A destination that holds the rows' own input is refused.
     """
+    refuse_own_input(rows, path)
+    writer = table_writer(rows, partition_by, success_marker)
+    writer.options(partitionOverwriteMode="static", **options).parquet(path, mode="overwrite")
+
+
+def refuse_own_input(rows: DataFrame, path: str) -> None:
+    """Spark empties a destination before it reads, so rows must not replace the folder that they come from."""
     # Listing the input optimises the whole plan a second time, which a new destination can do without.
     if exists(rows.sparkSession, path):
         inside = f"{qualified(rows.sparkSession, path)}/"
         if any(f"{name}/".startswith(inside) for name in input_files(rows)):
             raise ValueError(f"{path} holds the input of the rows that would replace it")
-    writer = table_writer(rows, partition_by, success_marker)
-    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+
+
+def write_one_file(rows: DataFrame, folder: str) -> str:
+    """Write a small table to a new folder, and return the path of its only file."""
+    table_writer(rows.repartition(1)).parquet(folder)
+    return f"{folder}/{list_names(rows.sparkSession, folder)[0]}"
 
 
 def store_table(rows: DataFrame, path: str, partition_by: Folders = None) -> DataFrame:

@@ -16,7 +16,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder in the shared folder, for the output of a job that was given no destination."""
-    return OwnFolder(spark, shared_folder(spark), label).path
+    return OwnFolder.inside(spark, shared_folder(spark), label).path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     estimates grow without limit in a loop of joins.
     """
     spark = rows.sparkSession
-    folder = OwnFolder(spark, shared_folder(spark), "step")
+    folder = OwnFolder.inside(spark, shared_folder(spark), "step")
     folder.remove_at_exit()
     return _write_and_reopen(spark, rows, folder.path)
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadledger.jobs.gold import build_gold, has_balance
+from roadledger.jobs.gold import build_gold, is_built
 from roadledger.jobs.incremental import changing
 from roadledger.operators.cleaning import TableSpec, clean
 from roadledger.operators.frames import side_by_side, union_all
 from roadledger.register import CSV_PATTERN, Register, csv_files_of
+from roadledger.sources.commits import TableFolder
 from roadledger.sources.delimited import STRICT, Dialect, arriving_files, paths_in, scan_delimited
-from roadledger.sources.merge import KeyedTable
 from roadledger.sources.workspace import staged
 from roadledger.streaming.run import StreamRun
 from roadledger.streaming.silver import keep_least
@@ -36,10 +36,9 @@ def stream_csv_to_gold(
     Rows whose accident has not arrived wait in Silver, and count once it has. Each batch updates Gold
     from its own accidents only. Neither step minds a replay or a file that is delivered twice.
     """
-    tables = {spec: KeyedTable.in_silver(spark, silver_dir, spec) for spec in REGISTER_TABLES}
-    if not has_balance(spark, gold_dir):
-        stored = {spec.name: table.current() for spec, table in tables.items()}
-        build_gold(spark, Register.from_frames(stored, cleaned=True), gold_dir)
+    tables = {spec: TableFolder(spark, silver_dir).table(spec) for spec in REGISTER_TABLES}
+    if not is_built(spark, gold_dir):
+        build_gold(spark, Register.from_silver(spark, silver_dir), gold_dir)
 
     def update(batch: DataFrame, batch_no: int) -> None:
         with ExitStack() as stack:

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadledger.jobs.incremental import changing
 from roadledger.operators.cleaning import TableSpec, clean
 from roadledger.operators.dedupe import comparable
 from roadledger.operators.joins import join_null_safe
+from roadledger.sources.commits import TableFolder
 from roadledger.sources.delimited import STRICT, Dialect, arriving_files, paths_in, scan_delimited
 from roadledger.sources.merge import KeyedTable
+from roadledger.sources.provenance import Provenance
 from roadledger.sources.workspace import staged
 from roadledger.streaming.run import StreamRun
 from roadledger.tables import ACCIDENTS
@@ -26,25 +29,28 @@ def stream_csv_to_silver(
     spec: TableSpec = ACCIDENTS,
     dialect: Dialect = STRICT,
     files_per_batch: int | None = None,
+    gold_dir: str | None = None,
 ) -> StreamingQuery:
     """Keep a Silver table equal to a full load of all files that have appeared at `csv_path`.
 
     The table is its own state: an arriving row is stored if its key is new or it is less than the
     stored row. Keeping the least is indifferent to order and to repeats, so replays are harmless.
+    Gold tables that have been built in `gold_dir` follow each batch.
     """
-    table = KeyedTable.in_silver(spark, silver_dir, spec)
+    table = TableFolder(spark, silver_dir).table(spec)
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
         if paths := paths_in(batch):
             with staged(spark, clean(scan_delimited(spark, paths, spec.columns, dialect), spec)) as arrived:
-                keep_least(table, arrived, spec)
+                with changing(spark, arrived, silver_dir, gold_dir):
+                    keep_least(table, arrived, spec)
 
     return run.for_each_batch(arriving_files(spark, csv_path, files_per_batch), upsert)
 
 
 def keep_least(table: KeyedTable, arrived: DataFrame, spec: TableSpec) -> None:
     """Store the cleaned rows whose key is new or that are less than the stored row."""
-    table.merge(improvements(arrived, table.matching(arrived), spec.key, spec.value_columns))
+    Provenance(table).overwrite(improvements(arrived, table.matching(arrived), spec.key, spec.value_columns))
 
 
 def improvements(arrived: DataFrame, known: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:

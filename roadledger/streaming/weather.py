@@ -19,6 +19,7 @@ from roadledger.tables import PEOPLE
 # Rows compare from left to right, so the columns up to grav decide which severity a person keeps.
 _COMPARED = PEOPLE.value_columns[: PEOPLE.value_columns.index("grav") + 1]
 _TOTALS = {"atm": "int", "nb_victimes": "bigint", "nb_tues": "bigint", "grav_sum": "bigint"}
+_BATCHES_PER_COMPACTION = 100
 
 
 def stream_severity_by_weather(
@@ -46,13 +47,14 @@ def stream_severity_by_weather(
             least.merge(
                 better.withColumns({"batch": F.lit(batch_no).cast("bigint"), "old_grav": F.col("displaced.grav")})
             )
-
-        changed = least.current().where(F.col("batch") == batch_no)
-        parts = _differences(changed).join(accidents, "num_acc").select(*_TOTALS)
-        if batch_no > 0:
-            parts = parts.unionByName(scan_table(spark, totals_dir(batch_no - 1), _TOTALS))
-        totals = parts.groupBy("atm").agg(*(F.sum(name).alias(name) for name in _TOTALS if name != "atm"))
-        WEATHER.publish(store_table(totals, totals_dir(batch_no)), gold_dir)
+            changed = least.matching(arrived).where(F.col("batch") == batch_no)
+            parts = _differences(changed).join(accidents, "num_acc").select(*_TOTALS)
+            if batch_no > 0:
+                parts = parts.unionByName(scan_table(spark, totals_dir(batch_no - 1), _TOTALS))
+            totals = parts.groupBy("atm").agg(*(F.sum(name).alias(name) for name in _TOTALS if name != "atm"))
+            WEATHER.publish(store_table(totals, totals_dir(batch_no)), gold_dir)
+        if (batch_no + 1) % _BATCHES_PER_COMPACTION == 0:
+            least.compact()
 
     return run.for_each_batch(people, update)
 

@@ -103,6 +103,9 @@ PEOPLE = TableSpec(
 
 REGISTER_TABLES = (ACCIDENTS, LOCATIONS, VEHICLES, PEOPLE)
 
+# The code by which a row of each table is shown in a list of all four.
+MAIN_CODES = {ACCIDENTS: "atm", LOCATIONS: "catr", VEHICLES: "catv", PEOPLE: "grav"}
+
 # Later changes to people. A message that is delivered again has the same number and content.
 REVISIONS = TableSpec(
     name="usagers_revisions",

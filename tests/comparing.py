@@ -50,6 +50,22 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plan_metric(rows: DataFrame, metric: str) -> int:
+    """Run the query, which must have been planned without adaptive execution, and sum a metric over its plan."""
+    rows.collect()
+    nodes, total = [rows._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        metrics, children = (node := nodes.pop()).metrics(), node.children()
+        total += metrics.apply(metric).value() if metrics.contains(metric) else 0
+        nodes += map(children.apply, range(children.size()))
+    return total
+
+
+def data_files(folder: str | Path) -> dict[Path, int]:
+    """The Parquet files below a folder, with the times at which they were written."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet")}
+
+
 def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def order(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]

@@ -9,8 +9,9 @@ from tests.building import CLUSTER_PLANS, awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(0, {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+def spark(tmp_path_factory):
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = build_session(0, {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", **warehouse})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -41,6 +41,30 @@ def test_load_merge_revise_and_publish_step_by_step(spark, folders, tmp_path, ca
     assert_same_rows(spark.read.parquet(f"{gold}/gravite_meteo").where("atm = 1"), [(1, 3, 2.67, 2)])
 
 
+def test_deliver_withdraw_reconcile_and_hand_over(spark, folders, tmp_path, capsys):
+    _, silver, gold = folders
+    late = {"caract": [{"num_acc": "A7", "jour": 2, "mois": 3, "atm": 9}], "usagers": [{"num_acc": "A7", "grav": 2}]}
+    for spec in REGISTER_TABLES:
+        write_csv(tmp_path / "late" / f"{spec.name}-7.csv", spec, late.get(spec.name, []))
+    main(["run", *folders, "--buckets", "2"])
+    main(["deliver", f"{tmp_path}/late", silver, gold])
+    main(["withdraw", silver, gold, "usagers-7.csv"])
+    main(["catalog", silver, "--gold", gold])
+    main(["status", silver, gold])
+    main(["reconcile", silver, gold])
+    main(["fetch", silver, "A7", "unknown"])
+    assert set(printed_rows(capsys)) >= {
+        "|gravite_meteo|4|8|",
+        "|usagers|removed|1|",
+        "|caract|num_acc|1|string|false|7|0|NULL|",
+        "Goldisuptodate",
+        "0figurescorrected",
+        '|A7|caract|NULL|9|{"num_acc":"A7","jour":2,"mois":3,"atm":9}|',
+        "|unknown|NULL|NULL|NULL|NULL|",
+    }
+    assert spark.read.parquet(f"{gold}/gravite_meteo").count() == 3
+
+
 def test_look_shows_what_a_load_would_drop_and_lose(folders, tmp_path, capsys):
     write_csv(tmp_path / "raw" / "caract-2025.csv", ACCIDENTS, [{"lat": "48,85"}, {"lat": "north"}, {"lat": 48.85}])
     main(["look", folders[0]])

@@ -1,46 +1,15 @@
-"""Gold after changes, a reissued year, drift, senders and the labelled report."""
-
-import pytest
+"""A reissued year, drift, senders and the labelled report."""
 
 from roadledger import Register
-from roadledger.jobs import gold, incremental, updates
+from roadledger.jobs import updates
 from roadledger.jobs.bulletin import publish_labelled_report
 from roadledger.jobs.silver import build_silver
 from roadledger.plans.drift import delivery_drift
 from roadledger.plans.senders import sender_scorecard
-from roadledger.tables import PEOPLE, REVISIONS
-from tests.building import awkward_tables, register, rows_of
+from tests.building import register, rows_of
 from tests.comparing import assert_same_rows
 
 
-def test_gold_equals_a_rebuild_after_each_change_even_a_stopped_one(spark, tmp_path, monkeypatch):
-    silver, updated, rebuilt = (f"{tmp_path}/{name}" for name in ("silver", "updated", "rebuilt"))
-    raw, delivery = (register(spark, **awkward_tables(seed=seed, accidents=60)) for seed in (1, 2))
-    build_silver(spark, raw, silver)
-    gold.build_gold(spark, Register.from_silver(spark, silver), updated)
-
-    def assert_as_rebuilt():
-        gold.build_gold(spark, Register.from_silver(spark, silver), rebuilt)
-        assert_same_rows(gold.gold_figures(spark, updated), gold.gold_figures(spark, rebuilt))
-
-    def merge_only_people(spark, delivered, silver_dir, merge=updates.merge_tables):
-        merge(spark, {PEOPLE: delivered[PEOPLE]}, silver_dir)
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(updates, "merge_tables", merge_only_people)
-        incremental.merge_delivery_into_gold(spark, delivery, silver, updated)
-    incremental.merge_delivery_into_gold(spark, delivery, silver, updated)
-    assert_as_rebuilt()
-    incremental.apply_revisions_to_gold(spark, raw.source(REVISIONS), silver, updated)
-    assert_as_rebuilt()
-
-
-def test_gold_must_be_built_before_it_is_updated(spark, tmp_path):
-    with pytest.raises(ValueError, match="build all Gold"):
-        incremental.apply_revisions_to_gold(spark, register(spark).source(REVISIONS), f"{tmp_path}/s", f"{tmp_path}/g")
-
-
 def test_a_reissued_year_replaces_that_year_only(spark, tmp_path):
     def tables(accidents, people):
         caract = [{"num_acc": number, "an": year, "jour": 1, "mois": 1} for number, year in accidents]

@@ -1,4 +1,6 @@
+import random
 from datetime import datetime
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -7,12 +9,14 @@ from pyspark.sql import functions as F
 from roadledger import Register, queries
 from roadledger.jobs.silver import store_silver_table
 from roadledger.jobs.updates import apply_revisions, merge_delivery
-from roadledger.sources import merge
+from roadledger.operators import preceding
+from roadledger.sources import files, merge, ranges
 from roadledger.sources.merge import DELETED, KeyedTable
+from roadledger.sources.parquet import write_table
 from roadledger.statements import statement
 from roadledger.tables import ACCIDENTS, PEOPLE, REGISTER_TABLES, REVISIONS
 from tests.building import frame, register, rows_of
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, data_files
 
 COLUMNS = {"k": "string", "part": "int", "v": "int"}
 STORED = [("stays", 1, 0), ("edited", 1, 0), (None, 1, 0), ("moves", 2, 0), ("goes", 3, 0), ("far", 4, 0)]
@@ -31,7 +35,7 @@ class Stopped(Exception):
     pass
 
 
-def stop(*_):
+def stop(*_, **__):
     raise Stopped
 
 
@@ -57,45 +61,31 @@ def test_rows_are_inserted_updated_moved_and_deleted(spark, table, changes):
     assert all(path.name.startswith("part=") for path in Path(table.path).iterdir())
 
 
-@pytest.mark.parametrize("stop_at", [1, 2], ids=["journal", "publication"])
-def test_a_stopped_merge_ends_the_same_when_run_again(table, changes, monkeypatch, stop_at):
-    writes, table_writer = [], merge.table_writer
-
-    def stopping_writer(*args):
-        writes.append(args)
-        if len(writes) == stop_at:
-            raise Stopped
-        return table_writer(*args)
-
-    monkeypatch.setattr(merge, "table_writer", stopping_writer)
-    with pytest.raises(Stopped):
+@pytest.mark.parametrize(("module", "step"), [(merge, "table_writer"), (files, "update")], ids=["journal", "publication"])
+def test_a_stopped_merge_ends_the_same_when_run_again(table, changes, monkeypatch, module, step):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(module, step, stop)
         table.merge(changes)
     table.merge(changes)
     assert_same_rows(table.current(), MERGED)
 
 
-def test_a_partition_lost_while_it_was_being_replaced_is_restored_once(spark, table, changes, monkeypatch):
-    def lose_a_partition(self, journal):
-        for chunk in Path(journal, "rows", "part=1").iterdir():
-            merge.write_table(frame(spark, COLUMNS, []).drop("part"), f"{self.path}/part=1/{chunk.name}")
+def test_a_merge_that_replaced_only_some_files_is_finished_once(spark, table, changes, monkeypatch):
+    def update_two_files(spark, versions, update=files.update):
+        update(spark, dict(list(versions.items())[:2]))
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(KeyedTable, "_publish", lose_a_partition)
+        patch.setattr(files, "update", update_two_files)
         table.merge(changes)
-    table.merge(changes)
     assert_same_rows(table.current(), MERGED)
     table.merge(frame(spark, COLUMNS, [("stays", 1, 9)]))
     assert_same_rows(table.current(), [("stays", 1, 9), *MERGED[1:]])
 
 
-def data_files(path):
-    return {file: file.stat().st_mtime_ns for file in Path(path).rglob("*.parquet")}
-
-
 @pytest.mark.parametrize("partition_by", ["part", None])
 def test_a_change_rewrites_only_the_file_that_holds_it(spark, tmp_path, partition_by):
-    table = KeyedTable(spark, str(tmp_path), COLUMNS, ["k"], partition_by)
+    table = KeyedTable(spark, str(tmp_path), COLUMNS, ["k"], partition_by, rows_per_file=100)
     table.replace(spark.range(600, numPartitions=6).selectExpr("string(id) AS k", "1 AS part", "0 AS v"))
     before = data_files(tmp_path)
     table.merge(frame(spark, COLUMNS, [("7", 1, 0)]))
@@ -109,23 +99,83 @@ def test_a_change_rewrites_only_the_file_that_holds_it(spark, tmp_path, partitio
 def test_compaction_gathers_small_files_into_ranges_of_the_key(spark, tmp_path, monkeypatch, stopped):
     table = KeyedTable(spark, str(tmp_path), COLUMNS, ["k"], "part")
     rows = spark.range(1000, 1400, numPartitions=20).selectExpr("reverse(id) AS k", "int(id = 1000) AS part", "0 AS v")
-    table.replace(rows)
+    write_table(rows, str(tmp_path), "part")
     tidy = data_files(tmp_path / "part=1")
+
+    def lose_the_partition(rows, path, *_, **__):
+        write_table(rows.limit(0), path)
+        raise Stopped
+
     if stopped:
         with monkeypatch.context() as patch, pytest.raises(Stopped):
-            patch.setattr(merge, "write_table", stop)
+            patch.setattr(ranges, "write_table", lose_the_partition)
             table.compact(rows_per_file=150)
     table.compact(rows_per_file=150)
     compacted = data_files(tmp_path)
     spans = sorted(table.current().where("part = 0").groupBy(F.input_file_name()).agg(F.min("k"), F.max("k")).collect())
-    assert len(
-        spans
-    ) == 3 and spans[0][2] < spans[1][1] <= spans[1][2] < spans[2][1] and tidy.items() <= compacted.items()
+    assert len(spans) == 3 and spans[0][2] < spans[1][1] <= spans[1][2] < spans[2][1]
+    assert tidy.items() <= compacted.items()
     table.compact(rows_per_file=150)
     assert data_files(tmp_path) == compacted
     assert_same_rows(table.current(), rows)
 
 
+@pytest.mark.parametrize(
+    ("partition_by", "buckets", "slice_bytes"), [("part", None, 0), (None, 3, 2**30)], ids=["partitions", "buckets"]
+)
+def test_any_series_of_merges_equals_a_dictionary_and_keeps_the_ranges_apart(
+    spark, tmp_path, as_on_a_cluster, settings, monkeypatch, partition_by, buckets, slice_bytes
+):
+    settings({"spark.sql.shuffle.partitions": 3})
+    monkeypatch.setattr(preceding, "ONE_SLICE_BYTES", slice_bytes)
+    monkeypatch.setattr(merge, "ROWS_PER_CHANGE", 5)
+    monkeypatch.setattr(merge, "MOST_PENDING_ROWS", 30)
+    draw, path = random.Random(0), tmp_path / "a table 100%"
+    table = KeyedTable(spark, str(path), COLUMNS, ["k"], partition_by, buckets, rows_per_file=30)
+    model = {f"{n:04}": (f"{n:04}", n % 3, 0) for n in range(100, 600, 2)}
+    table.replace(frame(spark, COLUMNS, list(model.values())))
+    scattered, was_pending = [None, *(f"{n:04}" for n in range(50, 700, 57))], []
+    crowding = [f"0300-{n}" for n in range(400)]
+    for keys in (scattered, scattered, crowding + scattered[::2], [f"{n:04}" for n in range(90, 620, 19)]):
+        changes = [(key, draw.randrange(4), draw.randrange(2), draw.random() < 0.3) for key in keys]
+        table.merge(frame(spark, {**COLUMNS, DELETED: "boolean"}, changes))
+        for *row, deleted in changes:
+            model.pop(row[0], None) if deleted else model.update({row[0]: row})
+        assert_same_rows(table.rows(), model.values())
+        was_pending.append((path / "_pending" / "changes").stat().st_size > 0)
+    asked = frame(spark, {"k": "string"}, [(key,) for key in scattered])
+    assert_same_rows(table.matching(asked), [model[key] for key in scattered if key in model])
+
+    table.fold()
+    assert any(was_pending)
+    assert_same_rows(spark.read.parquet(str(path)).select(*COLUMNS), model.values())
+    spans = sorted(
+        ((file[0].rpartition("/")[0], file.low.bucket, file.low.k or ""), file.high.k or "")
+        for file in table.ranges().where("n_rows > 0").collect()
+    )
+    assert all((*first[:2], high) < second for (first, high), (second, _) in pairwise(spans))
+    table.compact(rows_per_file=1000)
+    assert len(data_files(path)) == (buckets or 4)
+    assert_same_rows(table.rows(), model.values())
+
+
+def test_too_many_pending_changes_are_folded_in(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "MOST_PENDING_ROWS", 4)
+    table = KeyedTable(spark, str(tmp_path), COLUMNS, ["k"], rows_per_file=100)
+    table.replace(spark.range(100, 400).selectExpr("string(id) AS k", "1 AS part", "0 AS v"))
+    for first, plainly_seen in ((110, 0), (120, 6)):
+        table.merge(frame(spark, COLUMNS, [(str(n), 1, 1) for n in range(first, 400, 100)]))
+        assert spark.read.parquet(str(tmp_path)).where("v = 1").count() == plainly_seen
+
+
+def test_files_that_another_tool_added_are_found(spark, table):
+    frame(spark, COLUMNS, [("foreign", 1, 0)]).write.parquet(table.path, mode="append", partitionBy="part")
+    change = frame(spark, COLUMNS, [("foreign", 2, 7)])
+    assert_same_rows(table.matching(change), [("foreign", 1, 0)])
+    table.merge(change)
+    assert_same_rows(table.rows(), [*STORED, ("foreign", 2, 7)])
+
+
 def test_a_half_merged_table_is_not_read(spark, tmp_path, monkeypatch):
     store_silver_table(register(spark, caract=[{"num_acc": "a", "jour": 1, "mois": 1}]), ACCIDENTS, str(tmp_path))
     delivery = frame(spark, ACCIDENTS.columns, [{"num_acc": "a", "jour": 2, "mois": 1}])

@@ -1,5 +1,7 @@
 """The file contents here are made up, and many lines are deliberately malformed."""
 
+import gzip
+from codecs import BOM_UTF8
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,7 +16,7 @@ from roadledger.sources.delimited import LENIENT, Dialect, scan_delimited, strea
 from roadledger.sources.parquet import scan_table, store_table, write_table
 from roadledger.tables import ACCIDENTS, PEOPLE
 from tests.building import awkward_tables, frame, write_csv
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_metric
 
 COLUMNS = {"k": "string", "i": "int", "f": "float"}
 
@@ -57,6 +59,20 @@ def test_exactly_line_one_is_skipped_also_in_a_split_file(spark, tmp_path, setti
     assert_same_rows(scan_delimited(spark, path, COLUMNS, Dialect(encoding="iso-8859-1")), expected)
 
 
+def test_only_files_that_may_begin_with_a_blank_line_are_read_twice(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.enabled": False})
+    ordinary = {f"{n}.csv": b"header\na;1\n" for n in range(10)}
+    ordinary |= {"marked.csv": BOM_UTF8 + b"header\na;1\n", "packed.csv.gz": gzip.compress(b"header\na;1\n")}
+    doubtful = {"[1] 5%.csv": b"\r\na;1\n", "b.csv": BOM_UTF8 + b"\na;1", "c.csv.gz": gzip.compress(b" \na;1\n")}
+    doubtful["d.csv"] = b" padded header\na;1\n"
+    for contents, n_files, reads in ((ordinary, 12, 12), (doubtful, 16, 20)):
+        for name, content in contents.items():
+            (tmp_path / name).write_bytes(content)
+        rows = scan_delimited(spark, str(tmp_path), COLUMNS)
+        assert plan_metric(rows, "numFiles") == reads
+        assert_same_rows(rows, [("a", 1, None)] * n_files)
+
+
 def test_a_stream_gives_the_same_rows(spark, tmp_path):
     csv_file(tmp_path, ["", *MALFORMED, " "], end="\r\n")
     writer = stream_delimited(spark, str(tmp_path), COLUMNS).writeStream.format("memory").queryName("streamed")

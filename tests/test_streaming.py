@@ -15,14 +15,14 @@ from roadledger import Register
 from roadledger.jobs.gold import WEATHER, gold_figures
 from roadledger.jobs.refresh import run_csv_to_gold
 from roadledger.operators.cleaning import clean
-from roadledger.sources.merge import within_range_of
+from roadledger.sources.merge import KeyedTable
 from roadledger.sources.parquet import scan_table, schema_text
 from roadledger.statements import statement
 from roadledger.streaming import alerts, bursts, counts, gold, severity, silver, weather
 from roadledger.streaming.run import StreamRun
 from roadledger.tables import ACCIDENTS, PEOPLE, REGISTER_TABLES, REVISIONS
 from tests.building import arrow_table, awkward_tables, frame, rows_of, write_csv, write_tables
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_metric
 
 TABLES = awkward_tables(seed=5, accidents=120)
 
@@ -212,7 +212,7 @@ def test_arriving_files_with_odd_names_and_lines_lose_no_row(spark, tmp_path):
     assert_same_rows(Register.from_silver(spark, f"{tmp_path}/silver").accidents("jour"), [("A", 1), ('B "x;y"', 2)])
 
 
-def test_new_people_leave_the_earlier_ones_unread_and_unwritten(spark, tmp_path):
+def test_new_people_leave_the_earlier_ones_unread_and_unwritten(spark, tmp_path, settings):
     inbox, progress = Inbox(spark, tmp_path, PEOPLE), tmp_path / "progress"
     accidents = frame(spark, {"num_acc": "string", "atm": "int"}, [(f"{n:02}", 1) for n in range(5)])
     for n in range(5):
@@ -221,13 +221,12 @@ def test_new_people_leave_the_earlier_ones_unread_and_unwritten(spark, tmp_path)
             inbox.stream, accidents, f"{tmp_path}/gold", StreamRun(str(progress))
         ).awaitTermination()
     assert_same_rows(scan_table(spark, f"{tmp_path}/gold/{WEATHER.name}"), [(1, 50, 2.0, 50)])
-    assert len(list((progress / "totals").iterdir())) == 2 and len(list(progress.glob("people/*/*.parquet"))) == 5
+    assert len(list((progress / "totals").iterdir())) == 2 and len(list(progress.glob("people/*.parquet"))) == 5
 
-    near = scan_table(spark, f"{progress}/people").where(within_range_of(accidents.where("num_acc = '04'"), "num_acc"))
-    near.collect()
-    assert near._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(
-        "numOutputRows"
-    ).value() == 10
+    settings({"spark.sql.adaptive.enabled": False})
+    people = KeyedTable(spark, f"{progress}/people", dict.fromkeys(PEOPLE.key, "string"), PEOPLE.key)
+    near = people.rows(accidents.where("num_acc = '04'").select("num_acc"))
+    assert plan_metric(near, "numFiles") == 1 and near.count() == 10
 
 
 def test_gold_follows_files_that_come_before_their_accidents(spark, tmp_path):
