@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from roadledger import codes
 from roadledger.functions.calendar import age_at_accident
+from roadledger.operators.bloom import BloomFilter
 from roadledger.operators.cleaning import TableSpec
+from roadledger.operators.frames import is_broadcast_by_spark
 from roadledger.operators.joins import Strategy, join_on_key
 from roadledger.register import Register
 from roadledger.tables import ACCIDENTS, LOCATIONS, PEOPLE, VEHICLES
@@ -69,6 +71,20 @@ def vehicle_counts(register: Register, *names: str) -> DataFrame:
     return vehicles.groupBy("num_acc").agg(*counts)
 
 
+def around_deaths(register: Register) -> Register:
+    """The register without nearly all accidents, locations and vehicles of accidents in which nobody died.
+
+    Few accidents are fatal, so a Bloom filter of their numbers spares the shuffles of cleaning and joining
+    most of their rows. It is built from the dead as delivered, who include the dead as cleaned. Cleaned
+    tables need none if Spark broadcasts the dead themselves.
+    """
+    dead = register.source(PEOPLE).where(F.col("grav") == codes.KILLED).select("num_acc")
+    if register.cleaned and is_broadcast_by_spark(dead):
+        return register
+    fatal = BloomFilter.of(dead, ["num_acc"])
+    return register.narrowed(lambda spec, rows: rows if register.cleaned and spec is PEOPLE else fatal.passing(rows))
+
+
 def per_accident(
     register: Register, *facts: str, having: Sequence[str] = (), location_join: Strategy = "auto"
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from roadledger.functions.numbers import rate_per, total
 from roadledger.operators.frames import union_all
 from roadledger.operators.joins import Strategy
 from roadledger.operators.ranking import rank_by, top_n
-from roadledger.plans.facts import per_accident
+from roadledger.plans.facts import around_deaths, per_accident
 from roadledger.register import Register
 
 Source = Register | DataFrame
@@ -63,13 +63,14 @@ def deaths_by_road_and_light(source: Source) -> DataFrame:
     accident number. It overstates deaths; `deaths_by_road_and_light_per_person` does not. The rows
     are counted as deaths times vehicles, without being formed.
     """
+    source = around_deaths(source) if isinstance(source, Register) else source
     pairs = _facts(source, "catr", "lum", "death_vehicle_pairs", having="death_vehicle_pairs")
     return pairs.groupBy("catr", "lum").agg(F.sum("death_vehicle_pairs").alias("nb_tues"))
 
 
 def deaths_by_road_and_light_per_person(register: Register) -> DataFrame:
     """People killed, and the accidents in which they died, per road category and light."""
-    fatal = per_accident(register, "catr", "lum", "nb_tues", having=["nb_tues", "n_locations"])
+    fatal = per_accident(around_deaths(register), "catr", "lum", "nb_tues", having=["nb_tues", "n_locations"])
     return fatal.groupBy("catr", "lum").agg(*_sums("nb_tues"), F.count("*").alias("nb_accidents"))
 
 

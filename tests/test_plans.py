@@ -6,9 +6,10 @@ import pytest
 
 from roadledger import Register
 from roadledger.jobs.silver import build_silver
+from roadledger.operators.bloom import BloomFilter
 from roadledger.plans import extracts, geography, outcomes, quality, reports, territories, timeline
 from roadledger.statements import statement
-from tests.comparing import assert_matches_sql, final_plan
+from tests.comparing import assert_matches_sql, final_plan, plan_metric
 
 
 @pytest.fixture
@@ -89,3 +90,23 @@ def test_the_shuffle_width_does_not_change_a_report(silver, small_sample_dir, se
     settings({"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.enabled": adaptive})
     report = reports.casualties_by_department_and_month(silver)
     assert_matches_sql(report, small_sample_dir, statement("casualties_by_department_and_month"))
+
+
+def test_a_bloom_filter_passes_all_of_its_keys_and_few_others(spark):
+    keys, rows = spark.range(0, 80_000, 10), spark.range(80_000)
+    passed = {row.id for row in BloomFilter.of(keys, ["id"], address_bits=10).passing(rows).collect()}
+    assert passed >= set(range(0, 80_000, 10)) and len(passed) < 8_000 + 0.05 * 72_000
+    assert BloomFilter.of(keys, ["id"], address_bits=4).passing(rows) is rows
+    assert BloomFilter.of(keys.where("id < 0"), ["id"]).passing(rows).count() == 0
+
+
+@pytest.mark.parametrize("tables", ["raw", "silver"])
+def test_most_rows_of_harmless_accidents_never_reach_a_shuffle(
+    request, small_sample_dir, as_on_a_cluster, settings, monkeypatch, tables
+):
+    settings({"spark.sql.adaptive.enabled": False})
+    reduced = reports.deaths_by_road_and_light(request.getfixturevalue(tables))
+    monkeypatch.setattr(reports, "around_deaths", lambda register: register)
+    whole = reports.deaths_by_road_and_light(request.getfixturevalue(tables))
+    assert plan_metric(reduced, "shuffleRecordsWritten") < 0.25 * plan_metric(whole, "shuffleRecordsWritten")
+    assert_matches_sql(reduced, small_sample_dir, statement("deaths_by_road_and_light"))
