@@ -16,7 +16,7 @@ from roadledger.llm.language import identify_languages, train_language_model
 from roadledger.llm.mixing import mix_sources
 from roadledger.llm.packing import pack
 from roadledger.llm.quality import score_quality, train_quality_model
-from roadledger.llm.repeats import remove_repeats
+from roadledger.llm.repeats import as_text, remove_repeats
 from roadledger.llm.style_tree import extract_main_text
 from roadledger.llm.token_files import read_token_files, write_token_files
 from roadledger.llm.tokens import token_pieces
@@ -48,15 +48,18 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how much goes when every repeated 400-byte string is removed, and a digest of the rest."""
+    """Per document, how much goes when every repeated 400-byte string is removed, and the `text` that is left."""
     cleaned = remove_repeats(read(spark, data_dir, "documents", "doc_id", "text"), min_length=400)
-    return cleaned.select(
+    measured = cleaned.select(
         "doc_id",
         byte_count("text").alias("n_bytes"),
         (byte_count("text") - byte_count("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "text",
+        "kept",
     )
+    return as_text(measured)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
