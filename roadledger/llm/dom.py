@@ -43,29 +43,34 @@ _FURNITURE_WORDS = frozenset(
     replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 
-# A deeper element keeps its own kind, parent and node, but its path names only its outermost ancestors.
-_LONGEST_PATH = 48
+# Words of names that only say where or what shape something is. Beside any other, a furniture word is a mere hint.
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block body bottom box btn button buttons container content form global icon icons
+    inner item items left link links list main media mobile page panel post posts primary reader right secondary
+    section signup site slot stories text thread top unit user wrap wrapper""".split()
+)
 
 
 class Kind(NamedTuple):
     """What a start tag says: its label in the site's tree, and whether it marks furniture or an article."""
 
     label: str
-    hidden: bool
-    furniture: bool
-    named_furniture: bool
-    heads_something: bool
-    article: bool
+    hidden: bool = False
+    furniture: bool = False
+    named_furniture: bool = False
+    hints_at_furniture: bool = False
+    heads_something: bool = False
+    article: bool = False
 
 
 class Element:
-    """`path` names the element and its ancestors in the tree that all pages of a host share."""
+    """`node` names the element in the tree that all pages of a host share. `linked` counts its own text in links."""
 
-    __slots__ = ("tag", "kind", "parent", "path", "children", "siblings")
+    __slots__ = ("tag", "kind", "parent", "node", "depth", "linked", "children", "siblings")
 
     def __init__(self, tag: str, kind: Kind, parent: Element | None, node: int) -> None:
-        self.tag, self.kind, self.parent = tag, kind, parent
-        self.path = (*parent.path[: _LONGEST_PATH - 1], node) if parent else (node,)
+        self.tag, self.kind, self.parent, self.node = tag, kind, parent, node
+        self.depth, self.linked = parent.depth + 1 if parent else 0, 0
         self.children: list[int] = []
         self.siblings: dict[str, int] = {}
 
@@ -84,13 +89,16 @@ def fingerprint(text: str) -> int:
 def _kind(tag: str, markup: str) -> Kind:
     given = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(markup)}
     names = "" if tag in ("html", "body") else f"{given.get('class', '')} {given.get('id', '')}"
-    words, role = {word.lower() for word in _NAME_WORD.findall(names)}, given.get("role", "").lower()
+    by_name = [{word.lower() for word in _NAME_WORD.findall(name)} for name in names.split()]
+    words, role = set().union(*by_name), given.get("role", "").lower()
+    named = any(own & _FURNITURE_WORDS and not own - _FURNITURE_WORDS - _LAYOUT_WORDS for own in by_name)
     unseen = "hidden" in given or "display:none" in given.get("style", "").lower().replace(" ", "")
     return Kind(
         label=".".join([tag, *sorted(words)]),
         hidden=tag in _UNREAD or unseen,
         furniture=tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES,
-        named_furniture=tag == "form" or bool(words & _FURNITURE_WORDS),
+        named_furniture=tag == "form" or (named and tag not in HEADINGS),
+        hints_at_furniture=bool(words & _FURNITURE_WORDS) and tag not in HEADINGS,
         heads_something=tag == "header" or "header" in words,
         article=tag in ("article", "main") or role == "main",
     )
@@ -107,7 +115,7 @@ class PageReader:
         """Missing end tags are implied and stray ones ignored. `<br>` and `<hr>` end a block."""
         if len(self._kinds) + len(self._nodes) > 100_000:
             self._kinds, self._nodes = {}, {}
-        root = Element("", Kind("", *[False] * 5), None, fingerprint(host))
+        root = Element("", Kind(""), None, fingerprint(host))
         page, pending = Page([root], []), []
         stack, still_open = [("", root)], Counter()
 
@@ -128,6 +136,8 @@ class PageReader:
             text, tag = parts[at], at + 3 < len(parts) and parts[at + 3]
             if text and not stack[-1][1].kind.hidden:
                 pending.append(html.unescape(text) if "&" in text else text)
+                if still_open["a"]:
+                    stack[-1][1].linked += len(pending[-1].strip())
             if not tag:
                 continue
             tag = tag.lower()
@@ -144,7 +154,9 @@ class PageReader:
                     while stack[-1][0] in _CLOSED_BY.get(tag, ()):
                         close(stack[-1][0])
                 if tag in _BLOCKS or not parts[at + 4].endswith("/"):
-                    stack.append((tag, self._enter(page, stack[-1][1], tag, parts[at + 4])))
+                    # In listings, names such as `comment` only colour the code.
+                    is_code = tag == "span" and (still_open["pre"] or still_open["code"])
+                    stack.append((tag, self._enter(page, stack[-1][1], tag, "" if is_code else parts[at + 4])))
                     still_open[tag] += 1
         end_block()
         return page
@@ -160,7 +172,7 @@ class PageReader:
             return parent
         # Paragraphs and list items are one node however many there are; containers go by their position.
         place = parent.siblings[kind.label] = 0 if tag in RUNNING_TEXT else parent.siblings.get(kind.label, 0) + 1
-        key = parent.path[-1], kind.label, place
+        key = parent.node, kind.label, place
         node = self._nodes.get(key) or self._nodes.setdefault(key, fingerprint(repr(key)))
         if node not in parent.children[-1:]:
             parent.children.append(node)

@@ -51,14 +51,17 @@ def with_computed(
     """
     added = DataType.fromDDL(columns)
     gone = {name.lower() for name in [*added.names, *drop]}
-    kept = [field for field in rows.schema if field.name.lower() not in gone]
-    schema = StructType([*kept, *added])
+    kept = [place for place, name in enumerate(rows.columns) if name.lower() not in gone]
+    schema = StructType([*(rows.schema[place] for place in kept), *added])
+    # Spark passes columns to Python by name, which fails for names that are repeated or have a dot.
+    names = [name.lower() for name in rows.columns]
+    plain = [name if name.isidentifier() and names.count(name) == 1 else f"column {n}" for n, name in enumerate(names)]
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, text):
-            yield pa.record_batch([*(batch[field.name] for field in kept), *compute(batch)], schema.names)
+            yield pa.record_batch([*map(batch.column, kept), *compute(batch)], schema.names)
 
-    return rows.mapInArrow(extend, schema)
+    return rows.toDF(*plain).mapInArrow(extend, schema)
 
 
 def training_sample(examples: DataFrame, most_rows: int, most_bytes: int, seed: int) -> DataFrame:

@@ -12,32 +12,33 @@ the page's own markup calls furniture is taken to have no importance.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roadledger.llm.arrays import small_batches
 from roadledger.llm.dom import HEADINGS, RUNNING_TEXT, Element, Page, PageReader, fingerprint
 from roadledger.llm.frames import content_key, unused_name, with_computed
+from roadledger.operators.frames import union_all
 from roadledger.operators.joins import join_on_key, store_totals
 from roadledger.sources.workspace import freeing_shuffles, materialize
 
 _ATTENUATION = 0.9
 _TEMPLATE_TEXT_WEIGHT = 0.1
-# The length of the path to a child of `body`: the host, `html`, `body` and the child itself.
-_TOP_LEVEL = 4
+_WHOLE_PAGE = ("", "html", "body")
+_PROSE_CHARS = 80
 _OUTLINE = pa.schema({
     "page": pa.binary(),
     "host": pa.string(),
     "digest": pa.int64(),
-    "nodes": pa.list_(pa.struct({"path": pa.list_(pa.int64()), "style": pa.int64()})),
+    "nodes": pa.list_(pa.struct(dict.fromkeys(("node", "parent", "depth", "style"), pa.int64()))),
     "texts": pa.list_(pa.struct({"node": pa.int64(), "text": pa.int64(), "chars": pa.int64()})),
     "undecided": pa.list_(pa.int64()),
 })
 _OUTLINE_COLUMNS = (
-    "page binary, host string, digest long, nodes array<struct<path: array<long>, style: long>>, "
+    "page binary, host string, digest long, nodes array<struct<node: long, parent: long, depth: long, style: long>>, "
     "texts array<struct<node: long, text: long, chars: long>>, undecided array<long>"
 )
 
@@ -75,13 +76,14 @@ def _stored_outlines(pages: DataFrame, use_markup: bool) -> DataFrame:
 def _merged(outlines: DataFrame) -> DataFrame:
     outlines = outlines.drop("page", "undecided").dropDuplicates(["host", "digest"])
 
-    styles = outlines.select("host", F.inline("nodes")).groupBy("host", "path", "style").count()
-    nodes = styles.groupBy("host", "path").agg(
+    place, written = ["host", "node", "parent", "depth"], Observation()
+    styles = outlines.select("host", F.inline("nodes")).groupBy(*place, "style").count()
+    nodes = styles.groupBy(*place).agg(
         F.sum("count").alias("pages"),
         F.count("*").alias("styles"),
         F.sum(F.col("count") * F.log("count")).alias("sameness"),
     )
-    nodes = materialize(nodes.withColumn("node", F.element_at("path", -1)))
+    nodes = materialize(nodes.observe(written, F.max("depth").alias("deepest")))
 
     def entropy(sameness: str, weight: str) -> Column:
         return 1 - F.coalesce(F.try_divide(F.col(sameness), F.col(weight) * F.log("pages")), F.lit(0.0))
@@ -91,30 +93,49 @@ def _merged(outlines: DataFrame) -> DataFrame:
     own = texts.groupBy("node").agg(
         F.sum("chars").alias("chars"), F.sum(F.col("chars") * F.log("n")).alias("repetition")
     )
-    below = own.join(nodes, "node").select(
-        F.explode("path").alias("node"), "chars", entropy("repetition", "chars").alias("own")
+    own = nodes.join(own, "node", "left").select(
+        "node", F.col("parent").alias("above"), "chars", (F.col("chars") * entropy("repetition", "chars")).alias("varied")
     )
-    branches = below.groupBy("node").agg((F.sum(F.col("chars") * F.col("own")) / F.sum("chars")).alias("content"))
+    branches = _summed_over_branches(own, written.get.get("deepest") or 0).where("chars > 0")
+    branches = branches.select("node", (F.col("varied") / F.col("chars")).alias("content"))
 
-    hosts = nodes.where(F.size("path") == 1).select("host", F.col("pages").alias("host_pages"))
+    hosts = nodes.where("depth = 0").select("host", F.col("pages").alias("host_pages"))
     tree = nodes.join(branches, "node").join(hosts, "host").withColumn("presentation", entropy("sameness", "pages"))
     inherited = F.pow(F.lit(_ATTENUATION), "styles")
     importance = (1 - inherited) * F.col("presentation") + inherited * F.col("content")
     return tree.select("host", "node", "pages", "host_pages", "presentation", "content", importance.alias("importance"))
 
 
+def _summed_over_branches(nodes: DataFrame, deepest: int) -> DataFrame:
+    """Each `node`'s `chars` and `varied` with those of all nodes below it, where `above` is its parent.
+
+    Each step doubles both the levels that a sum covers and the distance to the node `above`.
+    """
+    for _ in range(deepest.bit_length()):
+        nodes = materialize(nodes)
+        sums = [F.sum(name).alias(name) for name in ("chars", "varied")]
+        lifted = nodes.dropna(subset="above")
+        further = lifted.select("node", "above").join(lifted.selectExpr("node AS above", "above AS next"), "above")
+        parts = [nodes.drop("above"), lifted.selectExpr("above AS node", "chars", "varied"), further.drop("above")]
+        nodes = union_all(parts).groupBy("node").agg(F.max("next").alias("above"), *sums)
+    return nodes
+
+
 def _outlines(batches: Iterator[pa.RecordBatch], use_markup: bool) -> Iterator[pa.RecordBatch]:
     reader = PageReader()
     for batch in small_batches(batches, "html"):
         rows = []
         for key, host, markup in zip(*(batch[column].to_pylist() for column in ("page", "host", "html"))):
             page = reader.read(host, markup or "")
-            styles = {element.path: hash(tuple(element.children)) for element in page.elements}
-            texts = {(element.path[-1], fingerprint(text), len(text)) for element, text in page.blocks}
-            digest = hash((*sorted(texts), *styles.values()))
+            nodes = {
+                element.node: (element.parent and element.parent.node, element.depth, hash(tuple(element.children)))
+                for element in page.elements
+            }
+            texts = {(element.node, fingerprint(text), len(text)) for element, text in page.blocks}
+            digest = hash((*sorted(texts), *(style for *_, style in nodes.values())))
             blocks = _outside_furniture(page) if use_markup else page.blocks
-            undecided = {node for element, _ in blocks for node in element.path}
-            row = key, host, digest, list(styles.items()), list(texts), list(undecided)
+            undecided = {element.node for element in _with_ancestors(element for element, _ in blocks)}
+            row = key, host, digest, [(node, *rest) for node, rest in nodes.items()], list(texts), list(undecided)
             rows.append(dict(zip(_OUTLINE.names, row)))
         yield pa.RecordBatch.from_pylist(rows, _OUTLINE)
 
@@ -126,8 +147,8 @@ def extract_main_text(
 
     A branch is removed if it is on at least `least_pages` distinct pages, however many its host has,
     and both its importance and its content's are below `threshold`. A page's longest body of text
-    always stays. `use_markup=False` leaves the decision to the tree alone. Markup counts at any depth;
-    from 47 levels down, the tree judges each element by its own text instead of by its whole branch.
+    always stays. `use_markup=False` leaves the decision to the tree alone. Of equally long bodies, the
+    first stays. Pages of any length and depth are read whole.
 
     Character references are decoded, white space in a block becomes one space, and blocks are joined
     by line feeds. Null or textless `html` gives an empty text, and a row without a host has no tree.
@@ -161,49 +182,102 @@ def _templates(outlines: DataFrame, threshold: float, least_pages: int) -> DataF
 def main_text(page: Page, template: set[int], use_markup: bool) -> str:
     """The page's blocks outside its furniture and outside the `template` branches of its site."""
     blocks = _outside_furniture(page) if use_markup else page.blocks
+    if not (blocks and template):
+        return "\n".join(text for _, text in blocks)
     weights = Counter()
     for element, text in blocks:
-        weights[element.path] += len(text) * (_TEMPLATE_TEXT_WEIGHT if element.path[-1] in template else 1)
-    body = max(weights, key=weights.get, default=())
-    removed = template.difference(body)
-    holders = (element for element, _ in blocks if element.path == body)
-    container, in_container = next(holders).parent.path if len(body) > _TOP_LEVEL else None, set()
-    for element in page.elements[1:]:
-        if element.parent in in_container or element.parent.path == container:
-            in_container.add(element)
+        weights[element.node] += len(text) * (_TEMPLATE_TEXT_WEIGHT if element.node in template else 1)
+    body = max((element for element, _ in blocks), key=lambda element: weights[element.node])
+    noise = template.difference(element.node for element in _with_ancestors([body]))
+    removed = _with_descendants(page, (element for element in page.elements if element.node in noise))
+    container = body.parent.node if body.parent and body.parent.tag not in _WHOLE_PAGE else None
+    in_container = _with_descendants(page, (element for element in page.elements if element.node == container))
 
     def belongs_to_body(element: Element) -> bool:
         """A heading or plain paragraph in the body's container may recur on many pages and still be text."""
         if element not in in_container:
             return False
-        return element.tag in HEADINGS or (element.parent.path == container and element.kind.label in RUNNING_TEXT)
+        return element.tag in HEADINGS or (element.parent.node == container and element.kind.label in RUNNING_TEXT)
+
+    return "\n".join(text for element, text in blocks if element not in removed or belongs_to_body(element))
+
 
-    return "\n".join(text for element, text in blocks if removed.isdisjoint(element.path) or belongs_to_body(element))
+def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
+    found = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
+def _with_descendants(page: Page, elements: Iterable[Element]) -> set[Element]:
+    found = set(elements)
+    for element in page.elements:
+        if element.parent in found:
+            found.add(element)
+    return found
 
 
 def _outside_furniture(page: Page) -> list[tuple[Element, str]]:
-    """The blocks that the markup does not disown, and if it declares an article, only those and the title."""
-    chars, titled = Counter(), set()
+    """The blocks that the markup does not disown, and if it declares the article, only that and the title.
+
+    An `article` or `main` is believed if it has the title, or at least as much prose as lies outside it.
+    Otherwise it is a teaser, and goes if the title and most of the prose lie together elsewhere.
+    """
+    disowned, firmness = _with_descendants(page, _furniture(page)), {None: 0}
+    for element in page.elements:
+        firmness[element] = max(firmness[element.parent], element.kind.article * (1 + (element.tag == "article")))
+    blocks = [(element, text) for element, text in page.blocks if element not in disowned]
+    prose = Counter()
+    for element, text in blocks:
+        if element.tag not in HEADINGS and (element.tag in RUNNING_TEXT or len(text) >= _PROSE_CHARS):
+            prose[element] += len(text)
+
+    for level in (1, 2):
+        kept = {element for element, _ in blocks}
+        declared = {element for element in kept if firmness[element] >= level}
+        titles, around = {element for element in kept if element.tag == "h1"}, kept - declared
+        if not declared:
+            break
+        if titles & declared or sum(prose[element] for element in declared) >= sum(prose[element] for element in around):
+            kept = declared if titles & declared else declared | titles
+        elif shared := _with_ancestors(titles) & _with_ancestors([max(filter(around.__contains__, prose), key=prose.get)]):
+            kept = around | _with_descendants(page, [max(shared, key=lambda element: element.depth)])
+        blocks = [(element, text) for element, text in blocks if element in kept]
+    return blocks
+
+
+def _furniture(page: Page) -> Iterator[Element]:
+    """The elements that the markup disowns. A name that only hints at it needs text that is mostly links as well."""
+    chars, linked, unmarked = Counter(), Counter(), Counter()
     for element, text in page.blocks:
         chars[element] += len(text)
-        if element.tag == "h1":
-            titled.add(element)
+    unmarked.update(chars)
     for element in reversed(page.elements[1:]):
+        linked[element] += element.linked
+        linked[element.parent] += linked[element]
         chars[element.parent] += chars[element]
-        if element in titled or element.tag == "main":
-            titled.update((element, element.parent))
-
-    # How firmly each element is declared to be the article: 2 in `article`, 1 in `main`, None in furniture.
-    root = page.elements[0]
-    depth: dict[Element, int | None] = {root: 0}
+        if not (element.kind.furniture or element.kind.named_furniture):
+            unmarked[element.parent] += unmarked[element]
+
+    titles = [element for element in page.elements if element.tag == "h1"]
+    titled = _with_ancestors(element for element in page.elements if element.tag in ("h1", "main"))
+    headed = _with_ancestors(element for element, _ in page.blocks if element.tag in HEADINGS)
+    with_paragraphs = {element.parent for element, _ in page.blocks if element.tag == "p"}
+    in_article = _with_descendants(page, (element for element in page.elements if element.kind.article))
+    elsewhere = unmarked[page.elements[0]]
     for element in page.elements[1:]:
-        kind, around = element.kind, depth[element.parent]
-        wraps_page = element in titled and 2 * chars[element] > chars[root]
-        site_header = kind.heads_something and not around and len(element.path) <= _TOP_LEVEL + 1
-        disowned = around is None or kind.furniture or ((kind.named_furniture or site_header) and not wraps_page)
-        depth[element] = None if disowned else max(around, kind.article * (2 if element.tag == "article" else 1))
-
-    blocks = [(element, text) for element, text in page.blocks if depth[element] is not None]
-    deepest = max((depth[element] for element, _ in blocks), default=0)
-    has_title = any(element.tag == "h1" and depth[element] == deepest for element, _ in blocks)
-    return [block for block in blocks if depth[block[0]] == deepest or (block[0].tag == "h1" and not has_title)]
+        kind, parent, is_links = element.kind, element.parent, 2 * linked[element] > chars[element]
+        # Text in other furniture, such as comments, counts neither for nor against a wrapper of the whole page.
+        wraps_page = unmarked[element] > elsewhere and (element in titled or (kind.article and not elsewhere))
+        heads_text = element in headed and (parent in with_paragraphs or (element in titled and len(titles) == 1))
+        heads_site = parent not in in_article and (is_links or parent.tag in _WHOLE_PAGE or not heads_text)
+        holds_page = element in titled and 2 * unmarked[element] > elsewhere
+        if (
+            kind.furniture
+            or (kind.named_furniture and not wraps_page)
+            or (kind.hints_at_furniture and is_links and element not in titled)
+            or (kind.heads_something and heads_site and not holds_page)
+        ):
+            yield element

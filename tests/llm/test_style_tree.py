@@ -1,9 +1,15 @@
 """Main-text extraction from made-up sites."""
 
+import html as entities
+import math
 import random
+import re
+from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
+from roadledger.llm import queries
 from roadledger.llm.dom import PageReader
 from roadledger.llm.style_tree import extract_main_text, main_text, site_style_tree
 from roadledger.operators import joins
@@ -91,6 +97,19 @@ def test_copies_of_a_page_and_odd_rows(spark):
             "<ul><li>a<li>b</ul><table><tr><td>c<td>d</table></div><p hidden>e<p>f<svg/>g<div role=navigation>h",
             "a\nb\nc\nd\nfg",
         ),
+        (
+            "<article><h2 id=social-impact>H</h2><section id=related-work><p>work</section>"
+            "<ul class=related-reading><li><a href=x>other page</a></ul></article>",
+            "H\nwork",
+        ),
+        (
+            "<p>at <span class=share-price>9</span>.<pre>x <span class=hljs-comment># y</span> <span class=comment>z",
+            "at 9.\nx # y z",
+        ),
+        ("<div><h1>T</h1><p>the long body<p>goes on</div><article><h2>Next</h2><p>teaser</article>", "T\nthe long body\ngoes on"),
+        ("<article class='post tag-social'><p>body</article><div class=comments>" + "<p>a rant" * 50, "body"),
+        ("<div class='post social'><h1>T</h1><p>body</div><div class=comments>" + "<p>a rant" * 50, "T\nbody"),
+        ("<div><div><header><h1>Site</h1></header><div><header><h1>T</h1></header><p>the body</div>", "T\nthe body"),
     ],
 )
 def test_a_lone_page_is_read_by_its_markup(html, text):
@@ -108,7 +127,6 @@ def test_a_lone_page_is_read_by_its_markup(html, text):
 def test_markup_counts_under_60_unclosed_divs(html):
     page = PageReader().read("deep.example", "<div>" * 60 + html)
     assert main_text(page, set(), use_markup=True) == "body"
-    assert max(len(element.path) for element in page.elements) <= 48
 
 
 def test_the_tree_removes_a_template_under_60_unclosed_divs(spark):
@@ -118,3 +136,43 @@ def test_the_tree_removes_a_template_under_60_unclosed_divs(spark):
     rows = [(n, f"https://deep.example/{n}", layout.format(menu, text, notice)) for n, text in enumerate(articles)]
     texts = extract_main_text(table(spark, rows, PAGE), use_markup=False).select("page_id", "text").collect()
     assert sorted(texts) == [(n, f"{text}\nThanks.") for n, text in enumerate(articles)]
+
+
+@pytest.mark.parametrize("depth", [0, 70])
+def test_importances_equal_those_of_a_plain_style_tree_at_any_depth(spark, depth):
+    rows = [(n, url, html.replace("<body>", "<body>" + "<div>" * depth)) for n, url, html, _ in unmarked_site("a.example", 9)]
+    styles, texts, branch = defaultdict(Counter), defaultdict(Counter), defaultdict(set)
+    for page in (PageReader().read("a.example", html) for *_, html in rows):
+        for node, style in {element.node: tuple(element.children) for element in page.elements}.items():
+            styles[node][style] += 1
+        for (node, text), element in {(element.node, text): element for element, text in page.blocks}.items():
+            texts[node][text] += 1
+            while element:
+                branch[element.node].add(node)
+                element = element.parent
+
+    def entropy(counts, pages):
+        return -sum(n / sum(counts) * math.log(n / sum(counts), pages) for n in counts)
+
+    tree = site_style_tree(table(spark, rows, PAGE)).collect()
+    assert {row.node for row in tree} == set(branch)
+    for row in tree:
+        below = [(n * len(text), n, styles[node].total()) for node in branch[row.node] for text, n in texts[node].items()]
+        content = sum(chars * (1 - entropy([1] * n, pages)) for chars, n, pages in below) / sum(b[0] for b in below)
+        presentation, kept = entropy(styles[row.node].values(), row.pages), 0.9 ** len(styles[row.node])
+        assert row[-3:] == pytest.approx((presentation, content, (1 - kept) * presentation + kept * content), abs=1e-9)
+
+
+def test_each_sample_page_gives_exactly_its_article(spark, sample_dir):
+    expected = []
+    for page in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist():
+        blocks = re.split(r"</?(?:p|h\d|br|li|ul|div)>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
+        blocks = (" ".join(entities.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
+        text = "\n".join(filter(None, blocks))
+        expected.append((page["page_id"], page["url"], text, len(text)))
+    assert in_any_order(queries.page_texts(spark, sample_dir).collect()) == in_any_order(expected)
+
+
+def test_a_column_with_a_dot_in_its_name_passes_through(spark):
+    pages = table(spark, [(1, None, "<p>text", "x")], f"{PAGE}, `a.b` string")
+    assert extract_main_text(pages).first().asDict() == {"page_id": 1, "url": None, "a.b": "x", "text": "text"}
