@@ -24,7 +24,7 @@ from roadledger.sources.workspace import materialize
 _SOURCES = pa.schema({"source": pa.string(), "party": pa.int64(), "shards": pa.int64()})
 _TARGETS = pa.schema({"party": pa.int64(), "source_size": pa.int64(), "target": pa.float64(), "quota": pa.int64()})
 _SHARDS_PER_TASK = 4096
-# Shards shrink until there are enough of them to share out a large source, but each may cut a document.
+# A source's shards shrink until there are enough of them to spread it over tasks, but each may cut a document.
 _LEAST_SHARDS, _SMALLEST_SHARD = 1024, 100
 _RESULTS = ("size", "source_size", "target", "taken")
 
@@ -57,6 +57,20 @@ def sainte_lague(votes: Sequence[Fraction | int], seats: int) -> list[int]:
     return won
 
 
+def words_in_blocks(votes: Sequence[Fraction | int], limits: Sequence[int], words: int, block_words: int) -> list[int]:
+    """Share `words` in whole blocks by `sainte_lague`, within the `limits`, which add up to `words` or more.
+
+    What a limit cuts off, and the words that fill no block, go to those that are furthest below their share.
+    """
+    shares = [min(seats * block_words, limit) for seats, limit in zip(sainte_lague(votes, words // block_words), limits)]
+    total = sum(votes)
+    while left := words - sum(shares):
+        for party in sorted(range(len(votes)), key=lambda n: shares[n] * total - votes[n] * words):
+            more = min(left, block_words, limits[party] - shares[party]) if votes[party] else 0
+            shares[party], left = shares[party] + more, left - more
+    return shares
+
+
 def mix_sources(
     documents: DataFrame,
     weights: Mapping[str | None, float] | Sequence[float],
@@ -71,11 +85,13 @@ def mix_sources(
     The sources share `budget` times all words by weight, but none gets over `most_epochs` times its
     size, nor does any document. `weights` maps sources to weights, 0 if missing, or is a list that
     repeats over the sources by code point, null last. A source's taken words come within about a block
-    of its target. The result depends on the seed, but not on the order or partitioning of the input.
+    of its target. The result depends on the seed, but not on the order or partitioning of the input,
+    and which documents a source gives for its words does not depend on the other sources.
 
     Each row gives one row, with its own columns; those named like a result are replaced. A null text
-    has no words, a null source is a source, and repeated rows count separately. An empty table gives
-    an empty result. Only one row per source, as in `weights`, reaches the submitting process.
+    has no words, texts of any length are counted whole, and a null source is a source. Repeated rows
+    count separately; they tie in the seeded order, so either may be the one that is cut. An empty table
+    gives an empty result. Only one row per source, as in `weights`, reaches the submitting process.
     """
     spark = documents.sparkSession
     documents = documents.drop(*_RESULTS)
@@ -86,24 +102,26 @@ def mix_sources(
 
     counts = dict(rows.groupBy("source").count().collect())
     names = sorted(counts, key=lambda source: (source is None, source or ""))
-    shard_documents = min(shard_documents, max(sum(counts.values()) // _LEAST_SHARDS, _SMALLEST_SHARD))
-    shards = [parts_for(counts[source], shard_documents) for source in names]
+    shards = [
+        max(parts_for(counts[source], shard_documents), min(counts[source] // _SMALLEST_SHARD, _LEAST_SHARDS))
+        for source in names
+    ]
     sources = spark.createDataFrame(pa.table([names, range(len(names)), shards], schema=_SOURCES))
     rows = join_null_safe(rows, sources, ["source"], "inner").withColumn("shard", F.pmod("draw", "shards"))
 
     sizes = materialize(rows.groupBy("party", "shard").agg(F.sum("size").alias("shard_size")))
     totals = [total for _, total in sorted(sizes.groupBy("party").agg(F.sum("shard_size")).collect())]
     targets = capped_targets(totals, _weights_of(names, weights), Fraction(budget) * sum(totals), most_epochs)
-    blocks = sainte_lague(targets, round(sum(targets) / block_words))
-    plan = spark.createDataFrame(pa.table([range(len(names)), totals, [*map(float, targets)], blocks], schema=_TARGETS))
-    quotas = materialize(_shard_quotas(sizes, plan.select("party", "quota"), max(shards, default=1)))
+    shares = words_in_blocks(targets, [most_epochs * total for total in totals], round(sum(targets)), block_words)
+    plan = spark.createDataFrame(pa.table([range(len(names)), totals, [*map(float, targets)], shares], schema=_TARGETS))
+    quotas = _shard_quotas(sizes, plan.select("party", "quota"), max(shards, default=1), block_words, most_epochs)
+    quotas = materialize(quotas)
 
     line = Window.partitionBy("party", "shard").orderBy("draw")
     before = F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
     rows = rows.withColumn("before", before).join(quotas.join(plan.drop("quota"), "party"), ["party", "shard"])
 
-    words = F.least(F.col("quota") * block_words, F.col("shard_size") * most_epochs)
-    length = F.greatest("shard_size", F.lit(1))
+    words, length = F.col("quota"), F.greatest("shard_size", F.lit(1))
     in_last_round = F.least(F.greatest(words % length - F.col("before"), F.lit(0)), "size")
     taken = F.call_function("div", words, length) * F.col("size") + in_last_round
     return rows.select("row.*", "size", "source_size", "target", taken.alias("taken"))
@@ -117,8 +135,10 @@ def _weights_of(sources: list[str | None], weights: Mapping | Sequence) -> list[
     return [weights[place % len(weights)] for place in range(len(sources))]
 
 
-def _shard_quotas(sizes: DataFrame, source_quotas: DataFrame, most_shards: int) -> DataFrame:
-    """Give each `shard` of each `party` its `quota` of blocks, by its `shard_size`.
+def _shard_quotas(
+    sizes: DataFrame, source_quotas: DataFrame, most_shards: int, block_words: int, most_epochs: int
+) -> DataFrame:
+    """Give each `shard` of each `party` its `quota` of words, in blocks, by its `shard_size`.
 
     Blocks are handed down a tree of groups of shards, so that no task sees all shards of a large source.
     """
@@ -127,12 +147,13 @@ def _shard_quotas(sizes: DataFrame, source_quotas: DataFrame, most_shards: int)
 
     def hand_down(group: pa.Table) -> pa.Table:
         group = group.sort_by("shard")
-        quotas = sainte_lague(group["shard_size"].to_pylist(), group["quota"][0].as_py())
+        words = group["shard_size"].to_pylist()
+        quotas = words_in_blocks(words, [most_epochs * own for own in words], group["quota"][0].as_py(), block_words)
         return group.select(["party", "shard", "shard_size"]).append_column("quota", pa.array(quotas, pa.int64()))
 
     grouped = sizes.withColumn("group", F.call_function("div", F.col("shard"), F.lit(_SHARDS_PER_TASK)))
     groups = grouped.groupBy("party", F.col("group").alias("shard")).agg(F.sum("shard_size").alias("shard_size"))
-    above = _shard_quotas(groups, source_quotas, parts_for(most_shards, _SHARDS_PER_TASK))
+    above = _shard_quotas(groups, source_quotas, parts_for(most_shards, _SHARDS_PER_TASK), block_words, most_epochs)
     joined = grouped.join(above.select("party", F.col("shard").alias("group"), "quota"), ["party", "group"])
     schema = "party long, shard long, shard_size long, quota long"
     return joined.groupBy("party", "group").applyInArrow(hand_down, schema)
