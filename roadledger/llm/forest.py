@@ -1,23 +1,30 @@
 """Approximate nearest neighbours from forests of random-projection trees (Dasgupta and Freund, 2008).
 
-The vectors are dealt to shards of bounded size, and each shard grows its own forest. A query descends
-all trees of a forest through one priority queue, so that its effort goes to whichever tree offers the
-most promising leaf next. The vectors in those leaves are then ranked by their exact distance.
+The top levels of all trees are one small tree, grown from a sample, whose leaves are the *cells* that the
+vectors are sorted into. Each cell, in shards of bounded size, grows the rest of the forest, once, and
+stores it. A query descends all trees of a shard through one priority queue, so that its effort goes to
+whichever tree offers the most promising leaf next, and the vectors in those leaves are ranked by their
+exact distance. It searches its own cell first, and then the cells that lie within reach of what it found.
 """
 
 from __future__ import annotations
 
 import heapq
+import pickle
+from collections.abc import Iterator
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.llm import vectors
 from roadledger.llm.frames import parts_for
 from roadledger.sources.workspace import materialize
 
+_MOST_CELLS, _SAMPLE_PER_CELL, _LARGEST_SAMPLE = 2048, 256, 1 << 15
+_SMALLEST_LEAF, _FEWEST_LEAVES = 8, 256
 _SPLIT_SAMPLE = 128
 
 
@@ -50,26 +57,113 @@ class Forest:
         direction = self._random.standard_normal(len(sample)) @ (sample - sample.mean(axis=0))
         return direction / (np.linalg.norm(direction) or 1.0)
 
-    def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
-        """At least `wanted` distinct points, in ascending order, from the leaves nearest to the query.
-
-        A branch's priority is the squared distance to the planes that must be crossed to reach it.
-        """
+    def nearest_leaves(self, query: np.ndarray) -> Iterator[tuple[float, int]]:
+        """The leaves of all trees, by the sum of the squared distances to the planes that must be crossed to them."""
         margins = (self._planes @ np.append(query, -1.0)).tolist()
         queue = sorted((0.0, root) for root in self._roots)
-        seen, count = np.zeros(self.size, bool), 0
-        while queue and count < min(wanted, self.size):
+        while queue:
             crossed, node = heapq.heappop(queue)
             while node >= 0:
                 margin = margins[node]
                 near, far = self._children[node][:: -1 if margin >= 0 else 1]
                 heapq.heappush(queue, (crossed + margin * margin, far))
                 node = near
-            leaf = self._leaves[~node]
+            yield crossed, ~node
+
+    def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
+        """At least `wanted` distinct points, in ascending order, from the leaves nearest to the query."""
+        seen, count, leaves = np.zeros(self.size, bool), 0, self.nearest_leaves(query)
+        while count < min(wanted, self.size):
+            leaf = self._leaves[next(leaves)[1]]
             count += len(leaf) - np.count_nonzero(seen[leaf])
             seen[leaf] = True
         return np.flatnonzero(seen)
 
+    def to_bytes(self) -> bytes:
+        return pickle.dumps(vars(self))
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> Forest:
+        forest = cls.__new__(cls)
+        vars(forest).update(pickle.loads(stored))
+        return forest
+
+
+class ForestIndex:
+    """The stored forests of all `candidates`, which have `vec_id` and a `vector` of up to `width` components."""
+
+    def __init__(self, candidates: DataFrame, width: int, trees: int, leaf_size: int, shard_size: int, seed: int) -> None:
+        self._width, self._shard_size, self._seed = width, shard_size, seed
+        cells = min(parts_for(candidates.count(), shard_size), _MOST_CELLS)
+        drawn = candidates.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(min(cells * _SAMPLE_PER_CELL, _LARGEST_SAMPLE))
+        sample = vectors.matrix(drawn.toArrow()["vector"], width)
+        self._top = Forest(sample, 1, parts_for(len(sample), cells), seed)
+
+        placed = materialize(self.routed(candidates))
+        self._shards = self._parts_by_cell(placed)
+
+        def grow(shard: pa.Table) -> pa.Table:
+            held = shard.sort_by("vec_id").select(["vec_id", "vector"])
+            # A small shard has smaller leaves, so that its trees are as deep as any others.
+            own_leaf_size = min(leaf_size, max(len(held) // _FEWEST_LEAVES, _SMALLEST_LEAF))
+            forest = Forest(vectors.matrix(held["vector"], width), trees, own_leaf_size, seed)
+            stored = {"forest": [forest.to_bytes()], "held": [pickle.dumps(held)]}
+            return pa.table({"cell": shard["cell"][:1], "shard": shard["shard"][:1], **stored})
+
+        shards = placed.withColumn("shard", vectors.dealt(self._shards, seed)).groupBy("cell", "shard")
+        self.forests = materialize(shards.applyInArrow(grow, "cell int, shard int, forest binary, held binary"))
+
+    def routed(self, rows: DataFrame) -> DataFrame:
+        """Each vector with its own `cell` or, if the rows have a `radius`, with each other cell within that."""
+        top, width = self._top, self._width
+
+        def cells_of(point: np.ndarray, radius: float | None) -> list[int]:
+            leaves = top.nearest_leaves(point)
+            _, own = next(leaves)
+            return [own] if radius is None else [cell for _, cell in takewhile(lambda leaf: leaf[0] <= radius**2, leaves)]
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                cells = map(cells_of, vectors.matrix(batch["vector"], width), batch["radius"].to_pylist())
+                yield batch.drop_columns("radius").append_column("cells", pa.array(cells, pa.list_(pa.int32())))
+
+        radius = F.col("radius") if "radius" in rows.columns else F.lit(None).cast("double").alias("radius")
+        schema = rows.select("vec_id", "vector", F.lit(None).cast("array<int>").alias("cells")).schema
+        routes = rows.select("vec_id", "vector", radius).mapInArrow(route, schema)
+        return routes.select("vec_id", "vector", F.explode("cells").alias("cell"))
+
+    def search(self, routed: DataFrame, k: int, search_share: float) -> DataFrame:
+        """The `k` nearest that each query finds in each shard of its `cell`. Crowds of queries go in blocks."""
+        routed, width = materialize(routed), self._width
+        blocks = self._parts_by_cell(routed)
+
+        def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
+            query_ids, found, scores = block["vec_id"].to_numpy(), [], []
+            if len(block) and len(shard):
+                forest, held = Forest.from_bytes(shard["forest"][0].as_py()), pickle.loads(shard["held"][0].as_py())
+                ids, points = held["vec_id"].to_numpy(), vectors.matrix(held["vector"], width)
+                for query_id, query in zip(query_ids, vectors.matrix(block["vector"], width)):
+                    near = forest.candidates(query, max(int(search_share * len(ids)), k + 1))
+                    near = near[ids[near] != query_id]
+                    gaps = points[near]
+                    gaps -= query
+                    distances = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
+                    best = vectors.least(distances, k)
+                    found.append(ids[near[best]])
+                    scores.append(distances[best])
+            return vectors.answers(query_ids, found, scores, np.float64)
+
+        asked = routed.withColumn("block", vectors.dealt(blocks, self._seed))
+        asked, tile = asked.withColumn("shard", vectors.to_every(self._shards)), ("cell", "shard", "block")
+        tiles = asked.groupBy(*tile).cogroup(self.forests.withColumn("block", vectors.to_every(blocks)).groupBy(*tile))
+        return tiles.applyInArrow(search_shard, "query_id long, vec_id long, score double")
+
+    def _parts_by_cell(self, rows: DataFrame) -> Column:
+        """For any `cell`, the number of parts of bounded size that these rows of it make."""
+        counts = dict(rows.groupBy("cell").count().collect())
+        parts = [parts_for(counts.get(cell), self._shard_size) for cell in range(max(counts, default=0) + 1)]
+        return F.coalesce(F.get(F.from_json(F.lit(str(parts)), "array<int>"), F.col("cell")), F.lit(1))
+
 
 def nearest_neighbours(
     queries: DataFrame,
@@ -77,8 +171,8 @@ def nearest_neighbours(
     k: int = 10,
     trees: int = 32,
     leaf_size: int = 64,
-    search_share: float = 0.4,
-    least_searched: int = 2048,
+    search_share: float = 0.6,
+    reach: float = 0.6,
     shard_size: int = 1 << 14,
     seed: int = 0,
 ) -> DataFrame:
@@ -86,9 +180,11 @@ def nearest_neighbours(
 
     Both inputs have `vec_id` and `embedding`; other columns are ignored. `score` is the exact
     Euclidean distance in double precision, ties go to the smaller `vec_id`, and a query never finds
-    its own id. Every candidate is indexed. A query reranks `search_share` of each shard, and at least
-    `least_searched` vectors of it. The default share keeps recall above 0.9 even for vectors without
-    any structure; clustered embeddings need far less, which `recall` can confirm.
+    its own id. The cells are drawn from at most 32,768 vectors, and every candidate is indexed.
+
+    A query visits the cells within `reach` times the distance of the `k`th neighbour in its own, and
+    reranks `search_share` of each. The defaults keep recall above 0.9 even for vectors without any
+    structure; clustered embeddings need a far smaller share, which `recall` can confirm.
 
     Rows with a null id, or a vector that is null, zero or has a null or non-finite part, take no part.
     A repeated id stands for its least vector, and shorter vectors are padded with zeros. Without
@@ -98,35 +194,17 @@ def nearest_neighbours(
         materialize(vectors.finite_vectors(rows.where(F.exists("embedding", lambda x: x != 0))))
         for rows in (queries, candidates)
     )
-    sizes = [rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (queries, candidates)]
-    blocks, shards = (parts_for(count, shard_size) for count, _ in sizes)
-    width = max(longest or 1 for _, longest in sizes)
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("vec_id")
-        ids, points = shard["vec_id"].to_numpy(), vectors.matrix(shard["vector"], width)
-        forest = Forest(points, trees, leaf_size, seed)
-        wanted = max(int(search_share * len(ids)), least_searched, k + 1)
-        query_ids, found, scores = block["vec_id"].to_numpy(), [], []
-        for query_id, query in zip(query_ids, vectors.matrix(block["vector"], width)):
-            near = forest.candidates(query, wanted)
-            near = near[ids[near] != query_id]
-            gaps = points[near]
-            gaps -= query
-            distances = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
-            best = vectors.least(distances, k)
-            found.append(ids[near[best]])
-            scores.append(distances[best])
-        return vectors.answers(query_ids, found, scores, np.float64)
-
-    asked = queries.withColumn("block", vectors.dealt(blocks, seed)).withColumn("shard", vectors.to_every(shards))
-    held = candidates.withColumn("shard", vectors.dealt(shards, seed)).withColumn("block", vectors.to_every(blocks))
-    tiles = asked.groupBy("block", "shard").cogroup(held.groupBy("block", "shard"))
-    return vectors.ranked(tiles.applyInArrow(search, "query_id long, vec_id long, score double"), F.asc("score"), k)
+    width = queries.unionByName(candidates).agg(F.max(F.size("vector"))).first()[0] or 1
+    index = ForestIndex(candidates, width, trees, leaf_size, shard_size, seed)
+    at_home = materialize(vectors.ranked(index.search(index.routed(queries), k, search_share), F.asc("score"), k))
+    radii = at_home.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
+    radius = F.coalesce(F.nanvl(reach * F.col("score"), F.lit(None)), F.lit(float("inf")))
+    further = index.routed(queries.join(radii, "vec_id", "left").withColumn("radius", radius))
+    return vectors.ranked(at_home.drop("rank").union(index.search(further, k, search_share)), F.asc("score"), k)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
-    """The share of the exact neighbours that were found; 1 if there are none. `search_share=1` is exact."""
+    """The share of the exact neighbours that were found; 1 if none. A whole share and infinite reach are exact."""
     marked = exact.join(found.select("query_id", "vec_id", F.lit(1).alias("hit")), ["query_id", "vec_id"], "left")
     hits, wanted = marked.agg(F.count("hit"), F.count("*")).first()
     return hits / wanted if wanted else 1.0

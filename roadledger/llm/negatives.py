@@ -21,7 +21,6 @@ from roadledger.operators.joins import join_on_key, store_totals
 from roadledger.operators.ranking import top_n
 from roadledger.sources.workspace import materialize, materialize_counted
 
-_SCORES_AT_ONCE = 1 << 19
 _TRIPLES = "anchor_id long, positive_id long, negative_id long, positive_score long, negative_score long"
 
 
@@ -136,8 +135,4 @@ def _in_tiles(
 def _scores(block: pa.Table, chunk: pa.Table, scale: float) -> Iterator[np.ndarray]:
     """For each anchor of a block, its exact scores with all rows of a chunk."""
     width = max(pc.max(pc.list_value_length(side["vector"])).as_py() or 1 for side in (block, chunk))
-    asking, held = (np.floor(scale * vectors.matrix(side["vector"], width)) for side in (block, chunk))
-    primes = residues.primes_for(asking, held)
-    columns, step = residues.residues(held, primes), 1 + _SCORES_AT_ONCE // (1 + len(held))
-    for low in range(0, len(asking), step):
-        yield from residues.inner_products(residues.residues(asking[low : low + step], primes), columns, primes)
+    return residues.products_by_row(*(np.floor(scale * vectors.matrix(side["vector"], width)) for side in (block, chunk)))

@@ -8,7 +8,7 @@ remainder theorem then gives the one signed integer with those residues (Garner,
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -17,6 +17,7 @@ LONG = np.iinfo(np.int64)
 # Balanced residues of these primes are at most 254 in size, and 256 * 254 * 254 is less than 2^24.
 _PRIMES = [n for n in range(509, 2, -2) if all(n % divisor for divisor in range(3, math.isqrt(n) + 1))]
 _EXACT_TERMS = 256
+_PRODUCTS_AT_ONCE = 1 << 19
 
 
 def primes_for(left: np.ndarray, right: np.ndarray) -> list[int]:
@@ -56,6 +57,14 @@ def inner_products(left: Sequence[np.ndarray], right: Sequence[np.ndarray], prim
     return np.where(wrapped, np.where(rough > 0, LONG.max, LONG.min), products)
 
 
+def products_by_row(left: np.ndarray, right: np.ndarray) -> Iterator[np.ndarray]:
+    """The `inner_products` of each left row in turn, of which only a bounded number is held at once."""
+    primes = primes_for(left, right)
+    columns, step = residues(right, primes), 1 + _PRODUCTS_AT_ONCE // (1 + len(right))
+    for low in range(0, len(left), step):
+        yield from inner_products(residues(left[low : low + step], primes), columns, primes)
+
+
 def _balanced(values: np.ndarray, prime: int) -> np.ndarray:
     return values - (values + prime // 2) // prime * prime
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadledger.llm import arrays, vectors
+from roadledger.llm import arrays, residues, vectors
 from roadledger.llm.frames import parts_for
 from roadledger.sources.workspace import materialize
 
@@ -41,17 +41,18 @@ class Sphere:
 
 
 def quantised(rows: DataFrame, scale: float) -> DataFrame:
-    """`vec_id` and integer `vector`, with each component x of `embedding` turned into floor(scale * x).
+    """`vec_id` and `vector`, with each component x of `embedding` turned into floor(scale * x).
 
-    Rows with a null id, or a vector that is null or has a null or non-finite part, are left out, as
-    are vectors so long that a score could overflow 64 bits. A repeated id stands for its least vector.
+    The integers are held as doubles, so that none is too large. Rows with a null id, or a vector that is
+    null or has a null or non-finite part, are left out. A repeated id stands for its least vector, and
+    other columns are ignored.
     """
-    scaled = vectors.finite_vectors(rows).withColumn(
-        "vector", F.transform("vector", lambda x: x.cast("double") * scale)
-    )
-    return scaled.where(_squared_norm() < 0.999 * 2.0**63).withColumn(
-        "vector", F.transform("vector", lambda x: F.floor(x))
-    )
+
+    def floored(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    return vectors.finite_vectors(rows).withColumn("vector", F.transform("vector", floored))
 
 
 def top_inner_products(
@@ -69,6 +70,7 @@ def top_inner_products(
     its own id, and shorter vectors are padded with zeros. Without queries or candidates the result is
     empty. A tile has about `group_size` queries and `chunk_size` candidates, however crowded a cell
     is. These sizes and the `pivots`, a seeded sample of the candidates, change the plan only.
+    Vectors of any size take part; it is an error if a score that is returned does not fit 64 bits.
     """
     asked, held = route(queries, candidates, k, pivots, group_size, chunk_size, seed)
 
@@ -77,22 +79,29 @@ def top_inner_products(
         width = max(
             max(side["vector"].combine_chunks().value_lengths().to_pylist(), default=0) for side in (group, chunk)
         )
-        asking, points = (vectors.matrix(side["vector"], width, np.int64) for side in (group, chunk))
-        if float(np.abs(asking).max(initial=0)) * float(np.abs(points).max(initial=0)) * width < 2**53:
-            # Doubles hold such sums exactly, and multiply many times faster than integers.
-            asking, points = asking.astype(np.float64), points.astype(np.float64)
+        asking, points = (vectors.matrix(side["vector"], width) for side in (group, chunk))
         query_ids, ids, found, scores = group["vec_id"].to_numpy(), chunk["vec_id"].to_numpy(), [], []
-        step = 1 + _SCORES_AT_ONCE // (1 + len(ids))
-        for low in range(0, len(asking), step):
-            for query_id, products in zip(query_ids[low : low + step], asking[low : low + step] @ points.T):
-                best = vectors.least(-products, k + 1)
-                best = best[ids[best] != query_id][:k]
-                found.append(ids[best])
-                scores.append(products[best].astype(np.int64))
+        for query_id, products in zip(query_ids, _exact_products(asking, points)):
+            best = vectors.least(~products, k + 1)
+            best = best[ids[best] != query_id][:k]
+            found.append(ids[best])
+            scores.append(products[best])
         return vectors.answers(query_ids, found, scores, np.int64)
 
     tiles = asked.groupBy("group", "part", "chunk").cogroup(held.groupBy("group", "part", "chunk"))
-    return vectors.ranked(tiles.applyInArrow(solve, "query_id long, vec_id long, score long"), F.desc("score"), k)
+    best = vectors.ranked(tiles.applyInArrow(solve, "query_id long, vec_id long, score long"), F.desc("score"), k)
+    overflowed = F.col("score").isin(residues.LONG.min, residues.LONG.max)
+    return best.withColumn("score", F.when(overflowed, F.raise_error("a score does not fit 64 bits")).otherwise(best.score))
+
+
+def _exact_products(asking: np.ndarray, points: np.ndarray) -> Iterator[np.ndarray]:
+    """Each query's scores. Doubles hold them exactly unless the components are huge."""
+    if float(np.abs(asking).max(initial=0)) * float(np.abs(points).max(initial=0)) * asking.shape[1] >= 2**53:
+        yield from residues.products_by_row(asking, points)
+        return
+    step = 1 + _SCORES_AT_ONCE // (1 + len(points))
+    for low in range(0, len(asking), step):
+        yield from (asking[low : low + step] @ points.T).astype(np.int64)
 
 
 def route(
@@ -117,7 +126,7 @@ def route(
             groups = arrays.list_array(np.nonzero(needed)[1].astype(np.int32), arrays.bounds_of(needed.sum(axis=1)))
             yield batch.append_column("groups", groups)
 
-    held = materialize(candidates.mapInArrow(replicate, "vec_id long, vector array<long>, groups array<int>"))
+    held = materialize(candidates.mapInArrow(replicate, "vec_id long, vector array<double>, groups array<int>"))
     held = held.select("vec_id", "vector", F.explode("groups").alias("group"))
     loads = dict(held.groupBy("group").count().collect())
     chunks = _by("group", [parts_for(loads.get(group), chunk_size) for group in range(len(parts))])
@@ -161,7 +170,7 @@ def _with_cells(rows: DataFrame, sphere: Sphere, centres: np.ndarray, is_query:
                 [*batch.columns, cells, distances.min(axis=1)], ["vec_id", "vector", "cell", "distance"]
             )
 
-    return rows.mapInArrow(assign, "vec_id long, vector array<long>, cell int, distance double")
+    return rows.mapInArrow(assign, "vec_id long, vector array<double>, cell int, distance double")
 
 
 def _cell_bounds(queries: DataFrame, data: DataFrame, centres: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

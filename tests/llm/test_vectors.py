@@ -1,10 +1,11 @@
 """Both vector searches, against brute force."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from roadledger.llm import voronoi
-from roadledger.llm.forest import Forest, nearest_neighbours, recall
+from roadledger.llm import queries, voronoi
+from roadledger.llm.forest import Forest, ForestIndex, nearest_neighbours, recall
 from roadledger.llm.voronoi import quantised, top_inner_products
 from tests.llm.building import in_any_order, table
 
@@ -59,7 +60,9 @@ def test_a_full_search_of_several_shards_is_exact_with_ties_and_odd_rows(spark):
     rows = [(n, point.tolist()) for n, point in points.items()]
     rows = [*rows[:-1], (200, [5.0, 5.0]), rows[10], (940, [0.0, 0.0, 0.0]), (950, []), *UNUSABLE]
     rows = table(spark, [(*row, "x", 1) for row in rows], f"{EMBEDDING}, vector string, score int")
-    found = sorted(nearest_neighbours(rows.where("vec_id % 10 = 0"), rows, leaf_size=4, shard_size=16).collect())
+    everything = {"search_share": 1, "reach": float("inf")}
+    found = nearest_neighbours(rows.where("vec_id % 10 = 0"), rows, leaf_size=4, shard_size=16, **everything)
+    found = sorted(found.collect())
     expected = best_by_brute_force(points, 10, 10, distance, 1)
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row.score for row in found] == pytest.approx([row[3] for row in expected], abs=1e-12)
@@ -70,11 +73,47 @@ def test_inner_products_are_exact_across_groups_and_chunks(spark, as_on_a_cluste
     cloud = [*clustered(400, 4, 0.1), *np.ones((200, 4), np.float32), np.zeros(4, np.float32)]
     points = {n: point * np.float32(scale) for n, point in enumerate(cloud)}
     rows = [(n, point.tolist()) for n, point in points.items()]
-    vectors = quantised(table(spark, [*rows, rows[5], (940, [1e30, 0.0]), *UNUSABLE], EMBEDDING), 256)
+    rows = table(spark, [(*row, "x", 1) for row in [*rows, rows[5], *UNUSABLE]], f"{EMBEDDING}, vector string, cell int")
+    vectors = quantised(rows, 256)
     found = top_inner_products(vectors.where("vec_id % 5 = 0"), vectors, pivots=40, group_size=12, chunk_size=90)
     assert sorted(map(tuple, found.collect())) == best_by_brute_force(points, 5, 5, product, -1)
 
 
+def test_huge_vectors_take_part_and_only_a_returned_score_must_fit_64_bits(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2e7, 0.0]), (2, [0.5, 1e30]), (3, [-1e30, 0.0]), (4, [0.0, 1.0])]
+    vectors = quantised(table(spark, rows, EMBEDDING), 256)
+    found = top_inner_products(vectors.where("vec_id = 0"), vectors, k=3)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 1_310_720_000_000), (0, 2, 2, 32_768), (0, 3, 4, 0)]
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        top_inner_products(vectors.where("vec_id = 4"), vectors, k=1).collect()
+
+
+def test_forests_are_grown_once_and_clustered_queries_visit_few_of_them(spark, monkeypatch):
+    points, searches, search = clustered(4000, 16, 0.05), [], ForestIndex.search
+
+    def counted_search(index, routed, *arguments):
+        searches.append((index.forests.inputFiles(), index.forests.count(), routed.count()))
+        return search(index, routed, *arguments)
+
+    monkeypatch.setattr(ForestIndex, "search", counted_search)
+    rows = table(spark, list(enumerate(points.tolist())), EMBEDDING)
+    crowd = table(spark, [(-n, points[0].tolist()) for n in range(1, 301)], EMBEDDING)
+    found = nearest_neighbours(rows.where("vec_id % 40 = 0").union(crowd), rows, trees=8, shard_size=128)
+    exact = best_by_brute_force(dict(enumerate(points)), 40, 10, distance, 1)
+    assert recall(found, table(spark, [row[::2] for row in exact], "query_id long, vec_id long")) >= 0.9
+    (first_files, forests, at_home), (second_files, _, further) = searches
+    assert first_files == second_files and forests >= 32 and at_home == 400 and further < 5 * 400
+    assert found.where("query_id < 0 AND rank = 1 AND vec_id = 0").count() == 300
+
+
+def test_the_sample_embeddings_are_searched_with_high_recall(spark, sample_dir):
+    rows = pq.read_table(f"{sample_dir}/embeddings.parquet").to_pylist()
+    exact = best_by_brute_force({row["vec_id"]: np.float32(row["embedding"]) for row in rows}, 100, 10, distance, 1)
+    found = queries.nearest_embeddings(spark, sample_dir).collect()
+    assert sorted(row[:2] for row in found) == sorted(row[:2] for row in exact)
+    assert len({row[::2] for row in found} & {row[::2] for row in exact}) >= 0.9 * len(exact)
+
+
 def test_a_vector_goes_only_to_the_groups_that_may_need_it(spark):
     points = clustered(1200, 8, 0.02)
     vectors = quantised(
