@@ -5,12 +5,12 @@ into *groups*, and an A token and a B token whose bytes overlap are a *link*. An
 number of documents in which it is linked.
 
 1. One pass tokenizes and aligns the texts, and spills their pair-document records as runs; see `spills`.
-2. The runs of each partition are merged, at most `fan_in` at a time, level by level, until one is left.
+2. The runs of each partition are merged, about `fan_in` at a time, level by level, until one is left.
    Only distinct pairs take part, so a pair that every document holds weighs no more than any other.
 3. Counts and maxima go back down the same tree, each branch getting those of its own pairs.
 4. Each run turns them into contributions to its documents, which are added up spill by spill.
 
-No task gets more than `fan_in` runs or one spill, whatever the size of the corpus.
+No group has more than about `fan_in` runs or one spill, whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -111,7 +111,8 @@ def _spill(documents: DataFrame, encoders: tuple[Encoder, Encoder], radix: spill
     Both have the spill's number as `run`. It holds the task's number, so the rows are stored before use.
     """
     sizes = ", ".join(f"{name} long" for name in _SIZES)
-    schema = DataType.fromDDL(f"run long, row long, {sizes}, groups string, partition int, pairs binary, postings binary")
+    of_runs = "partition int, pairs binary, postings binary"
+    schema = DataType.fromDDL(f"run long, row long, {sizes}, groups string, {of_runs}")
     schema.add("doc_id", documents.schema["doc_id"].dataType)
     layout = to_arrow_schema(schema)
 
@@ -153,7 +154,8 @@ def _tokenize(texts: pa.Array, encoders: tuple[Encoder, Encoder]) -> list[Side]:
     texts = texts.cast(pa.string()).fill_null("")
     spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
     encoded = [(encoder, *encoder.encode(spaced)) for encoder in encoders]
-    exact = pc.and_(*(pc.equal(encoder.decode(ids, bounds), spaced.cast(pa.binary())) for encoder, ids, bounds in encoded))
+    spelt = (encoder.decode(ids, bounds) for encoder, ids, bounds in encoded)
+    exact = pc.and_(*(pc.equal(own, spaced.cast(pa.binary())) for own in spelt))
     exact, sides = exact.to_numpy(zero_copy_only=False), []
     for encoder, ids, bounds in encoded:
         ids = ids[np.repeat(exact, np.diff(bounds))]

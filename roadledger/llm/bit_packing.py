@@ -66,7 +66,7 @@ class TokenFileWriter:
         self._sink, self._bits, self._block_ids = sink, bits, block_ids
         self._waiting = np.zeros(0, np.uint32)
         self._sizes: list[int] = []
-        self._checksums: list[int] = []
+        self._crcs: list[int] = []
         self._doc_ids, self._lengths = [pa.array([], pa.int64())], [np.zeros(0, np.int64)]
 
     def append(self, doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray) -> None:
@@ -83,7 +83,7 @@ class TokenFileWriter:
         doc_ids, starts = pa.concat_arrays(self._doc_ids), arrays.bounds_of(np.concatenate(self._lengths))
         for values, kind in (
             (arrays.bounds_of(self._sizes), "<i8"),
-            (self._checksums, "<u4"),
+            (self._crcs, "<u4"),
             (starts, "<i8"),
             (doc_ids.fill_null(0), "<i8"),
             (doc_ids.is_null(), "?"),
@@ -97,7 +97,7 @@ class TokenFileWriter:
         for low in range(0, len(packed), size):
             block = packed[low : low + size]
             self._sizes.append(len(block))
-            self._checksums.append(zlib.crc32(block))
+            self._crcs.append(zlib.crc32(block))
         self._sink.write(packed)
 
 
@@ -119,7 +119,7 @@ class TokenFile:
             ("is_null", "?", (documents,)),
         ])
         index = np.frombuffer(source.read_at(layout.itemsize, end - layout.itemsize), layout)[0]
-        self._offsets, self._checksums, self.starts = index["offsets"], index["checksums"], index["starts"].copy()
+        self._offsets, self._crcs, self.starts = index["offsets"], index["checksums"], index["starts"].copy()
         self.doc_ids = pa.array(index["doc_ids"].copy(), mask=index["is_null"])
 
     def ids(self, start: int, end: int) -> np.ndarray:
@@ -130,7 +130,7 @@ class TokenFile:
         offsets = (self._offsets[first : last + 1] - self._offsets[first]).tolist()
         packed = self._source.read_at(offsets[-1], self._offsets[first])
         for block, (low, high) in enumerate(zip(offsets, offsets[1:]), first):
-            if zlib.crc32(packed[low:high]) != self._checksums[block]:
+            if zlib.crc32(packed[low:high]) != self._crcs[block]:
                 raise ValueError(f"block {block} of a token file is damaged")
         skipped = first * self._block_ids
         return unpack_bits(packed, self.bits, end - skipped)[start - skipped :]

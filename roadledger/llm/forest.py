@@ -92,10 +92,13 @@ class Forest:
 class ForestIndex:
     """The stored forests of all `candidates`, which have `vec_id` and a `vector` of up to `width` components."""
 
-    def __init__(self, candidates: DataFrame, width: int, trees: int, leaf_size: int, shard_size: int, seed: int) -> None:
+    def __init__(
+        self, candidates: DataFrame, width: int, trees: int, leaf_size: int, shard_size: int, seed: int
+    ) -> None:
         self._width, self._shard_size, self._seed = width, shard_size, seed
         cells = min(parts_for(candidates.count(), shard_size), _MOST_CELLS)
-        drawn = candidates.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(min(cells * _SAMPLE_PER_CELL, _LARGEST_SAMPLE))
+        sample_size = min(cells * _SAMPLE_PER_CELL, _LARGEST_SAMPLE)
+        drawn = candidates.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(sample_size)
         sample = vectors.matrix(drawn.toArrow()["vector"], width)
         self._top = Forest(sample, 1, parts_for(len(sample), cells), seed)
 
@@ -120,7 +123,9 @@ class ForestIndex:
         def cells_of(point: np.ndarray, radius: float | None) -> list[int]:
             leaves = top.nearest_leaves(point)
             _, own = next(leaves)
-            return [own] if radius is None else [cell for _, cell in takewhile(lambda leaf: leaf[0] <= radius**2, leaves)]
+            if radius is None:
+                return [own]
+            return [cell for _, cell in takewhile(lambda leaf: leaf[0] <= radius * radius, leaves)]
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -62,7 +62,8 @@ def words_in_blocks(votes: Sequence[Fraction | int], limits: Sequence[int], word
 
     What a limit cuts off, and the words that fill no block, go to those that are furthest below their share.
     """
-    shares = [min(seats * block_words, limit) for seats, limit in zip(sainte_lague(votes, words // block_words), limits)]
+    blocks = sainte_lague(votes, words // block_words)
+    shares = [min(won * block_words, limit) for won, limit in zip(blocks, limits)]
     total = sum(votes)
     while left := words - sum(shares):
         for party in sorted(range(len(votes)), key=lambda n: shares[n] * total - votes[n] * words):

@@ -135,4 +135,5 @@ def _in_tiles(
 def _scores(block: pa.Table, chunk: pa.Table, scale: float) -> Iterator[np.ndarray]:
     """For each anchor of a block, its exact scores with all rows of a chunk."""
     width = max(pc.max(pc.list_value_length(side["vector"])).as_py() or 1 for side in (block, chunk))
-    return residues.products_by_row(*(np.floor(scale * vectors.matrix(side["vector"], width)) for side in (block, chunk)))
+    asking, held = (np.floor(scale * vectors.matrix(side["vector"], width)) for side in (block, chunk))
+    return residues.products_by_row(asking, held)

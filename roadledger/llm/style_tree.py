@@ -93,9 +93,8 @@ def _merged(outlines: DataFrame) -> DataFrame:
     own = texts.groupBy("node").agg(
         F.sum("chars").alias("chars"), F.sum(F.col("chars") * F.log("n")).alias("repetition")
     )
-    own = nodes.join(own, "node", "left").select(
-        "node", F.col("parent").alias("above"), "chars", (F.col("chars") * entropy("repetition", "chars")).alias("varied")
-    )
+    varied = (F.col("chars") * entropy("repetition", "chars")).alias("varied")
+    own = nodes.join(own, "node", "left").select("node", F.col("parent").alias("above"), "chars", varied)
     branches = _summed_over_branches(own, written.get.get("deepest") or 0).where("chars > 0")
     branches = branches.select("node", (F.col("varied") / F.col("chars")).alias("content"))
 
@@ -240,9 +239,12 @@ def _outside_furniture(page: Page) -> list[tuple[Element, str]]:
         titles, around = {element for element in kept if element.tag == "h1"}, kept - declared
         if not declared:
             break
-        if titles & declared or sum(prose[element] for element in declared) >= sum(prose[element] for element in around):
+        inside, outside = (sum(prose[element] for element in side) for side in (declared, around))
+        if inside >= outside or (titles and titles <= declared):
             kept = declared if titles & declared else declared | titles
-        elif shared := _with_ancestors(titles) & _with_ancestors([max(filter(around.__contains__, prose), key=prose.get)]):
+        elif titles and titles <= around:
+            longest = max((element for element in prose if element in around), key=prose.get)
+            shared = _with_ancestors(titles) & _with_ancestors([longest])
             kept = around | _with_descendants(page, [max(shared, key=lambda element: element.depth)])
         blocks = [(element, text) for element, text in blocks if element in kept]
     return blocks

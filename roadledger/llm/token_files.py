@@ -151,7 +151,8 @@ def read_spans(spans: DataFrame, path: str) -> DataFrame:
                     ids = file.ids(piece["low"] - piece["first"], piece["high"] - piece["first"])
                     yield pa.RecordBatch.from_pylist([piece | {"ids": ids.tobytes()}], fetched)
 
-    parts = pieces.sortWithinPartitions("file", "low").mapInArrow(fetch, "start long, length long, low long, ids binary")
+    in_order = pieces.sortWithinPartitions("file", "low")
+    parts = in_order.mapInArrow(fetch, "start long, length long, low long, ids binary")
     return parts.groupBy("start", "length").agg(F.expr("listagg(ids) WITHIN GROUP (ORDER BY low)").alias("ids"))
 
 

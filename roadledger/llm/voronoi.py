@@ -91,7 +91,8 @@ def top_inner_products(
     tiles = asked.groupBy("group", "part", "chunk").cogroup(held.groupBy("group", "part", "chunk"))
     best = vectors.ranked(tiles.applyInArrow(solve, "query_id long, vec_id long, score long"), F.desc("score"), k)
     overflowed = F.col("score").isin(residues.LONG.min, residues.LONG.max)
-    return best.withColumn("score", F.when(overflowed, F.raise_error("a score does not fit 64 bits")).otherwise(best.score))
+    checked = F.when(overflowed, F.raise_error("a score does not fit 64 bits")).otherwise(F.col("score"))
+    return best.withColumn("score", checked)
 
 
 def _exact_products(asking: np.ndarray, points: np.ndarray) -> Iterator[np.ndarray]:

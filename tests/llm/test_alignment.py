@@ -93,5 +93,6 @@ def test_runs_count_a_document_once_and_give_back_each_occurrence():
     assert [run.partition for run in (even, odd, other)] == [0, 1, 1]
 
     totals = spills.thaw(spills.with_maxima(spills.merge([odd.pairs, other.pairs])), 3)
-    assert np.vstack([*radix.ids(totals[0]), *totals[1:]]).T.tolist() == [[3, 9, 1, 1], [top, 1, 3, 3], [top, top, 1, 3]]
+    listed = np.vstack([*radix.ids(totals[0]), *totals[1:]]).T.tolist()
+    assert listed == [[3, 9, 1, 1], [top, 1, 3, 3], [top, top, 1, 3]]
     assert spills.thaw(spills.contributions(totals, odd.pairs, odd.postings), 2).T.tolist() == [[2, 7], [0, 0], [1, 3]]

@@ -81,6 +81,11 @@ def test_every_stage_takes_odd_rows_of_its_own(spark):
     assert Counter(row.doc_id for row in packed if row.piece == 0) == {None: 2, 1: 1, 2: 2}
 
 
+def test_a_corpus_without_any_language_label_keeps_its_texts(spark):
+    docs = table(spark, [(n, text, None, "s", 0) for n, text in enumerate(["some words", "12 34", None])], DOCUMENTS)
+    assert corpus_pipeline.keep_identified_languages(spark, docs, "").collect() == [(0, "some words", None, "s", 0)]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     table(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -83,7 +83,7 @@ def test_both_ends_of_the_window_count(spark):
     assert sorted(map(tuple, found.collect())) == [(0, 1, rank, n, 100, n) for rank, n in enumerate((90, 60, 30), 1)]
 
 
-@pytest.mark.parametrize("rows", [[], [(0, [1.0], 0)], [(0, [1.0], 0), (1, [1.0], 0)]], ids=["none", "one", "one label"])
+@pytest.mark.parametrize("rows", [[], [(0, [1.0], 0)], [(0, [1.0], 0), (1, [1.0], 0)]], ids=["none", "one", "alike"])
 def test_without_positives_or_negatives_nothing_is_mined(spark, rows):
     assert mine_hard_negatives(table(spark, rows, LABELLED), table(spark, rows, LABELLED)).count() == 0
 

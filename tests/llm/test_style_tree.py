@@ -106,7 +106,11 @@ def test_copies_of_a_page_and_odd_rows(spark):
             "<p>at <span class=share-price>9</span>.<pre>x <span class=hljs-comment># y</span> <span class=comment>z",
             "at 9.\nx # y z",
         ),
-        ("<div><h1>T</h1><p>the long body<p>goes on</div><article><h2>Next</h2><p>teaser</article>", "T\nthe long body\ngoes on"),
+        (
+            "<div><h1>T</h1><p>the long body<p>goes on</div><article><h2>Next</h2><p>teaser</article>",
+            "T\nthe long body\ngoes on",
+        ),
+        ("<div><h1>T</h1><p>the long body</div><article><h1>U</h1><p>rival</article>", "T\nthe long body\nU\nrival"),
         ("<article class='post tag-social'><p>body</article><div class=comments>" + "<p>a rant" * 50, "body"),
         ("<div class='post social'><h1>T</h1><p>body</div><div class=comments>" + "<p>a rant" * 50, "T\nbody"),
         ("<div><div><header><h1>Site</h1></header><div><header><h1>T</h1></header><p>the body</div>", "T\nthe body"),
@@ -140,7 +144,8 @@ def test_the_tree_removes_a_template_under_60_unclosed_divs(spark):
 
 @pytest.mark.parametrize("depth", [0, 70])
 def test_importances_equal_those_of_a_plain_style_tree_at_any_depth(spark, depth):
-    rows = [(n, url, html.replace("<body>", "<body>" + "<div>" * depth)) for n, url, html, _ in unmarked_site("a.example", 9)]
+    site = unmarked_site("a.example", 9)
+    rows = [(n, url, html.replace("<body>", "<body>" + "<div>" * depth)) for n, url, html, _ in site]
     styles, texts, branch = defaultdict(Counter), defaultdict(Counter), defaultdict(set)
     for page in (PageReader().read("a.example", html) for *_, html in rows):
         for node, style in {element.node: tuple(element.children) for element in page.elements}.items():
@@ -157,7 +162,8 @@ def test_importances_equal_those_of_a_plain_style_tree_at_any_depth(spark, depth
     tree = site_style_tree(table(spark, rows, PAGE)).collect()
     assert {row.node for row in tree} == set(branch)
     for row in tree:
-        below = [(n * len(text), n, styles[node].total()) for node in branch[row.node] for text, n in texts[node].items()]
+        held = ((node, text, n) for node in branch[row.node] for text, n in texts[node].items())
+        below = [(n * len(text), n, styles[node].total()) for node, text, n in held]
         content = sum(chars * (1 - entropy([1] * n, pages)) for chars, n, pages in below) / sum(b[0] for b in below)
         presentation, kept = entropy(styles[row.node].values(), row.pages), 0.9 ** len(styles[row.node])
         assert row[-3:] == pytest.approx((presentation, content, (1 - kept) * presentation + kept * content), abs=1e-9)

@@ -73,7 +73,8 @@ def test_inner_products_are_exact_across_groups_and_chunks(spark, as_on_a_cluste
     cloud = [*clustered(400, 4, 0.1), *np.ones((200, 4), np.float32), np.zeros(4, np.float32)]
     points = {n: point * np.float32(scale) for n, point in enumerate(cloud)}
     rows = [(n, point.tolist()) for n, point in points.items()]
-    rows = table(spark, [(*row, "x", 1) for row in [*rows, rows[5], *UNUSABLE]], f"{EMBEDDING}, vector string, cell int")
+    rows = [(*row, "x", 1) for row in [*rows, rows[5], *UNUSABLE]]
+    rows = table(spark, rows, f"{EMBEDDING}, vector string, cell int")
     vectors = quantised(rows, 256)
     found = top_inner_products(vectors.where("vec_id % 5 = 0"), vectors, pivots=40, group_size=12, chunk_size=90)
     assert sorted(map(tuple, found.collect())) == best_by_brute_force(points, 5, 5, product, -1)
