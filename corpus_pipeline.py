@@ -27,9 +27,13 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a letter or with an ambiguous language, and fill in a missing `lang`.
 
-    The model is learned from the documents that have a `lang`. If none has, all are dropped.
+    The model is learned from the documents that have a `lang`. If none has, no language can be
+    judged, and only the documents without a letter go.
     """
-    identified = identify_languages(docs.select(*COLUMNS), train_language_model(docs))
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
+    identified = identify_languages(docs.select(*COLUMNS), model)
     accepted = identified.where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous"))
     return accepted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
