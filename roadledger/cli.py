@@ -201,7 +201,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     for load in (add(_run, "raw", "silver", "gold"), add(_silver, "raw", "silver")):
-        load.add_argument("--buckets", type=int, help="cut Silver into this many buckets, so that joins need no shuffle")
+        load.add_argument("--buckets", type=int, help="cut Silver into this many buckets, for joins without a shuffle")
     add(_gold, "silver", "gold")
     add(_status, "silver", "gold")
     add(_reconcile, "silver", "gold")
@@ -217,7 +217,8 @@ def _parser() -> argparse.ArgumentParser:
     add_change(_compact, "silver")
     add_change(_catalog, "silver")
     add(_fetch, "silver").add_argument("numbers", nargs="+", help="accident numbers")
-    for stream in (add_change(_stream, "files", "silver", "progress"), add(_follow, "raw", "silver", "gold", "progress")):
+    streams = add_change(_stream, "files", "silver", "progress"), add(_follow, "raw", "silver", "gold", "progress")
+    for stream in streams:
         stream.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
     query = add(_query, "data")
     query.add_argument("name", choices=_named_queries(), metavar="name", help="one of: %(choices)s")

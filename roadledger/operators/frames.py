@@ -56,7 +56,8 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence[object]], columns:
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.sql(f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS `{name}`' for name, kind in columns.items())} LIMIT 0")
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -12,6 +12,18 @@ from roadledger.register import Register
 from roadledger.sources.workspace import materialize
 from roadledger.tables import MAIN_CODES, REGISTER_TABLES
 
+# The records of `numbers_revised_to_fatal` in DuckDB SQL, over the cleaned tables of `roadledger.statements`.
+RECORDS_REVISED_TO_FATAL = """
+SELECT num_acc, table_name, child_id, code, record::VARCHAR AS record
+FROM (SELECT DISTINCT num_acc FROM usagers_revisions WHERE op = 'U' AND grav = 2 AND num_acc IS NOT NULL)
+LEFT JOIN (
+    SELECT num_acc, 'caract' AS table_name, NULL AS child_id, atm AS code, to_json(t) AS record FROM accidents t
+    UNION ALL SELECT num_acc, 'lieux', NULL, catr, to_json(t) FROM locations t
+    UNION ALL SELECT num_acc, 'vehicules', id_vehicule, catv, to_json(t) FROM vehicles t
+    UNION ALL SELECT num_acc, 'usagers', id_usager, grav, to_json(t) FROM people t
+) USING (num_acc)
+"""
+
 
 def accident_records(register: Register, numbers: DataFrame) -> DataFrame:
     """Each row of the four tables whose `num_acc` is among `numbers`, of which there may be any amount.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadledger.operators.cleaning import TableSpec
 from roadledger.operators.frames import union_all
+from roadledger.operators.joins import find_hot_keys, join_on_key
 from roadledger.operators.ranking import top_n
 from roadledger.register import CSV_PATTERN, csv_files_of
 from roadledger.sources.delimited import STRICT, Dialect, base_name, list_files, scan_with_origin
@@ -47,7 +48,8 @@ def sender_scorecard(
     latest = top_n(versions, [F.desc("last")], 2, "place", within=["key"]).groupBy("key")
     latest = materialize(latest.agg(F.collect_list(F.struct("version", "last")).alias("latest")))
     corrected = F.exists("latest", lambda other: (other.last > F.col("arrival")) & (other.version != F.col("version")))
-    judged = rows.join(latest, "key", "left").select("arrival.file_name", "rejected", corrected.alias("corrected"))
+    judged = join_on_key(rows, latest, ["key"], "left", left_hot=find_hot_keys(rows, ["key"]))
+    judged = judged.select("arrival.file_name", "rejected", corrected.alias("corrected"))
 
     files = union_all(list_files(spark, csv_files_of(spec, raw_dir, pattern)) for spec in REGISTER_TABLES)
     named = union_all([judged, files.select(name_of(F.col("path")).alias("file_name"))]).dropna(subset="file_name")

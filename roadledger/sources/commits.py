@@ -50,9 +50,12 @@ class TableFolder:
             return Commit()
         return Commit(**json.loads(files.read_text(self.spark, f"{self.path}/{_RECORDS}/{names[-1]}")))
 
-    def load(self, tables: Mapping[TableSpec, DataFrame], buckets: int | None = None, at_once: int = JOBS_AT_ONCE) -> None:
+    def load(
+        self, tables: Mapping[TableSpec, DataFrame], buckets: int | None = None, at_once: int = JOBS_AT_ONCE
+    ) -> None:
         """Replace all of the given tables or, after an error, none. Each one's rows are computed once."""
-        if buckets is not None and not 0 < buckets <= int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")):
+        most_buckets = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        if buckets is not None and not 0 < buckets <= most_buckets:
             raise ValueError(f"a table cannot have {buckets} buckets")
         last = self._finish(self.last_commit())
         with ExitStack() as written:

@@ -143,7 +143,9 @@ class KeyedTable(SortedFiles):
 
     def _pending(self) -> DataFrame | None:
         path = f"{self.path}/{_PENDING}"
-        return scan_table(self.spark, path, {**self.columns, DELETED: "boolean"}) if files.size(self.spark, path) else None
+        if not files.size(self.spark, path):
+            return None
+        return scan_table(self.spark, path, {**self.columns, DELETED: "boolean"})
 
     def _without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         return join_null_safe(rows, others.select(*self.key), self.key, "left_anti")
@@ -153,7 +155,8 @@ class KeyedTable(SortedFiles):
         ranges, pending = self.ranges(remember=True), None if folding else self._pending()
         with self._located(changes, ranges, pending) as located:
             ends = F.explode(F.array_distinct(F.array_compact(F.array("_from", "_to")))).alias(FILE)
-            touched = located.select(ends).groupBy(FILE).count().join(ranges.select(FILE, "n_rows"), FILE, "left").collect()
+            per_file = located.select(ends).groupBy(FILE).count()
+            touched = per_file.join(ranges.select(FILE, "n_rows"), FILE, "left").collect()
             if not (touched or folding):
                 return
             sparse = {name: count for name, count, rows in touched if (rows or 0) > ROWS_PER_CHANGE * count}
@@ -170,7 +173,8 @@ class KeyedTable(SortedFiles):
                 plan.files = self._new_versions(located.where(is_due), due, journal) if due else {}
                 written = list(plan.files.values())
                 if waiting:
-                    plan.files[write_one_file(union_all(waiting), f"{journal}/pending").removeprefix(journal)] = _PENDING
+                    still_pending = write_one_file(union_all(waiting), f"{journal}/pending")
+                    plan.files[still_pending.removeprefix(journal)] = _PENDING
                 elif folding:
                     files.touch(self.spark, f"{journal}/pending")
                     plan.files["/pending"] = _PENDING
@@ -212,7 +216,9 @@ class KeyedTable(SortedFiles):
             with staged(self.spark, effective) as fixed:
                 yield fixed
 
-    def _new_versions(self, changes: DataFrame, due: Mapping[str, tuple[int, int | None]], journal: str) -> dict[str, str]:
+    def _new_versions(
+        self, changes: DataFrame, due: Mapping[str, tuple[int, int | None]], journal: str
+    ) -> dict[str, str]:
         """Write the `due` files, given with their changes and their rows; return where each written file goes."""
         existing = [name for name, (_, rows) in due.items() if rows is not None]
         kept = self._without(self._scan_files(existing), changes).withColumnRenamed(FILE, "_to")
@@ -266,7 +272,8 @@ class KeyedTable(SortedFiles):
     def _publish(self, journal: str) -> None:
         """Carry out a journal's plan, or what is left of it."""
         plan = _Plan(**json.loads(files.read_text(self.spark, f"{journal}/{_READY}")))
-        files.update(self.spark, {journal + name: f"{self.path}/{unquote(place)}" for name, place in plan.files.items()})
+        versions = {journal + name: f"{self.path}/{unquote(place)}" for name, place in plan.files.items()}
+        files.update(self.spark, versions)
 
         def write_anew(value: str) -> None:
             rows, folder = scan_table(self.spark, f"{journal}/rows", self.columns), self.path

@@ -54,7 +54,7 @@ def test_deliver_withdraw_reconcile_and_hand_over(spark, folders, tmp_path, caps
     main(["reconcile", silver, gold])
     main(["fetch", silver, "A7", "unknown"])
     assert set(printed_rows(capsys)) >= {
-        "|gravite_meteo|4|8|",
+        "|gravite_meteo|4|9|",
         "|usagers|removed|1|",
         "|caract|num_acc|1|string|false|7|0|NULL|",
         "Goldisuptodate",
@@ -62,7 +62,8 @@ def test_deliver_withdraw_reconcile_and_hand_over(spark, folders, tmp_path, caps
         '|A7|caract|NULL|9|{"num_acc":"A7","jour":2,"mois":3,"atm":9}|',
         "|unknown|NULL|NULL|NULL|NULL|",
     }
-    assert spark.read.parquet(f"{gold}/gravite_meteo").count() == 3
+    # The accident stays, and with it the one person who was already stored under its number.
+    assert_same_rows(spark.read.parquet(f"{gold}/gravite_meteo").where("atm = 9"), [(9, 1, 2.0, 1)])
 
 
 def test_look_shows_what_a_load_would_drop_and_lose(folders, tmp_path, capsys):

@@ -5,6 +5,7 @@ import shutil
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -14,11 +15,12 @@ from roadledger.jobs.catalog import publish_catalog
 from roadledger.jobs.silver import build_silver
 from roadledger.operators import preceding
 from roadledger.plans import reports
+from roadledger.plans.records import RECORDS_REVISED_TO_FATAL
 from roadledger.sources.commits import TableFolder
 from roadledger.sources.merge import KeyedTable
 from roadledger.sources.workspace import materialize
 from roadledger.statements import over_cleaned_tables, statement
-from roadledger.tables import LOCATIONS, MAIN_CODES, PEOPLE, REGISTER_TABLES
+from roadledger.tables import LOCATIONS, PEOPLE, REGISTER_TABLES
 from tests.building import CLUSTER_PLANS, frame
 from tests.comparing import assert_matches_sql, assert_same_rows, data_files, final_plan, plan_metric, run_sql
 
@@ -126,19 +128,12 @@ def test_a_bucket_that_one_key_crowds_is_not_left_to_one_task(spark, tmp_path, a
 
 @pytest.mark.parametrize("tables", ["small_sample_dir", "awkward_dir", "empty_dir"])
 def test_fetched_records_are_all_rows_of_the_requested_accidents(spark, request, tables):
-    data_dir, expected = request.getfixturevalue(tables), []
-    asked = "SELECT DISTINCT num_acc FROM usagers_revisions WHERE op = 'U' AND grav = 2 AND num_acc IS NOT NULL"
-    for spec, cleaned in zip(REGISTER_TABLES, ("accidents", "locations", "vehicles", "people")):
-        exact = [name for name, kind in spec.columns.items() if kind != "float"]
-        _, rows = run_sql(data_dir, over_cleaned_tables(f"SELECT {', '.join(exact)} FROM {cleaned} WHERE num_acc IN ({asked})"))
-        for row in (dict(zip(exact, row)) for row in rows):
-            child_id = row[spec.key[1]] if spec.key[1:] else None
-            record = {name: value for name, value in row.items() if value is not None}
-            expected.append((row["num_acc"], spec.name, child_id, row[MAIN_CODES[spec]], record))
-    unknown = {number for number, in run_sql(data_dir, asked)[1]} - {row[0] for row in expected}
-
-    def parsed(record):
-        return record and {name: value for name, value in json.loads(record).items() if name not in ("lat", "lon")}
-
-    found = [(*row[:4], parsed(row.record)) for row in queries.fetch_accident_records(spark, data_dir).collect()]
-    assert_same_rows(found, [*expected, *((number, None, None, None, None) for number in unknown)])
+    def parsed(row):
+        given = sorted(item for item in json.loads(row[4] or "{}").items() if item[1] is not None)
+        return *row[:4], [(name, str(np.float32(value)) if name in ("lat", "lon") else value) for name, value in given]
+
+    data_dir = request.getfixturevalue(tables)
+    found = queries.fetch_accident_records(spark, data_dir)
+    columns, expected = run_sql(data_dir, over_cleaned_tables(RECORDS_REVISED_TO_FATAL))
+    assert found.dtypes == columns
+    assert_same_rows(map(parsed, found.collect()), map(parsed, expected))

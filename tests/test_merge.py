@@ -61,7 +61,7 @@ def test_rows_are_inserted_updated_moved_and_deleted(spark, table, changes):
     assert all(path.name.startswith("part=") for path in Path(table.path).iterdir())
 
 
-@pytest.mark.parametrize(("module", "step"), [(merge, "table_writer"), (files, "update")], ids=["journal", "publication"])
+@pytest.mark.parametrize(("module", "step"), [(merge, "table_writer"), (files, "update")], ids=["journal", "table"])
 def test_a_stopped_merge_ends_the_same_when_run_again(table, changes, monkeypatch, module, step):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(module, step, stop)
