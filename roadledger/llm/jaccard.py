@@ -7,7 +7,8 @@ compared (Rong et al., 2013). No filter can lose a link.
 
 Groups never cost all their pairs. Equal texts are one node. Each node is first compared with the hub
 of each of its prefix tokens, which connects a group of near copies in linear work; after that, only
-pairs from different components are left to compare. A text, token, hub or class with many rows is salted.
+pairs from different components are left, and a large component's core rules out most of those without
+forming them (`group_pairs`). A text, token, hub or class with many rows is salted.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 
 from roadledger.llm import arrays
 from roadledger.llm.frames import byte_count, content_key, parts_for, unused_name
+from roadledger.llm.group_pairs import pairs_across_groups
 from roadledger.operators.components import connected_components
-from roadledger.operators.joins import HotKeys, find_hot_keys, join_on_key, store_totals, with_group_totals
+from roadledger.operators.joins import find_hot_keys, join_on_key, store_totals, with_group_totals
 from roadledger.sources.workspace import freeing_shuffles, materialize, staged
 
 _FOLDED = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -43,7 +45,8 @@ def near_duplicate_classes(
 
     Each input row gives one row, with its own columns; those named like a result are replaced. A null
     or wordless text has an empty set and links with nothing. A null `doc_id` links like any other,
-    but names no class unless all its members lack one. An empty table gives an empty result.
+    but names no class unless all its members lack one. A text of any length is shingled whole, and an
+    empty table gives an empty result.
     """
     if not 0 < threshold <= 1 or orders < 1 or shingle_words < 1:
         raise ValueError("threshold must lie in (0, 1], and orders and shingle_words must be positive")
@@ -239,7 +242,7 @@ def _components(sets: DataFrame, least: Fraction) -> DataFrame:
 
     placed = postings.select("token", "b", F.col("b.node").alias("node")).join(near_hub, "node", "left")
     placed = materialize(placed.select("token", "b", F.coalesce("component", "node").alias("group")))
-    further = _links(_pairs_across_groups(placed, common), sets, least)
+    further = _links(pairs_across_groups(placed, sets, common, least), sets, least)
     return connected_components(near_hub.toDF("a", "b").unionByName(further))
 
 
@@ -247,17 +250,6 @@ def _n_rows() -> Column:
     return F.count("*").alias("n_rows")
 
 
-def _pairs_across_groups(postings: DataFrame, common: HotKeys) -> DataFrame:
-    """Pairs that share a token but no component. A token's largest group is never paired with itself."""
-    groups = postings.groupBy("token", "group").count()
-    largest = groups.groupBy("token").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-    outside = join_on_key(postings, materialize(largest), ["token"], left_hot=common)
-    outside = outside.where(F.col("group") != F.col("largest"))
-    outside = outside.select("token", F.col("b").alias("a"), F.col("group").alias("own"), "largest")
-    once = (F.col("group") == F.col("largest")) | (F.col("group") < F.col("own"))
-    return join_on_key(postings, materialize(outside), ["token"], left_hot=common).where(once)
-
-
 def _can_overlap(posting: Column, sizes: Column, least: Fraction) -> Column:
     """Whether the tokens from this one on suffice to link two sets with `sizes` tokens between them."""
     return _suffices(posting["size"] - posting["place"], sizes, least)

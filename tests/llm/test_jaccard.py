@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from roadledger.llm import jaccard
+from roadledger.llm import group_pairs, jaccard
 from roadledger.llm.jaccard import near_duplicate_classes
 from roadledger.operators import joins
 from tests.llm.building import DOCUMENT, in_any_order, prose, table, words
@@ -78,6 +78,63 @@ def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
     assert {row.component_id for row in classes.collect()} == {0} and sum(candidates) < 10 * len(rows)
 
 
+def two_versions(size: int) -> list[tuple]:
+    """Two made-up texts that are 73% alike, with `size` near copies of each."""
+    draw = random.Random(4)
+    first = words(draw, 300)
+    second = [*first[:254], *words(draw, 46)]
+    return list(enumerate(" ".join([*base, f"copy{n}"]) for base in (first, second) for n in range(size)))
+
+
+def test_two_families_that_nearly_link_cost_candidates_in_proportion_to_their_size(spark, monkeypatch):
+    candidates, links = [], jaccard._links
+
+    def counting(pairs, *rest):
+        candidates.append(pairs.count())
+        return links(pairs, *rest)
+
+    monkeypatch.setattr(jaccard, "_links", counting)
+    for size in (200, 400):
+        classes = near_duplicate_classes(table(spark, two_versions(size), DOCUMENT))
+        assert found(classes) == in_any_order((n, 297, n // size * size) for n in range(2 * size))
+    assert sum(candidates[2:]) <= 2.1 * sum(candidates[:2])
+
+
+def test_the_one_link_between_two_crowds_is_found_outside_their_cores(spark, as_on_a_cluster, monkeypatch):
+    def named(prefix: str, count: int) -> list[str]:
+        return [f"{prefix}{n}" for n in range(count)]
+
+    shared, bridge, own = named("s", 40), named("x", 6), {side: named(side, 7) for side in "ab"}
+    texts = [[*shared, *own[side], f"{side}-{n}"] for side in "ab" for n in range(30)]
+    texts += [[*shared, *own[side], *bridge] for side in "ab"]
+    # Unrelated texts make the bridge's words too common for a prefix, so that no hub finds the link.
+    texts += [[*bridge, *named(f"other{n}-", 9)] for n in range(80)]
+    rows = list(enumerate(map(" ".join, texts)))
+    expected = by_brute_force(rows, width=1)
+    assert {component for doc_id, _, component in expected if doc_id < 62} == {0}
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+    assert found(near_duplicate_classes(table(spark, rows, DOCUMENT), shingle_words=1)) == expected
+
+
+def test_cores_rule_out_no_pair_that_links(spark, monkeypatch):
+    draw, sets = random.Random(5), {}
+    for group, size in enumerate([1, 1, 2, 5, 9, 20, 20, 30]):
+        base = set(draw.sample(range(18), 14))
+        sets |= {(group, 100 * group + n): base ^ set(draw.sample(range(24), draw.randint(0, 4))) for n in range(size)}
+    postings = [(token, (node,), group) for (group, node), tokens in sets.items() for token in tokens]
+    monkeypatch.setattr(group_pairs, "CROWD", 4)
+    pairs = group_pairs.pairs_across_groups(
+        table(spark, postings, "token long, b struct<node: long>, group long"),
+        table(spark, [(n, len(s), [*s]) for (_, n), s in sets.items()], "node long, size long, tokens array<long>"),
+        joins.NO_HOT_KEYS,
+        Fraction(3, 4),
+    )
+    kept = {tuple(sorted(pair)) for pair in pairs.select("a.node", "b.node").distinct().collect()}
+    across = {(a[1], b[1]): (sets[a], sets[b]) for a, b in combinations(sets, 2) if a[0] != b[0]}
+    linked = {pair for pair, (a, b) in across.items() if 4 * len(a & b) >= 3 * len(a | b)}
+    assert linked and linked <= kept <= set(across) and len(kept) < len(across) / 2
+
+
 def test_hot_texts_tokens_and_hubs_are_salted_without_changing_a_class(spark, as_on_a_cluster, monkeypatch):
     draw, salted, salt = random.Random(3), set(), joins._salt
     base, copied = words(draw, 40), prose(draw, 20)
