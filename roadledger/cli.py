@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger import queries
-from roadledger.jobs import catalog, gold, incremental, quarantine, refresh, silver, updates
+from roadledger.jobs import audit, catalog, gold, incremental, quarantine, refresh, silver, updates
 from roadledger.operators.frames import literal_rows
 from roadledger.operators.ranking import preview
 from roadledger.plans import quality
@@ -18,6 +18,7 @@ from roadledger.plans.records import accident_records
 from roadledger.plans.senders import sender_scorecard
 from roadledger.register import CSV_PATTERN, Register
 from roadledger.session import build_session
+from roadledger.sources.commits import TableFolder
 from roadledger.sources.delimited import Dialect, scan_delimited
 from roadledger.sources.parquet import scan_table
 from roadledger.streaming.gold import stream_csv_to_gold
@@ -58,6 +59,25 @@ def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     _show("Rows before and after cleaning", row_counts, args)
 
 
+def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
+    """load the CSV files into Silver, unless they lack much of a year that it holds"""
+    try:
+        findings = audit.audited_load(spark, _csv_files(spark, args), args.silver, args.most_loss, buckets=args.buckets)
+    except audit.LoadRefused as refusal:
+        _show("Figures that fell too far", refusal.findings.where("fell_too_far").orderBy("an", "measure"), args)
+        raise SystemExit(str(refusal)) from None
+    _show("Yearly figures before and after", findings.orderBy("an", "measure", ascending=[False, True]), args)
+
+
+def _accept(spark: SparkSession, args: argparse.Namespace) -> None:
+    """make Silver readable as it is, after a stopped change that cannot be run again"""
+    folder = TableFolder(spark, args.silver)
+    print(f"Accepted unfinished: {', '.join(folder.unfinished_changes()) or 'nothing'}")
+    for spec in filter(folder.holds, REGISTER_TABLES):
+        folder.table(spec)
+    folder.close_changes()
+
+
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """publish all reports from Silver"""
     stored = gold.build_gold(spark, Register.from_silver(spark, args.silver), args.gold)
@@ -200,11 +220,14 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--gold", help="also update the reports in this folder")
         return sub
 
-    for load in (add(_run, "raw", "silver", "gold"), add(_silver, "raw", "silver")):
+    audited = add(_reload, "raw", "silver")
+    audited.add_argument("--most-loss", type=float, default=audit.MOST_LOSS, help="share by which a figure may fall")
+    for load in (add(_run, "raw", "silver", "gold"), add(_silver, "raw", "silver"), audited):
         load.add_argument("--buckets", type=int, help="cut Silver into this many buckets, for joins without a shuffle")
     add(_gold, "silver", "gold")
     add(_status, "silver", "gold")
     add(_reconcile, "silver", "gold")
+    add(_accept, "silver")
     add(_look, "raw")
     add(_quarantine, "raw", "quarantine")
     add(_senders, "raw")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,12 @@ _BUCKET_BYTES, _FEWEST_BUCKETS, _MOST_BUCKETS = 128 * 1024 * 1024, 4, 100_000
 
 
 def build_silver(
-    spark: SparkSession, raw: Register, silver_dir: str, buckets: int | None = None, at_once: int = JOBS_AT_ONCE
+    spark: SparkSession,
+    raw: Register,
+    silver_dir: str,
+    buckets: int | None = None,
+    at_once: int = JOBS_AT_ONCE,
+    audit: Callable[[Register], None] | None = None,
 ) -> DataFrame:
     """Replace the four Silver tables as one unit, and return each one's rows before and after cleaning.
 
@@ -30,10 +37,13 @@ def build_silver(
     Files hold ranges of accident numbers, which suits a Silver that is kept current by merges. With
     `buckets`, all tables are first cut into that many buckets of the accident number, which suits one
     that is mostly reported from: their joins then need no shuffle, but new accidents reach every bucket.
+
+    An `audit` gets the cleaned tables before any reader does, and fails the load by raising.
     """
     counts = {spec: Observation() for spec in REGISTER_TABLES}
     cleaned = side_by_side(spark, lambda spec: _clean_counting(raw.source(spec), spec, counts[spec]), REGISTER_TABLES)
-    TableFolder(spark, silver_dir).load(dict(zip(REGISTER_TABLES, cleaned)), buckets, at_once)
+    audit_tables = (lambda tables: audit(Register.from_frames(tables, cleaned=True))) if audit else None
+    TableFolder(spark, silver_dir).load(dict(zip(REGISTER_TABLES, cleaned)), buckets, at_once, audit_tables)
     sizes = ((spec.name, seen.get.get("raw", 0), seen.get.get("clean", 0)) for spec, seen in counts.items())
     return literal_rows(spark, [(name, read, kept, read - kept) for name, read, kept in sizes], _COUNT_COLUMNS)
 

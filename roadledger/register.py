@@ -68,7 +68,8 @@ class Register:
     def from_silver(cls, spark: SparkSession, silver_dir: str) -> Register:
         """The cleaned tables of the last complete Silver load, with all changes since.
 
-        It is an error to open a table that a merge left half changed, or one that a newer load has replaced.
+        It is an error to open a table that a merge left half changed or that a newer load has replaced, and
+        to open any while a delivery, a withdrawal or a reissue has reached only some of them.
         """
         return _SilverRegister(TableFolder(spark, silver_dir))
 

@@ -4,14 +4,17 @@ A load first writes all its tables aside. One small record then commits it, and
 get the new rows, at first from those copies. The tables' own folders are replaced after that, and a
 second record sends the readers back to them. Wherever a load stops, readers get the whole load before
 it or the whole new one, and the next writer finishes or replaces what it left.
+
+Merges change tables in place, so there is no old state to send readers to. A change that spans several
+tables therefore puts up a notice beside the records, and readers get an error for as long as it stands.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,15 +28,20 @@ from roadledger.sources.merge import KeyedTable
 from roadledger.sources.parquet import scan_table, write_table
 
 _RECORDS = "_commits"
+_BEGUN, _CLOSED = "begun", "closed"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A record: its `number`, how each loaded table is laid out, and the tables whose rows still lie `aside`."""
+    """A record: its `number`, how each loaded table is laid out, and the tables whose rows still lie `aside`.
+
+    `whole_since` is the number of the last load that left none of the tables loaded before it as it was.
+    """
 
     number: int = 0
     layouts: Mapping[str, Mapping[str, object]] = field(default_factory=dict)
     aside: Sequence[str] = ()
+    whole_since: int = 0
 
 
 @dataclass(frozen=True, eq=False)
@@ -51,9 +59,16 @@ class TableFolder:
         return Commit(**json.loads(files.read_text(self.spark, f"{self.path}/{_RECORDS}/{names[-1]}")))
 
     def load(
-        self, tables: Mapping[TableSpec, DataFrame], buckets: int | None = None, at_once: int = JOBS_AT_ONCE
+        self,
+        tables: Mapping[TableSpec, DataFrame],
+        buckets: int | None = None,
+        at_once: int = JOBS_AT_ONCE,
+        audit: Callable[[Mapping[str, DataFrame]], None] | None = None,
     ) -> None:
-        """Replace all of the given tables or, after an error, none. Each one's rows are computed once."""
+        """Replace all of the given tables or, after an error, none. Each one's rows are computed once.
+
+        `audit` is shown the written tables by name just before the commit, and prevents it by raising.
+        """
         most_buckets = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
         if buckets is not None and not 0 < buckets <= most_buckets:
             raise ValueError(f"a table cannot have {buckets} buckets")
@@ -65,24 +80,61 @@ class TableFolder:
                 written.callback(files.OwnFolder(self.spark, self._aside(spec.name), write).remove)
 
             side_by_side(self.spark, write_aside, list(tables), at_once)
+            if audit:
+                audit({spec.name: self._read_aside(spec) for spec in tables})
             layouts = {**last.layouts, **{spec.name: _layout(spec, buckets) for spec in tables}}
             # From the commit on, the copies are the tables, so an error must no longer remove them.
             copies = written.pop_all()
-        self._finish(self._record(Commit(last.number + 1, layouts, [spec.name for spec in tables])))
+        whole_since = last.number + 1 if len(tables) == len(layouts) else last.whole_since
+        self._finish(self._record(Commit(last.number + 1, layouts, [spec.name for spec in tables], whole_since)))
         copies.close()
 
     def table(self, spec: TableSpec, create: bool = True) -> KeyedTable:
         """A table to change, once any stopped load or merge is finished. A new one is empty, if `create` allows it."""
         table = self._table(spec, self._finish(self.last_commit()))
-        if not (create or files.exists(self.spark, table.path) or files.exists(self.spark, table.state_dir)):
+        if not (create or self.holds(spec)):
             raise FileNotFoundError(f"{self.path} has no table {spec.name}")
         table.recover()
         return table
 
+    def holds(self, spec: TableSpec) -> bool:
+        commit = self.last_commit()
+        table = self._table(spec, commit)
+        places = table.path, table.state_dir
+        return spec.name in commit.aside or any(files.exists(self.spark, place) for place in places)
+
+    @contextmanager
+    def changing_together(self, name: str) -> Iterator[None]:
+        """Let the block change several tables, and keep readers from getting some with the change and some without.
+
+        If the block is stopped, the folder stays unreadable until one of the same `name` ends, a load
+        replaces the tables, or `close_changes` accepts them as they are.
+        """
+        notice = files.OwnFolder.inside(self.spark, self._notices(self._finish(self.last_commit())), name)
+        files.touch(self.spark, f"{notice.path}/{_BEGUN}")
+        yield
+        self.close_changes(name)
+        notice.remove()
+
+    def unfinished_changes(self) -> list[str]:
+        """The names of the changes to several tables that are under way or were stopped."""
+        return sorted(set(self._standing_notices(self.last_commit()).values()))
+
+    def close_changes(self, name: str | None = None) -> None:
+        """Take down the notices of the change of that name, by default of all."""
+        for notice, change in self._standing_notices(self.last_commit()).items():
+            if name in (None, change):
+                files.touch(self.spark, f"{notice}/{_CLOSED}")
+
     def read(self, spec: TableSpec, commit: Commit, keys: DataFrame | None = None) -> DataFrame:
-        """The `rows` of a table as of `commit`, without writing anything. It is an error if a load has come since."""
+        """The `rows` of a table as of `commit`, without writing anything.
+
+        It is an error if a load has come since, or if a change to several tables is unfinished.
+        """
+        if changes := sorted(set(self._standing_notices(commit).values())):
+            raise RuntimeError(f"{', '.join(changes)} is under way in {self.path} or was stopped; run it again")
         if spec.name in commit.aside:
-            rows = scan_table(self.spark, self._aside(spec.name), spec.clean_columns)
+            rows = self._read_aside(spec)
             rows = rows if keys is None else join_null_safe(rows, keys, keys.columns, "left_semi")
         else:
             rows = self._table(spec, commit).rows(keys)
@@ -107,6 +159,18 @@ class TableFolder:
     def _aside(self, name: str) -> str:
         return f"{self.path}/{name}.loading"
 
+    def _read_aside(self, spec: TableSpec) -> DataFrame:
+        return scan_table(self.spark, self._aside(spec.name), spec.clean_columns)
+
+    def _notices(self, commit: Commit) -> str:
+        return f"{self.path}/{_RECORDS}/changes-since-{commit.whole_since}"
+
+    def _standing_notices(self, commit: Commit) -> dict[str, str]:
+        """The path of each notice that has not been taken down, with the name of its change."""
+        folder = self._notices(commit)
+        notices = {f"{folder}/{name}": name.rpartition("-")[0] for name in files.list_names(self.spark, folder)}
+        return {path: name for path, name in notices.items() if files.list_names(self.spark, path) == [_BEGUN]}
+
     def _record(self, commit: Commit) -> Commit:
         files.write_new(self.spark, f"{self.path}/{_RECORDS}/{commit.number:010d}.json", json.dumps(asdict(commit)))
         return commit
@@ -119,7 +183,7 @@ class TableFolder:
             table.replace(scan_table(self.spark, self._aside(name), table.columns))
 
         side_by_side(self.spark, put_in_place, commit.aside)
-        return self._record(Commit(commit.number + 1, commit.layouts)) if commit.aside else commit
+        return self._record(replace(commit, number=commit.number + 1, aside=())) if commit.aside else commit
 
 
 def _layout(spec: TableSpec, buckets: int | None) -> dict[str, object]:

@@ -1,13 +1,16 @@
-"""A load replaces the four Silver tables as one unit, wherever it stops."""
+"""Wherever a load or a change to all four Silver tables stops, readers get one whole state or an error."""
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from roadledger import Register
+from roadledger.cli import main
 from roadledger.jobs import gold
 from roadledger.jobs.silver import build_silver, load_figures
-from roadledger.jobs.updates import merge_delivery
+from roadledger.jobs.updates import merge_delivery, merge_files
+from roadledger.sources.commits import TableFolder
+from roadledger.sources.merge import KeyedTable
 from roadledger.sources.parquet import write_table
 from roadledger.sources.ranges import SortedFiles
 from roadledger.tables import ACCIDENTS, PEOPLE, REGISTER_TABLES
@@ -75,3 +78,46 @@ def test_a_load_that_stops_after_its_commit_is_read_whole_and_then_finished(spar
         merge_delivery(spark, frame(spark, ACCIDENTS.columns, SECOND_LOAD["caract"]), str(tmp_path))
     assert_same_rows(figures(spark, tmp_path), SECOND_FIGURES)
     assert spark.read.parquet(f"{tmp_path}/{PEOPLE.name}").count() == 2
+
+
+def test_a_delivery_that_reached_only_some_tables_is_not_reported_from(spark, tmp_path, monkeypatch):
+    def stop_at_the_people(self, changes, merge=KeyedTable.merge):
+        if self.path.endswith(PEOPLE.name):
+            raise InterruptedError
+        merge(self, changes)
+
+    silver, gold_dir, delivery = f"{tmp_path}/silver", f"{tmp_path}/gold", register(spark, **SECOND_LOAD)
+    build_silver(spark, register(spark, **worked_example()), silver)
+    gold.build_gold(spark, Register.from_silver(spark, silver), gold_dir)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "merge", stop_at_the_people)
+        merge_files(spark, delivery, silver, gold_dir)
+    with pytest.raises(RuntimeError, match="delivery-.* was stopped"):
+        gold.build_gold(spark, Register.from_silver(spark, silver), gold_dir)
+    assert gold.read_gold(spark, gold_dir)[gold.WEATHER].agg(F.sum("nb_tues")).first()[0] == 4
+
+    merge_files(spark, delivery, silver, gold_dir)
+    published = gold.read_gold(spark, gold_dir)[gold.WEATHER]
+    assert published.agg(F.sum("nb_tues")).first()[0] == figures(spark, silver)[0].nb_tues == 5
+
+
+def test_a_stopped_change_is_closed_by_its_rerun_a_whole_load_or_acceptance(spark, tmp_path):
+    def stop(name):
+        with pytest.raises(InterruptedError), folder.changing_together(name):
+            raise InterruptedError
+
+    folder, raw = TableFolder(spark, str(tmp_path)), register(spark, **SECOND_LOAD)
+    tables = {spec: raw.table(spec) for spec in (ACCIDENTS, PEOPLE)}
+    folder.load(tables)
+    for name in ("reissue-2023", "reissue-2024", "reissue-2024"):
+        stop(name)
+    with folder.changing_together("reissue-2024"):
+        assert folder.unfinished_changes() == ["reissue-2023", "reissue-2024"]
+    folder.load({PEOPLE: tables[PEOPLE]})
+    assert folder.unfinished_changes() == ["reissue-2023"]
+    folder.load(tables)
+    assert folder.unfinished_changes() == []
+
+    stop("reissue-2023")
+    main(["accept", str(tmp_path)])
+    assert Register.from_silver(spark, str(tmp_path)).people().count() == 2
