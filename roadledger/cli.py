@@ -75,7 +75,7 @@ def _accept(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Accepted unfinished: {', '.join(folder.unfinished_changes()) or 'nothing'}")
     for spec in filter(folder.holds, REGISTER_TABLES):
         folder.table(spec)
-    folder.close_changes()
+    folder.accept_changes()
 
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -28,7 +28,7 @@ from roadledger.sources.merge import KeyedTable
 from roadledger.sources.parquet import scan_table, write_table
 
 _RECORDS = "_commits"
-_BEGUN, _CLOSED = "begun", "closed"
+_SCOPE, _BEGUN, _CLOSED = "scope", "begun", "closed"
 
 
 @dataclass(frozen=True)
@@ -104,27 +104,34 @@ class TableFolder:
         return spec.name in commit.aside or any(files.exists(self.spark, place) for place in places)
 
     @contextmanager
-    def changing_together(self, name: str) -> Iterator[None]:
+    def changing_together(self, name: str, scope: DataFrame | None = None) -> Iterator[None]:
         """Let the block change several tables, and keep readers from getting some with the change and some without.
 
-        If the block is stopped, the folder stays unreadable until one of the same `name` ends, a load
-        replaces the tables, or `close_changes` accepts them as they are.
+        If the block is stopped, the folder stays unreadable until a rerun ends, a load replaces the tables,
+        or `accept_changes` takes them as they are. A rerun is a block of the same `name` whose `scope`, such
+        as the keys that it writes, has every row of the stopped one's.
         """
-        notice = files.OwnFolder.inside(self.spark, self._notices(self._finish(self.last_commit())), name)
+        commit = self._finish(self.last_commit())
+        stopped = [path for path, change in self._standing_notices(commit).items() if change == name]
+        notice = files.OwnFolder.inside(self.spark, self._notices(commit), name)
+        if scope is not None:
+            write_table(scope, f"{notice.path}/{_SCOPE}")
         files.touch(self.spark, f"{notice.path}/{_BEGUN}")
         yield
-        self.close_changes(name)
+        for path in stopped:
+            if scope is None or scan_table(self.spark, f"{path}/{_SCOPE}").subtract(scope).isEmpty():
+                files.touch(self.spark, f"{path}/{_CLOSED}")
+        notice.remove(_BEGUN)
         notice.remove()
 
     def unfinished_changes(self) -> list[str]:
         """The names of the changes to several tables that are under way or were stopped."""
         return sorted(set(self._standing_notices(self.last_commit()).values()))
 
-    def close_changes(self, name: str | None = None) -> None:
-        """Take down the notices of the change of that name, by default of all."""
-        for notice, change in self._standing_notices(self.last_commit()).items():
-            if name in (None, change):
-                files.touch(self.spark, f"{notice}/{_CLOSED}")
+    def accept_changes(self) -> None:
+        """Let readers have the tables as the stopped changes left them."""
+        for notice in self._standing_notices(self.last_commit()):
+            files.touch(self.spark, f"{notice}/{_CLOSED}")
 
     def read(self, spec: TableSpec, commit: Commit, keys: DataFrame | None = None) -> DataFrame:
         """The `rows` of a table as of `commit`, without writing anything.
@@ -168,8 +175,11 @@ class TableFolder:
     def _standing_notices(self, commit: Commit) -> dict[str, str]:
         """The path of each notice that has not been taken down, with the name of its change."""
         folder = self._notices(commit)
-        notices = {f"{folder}/{name}": name.rpartition("-")[0] for name in files.list_names(self.spark, folder)}
-        return {path: name for path, name in notices.items() if files.list_names(self.spark, path) == [_BEGUN]}
+        return {
+            f"{folder}/{name}": name.rpartition("-")[0]
+            for name in files.list_names(self.spark, folder)
+            if {_BEGUN, _CLOSED} & set(files.list_names(self.spark, f"{folder}/{name}")) == {_BEGUN}
+        }
 
     def _record(self, commit: Commit) -> Commit:
         files.write_new(self.spark, f"{self.path}/{_RECORDS}/{commit.number:010d}.json", json.dumps(asdict(commit)))

@@ -92,7 +92,7 @@ def test_a_delivery_that_reached_only_some_tables_is_not_reported_from(spark, tm
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(KeyedTable, "merge", stop_at_the_people)
         merge_files(spark, delivery, silver, gold_dir)
-    with pytest.raises(RuntimeError, match="delivery-.* was stopped"):
+    with pytest.raises(RuntimeError, match="delivery .* was stopped"):
         gold.build_gold(spark, Register.from_silver(spark, silver), gold_dir)
     assert gold.read_gold(spark, gold_dir)[gold.WEATHER].agg(F.sum("nb_tues")).first()[0] == 4
 
@@ -102,8 +102,8 @@ def test_a_delivery_that_reached_only_some_tables_is_not_reported_from(spark, tm
 
 
 def test_a_stopped_change_is_closed_by_its_rerun_a_whole_load_or_acceptance(spark, tmp_path):
-    def stop(name):
-        with pytest.raises(InterruptedError), folder.changing_together(name):
+    def stop(name, scope=None):
+        with pytest.raises(InterruptedError), folder.changing_together(name, scope):
             raise InterruptedError
 
     folder, raw = TableFolder(spark, str(tmp_path)), register(spark, **SECOND_LOAD)
@@ -118,6 +118,12 @@ def test_a_stopped_change_is_closed_by_its_rerun_a_whole_load_or_acceptance(spar
     folder.load(tables)
     assert folder.unfinished_changes() == []
 
+    stop("delivery", spark.range(3))
+    for keys, standing in ((spark.range(1, 9), ["delivery"]), (spark.range(9), [])):
+        with folder.changing_together("delivery", keys):
+            pass
+        assert folder.unfinished_changes() == standing
+
     stop("reissue-2023")
     main(["accept", str(tmp_path)])
     assert Register.from_silver(spark, str(tmp_path)).people().count() == 2
