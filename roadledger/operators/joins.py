@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from roadledger.operators.frames import estimated_bytes
 from roadledger.sources.workspace import materialize, materialize_counted
 
 Strategy = Literal["auto", "broadcast", "merge"]
@@ -22,6 +23,8 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 HOT_KEY_ROWS = 50_000
 HOT_PAIRING_ROWS = 2_000
 
+# A side that is estimated at this many times the limit is not worth a pass of its own to measure it.
+_HOPELESS_RATIO = 64
 _PROBE_FRACTION = 0.01
 _HOT_KEY_BYTES = 24
 _PIECES_PER_TASK = 4
@@ -106,7 +109,8 @@ def join_on_key(
     the columns `salt_by`, by default of the whole row.
 
     `strategy` leaves the choice to Spark, asks for a sort-merge join, or asks to broadcast `right`.
-    A broadcast is granted only if `right` is measured to be small; otherwise both sides shuffle.
+    A broadcast is granted only if `right` is measured to be small; otherwise both sides shuffle. A side
+    that Spark estimates to be far too large is not measured, but left to adaptive execution.
     """
     if (left_hot and how not in ("inner", "left")) or (right_hot and how != "inner"):
         raise ValueError(f"a {how} join would repeat the unmatched copies that salting makes")
@@ -149,6 +153,8 @@ def _with_strategy(side: DataFrame, strategy: Strategy) -> DataFrame:
         return side
     if strategy not in ("broadcast", "merge"):
         raise ValueError(f"unknown join strategy {strategy!r}")
+    if strategy == "broadcast" and _HOPELESS_RATIO * BROADCAST_LIMIT_BYTES < estimated_bytes(side):
+        return side
     if strategy == "broadcast" and measure_bytes(side) <= BROADCAST_LIMIT_BYTES:
         return F.broadcast(side)
     return side.hint("merge")

@@ -76,6 +76,12 @@ def test_a_broadcast_is_granted_only_below_the_size_limit(spark, as_on_a_cluster
     assert "BroadcastHashJoin" not in final_plan(join_on_key(left, right, ["id"], strategy="broadcast"))
 
 
+def test_a_side_that_is_far_too_large_is_not_read_to_measure_it(spark, as_on_a_cluster):
+    huge = spark.range(10**12).withColumn("text", F.raise_error("must not be read").cast("string"))
+    joined = join_on_key(spark.range(100), huge, ["id"], strategy="broadcast")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_sort_merge_join_needs_no_session_setting(spark):
     assert "SortMergeJoin" in final_plan(join_on_key(spark.range(9), spark.range(5), ["id"], strategy="merge"))
     with pytest.raises(ValueError, match="strategy"):
