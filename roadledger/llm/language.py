@@ -102,8 +102,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel, least_lead: f
 
     A prediction is ambiguous if its score leads the runner-up's by less than `least_lead`; a tie goes
     to the first language by code point. A text that is null or has no letter gets `und`, score 0 and
-    is not ambiguous, as does every text under a model that learned nothing. Each row gives one row,
-    with its own columns; those named like a result are replaced.
+    is not ambiguous, as does every text under a model that learned nothing. Every n-gram of a long
+    text counts. Each row, repeated or not, gives one row with its own columns, so an empty table gives
+    none; columns named like a result are replaced.
     """
 
     def predict(batch: pa.RecordBatch) -> list[pa.Array]:

@@ -193,7 +193,8 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add the `score` of each whole `text`, from 0 to 1, and the byte offset of its `key_passage`.
 
     The key passage has the highest attention, the first on a tie. A null text is scored as an empty
-    one. Each row gives one row, with its own columns; those named like a result are replaced.
+    one, and every passage of a long text counts. Each row, repeated or not, gives one row with its own
+    columns, so an empty table gives none; columns named like a result are replaced.
     """
 
     def score(batch: pa.RecordBatch) -> list[pa.Array]:

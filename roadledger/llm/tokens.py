@@ -30,8 +30,8 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, piece_length: int =
 
     Gives `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`, as
     little-endian unsigned 32-bit integers. A null text is empty and so one id long. Every row is a
-    document of its own, also if its id is null or repeated; other columns are ignored. The file is a
-    `tokenizers` definition, which only the submitting process has to reach.
+    document of its own, also if its id is null or repeated; other columns are ignored, and an empty
+    table gives no pieces. The file is a `tokenizers` definition, which only the submitting process has to reach.
     """
     definition = documents.sparkSession.sparkContext.broadcast(_without_limits(Path(tokenizer_file).read_text("utf-8")))
 

@@ -1,11 +1,15 @@
 """The queries and the pipeline, on the sample tables and on a small made-up corpus."""
 
 import random
+import re
+import zlib
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from roadledger.llm import queries, statements
@@ -42,6 +46,30 @@ def test_held_out_documents_are_classified_well(spark, sample_dir, query, truth,
     assert held_out.agg(F.avg(F.expr(right).cast("int"))).first()[0] >= 0.95
 
 
+def test_packed_pieces_are_the_tokenizers_ids_in_gapless_sequences(spark, small_sample_dir):
+    tokenizer, expected, filled = Tokenizer.from_file(queries.word_tokenizer_file()), [], Counter()
+    for doc_id, text in queries.read(spark, small_sample_dir, "documents", "doc_id", "text").collect():
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        parts = np.split(ids, range(2048, len(ids), 2048))
+        expected += [(doc_id, n, 2048 * n, len(part), zlib.crc32(part)) for n, part in enumerate(parts)]
+    packed = queries.packed_pieces(spark, small_sample_dir)
+    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    pieces = packed.orderBy("offset").collect()
+    assert in_any_order(piece[:5] for piece in pieces) == in_any_order(expected)
+    for piece in pieces:
+        assert piece.offset == filled[piece.sequence_id] <= 2048 - piece.length
+        filled[piece.sequence_id] += piece.length
+
+
+def test_formatted_chats_are_legal_and_keep_every_turn(spark, small_sample_dir):
+    chats = {row.conv_id: row for row in queries.formatted_chats(spark, small_sample_dir).collect()}
+    turns = queries.read(spark, small_sample_dir, "conversations", "conv_id", "text").collect()
+    assert chats.keys() == {turn.conv_id for turn in turns}
+    assert all((turn.text or "") in chats[turn.conv_id].text for turn in turns)
+    legal = re.compile("(system )?user assistant( (user|tool) assistant)*")
+    assert all(legal.fullmatch(" ".join(chat.roles)) for chat in chats.values())
+
+
 def test_every_stage_takes_effect(spark):
     draw = random.Random(0)
     clean = [prose(draw, 200, "abcdef" if n % 2 else "uvwxyz") for n in range(12)]
