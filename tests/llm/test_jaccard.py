@@ -79,25 +79,32 @@ def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
 
 
 def two_versions(size: int) -> list[tuple]:
-    """Two made-up texts that are 73% alike, with `size` near copies of each."""
-    draw = random.Random(4)
-    first = words(draw, 300)
-    second = [*first[:254], *words(draw, 46)]
-    return list(enumerate(" ".join([*base, f"copy{n}"]) for base in (first, second) for n in range(size)))
-
-
-def test_two_families_that_nearly_link_cost_candidates_in_proportion_to_their_size(spark, monkeypatch):
-    candidates, links = [], jaccard._links
-
-    def counting(pairs, *rest):
-        candidates.append(pairs.count())
-        return links(pairs, *rest)
+    """Two made-up texts that are 73% alike, with `size` near copies of each.
 
-    monkeypatch.setattr(jaccard, "_links", counting)
-    for size in (200, 400):
-        classes = near_duplicate_classes(table(spark, two_versions(size), DOCUMENT))
-        assert found(classes) == in_any_order((n, 297, n // size * size) for n in range(2 * size))
-    assert sum(candidates[2:]) <= 2.1 * sum(candidates[:2])
+    Further texts quote both endings, so that the tokens which the versions share are their rarest.
+    """
+    draw = random.Random(4)
+    opening, endings = prose(draw, 254), [prose(draw, 46), prose(draw, 46)]
+    copies = [f"{opening} {ending} copy{n}" for ending in endings for n in range(size)]
+    return list(enumerate([*copies, *(" ".join([*endings, prose(draw, 60)]) for _ in range(2 * size))]))
+
+
+@pytest.mark.parametrize("size", [100, 200])
+def test_two_families_that_nearly_link_are_not_paired_up(spark, monkeypatch, size):
+    def counting(*inputs):
+        with monkeypatch.context() as patch:
+            patch.setattr(group_pairs, "CROWD", size + 1)
+            counts["without cores"] = group_pairs.pairs_across_groups(*inputs).count()
+        pairs = group_pairs.pairs_across_groups(*inputs)
+        counts["with cores"] = pairs.count()
+        return pairs
+
+    counts = {}
+    monkeypatch.setattr(jaccard, "pairs_across_groups", counting)
+    classes = near_duplicate_classes(table(spark, two_versions(size), DOCUMENT))
+    expected = {n: n // size * size if n < 2 * size else n for n in range(4 * size)}
+    assert dict(classes.select("doc_id", "component_id").collect()) == expected
+    assert counts["without cores"] >= size**2 and counts["with cores"] == 0
 
 
 def test_the_one_link_between_two_crowds_is_found_outside_their_cores(spark, as_on_a_cluster, monkeypatch):
