@@ -9,8 +9,10 @@ in tiles of bounded size, with exact integer scores.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +21,16 @@ from pyspark.sql import functions as F
 
 from roadledger.llm import arrays, residues, vectors
 from roadledger.llm.frames import parts_for
-from roadledger.sources.workspace import materialize
+from roadledger.sources.workspace import materialize, materialize_counted
+
+Rows = TypeVar("Rows", np.ndarray, pa.RecordBatch)
 
 _ROUNDING_SLACK = 1e-5
 _SCORES_AT_ONCE = 1 << 19
 
+# Every task gets the pivots, so there are never more of them, or of their components, than this.
+_MOST_PIVOTS, _MOST_PIVOT_COMPONENTS = 1 << 14, 1 << 22
+
 
 @dataclass(frozen=True)
 class Sphere:
@@ -59,7 +66,7 @@ def top_inner_products(
     queries: DataFrame,
     candidates: DataFrame,
     k: int = 5,
-    pivots: int = 256,
+    pivots: int | None = None,
     group_size: int = 1 << 12,
     chunk_size: int = 1 << 14,
     seed: int = 0,
@@ -69,7 +76,8 @@ def top_inner_products(
     Both inputs are as `quantised` returns them. Ties go to the smaller `vec_id`, a query never finds
     its own id, and shorter vectors are padded with zeros. Without queries or candidates the result is
     empty. A tile has about `group_size` queries and `chunk_size` candidates, however crowded a cell
-    is. These sizes and the `pivots`, a seeded sample of the candidates, change the plan only.
+    is. These sizes and the `pivots`, a seeded sample of the candidates, change the plan only; by
+    default there are as many as `pivots_for` gives.
     Vectors of any size take part; it is an error if a score that is returned does not fit 64 bits.
     """
     asked, held = route(queries, candidates, k, pivots, group_size, chunk_size, seed)
@@ -100,18 +108,30 @@ def _exact_products(asking: np.ndarray, points: np.ndarray) -> Iterator[np.ndarr
     if float(np.abs(asking).max(initial=0)) * float(np.abs(points).max(initial=0)) * asking.shape[1] >= 2**53:
         yield from residues.products_by_row(asking, points)
         return
-    step = 1 + _SCORES_AT_ONCE // (1 + len(points))
-    for low in range(0, len(asking), step):
-        yield from (asking[low : low + step] @ points.T).astype(np.int64)
+    for some in _few_at_once([asking], len(points)):
+        yield from (some @ points.T).astype(np.int64)
+
+
+def _few_at_once(batches: Iterable[Rows], partners: int) -> Iterator[Rows]:
+    """The rows in slices that are small enough to be compared with all of their `partners`."""
+    step = 1 + _SCORES_AT_ONCE // (1 + partners)
+    return (batch[low : low + step] for batch in batches for low in range(0, len(batch), step))
+
+
+def pivots_for(candidates: int, width: int) -> int:
+    """As many cells as a cell has vectors, so that finding a vector's cell costs about as much as searching one."""
+    return max(1, min(math.isqrt(candidates), _MOST_PIVOTS, _MOST_PIVOT_COMPONENTS // width))
 
 
 def route(
-    queries: DataFrame, candidates: DataFrame, k: int, pivots: int, group_size: int, chunk_size: int, seed: int
+    queries: DataFrame, candidates: DataFrame, k: int, pivots: int | None, group_size: int, chunk_size: int, seed: int
 ) -> tuple[DataFrame, DataFrame]:
     """The queries and the candidates that they may need, each with the `group`, `part` and `chunk` of its tiles."""
-    queries, candidates = (materialize(rows.select("vec_id", "vector")) for rows in (queries, candidates))
+    queries = materialize(queries.select("vec_id", "vector"))
+    candidates, count = materialize_counted(candidates.select("vec_id", "vector"))
     width, norm = queries.unionByName(candidates).agg(F.max(F.size("vector")), F.max(_squared_norm())).first()
     sphere = Sphere(width or 1, max(norm or 0, 1) ** 0.5)
+    pivots = pivots or pivots_for(count, sphere.width)
     sample = candidates.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(pivots).toArrow()["vector"]
     centres = _in_a_chain(sphere.lift(sample, False) if len(sample) else np.zeros((1, sphere.width + 1)))
 
@@ -121,7 +141,7 @@ def route(
     first_cells = np.flatnonzero(arrays.changes(group_of))
 
     def replicate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_at_once(batches, len(centres)):
             within = _distances(sphere.lift(batch["vector"], False), centres) <= reach
             needed = np.logical_or.reduceat(within, first_cells, axis=1)
             groups = arrays.list_array(np.nonzero(needed)[1].astype(np.int32), arrays.bounds_of(needed.sum(axis=1)))
@@ -155,16 +175,16 @@ def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def _in_a_chain(centres: np.ndarray) -> np.ndarray:
     """The pivots, each followed by its nearest remaining one, so that consecutive cells need similar data."""
-    between, chain = _distances(centres, centres), [0]
+    squares, chain = (centres**2).sum(axis=1), [0]
     while len(chain) < len(centres):
-        between[:, chain[-1]] = np.inf
-        chain.append(int(between[chain[-1]].argmin()))
+        squares[chain[-1]] = np.inf
+        chain.append(int((squares - 2 * (centres @ centres[chain[-1]])).argmin()))
     return centres[chain]
 
 
 def _with_cells(rows: DataFrame, sphere: Sphere, centres: np.ndarray, is_query: bool) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_at_once(batches, len(centres)):
             distances = _distances(sphere.lift(batch["vector"], is_query), centres)
             cells = distances.argmin(axis=1).astype(np.int32)
             yield pa.record_batch(
@@ -186,8 +206,10 @@ def _cell_bounds(queries: DataFrame, data: DataFrame, centres: np.ndarray, k: in
     place = F.row_number().over(Window.partitionBy("cell").orderBy("distance"))
     closest = data.select("cell", "distance", place.alias("place")).where(F.col("place") <= k + 1).toArrow()
 
-    to_data = _distances(centres, centres)[:, closest["cell"].to_numpy()] + closest["distance"].to_numpy()
-    answer_distance = radius + (np.sort(to_data, axis=1)[:, k] if len(closest) > k else np.inf)
+    cells, onwards = closest["cell"].to_numpy(), closest["distance"].to_numpy()
+    to_data = (_distances(some, centres)[:, cells] + onwards for some in _few_at_once([centres], len(closest)))
+    to_enough = np.concatenate([np.partition(ways, k)[:, k].copy() for ways in to_data]) if len(closest) > k else np.inf
+    answer_distance = radius + to_enough
     return counts, np.where(counts > 0, radius + answer_distance + _ROUNDING_SLACK, -1.0)
 
 

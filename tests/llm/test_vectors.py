@@ -125,6 +125,12 @@ def test_a_vector_goes_only_to_the_groups_that_may_need_it(spark):
     assert groups > 6 and held.count() < 1200 * groups / 4
 
 
+def test_the_pivots_grow_with_the_data_as_far_as_a_task_can_hold_them():
+    assert [voronoi.pivots_for(10**power, 64) for power in (2, 4, 6, 8)] == [10, 100, 1000, 10_000]
+    assert voronoi.pivots_for(0, 64) == 1
+    assert all(voronoi.pivots_for(10**12, width) * width * 8 <= 32 * 2**20 for width in (1, 64, 4096))
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_few_vectors_give_all_there_are(spark, count):
     rows = table(spark, [(n, [1.0, float(n)]) for n in range(count)], EMBEDDING)
