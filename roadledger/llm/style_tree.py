@@ -5,6 +5,9 @@ The pages of a host are merged into one tree, whose nodes are the paths of their
 found in it. Where both have little entropy, the branch is the site's template and is removed from
 every page. The merge is an aggregation by node, so no task ever holds a host's pages.
 
+Menus and footers often change from page to page. Apart from a page's body, links therefore count as no
+content, and a short line is known by its opening words, such as "Last updated".
+
 Entropy cannot see reader comments, which vary like articles, nor a host with few pages. There, what
 the page's own markup calls furniture is taken to have no importance.
 """
@@ -12,7 +15,7 @@ the page's own markup calls furniture is taken to have no importance.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
@@ -29,17 +32,18 @@ _ATTENUATION = 0.9
 _TEMPLATE_TEXT_WEIGHT = 0.1
 _WHOLE_PAGE = ("", "html", "body")
 _PROSE_CHARS = 80
+_LINE_CHARS, _OPENING_WORDS = 240, 2
 _OUTLINE = pa.schema({
     "page": pa.binary(),
     "host": pa.string(),
     "digest": pa.int64(),
     "nodes": pa.list_(pa.struct(dict.fromkeys(("node", "parent", "depth", "style"), pa.int64()))),
-    "texts": pa.list_(pa.struct({"node": pa.int64(), "text": pa.int64(), "chars": pa.int64()})),
+    "texts": pa.list_(pa.struct(dict.fromkeys(("node", "text", "chars", "linked"), pa.int64()))),
     "undecided": pa.list_(pa.int64()),
 })
 _OUTLINE_COLUMNS = (
     "page binary, host string, digest long, nodes array<struct<node: long, parent: long, depth: long, style: long>>, "
-    "texts array<struct<node: long, text: long, chars: long>>, undecided array<long>"
+    "texts array<struct<node: long, text: long, chars: long, linked: long>>, undecided array<long>"
 )
 
 
@@ -53,7 +57,8 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
     """One row per `host` and `node` with text below it: its `pages`, the `host_pages`, and importances from 0 to 1.
 
     `presentation` is the entropy of the node's styles, to the base of its pages. `content` is one
-    less the entropy of a text over the pages, averaged over the characters of the whole branch.
+    less the entropy of a text over the pages, averaged over the characters of the whole branch; links
+    apart from a page's body count as 0, and short lines there as equal if they open with the same words.
     `importance` blends them, the more towards presentation the more styles there are. Pages of a host
     with the same text count once, so that copies do not look like a template.
     """
@@ -88,12 +93,11 @@ def _merged(outlines: DataFrame) -> DataFrame:
     def entropy(sameness: str, weight: str) -> Column:
         return 1 - F.coalesce(F.try_divide(F.col(sameness), F.col(weight) * F.log("pages")), F.lit(0.0))
 
+    sizes = [F.sum(name).alias(name) for name in ("chars", "linked")]
     texts = outlines.select(F.inline("texts")).groupBy("node", "text")
-    texts = texts.agg(F.count("*").alias("n"), F.sum("chars").alias("chars"))
-    own = texts.groupBy("node").agg(
-        F.sum("chars").alias("chars"), F.sum(F.col("chars") * F.log("n")).alias("repetition")
-    )
-    varied = (F.col("chars") * entropy("repetition", "chars")).alias("varied")
+    texts = texts.agg(F.count("*").alias("n"), *sizes)
+    own = texts.groupBy("node").agg(*sizes, F.sum(F.col("chars") * F.log("n")).alias("repetition"))
+    varied = ((F.col("chars") - F.col("linked")) * entropy("repetition", "chars")).alias("varied")
     own = nodes.join(own, "node", "left").select("node", F.col("parent").alias("above"), "chars", varied)
     branches = _summed_over_branches(own, written.get.get("deepest") or 0).where("chars > 0")
     branches = branches.select("node", (F.col("varied") / F.col("chars")).alias("content"))
@@ -130,15 +134,45 @@ def _outlines(batches: Iterator[pa.RecordBatch], use_markup: bool) -> Iterator[p
                 element.node: (element.parent and element.parent.node, element.depth, hash(tuple(element.children)))
                 for element in page.elements
             }
-            texts = {(element.node, fingerprint(text), len(text)) for element, text in page.blocks}
+            texts = {(element.node, fingerprint(text)): (element, text) for element, text in page.blocks}
             digest = hash((*sorted(texts), *(style for *_, style in nodes.values())))
             blocks = _outside_furniture(page) if use_markup else page.blocks
             undecided = {element.node for element in _with_ancestors(element for element, _ in blocks)}
-            row = key, host, digest, [(node, *rest) for node, rest in nodes.items()], list(texts), list(undecided)
+            content = _content_features(texts, _apart_from_body(page, use_markup))
+            row = key, host, digest, [(node, *rest) for node, rest in nodes.items()], content, list(undecided)
             rows.append(dict(zip(_OUTLINE.names, row)))
         yield pa.RecordBatch.from_pylist(rows, _OUTLINE)
 
 
+def _apart_from_body(page: Page, use_markup: bool) -> dict[Element, int]:
+    """The characters of each element outside the container of the page's longest text, and outside its articles.
+
+    Titles often stand before that container and link to their own page, so headings are never apart.
+    """
+    of_element, of_node = Counter(), Counter()
+    for element, text in page.blocks:
+        of_element[element] += len(text)
+        of_node[element.node] += len(text)
+    body = max(of_element, key=lambda element: of_node[element.node], default=page.elements[0])
+    articles = (element for element in page.elements if use_markup and element.kind.article)
+    inside = _with_descendants(page, [body.parent or body, *articles])
+    return {element: n for element, n in of_element.items() if element not in inside and element.tag not in HEADINGS}
+
+
+def _content_features(
+    texts: Mapping[tuple[int, int], tuple[Element, str]], apart: Mapping[Element, int]
+) -> list[tuple[int, int, int, int]]:
+    """Each node and feature of a page's distinct texts, with its characters and those of them that are links."""
+    chars, linked = Counter(), Counter()
+    for (node, feature), (element, text) in texts.items():
+        if element in apart:
+            if apart[element] <= _LINE_CHARS and element.tag not in RUNNING_TEXT:
+                feature = fingerprint(" ".join(text.split()[:_OPENING_WORDS]))
+            linked[node, feature] += len(text) * min(element.linked, apart[element]) // apart[element]
+        chars[node, feature] += len(text)
+    return [(*key, count, linked[key]) for key, count in chars.items()]
+
+
 def extract_main_text(
     pages: DataFrame, threshold: float = 0.5, least_pages: int = 4, use_markup: bool = True
 ) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
@@ -179,6 +180,36 @@ def test_each_sample_page_gives_exactly_its_article(spark, sample_dir):
     assert in_any_order(queries.page_texts(spark, sample_dir).collect()) == in_any_order(expected)
 
 
+def test_the_tree_alone_takes_the_changing_menus_and_footers_off_the_sample_pages(spark, sample_dir):
+    def blocks_of(tag: str, html: str) -> list[str]:
+        parts = re.findall(f"(?s)<{tag}>(.*?)</{tag.split()[0]}>", html)
+        return [text for part in parts for _, text in PageReader().read("", part).blocks]
+
+    pages = pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()
+    plain = r"<(/?)(?:nav|footer|article|aside|header|main|div)\b[^>]*>"
+    rows = [(page["page_id"], page["url"], re.sub(plain, r"<\1div>", page["html"])) for page in pages]
+    texts = dict(extract_main_text(table(spark, rows, PAGE), use_markup=False).select("page_id", "text").collect())
+    of_host = Counter(urlsplit(page["url"]).hostname for page in pages)
+    for page in pages:
+        html, lines = page["html"], texts[page["page_id"]].split("\n")
+        assert "\n".join(blocks_of("article", html)) in texts[page["page_id"]]
+        if of_host[urlsplit(page["url"]).hostname] >= 6:
+            assert set(lines) <= {*blocks_of("article", html), *blocks_of('div class="ad"', html)}
+    assert sum(count for count in of_host.values() if count >= 6) > 50
+
+
+@pytest.mark.parametrize("container", ["div", "article"])
+def test_links_and_lines_that_open_alike_stay_beside_the_body(spark, container):
+    draw, rows = random.Random(2), []
+    for n in range(12):
+        title, lead, body, source = prose(draw, 4), f"In short: {prose(draw, 5)}", prose(draw, 60), prose(draw, 3)
+        article = f"<{container}><div>{lead}</div><p>{body}<ul><li><a href=x>{source}</a></ul></{container}>"
+        html = f"<div><a href=y>{prose(draw, 3)}</a></div><h1><a href=z>{title}</a></h1>{article}<div>Posted on {n} May"
+        rows.append((n, f"https://a.example/{n}", html, "\n".join([title, lead, body, source])))
+    found = extract_main_text(table(spark, rows, f"{PAGE}, expected string")).collect()
+    assert [row.text for row in found] == [row.expected for row in found]
+
+
 def test_a_column_with_a_dot_in_its_name_passes_through(spark):
     pages = table(spark, [(1, None, "<p>text", "x")], f"{PAGE}, `a.b` string")
     assert extract_main_text(pages).first().asDict() == {"page_id": 1, "url": None, "a.b": "x", "text": "text"}
