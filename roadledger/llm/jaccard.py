@@ -13,22 +13,26 @@ forming them (`group_pairs`). A text, token, hub or class with many rows is salt
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.llm import arrays
-from roadledger.llm.frames import byte_count, content_key, parts_for, unused_name
+from roadledger.llm.frames import WORD, byte_count, content_key, parts_for, unused_name
 from roadledger.llm.group_pairs import pairs_across_groups
 from roadledger.operators.components import connected_components
-from roadledger.operators.joins import find_hot_keys, join_on_key, store_totals, with_group_totals
+from roadledger.operators.joins import HotKeys, find_hot_keys, join_on_key, store_totals, with_group_totals
 from roadledger.sources.workspace import freeing_shuffles, materialize, staged
 
 _FOLDED = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _IN_WORD = np.array([not bytes([value]).isspace() for value in range(256)])
+_BYTES_PER_ROW = 64
 _SETS = "content binary, node long, size long, lone long, tokens array<bigint>, prefixes array<array<bigint>>"
 
 
@@ -48,35 +52,65 @@ def near_duplicate_classes(
     but names no class unless all its members lack one. A text of any length is shingled whole, and an
     empty table gives an empty result.
     """
-    if not 0 < threshold <= 1 or orders < 1 or shingle_words < 1:
-        raise ValueError("threshold must lie in (0, 1], and orders and shingle_words must be positive")
-    least = Fraction(threshold).limit_denominator(10_000)
     content = unused_name(documents, "content")
     keyed = documents.drop("n_shingles", "component_id", "is_first").withColumn(content, content_key("text"))
+    classes, much_copied = _text_classes(documents, threshold, shingle_words, orders, block_bytes)
+    classes = classes.withColumnRenamed("content", content)
+    alone = F.col("n_shingles") == 0
+    classed = join_on_key(keyed, classes, [content], left_hot=much_copied, salt_by=["doc_id"])
+    return classed.drop(content).withColumns({
+        "component_id": F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")),
+        "is_first": alone | (F.col("is_first") & F.col("doc_id").eqNullSafe(F.col("component_id"))),
+    })
+
+
+def first_of_each_class(
+    documents: DataFrame, threshold: float = 0.75, shingle_words: int = 5, orders: int = 3, block_bytes: int = 1 << 23
+) -> DataFrame:
+    """The rows that `near_duplicate_classes` marks as first, with all their own columns and no others.
+
+    Of rows equal in `doc_id` and `text`, one stays. Null and wordless texts are no class, and stay too.
+    The survivors are chosen on keys of id and text, which a group of copies does not share, so the rows
+    are fetched and rid of repeats in a single shuffle that needs no salt.
+    """
+    classes, _ = _text_classes(documents, threshold, shingle_words, orders, block_bytes)
+    row, chosen = (unused_name(documents, name) for name in ("row", "chosen"))
+    firsts = classes.where("is_first").select(_row_key("component_id", F.col("content")), "is_first").toDF(row, chosen)
+    distinct = documents.withColumn(row, _row_key("doc_id", content_key("text"))).dropDuplicates([row])
+    wordless = F.isnull("text") | ~F.col("text").rlike(WORD)
+    return distinct.join(firsts.hint("merge"), row, "left").where(F.col(chosen) | wordless).drop(row, chosen)
+
+
+def _row_key(doc_id: str, content: Column) -> Column:
+    return content_key(doc_id, F.hex(content))
+
 
-    texts = keyed.select(F.col(content).alias("content"), "text")
+def _text_classes(
+    documents: DataFrame, threshold: float, shingle_words: int, orders: int, block_bytes: int
+) -> tuple[DataFrame, HotKeys]:
+    """Each distinct text's `content` key, `n_shingles`, `component_id` and `is_first`, and the much copied texts."""
+    if not 0 < threshold <= 1 or orders < 1 or shingle_words < 1:
+        raise ValueError("threshold must lie in (0, 1], and orders and shingle_words must be positive")
+    least = Fraction(threshold).limit_denominator(10_000)
+    keyed = documents.select(content_key("text").alias("content"), "text", "doc_id")
+    texts = _in_blocks(keyed.drop("doc_id").dropDuplicates(["content"]), block_bytes)
     with freeing_shuffles(documents.sparkSession):
-        with staged(documents.sparkSession, texts.dropDuplicates(["content"])) as distinct:
+        with staged(documents.sparkSession, texts) as distinct:
             sets = _ordered_sets(distinct, least, shingle_words, orders, block_bytes)
         components = _components(sets.where(F.size("tokens") > 0), least)
 
     nodes = sets.select("content", "size", "node").join(components, "node", "left")
-    copies = keyed.groupBy(F.col(content).alias("content")).agg(F.min("doc_id").alias("doc_id"), _n_rows())
+    copies = keyed.groupBy("content").agg(F.min("doc_id").alias("doc_id"), _n_rows())
     members = nodes.join(copies, "content").withColumn("component", F.coalesce("component", "node"))
     members, much_copied = store_totals(members, ["content"])
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "content")).alias("first")
     classes = with_group_totals(members, "component", first).select(
-        F.col("content").alias(content),
+        "content",
         F.col("size").alias("n_shingles"),
         F.col("first.doc_id").alias("component_id"),
         (F.col("first.content") == F.col("content")).alias("is_first"),
     )
-    alone = F.col("n_shingles") == 0
-    classed = join_on_key(keyed, materialize(classes), [content], left_hot=much_copied, salt_by=["doc_id"])
-    return classed.drop(content).withColumns({
-        "component_id": F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")),
-        "is_first": alone | (F.col("is_first") & F.col("doc_id").eqNullSafe(F.col("component_id"))),
-    })
+    return materialize(classes), much_copied
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,6 +154,35 @@ def _word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return np.add.reduceat(hashed, arrays.bounds_of(pieces)[:-1]), np.searchsorted(starts, bounds)
 
 
+def _in_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """Give each text a `node`, and a `block` that it shares with about `block_bytes` of its neighbours.
+
+    Stored in this order, the blocks can be read one by one without a shuffle.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used = 0
+        for batch in arrays.small_batches(batches, "text"):
+            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy() + _BYTES_PER_ROW
+            starts = used + arrays.bounds_of(sizes)
+            block, used = batch["task"].to_numpy() << 32 | starts[:-1] // block_bytes, starts[-1]
+            yield batch.drop_columns("task").append_column("block", pa.array(block))
+
+    place = {"node": F.monotonically_increasing_id(), "task": F.spark_partition_id().cast("long")}
+    return texts.withColumns(place).mapInArrow(cut, "content binary, text string, node long, block long")
+
+
+def _stored_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """The runs of rows with one `block`. A block that lies in two input splits makes a run in each."""
+    pieces = (
+        batch[low:high]
+        for batch in batches
+        for low, high in pairwise([*np.flatnonzero(arrays.changes(batch["block"].to_numpy())), len(batch)])
+    )
+    for block, run in groupby(pieces, lambda piece: piece["block"][0].as_py()):
+        yield block, pa.Table.from_batches(run)
+
+
 def _block_sets(block: pa.Table, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     parts = [shingle_sets(batch["text"], shingle_words) for batch in arrays.small_batches(block.to_batches(), "text")]
     sizes = np.concatenate([np.diff(bounds) for _, bounds in parts])
@@ -132,11 +195,9 @@ def _ordered_sets(distinct: DataFrame, least: Fraction, shingle_words: int, orde
     `lone` counts the tokens that no other text has. They come first in every order and can match
     nothing, so `tokens` (rarest first) and `prefixes` (under the further orders) leave them out.
     """
-    parts = parts_for(distinct.agg(F.sum(byte_count("text") + 64)).first()[0], block_bytes)
-    blocks = distinct.withColumn("block", F.pmod(F.xxhash64("content"), F.lit(parts))).groupBy("block")
+    parts = parts_for(distinct.agg(F.sum(byte_count("text") + _BYTES_PER_ROW)).first()[0], block_bytes)
 
-    def arrange(key: tuple[pa.Scalar], block: pa.Table, shared: pa.Table) -> pa.Table:
-        block = block.sort_by("content")
+    def arrange(block: pa.Table, shared: pa.Table) -> pa.Table:
         tokens, bounds = _block_sets(block, shingle_words)
         frequency = _look_up(_counters(tokens, parts), shared)
         sizes, owner = np.diff(bounds), arrays.owners(bounds)
@@ -154,7 +215,7 @@ def _ordered_sets(distinct: DataFrame, least: Fraction, shingle_words: int, orde
         prefixes = np.concatenate([tokens[:0], *further])[arrays.ranges(starts, listed)].view(np.int64)
         return pa.table({
             "content": block["content"],
-            "node": (key[0].as_py() << 32) + np.arange(len(block)),
+            "node": block["node"],
             "size": sizes,
             "lone": lone,
             "tokens": arrays.list_array(tokens[np.lexsort((tokens, frequency, owner))].view(np.int64), bounds),
@@ -163,9 +224,9 @@ def _ordered_sets(distinct: DataFrame, least: Fraction, shingle_words: int, orde
             ),
         })
 
-    shared = _shared_counters(blocks, parts, shingle_words)
-    together = blocks.cogroup(shared.groupBy("block"))
-    return materialize(together.applyInArrow(lambda key, own, hit: arrays.released(arrange(key, own, hit)), _SETS))
+    shared = _shared_counters(distinct, parts, shingle_words)
+    together = distinct.groupBy("block").cogroup(shared.groupBy("block"))
+    return materialize(together.applyInArrow(lambda own, hit: arrays.released(arrange(own, hit)), _SETS))
 
 
 def _prefix_length(size: np.ndarray, least: Fraction) -> np.ndarray:
@@ -182,15 +243,16 @@ def _counters(tokens: np.ndarray, buckets: int) -> np.ndarray:
     return ((high * np.uint64(buckets)) >> np.uint64(32) << np.uint64(32) | low).view(np.int64)
 
 
-def _shared_counters(blocks: GroupedData, buckets: int, shingle_words: int) -> DataFrame:
+def _shared_counters(distinct: DataFrame, buckets: int, shingle_words: int) -> DataFrame:
     """For each block, those of its counters that several texts hit, with the number of hits in all.
 
     A block reports each counter once, so even a token of every text weighs little on its bucket.
     """
 
-    def count(key: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
-        counters, hits = np.unique(_counters(_block_sets(block, shingle_words)[0], buckets), return_counts=True)
-        return _packed(np.full(len(counters), key[0].as_py()), counters, hits)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, texts in _stored_blocks(batches):
+            counters, hits = np.unique(_counters(_block_sets(texts, shingle_words)[0], buckets), return_counts=True)
+            yield from _packed(np.full(len(counters), block), counters, hits).to_batches()
 
     def total(bucket: pa.Table) -> pa.Table:
         block, counters, hits = _unpacked(bucket)
@@ -199,7 +261,8 @@ def _shared_counters(blocks: GroupedData, buckets: int, shingle_words: int) -> D
         return _packed(block[hits > 1], counters[hits > 1], np.minimum(hits[hits > 1], 0xFFFFFFFF))
 
     schema = "block long, bucket long, counters binary, hits binary"
-    return materialize(blocks.applyInArrow(count, schema).groupBy("bucket").applyInArrow(total, schema))
+    counted = distinct.select("block", "text").mapInArrow(count, schema)
+    return materialize(counted.groupBy("bucket").applyInArrow(total, schema))
 
 
 def _packed(block: np.ndarray, counters: np.ndarray, hits: np.ndarray) -> pa.Table:
@@ -219,10 +282,11 @@ def _look_up(counters: np.ndarray, shared: pa.Table) -> np.ndarray:
     """The hits of each counter; 1 for one that is not shared."""
     frequency = np.ones(len(counters), np.int64)
     if len(shared):
-        _, known, hits = _unpacked(shared.sort_by("bucket"))
+        _, reported, hits = _unpacked(shared.sort_by("bucket"))
+        known, first = np.unique(reported, return_index=True)
         order = np.argsort(counters)
         at = np.minimum(np.searchsorted(known, counters[order]), len(known) - 1)
-        frequency[order] = np.where(known[at] == counters[order], hits[at], 1)
+        frequency[order] = np.where(known[at] == counters[order], hits[first[at]], 1)
     return frequency
 
 

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from roadledger.llm import group_pairs, jaccard
-from roadledger.llm.jaccard import near_duplicate_classes
+from roadledger.llm.jaccard import first_of_each_class, near_duplicate_classes
 from roadledger.operators import joins
 from tests.llm.building import DOCUMENT, in_any_order, prose, table, words
 
@@ -174,5 +174,26 @@ def test_one_row_of_each_class_is_first_and_other_columns_pass_through(spark):
     assert classes.columns == ["doc_id", "text", "content", "n_shingles", "component_id", "is_first"]
 
 
+def test_the_firsts_are_fetched_once_each_by_one_shuffle_of_the_texts(spark, as_on_a_cluster):
+    draw = random.Random(4)
+    base = words(draw, 80)
+    rows = [(n + 10, " ".join(edited(draw, base, n % 2))) for n in range(30)]
+    alone = [(7, None), (8, None), (None, None), (9, " "), (None, "no id"), (3, "one id"), (3, "two texts")]
+    rows += [rows[0], (None, rows[1][1]), *alone, *alone]
+    firsts = first_of_each_class(table(spark, [(*row, "r", 1) for row in rows], f"{DOCUMENT}, row string, chosen int"))
+    assert in_any_order(firsts.collect()) == in_any_order((*row, "r", 1) for row in [rows[0], *alone])
+    plan = firsts._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert plan.count("Exchange") == 2, "one for the rows and one for the keys of the firsts"
+
+
+def test_a_block_that_is_read_in_pieces_is_counted_like_a_whole_one(spark):
+    draw = random.Random(6)
+    base = words(draw, 40)
+    rows = [(bytes([n]), " ".join(edited(draw, base, 1)), n, n // 10) for n in range(30)]
+    stored = [table(spark, rows, "content binary, text string, node long, block long", splits) for splits in (1, 7)]
+    whole, in_pieces = (jaccard._ordered_sets(texts, Fraction(3, 4), 5, 3, 3000).collect() for texts in stored)
+    assert in_any_order(whole) == in_any_order(in_pieces) and all(row.tokens for row in whole)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_classes(table(spark, [], DOCUMENT)).collect() == []
