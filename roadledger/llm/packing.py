@@ -79,7 +79,9 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("batch")) - F.col("count")
     place = F.row_number().over(Window.partitionBy("length", "batch").orderBy("arrival")) - 1
-    ranked = stored.withColumn("place", place).join(batches.withColumn("earlier", earlier), ["length", "batch"])
+    # The batches grow with the corpus, and the window has already sorted the pieces for a merge with them.
+    starts = batches.withColumn("earlier", earlier).hint("merge")
+    ranked = stored.withColumn("place", place).join(starts, ["length", "batch"])
     rank = F.col("earlier") + F.col("place")
 
     # The slots number a small multiple of the capacity: every pattern nearly uses up some length.
