@@ -8,10 +8,12 @@ columns are dropped, and an empty table passes through every stage. No stage min
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.llm.jaccard import near_duplicate_classes
+from roadledger.llm.jaccard import first_of_each_class
 from roadledger.llm.language import UNDETERMINED, identify_languages, train_language_model
 from roadledger.llm.mixing import mix_sources, mixed_documents
 from roadledger.llm.packing import pack
@@ -19,7 +21,7 @@ from roadledger.llm.queries import MIX_BUDGET, SEQUENCE_LENGTH, SOURCE_WEIGHTS,
 from roadledger.llm.repeats import remove_passages
 from roadledger.llm.tokens import token_pieces
 from roadledger.sources.parquet import scan_table
-from roadledger.sources.workspace import materialize
+from roadledger.sources.workspace import materialize, staged
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -40,8 +42,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each class of near duplicates, one with its least `doc_id`. Wordless texts are no class."""
-    firsts = near_duplicate_classes(docs.select(*COLUMNS)).where("is_first")
-    return firsts.dropDuplicates(["doc_id", "text"]).select(*COLUMNS)
+    return first_of_each_class(docs.select(*COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,8 +79,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, storing each result as Parquet in the shared folder."""
+    """Apply the stages to the folder's `documents`, storing each result as Parquet in the shared folder.
+
+    A stage's result is removed as soon as the next one's is stored.
+    """
     docs = scan_table(spark, f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, packing = (stage for _, stage in STAGES)
+    with ExitStack() as stored:
+        for stage in cleaning:
+            with stored.pop_all():
+                docs = stored.enter_context(staged(spark, stage(spark, docs, sf_dir)))
+        return materialize(packing(spark, docs, sf_dir))
