@@ -301,7 +301,8 @@ def _components(sets: DataFrame, least: Fraction) -> DataFrame:
     hubs = postings.groupBy("token").agg(F.min("b").alias("a"), F.min("b.size").alias("smallest"), _n_rows())
     hubs, common = store_totals(hubs, ["token"])
     able = _can_overlap(F.col("b"), F.col("b.size") + F.col("smallest"), least)
-    postings = materialize(join_on_key(postings, hubs, ["token"], left_hot=common).where(able).select("token", "a", "b"))
+    with_hubs = join_on_key(postings, hubs, ["token"], left_hot=common)
+    postings = materialize(with_hubs.where(able).select("token", "a", "b"))
     near_hub = connected_components(_links(postings, sets, least))
 
     placed = postings.select("token", "b", F.col("b.node").alias("node")).join(near_hub, "node", "left")
