@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from roadledger.jobs import updates
+from roadledger import Register
+from roadledger.jobs import gold, incremental, updates
 from roadledger.jobs.silver import build_silver
 from roadledger.operators.frames import is_broadcast_by_spark
+from roadledger.plans import reports
 from roadledger.sources.merge import KeyedTable
 from roadledger.sources.sizing import bounded_plans
 from roadledger.sources.workspace import materialize
@@ -52,3 +54,12 @@ def test_the_settings_return_when_the_last_of_overlapping_blocks_ends(spark, set
         assert spark.conf.get(THRESHOLD) == {"20MB": "655360", "-1": "-1"}[threshold]
         raise KeyError
     assert spark.conf.getAll == before
+
+
+def test_counting_gold_does_not_broadcast_a_million_numbers(spark, tmp_path, monkeypatch, many_numbers, one_accident):
+    silver_dir, gold_dir = f"{tmp_path}/silver", f"{tmp_path}/gold"
+    build_silver(spark, one_accident, silver_dir)
+    seen = watch(monkeypatch, reports, "tally", lambda: is_broadcast_by_spark(many_numbers))
+    assert not incremental.reconcile_gold(spark, silver_dir, gold_dir).isEmpty()
+    gold.build_gold(spark, Register.from_silver(spark, silver_dir), gold_dir)
+    assert seen == [False, False]
