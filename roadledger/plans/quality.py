@@ -12,6 +12,8 @@ from roadledger.operators.frames import literal_rows, side_by_side, union_all
 from roadledger.plans.facts import per_accident
 from roadledger.register import CSV_PATTERN, Register, csv_files_of
 from roadledger.sources.delimited import LENIENT, STRICT, Dialect, scan_fields
+from roadledger.sources.sizing import bounded_plans
+from roadledger.sources.workspace import materialize
 from roadledger.tables import ACCIDENTS, LOCATIONS, NULL_KEY, PEOPLE, REGISTER_TABLES, VEHICLES
 
 _ORPHAN_CHECKS = (
@@ -53,6 +55,7 @@ def orphan_audit(register: Register) -> DataFrame:
     """The cleaned rows that an inner join would silently lose, for seven relations between the tables.
 
     Instead of seven anti joins, the tables are counted together by vehicle and then by accident.
+    The counting is done at once, in tasks of bounded size.
     """
 
     def ones(spec: TableSpec, *columns: str) -> DataFrame:
@@ -77,7 +80,8 @@ def orphan_audit(register: Register) -> DataFrame:
 
     checks = [check(rows, need, F.when(F.col(need.name) == 0, F.col(rows.name))) for rows, need in _ORPHAN_CHECKS]
     checks.append(check(PEOPLE, VEHICLES, F.col("stranded")))
-    return accidents.agg(F.array(*checks).alias("checks")).select(F.inline("checks"))
+    with bounded_plans(accidents.sparkSession, *map(register.source, REGISTER_TABLES)):
+        return materialize(accidents.agg(F.array(*checks).alias("checks")).select(F.inline("checks")))
 
 
 def duplicate_conflicts(register: Register) -> DataFrame:

@@ -1,5 +1,8 @@
 """Broadcasts, tasks and shuffles stay small when well-compressed tables are large. All rows are made up."""
 
+import uuid
+from contextlib import contextmanager
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +10,8 @@ from roadledger import Register
 from roadledger.jobs import gold, incremental, updates
 from roadledger.jobs.silver import build_silver
 from roadledger.operators.frames import is_broadcast_by_spark
-from roadledger.plans import reports
+from roadledger.plans import quality, reports
+from roadledger.sources import sizing
 from roadledger.sources.merge import KeyedTable
 from roadledger.sources.sizing import bounded_plans
 from roadledger.sources.workspace import materialize
@@ -37,6 +41,25 @@ def watch(monkeypatch, owner, name, probe):
     return seen
 
 
+@contextmanager
+def stages_run(spark):
+    """A list that holds, after the block, the metrics of the stages that this thread and its helpers ran in it."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    stages += [stage for stage in map(store.lastStageAttempt, numbers) if stage.numCompleteTasks()]
+
+
+def shuffled_rows(stages):
+    return sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def test_a_reissue_does_not_broadcast_a_million_numbers(spark, tmp_path, monkeypatch, many_numbers, one_accident):
     build_silver(spark, one_accident, str(tmp_path))
     seen = watch(monkeypatch, KeyedTable, "merge", lambda: is_broadcast_by_spark(many_numbers))
@@ -63,3 +86,13 @@ def test_counting_gold_does_not_broadcast_a_million_numbers(spark, tmp_path, mon
     assert not incremental.reconcile_gold(spark, silver_dir, gold_dir).isEmpty()
     gold.build_gold(spark, Register.from_silver(spark, silver_dir), gold_dir)
     assert seen == [False, False]
+
+
+def test_the_orphan_audit_takes_more_tasks_for_more_input(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "BYTES_PER_PARTITION", 16 * 1024)
+    monkeypatch.setattr(sizing, "SHUFFLE_READ_BYTES", 1024)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    with stages_run(spark) as stages:
+        assert quality.orphan_audit(Register.from_parquet(session, sample_dir)).count() == 7
+    assert max(stage.numTasks() for stage in stages if stage.shuffleReadRecords()) > 32
