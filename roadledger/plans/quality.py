@@ -102,7 +102,8 @@ def duplicate_conflicts(register: Register) -> DataFrame:
         )
 
     spark = register.raw(ACCIDENTS).sparkSession
-    return union_all(side_by_side(spark, conflicts, REGISTER_TABLES))
+    with bounded_plans(spark, *map(register.raw, REGISTER_TABLES)):
+        return materialize(union_all(side_by_side(spark, conflicts, REGISTER_TABLES)))
 
 
 def location_choice_bounds(register: Register) -> DataFrame:

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from roadledger import Register
 from roadledger.jobs import gold, incremental, updates
 from roadledger.jobs.silver import build_silver
+from roadledger.operators.cleaning import valid_repeats
 from roadledger.operators.frames import is_broadcast_by_spark
 from roadledger.plans import quality, reports
 from roadledger.sources import sizing
 from roadledger.sources.merge import KeyedTable
 from roadledger.sources.sizing import bounded_plans
 from roadledger.sources.workspace import materialize
+from roadledger.tables import VEHICLES
 from tests.building import register, rows_of
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -96,3 +98,19 @@ def test_the_orphan_audit_takes_more_tasks_for_more_input(spark, sample_dir, mon
     with stages_run(spark) as stages:
         assert quality.orphan_audit(Register.from_parquet(session, sample_dir)).count() == 7
     assert max(stage.numTasks() for stage in stages if stage.shuffleReadRecords()) > 32
+
+
+def vehicles(spark, n):
+    """`n` vehicles of an accident each, of which every hundredth has a second, lesser row."""
+    numbered = spark.range(n).selectExpr("id", "2 AS catv").union(spark.range(0, n, 100).selectExpr("id", "1"))
+    given = {"num_acc": F.col("id").cast("string"), "catv": F.col("catv")}
+    columns = (given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in VEHICLES.columns.items())
+    return numbered.select(*columns)
+
+
+def test_repeated_keys_are_picked_out_without_shuffling_the_rows(spark, as_on_a_cluster):
+    repeats = valid_repeats(vehicles(spark, 20_000), VEHICLES)
+    with stages_run(spark) as stages:
+        found = [int(row.num_acc) for row in repeats.collect()]
+    assert sorted(n for n in found if n % 100 == 0) == sorted(2 * [*range(0, 20_000, 100)]) and len(found) < 1000
+    assert shuffled_rows(stages) == 0
