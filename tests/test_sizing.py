@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from roadledger import Register
 from roadledger.jobs import gold, incremental, updates
 from roadledger.jobs.silver import build_silver
+from roadledger.operators import dedupe
 from roadledger.operators.cleaning import valid_repeats
 from roadledger.operators.frames import is_broadcast_by_spark
 from roadledger.plans import quality, reports
@@ -16,8 +17,9 @@ from roadledger.sources import sizing
 from roadledger.sources.merge import KeyedTable
 from roadledger.sources.sizing import bounded_plans
 from roadledger.sources.workspace import materialize
-from roadledger.tables import VEHICLES
+from roadledger.tables import REGISTER_TABLES, VEHICLES
 from tests.building import register, rows_of
+from tests.comparing import assert_same_rows
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -114,3 +116,25 @@ def test_repeated_keys_are_picked_out_without_shuffling_the_rows(spark, as_on_a_
         found = [int(row.num_acc) for row in repeats.collect()]
     assert sorted(n for n in found if n % 100 == 0) == sorted(2 * [*range(0, 20_000, 100)]) and len(found) < 1000
     assert shuffled_rows(stages) == 0
+
+
+def with_vehicles(others, rows):
+    return others.narrowed(lambda spec, own: rows if spec is VEHICLES else own)
+
+
+def test_a_load_shuffles_whole_rows_once(spark, tmp_path, monkeypatch, one_accident):
+    monkeypatch.setattr(dedupe, "SMALL_TABLE_BYTES", 10_000)
+    with stages_run(spark) as stages:
+        counts = build_silver(spark, with_vehicles(one_accident, vehicles(spark, 50_000)), str(tmp_path)).collect()
+    wide = [stage for stage in stages if stage.shuffleWriteBytes() > 14 * stage.shuffleWriteRecords()]
+    assert shuffled_rows(wide) < 55_000 and tuple(counts[2]) == ("vehicules", 50_500, 50_000, 500)
+    stored = Register.from_silver(spark, str(tmp_path)).vehicles("catv")
+    assert_same_rows(stored.groupBy("catv").count(), [(1, 500), (2, 49_500)])
+
+
+def test_a_load_that_searches_for_repeats_stores_the_cleaned_rows(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(dedupe, "SMALL_TABLE_BYTES", 0)
+    raw = Register.from_parquet(spark, awkward_dir)
+    build_silver(spark, raw, str(tmp_path))
+    for spec in REGISTER_TABLES:
+        assert_same_rows(Register.from_silver(spark, str(tmp_path)).table(spec), raw.table(spec))
