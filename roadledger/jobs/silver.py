@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions.numbers import total
-from roadledger.operators.cleaning import TableSpec, clean, derive
+from roadledger.operators.cleaning import TableSpec, derive
 from roadledger.operators.frames import JOBS_AT_ONCE, estimated_bytes, literal_rows, side_by_side, union_all
 from roadledger.plans.reports import headline_counts
 from roadledger.register import Register
@@ -45,12 +45,9 @@ def build_silver(
         # No shuffle lies between the count and the write, where Spark counts each task once even if it is redone.
         return _valid_rows(raw.source(spec).observe(counts[spec], F.count("*").alias("raw")), spec)
 
-    def audit_tables(copies: Mapping[str, DataFrame]) -> None:
-        cleaned = {spec.name: clean(copies[spec.name], spec) for spec in REGISTER_TABLES}
-        audit(Register.from_frames(cleaned, cleaned=True))
-
+    audit_tables = (lambda copies: audit(Register.as_cleaned(copies))) if audit else None
     folder, tables = TableFolder(spark, silver_dir), side_by_side(spark, valid, REGISTER_TABLES)
-    folder.load(dict(zip(REGISTER_TABLES, tables)), buckets, at_once, audit_tables if audit else None)
+    folder.load(dict(zip(REGISTER_TABLES, tables)), buckets, at_once, audit_tables)
     stored = side_by_side(spark, lambda spec: folder.table(spec).rows().count(), REGISTER_TABLES)
     sizes = ((spec.name, counts[spec].get.get("raw", 0), kept) for spec, kept in zip(REGISTER_TABLES, stored))
     return literal_rows(spark, [(name, read, kept, read - kept) for name, read, kept in sizes], _COUNT_COLUMNS)

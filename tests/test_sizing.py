@@ -19,7 +19,7 @@ from roadledger.sources.sizing import bounded_plans
 from roadledger.sources.workspace import materialize
 from roadledger.tables import REGISTER_TABLES, VEHICLES
 from tests.building import register, rows_of
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, final_plan
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -138,3 +138,13 @@ def test_a_load_that_searches_for_repeats_stores_the_cleaned_rows(spark, awkward
     build_silver(spark, raw, str(tmp_path))
     for spec in REGISTER_TABLES:
         assert_same_rows(Register.from_silver(spark, str(tmp_path)).table(spec), raw.table(spec))
+
+
+def test_an_audit_gets_cleaned_rows_and_reads_only_the_columns_that_it_needs(spark, tmp_path, one_accident):
+    seen = []
+
+    def audit(offered):
+        seen.extend([offered.vehicles().count(), offered.source(VEHICLES).count(), final_plan(offered.vehicles())])
+
+    build_silver(spark, with_vehicles(one_accident, vehicles(spark, 1000)), str(tmp_path), audit=audit)
+    assert seen[:2] == [1000, 1000] and "catv" not in seen[2]
