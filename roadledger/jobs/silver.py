@@ -17,7 +17,9 @@ from roadledger.sources.files import qualified
 from roadledger.tables import PEOPLE, REGISTER_TABLES
 
 _COUNT_COLUMNS = {"table_name": "string", "raw_rows": "bigint", "clean_rows": "bigint", "dropped_rows": "bigint"}
-_BUCKET_BYTES, _FEWEST_BUCKETS, _MOST_BUCKETS = 128 * 1024 * 1024, 4, 100_000
+
+# One task joins a bucket of all four tables in memory, and these bytes of Parquet are about a million people.
+_BUCKET_BYTES, _FEWEST_BUCKETS, _MOST_BUCKETS = 8 * 1024 * 1024, 4, 100_000
 
 
 def build_silver(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadledger import Register
-from roadledger.jobs import gold, incremental, updates
+from roadledger.jobs import gold, incremental, silver, updates
 from roadledger.jobs.silver import build_silver
 from roadledger.operators import dedupe
 from roadledger.operators.cleaning import valid_repeats
@@ -148,3 +148,9 @@ def test_an_audit_gets_cleaned_rows_and_reads_only_the_columns_that_it_needs(spa
 
     build_silver(spark, with_vehicles(one_accident, vehicles(spark, 1000)), str(tmp_path), audit=audit)
     assert seen[:2] == [1000, 1000] and "catv" not in seen[2]
+
+
+def test_buckets_hold_about_a_million_people(monkeypatch, one_accident):
+    people, bytes_each = 30_000_000, 9
+    monkeypatch.setattr(silver, "estimated_bytes", lambda rows: people * bytes_each)
+    assert 500_000 < people / silver.buckets_for(one_accident) < 1_500_000
