@@ -62,7 +62,7 @@ def buckets_for(raw: Register) -> int:
 
 def store_silver_table(raw: Register, spec: TableSpec, silver_dir: str) -> DataFrame:
     """Replace one Silver table and return it as stored. A table that already lies there is left as it is."""
-    rows = raw.table(spec)
+    rows = raw.table(spec) if raw.cleaned else _valid_rows(raw.source(spec), spec)
     spark = rows.sparkSession
     if raw.silver_dir is None or qualified(spark, raw.silver_dir) != qualified(spark, silver_dir):
         TableFolder(spark, silver_dir).load({spec: rows})

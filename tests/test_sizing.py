@@ -154,3 +154,13 @@ def test_buckets_hold_about_a_million_people(monkeypatch, one_accident):
     people, bytes_each = 30_000_000, 9
     monkeypatch.setattr(silver, "estimated_bytes", lambda rows: people * bytes_each)
     assert 500_000 < people / silver.buckets_for(one_accident) < 1_500_000
+
+
+def test_storing_one_table_shuffles_whole_rows_once(spark, tmp_path, monkeypatch, one_accident):
+    monkeypatch.setattr(dedupe, "SMALL_TABLE_BYTES", 10_000)
+    raw = with_vehicles(one_accident, vehicles(spark, 50_000))
+    with stages_run(spark) as stages:
+        stored = silver.store_silver_table(raw, VEHICLES, str(tmp_path))
+    wide = [stage for stage in stages if stage.shuffleWriteBytes() > 14 * stage.shuffleWriteRecords()]
+    assert shuffled_rows(wide) < 55_000
+    assert_same_rows(stored, raw.table(VEHICLES))
