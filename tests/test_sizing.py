@@ -164,3 +164,25 @@ def test_storing_one_table_shuffles_whole_rows_once(spark, tmp_path, monkeypatch
     wide = [stage for stage in stages if stage.shuffleWriteBytes() > 14 * stage.shuffleWriteRecords()]
     assert shuffled_rows(wide) < 55_000
     assert_same_rows(stored, raw.table(VEHICLES))
+
+
+@pytest.fixture
+def numbered(spark, tmp_path, as_on_a_cluster):
+    table = KeyedTable(spark, f"{tmp_path}/t", {"id": "bigint", "value": "int"}, ["id"])
+    table.replace(spark.range(40_000).selectExpr("id", "0 AS value"))
+    return table
+
+
+def test_a_rewritten_file_is_shuffled_once(spark, numbered, monkeypatch):
+    stages, rewrite = [], KeyedTable._new_versions
+
+    def measured(*args):
+        with stages_run(spark) as own:
+            places = rewrite(*args)
+        stages.extend(own)
+        return places
+
+    monkeypatch.setattr(KeyedTable, "_new_versions", measured)
+    numbered.merge(spark.range(0, 40_000, 20).selectExpr("id", "1 AS value", "id % 40 = 0 AS deleted"))
+    assert shuffled_rows(stages) == 42_000
+    assert_same_rows(numbered.rows().groupBy("value").count(), [(0, 38_000), (1, 1000)])
