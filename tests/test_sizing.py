@@ -13,7 +13,7 @@ from roadledger.operators import dedupe
 from roadledger.operators.cleaning import valid_repeats
 from roadledger.operators.frames import is_broadcast_by_spark
 from roadledger.plans import quality, reports
-from roadledger.sources import sizing
+from roadledger.sources import ranges, sizing
 from roadledger.sources.merge import KeyedTable
 from roadledger.sources.sizing import bounded_plans
 from roadledger.sources.workspace import materialize
@@ -186,3 +186,11 @@ def test_a_rewritten_file_is_shuffled_once(spark, numbered, monkeypatch):
     numbered.merge(spark.range(0, 40_000, 20).selectExpr("id", "1 AS value", "id % 40 = 0 AS deleted"))
     assert shuffled_rows(stages) == 42_000
     assert_same_rows(numbered.rows().groupBy("value").count(), [(0, 38_000), (1, 1000)])
+
+
+def test_a_lookup_of_scattered_keys_shuffles_few_other_rows(spark, numbered, monkeypatch):
+    monkeypatch.setattr(ranges, "FILTERED_ROWS", 10_000)
+    found = numbered.matching(spark.range(0, 41_000, 20).selectExpr("int(id) AS id"))
+    with stages_run(spark) as stages:
+        assert sorted(row.id for row in found.collect()) == [*range(0, 40_000, 20)]
+    assert shuffled_rows(stages) < 6000
