@@ -12,6 +12,7 @@ from roadledger.jobs.silver import build_silver
 from roadledger.operators import dedupe
 from roadledger.operators.cleaning import valid_repeats
 from roadledger.operators.frames import is_broadcast_by_spark
+from roadledger.operators.preceding import with_preceding
 from roadledger.plans import quality, reports
 from roadledger.sources import ranges, sizing
 from roadledger.sources.merge import KeyedTable
@@ -194,3 +195,9 @@ def test_a_lookup_of_scattered_keys_shuffles_few_other_rows(spark, numbered, mon
     with stages_run(spark) as stages:
         assert sorted(row.id for row in found.collect()) == [*range(0, 40_000, 20)]
     assert shuffled_rows(stages) < 6000
+
+
+def test_a_million_well_compressed_rows_are_not_placed_by_one_task(spark, many_numbers):
+    marks = materialize(many_numbers.limit(1))
+    with with_preceding(many_numbers, F.col("num_acc"), marks, "mark") as marked:
+        assert marked.groupBy(F.spark_partition_id()).agg(F.count("mark")).count() > 1
