@@ -18,6 +18,7 @@ from roadledger.sources import ranges, sizing
 from roadledger.sources.merge import KeyedTable
 from roadledger.sources.sizing import bounded_plans
 from roadledger.sources.workspace import materialize
+from roadledger.streaming.run import StreamRun
 from roadledger.tables import REGISTER_TABLES, VEHICLES
 from tests.building import register, rows_of
 from tests.comparing import assert_same_rows, final_plan
@@ -201,3 +202,11 @@ def test_a_million_well_compressed_rows_are_not_placed_by_one_task(spark, many_n
     marks = materialize(many_numbers.limit(1))
     with with_preceding(many_numbers, F.col("num_acc"), marks, "mark") as marked:
         assert marked.groupBy(F.spark_partition_id()).agg(F.count("mark")).count() > 1
+
+
+def test_a_micro_batch_does_not_broadcast_a_million_numbers(spark, tmp_path, many_numbers):
+    spark.range(1).write.parquet(f"{tmp_path}/inbox")
+    arriving, seen = spark.readStream.schema("id bigint").parquet(f"{tmp_path}/inbox"), []
+    run = StreamRun(f"{tmp_path}/progress")
+    run.for_each_batch(arriving, lambda *_: seen.append(is_broadcast_by_spark(many_numbers))).awaitTermination()
+    assert seen == [False] and is_broadcast_by_spark(many_numbers)
