@@ -47,7 +47,8 @@ def stream_severity_by_weather(
             least.merge(
                 better.withColumns({"batch": F.lit(batch_no).cast("bigint"), "old_grav": F.col("displaced.grav")})
             )
-            changed = least.matching(arrived).where(F.col("batch") == batch_no)
+            # Parquet's statistics skip the files that this batch has not written.
+            changed = least.current().where(F.col("batch") == batch_no)
             parts = _differences(changed).join(accidents, "num_acc").select(*_TOTALS)
             if batch_no > 0:
                 parts = parts.unionByName(scan_table(spark, totals_dir(batch_no - 1), _TOTALS))

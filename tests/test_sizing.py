@@ -210,3 +210,10 @@ def test_a_micro_batch_does_not_broadcast_a_million_numbers(spark, tmp_path, man
     run = StreamRun(f"{tmp_path}/progress")
     run.for_each_batch(arriving, lambda *_: seen.append(is_broadcast_by_spark(many_numbers))).awaitTermination()
     assert seen == [False] and is_broadcast_by_spark(many_numbers)
+
+
+def test_keys_are_not_sorted_to_be_looked_up_in_an_empty_table(spark, tmp_path, many_numbers):
+    table = KeyedTable(spark, f"{tmp_path}/t", {"num_acc": "string"}, ["num_acc"])
+    with stages_run(spark) as stages:
+        assert table.matching(many_numbers).isEmpty()
+    assert shuffled_rows(stages) < 100
