@@ -14,7 +14,7 @@ from roadledger.operators.cleaning import valid_repeats
 from roadledger.operators.frames import is_broadcast_by_spark
 from roadledger.operators.preceding import with_preceding
 from roadledger.plans import quality, reports
-from roadledger.sources import ranges, sizing
+from roadledger.sources import merge, ranges, sizing
 from roadledger.sources.merge import KeyedTable
 from roadledger.sources.sizing import bounded_plans
 from roadledger.sources.workspace import materialize
@@ -217,3 +217,9 @@ def test_keys_are_not_sorted_to_be_looked_up_in_an_empty_table(spark, tmp_path,
     with stages_run(spark) as stages:
         assert table.matching(many_numbers).isEmpty()
     assert shuffled_rows(stages) < 100
+
+
+def test_many_new_keys_are_written_by_several_tasks(spark, numbered, monkeypatch):
+    monkeypatch.setattr(merge, "NEW_FILE_ROWS", 1000)
+    numbered.merge(spark.range(40_000, 45_000).selectExpr("id", "1 AS value"))
+    assert numbered.ranges().where("low.id >= 40000").count() == 5 and numbered.rows().count() == 45_000
