@@ -223,3 +223,44 @@ def test_many_new_keys_are_written_by_several_tasks(spark, numbered, monkeypatch
     monkeypatch.setattr(merge, "NEW_FILE_ROWS", 1000)
     numbered.merge(spark.range(40_000, 45_000).selectExpr("id", "1 AS value"))
     assert numbered.ranges().where("low.id >= 40000").count() == 5 and numbered.rows().count() == 45_000
+
+
+def shuffled_bytes(stages):
+    return sum(stage.shuffleWriteBytes() for stage in stages)
+
+
+def coded_vehicles(spark, count, seed):
+    codes = [name for name, kind in VEHICLES.columns.items() if kind == "int"]
+    return spark.range(count).selectExpr(
+        "format_string('2024%09d', id DIV 2) AS num_acc",
+        "string(id) AS id_vehicule",
+        "'A01' AS num_veh",
+        *(f"pmod(hash(id, '{name}', {seed}), 8) AS {name}" for name in codes),
+    )
+
+
+def test_a_large_load_and_a_dense_merge_shuffle_little_more_than_their_files_take(spark, tmp_path, one_accident):
+    raw = with_vehicles(one_accident, coded_vehicles(spark, 700_000, seed=0))
+    with stages_run(spark) as loading:
+        silver.store_silver_table(raw, VEHICLES, str(tmp_path))
+    table = KeyedTable(spark, f"{tmp_path}/{VEHICLES.name}", VEHICLES.clean_columns, VEHICLES.key)
+    changes = coded_vehicles(spark, 700_000, seed=1).where("id_vehicule LIKE '%00'")
+    with stages_run(spark) as merging:
+        table.merge(changes)
+        table.fold()
+    stored = table.listing().agg(F.sum("bytes")).first()[0]
+    assert shuffled_bytes(loading) < 1.5 * stored and shuffled_bytes(merging) < 2 * stored
+    wanted = raw.source(VEHICLES).where("id_vehicule NOT LIKE '%00'").union(changes)
+    assert table.rows().exceptAll(wanted).isEmpty() and table.rows().count() == 700_000
+
+
+def test_many_rows_are_not_shuffled_to_find_their_place_among_few(spark, many_numbers):
+    few = materialize(spark.createDataFrame([(None,), ("2024000000010",), ("2024000500000x",)], "num_acc string"))
+    with stages_run(spark) as stages:
+        with with_preceding(many_numbers, F.col("num_acc"), few, "mark") as marked:
+            sizes = marked.groupBy("mark.num_acc").agg(F.count("mark")).collect()
+        with with_preceding(few, F.col("num_acc"), many_numbers, "mark") as marked:
+            nearest = marked.select("num_acc", "mark.num_acc").collect()
+    assert_same_rows(sizes, [(None, 10), ("2024000000010", 499_991), ("2024000500000x", 499_999)])
+    assert_same_rows(nearest, [(None, None), ("2024000000010",) * 2, ("2024000500000x", "2024000500000")])
+    assert shuffled_rows(stages) < 100
